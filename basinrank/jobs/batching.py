@@ -1,0 +1,44 @@
+"""Add many symbols to a stored table in steps, so that a stopped run keeps what it has saved."""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basinrank.operators.ordering import with_position
+from basinrank.sources.scratch import pin, pin_partitioned
+from basinrank.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
+
+
+def resume(table: VersionedTable, stored: DataFrame) -> DataFrame:
+    """The table as an earlier run left it. The first run starts it from the ``stored`` rows."""
+    if not table.exists():
+        table.replace(stored)
+    return table.read()
+
+
+def append_in_batches(table: VersionedTable, additions: DataFrame, symbols_per_batch: int) -> DataFrame:
+    """Commit ``additions``, one row per symbol, batch by batch, and return the whole table."""
+    saved = table.read().count()
+    for batch, size in _batches(pin(additions), symbols_per_batch):
+        table.append(batch)
+        saved += size
+        log.info("Added %d rows to %s, which now has %d", size, table.path, saved)
+    return table.read()
+
+
+def _batches(rows: DataFrame, limit: int) -> Iterator[tuple[DataFrame, int]]:
+    size = rows.count()
+    if 0 < size <= limit:
+        yield rows, size
+    elif size:
+        batch = F.floor((F.col("position") - 1) / limit).alias("batch")
+        numbered = pin_partitioned(with_position(rows, ["symbol"]).select(*rows.columns, batch), "batch")
+        for number in range(math.ceil(size / limit)):
+            yield numbered.where(F.col("batch") == number).drop("batch"), min(limit, size - number * limit)
