@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ _END, _CORRUPT = "_end_of_payload", "_corrupt"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
 
 
-def json_object(payload: Column | str, keys: Mapping[str, str]) -> Column:
+def json_object(payload: Column | str, keys: Mapping[str, str], read: Callable[[Column], Column]) -> Column:
     """A struct of some of the payload's values; null unless it is one complete, valid JSON object.
 
-    ``keys`` gives each field's top-level key. Fields are variants, so that a string can be told from a
-    number. Spark stops reading after a document's first value, so the payload is parsed inside an array
-    with an end marker: trailing text breaks the array or moves the marker.
+    ``keys`` gives each field's top-level key, and ``read`` turns that key's variant into the field. Spark
+    stops reading after a document's first value, so the payload is parsed inside an array with an end
+    marker: trailing text breaks the array or moves the marker.
     """
     item = StructType([*(StructField(key, VariantType()) for key in keys.values()), StructField(_END, BooleanType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField(_CORRUPT, StringType())])
@@ -30,7 +30,7 @@ def json_object(payload: Column | str, keys: Mapping[str, str]) -> Column:
         items = parsed["items"]
         first = F.get(items, 0)
         is_valid = parsed[_CORRUPT].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END] & first.isNotNull()
-        return F.when(is_valid, F.struct(*(first[key].alias(name) for name, key in keys.items())))
+        return F.when(is_valid, F.struct(*(read(first[key]).alias(name) for name, key in keys.items())))
 
     # The lambda binds the parsed document, so it is parsed once however often it is looked at.
     return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), sole_object), 0)
@@ -38,8 +38,8 @@ def json_object(payload: Column | str, keys: Mapping[str, str]) -> Column:
 
 def json_text(value: Column) -> Column:
     """A JSON string without its padding; null if the value is blank or no string."""
-    text = F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-    return null_if_empty(strip(text))
+    # Of all JSON values only a string can be cast to binary.
+    return null_if_empty(strip(value.try_cast("binary").cast("string")))
 
 
 def json_number(value: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinrank.operators.ordering import with_position
-from basinrank.sources.scratch import pin, pin_partitioned
+from basinrank.sources.scratch import pin, pin_table
 from basinrank.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,6 @@ def _batches(rows: DataFrame, limit: int) -> Iterator[tuple[DataFrame, int]]:
         yield rows, size
     elif size:
         batch = F.floor((F.col("position") - 1) / limit).alias("batch")
-        numbered = pin_partitioned(with_position(rows, ["symbol"]).select(*rows.columns, batch), "batch")
+        numbered = pin_table(with_position(rows, ["symbol"]).select(*rows.columns, batch), "batch")
         for number in range(math.ceil(size / limit)):
             yield numbered.where(F.col("batch") == number).drop("batch"), min(limit, size - number * limit)

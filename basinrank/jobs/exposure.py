@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from basinrank.jobs.inputs import InputDir, Inputs
 from basinrank.jobs.profiles import populate_profiles
-from basinrank.plans import exposure, places
+from basinrank.plans import countries, exposure, places
 from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources.folder import Folder
 from basinrank.sources.readers import read_table
 from basinrank.sources.scratch import pin
-from basinrank.sources.tables import EXPOSURE_FEATURES, SITES, STRESS_LOOKUP
+from basinrank.sources.tables import EXPOSURE_FEATURES, SECTOR_VULNERABILITY, SITES, STRESS_LOOKUP
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def exposure_diagnostics(spark: SparkSession, input_dir: InputDir, *, settings:
 def normalize_countries(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List every country spelling in use with its code, so that guessed codes can be given an alias."""
     data = Inputs(spark, input_dir, settings)
-    return places.country_spellings(data.profile_rows, data.read(SITES), data.aliases)
+    return countries.spellings_in_use(data.profile_rows, data.read(SITES), data.countries)
 
 
 def load_stress_lookup(
@@ -88,8 +88,8 @@ def seed_stress_lookup(
     spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Start a country-level lookup that covers every country with a site. Writes ``stress_lookup.csv``."""
-    data = Inputs(spark, input_dir, settings)
-    rows = places.seeded_lookup(data.read(SITES), data.stress_by_place, data.aliases, settings.exposure.default_stress)
+    data, default = Inputs(spark, input_dir, settings), settings.exposure.default_stress
+    rows = places.seeded_lookup(data.read(SITES), data.stress_by_place, data.countries, default)
     return Folder.for_output(spark, output_dir).write_csv(STRESS_LOOKUP.name, rows, order=["country_code"])
 
 
@@ -97,3 +97,9 @@ def stress_lookup_gaps(spark: SparkSession, input_dir: InputDir, *, settings: Se
     """List the places whose sites get the default stress, as a to-do list for the lookup's keepers."""
     data = Inputs(spark, input_dir, settings)
     return exposure.lookup_gaps(data.site_stress, data.stress_by_place)
+
+
+def sector_vulnerability_gaps(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the sectors whose companies get the default vulnerability, telling misspellings from real gaps."""
+    data = Inputs(spark, input_dir, settings)
+    return exposure.vulnerability_gaps(data.symbols, data.profiles, data.read(SECTOR_VULNERABILITY))

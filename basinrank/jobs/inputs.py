@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basinrank.errors import MissingInputError
 from basinrank.operators.keyed import distinct_keys
 from basinrank.plans import exposure, features, fundamentals, labels, places, prices, profiles, scoring, universe
+from basinrank.plans.countries import CountryCoder, standard_aliases
 from basinrank.settings import Settings
 from basinrank.sources import readers, tables
 from basinrank.sources.folder import Folder
@@ -82,18 +83,20 @@ class Inputs:
         return fundamentals.clean(self.read(tables.FUNDAMENTALS))
 
     @cached_property
-    def aliases(self) -> DataFrame:
-        """The spellings of country names."""
-        return self.read(tables.COUNTRY_ALIASES)
+    def countries(self) -> CountryCoder:
+        """Codes countries with the stored aliases, or with the standard ones if there is no such table."""
+        stored = self.locate(tables.COUNTRY_ALIASES)
+        aliases = self.read(tables.COUNTRY_ALIASES) if stored else standard_aliases(self.spark)
+        return CountryCoder(aliases, self.settings.strict_countries)
 
     @cached_property
     def stress_by_place(self) -> DataFrame:
         """The clean water stress lookup."""
-        return places.stress_by_place(self.read(tables.STRESS_LOOKUP), self.aliases)
+        return places.stress_by_place(self.read(tables.STRESS_LOOKUP), self.countries)
 
     def stress_of(self, sites: DataFrame) -> DataFrame:
         """Any sites, batch or stream, with their water stress."""
-        return exposure.site_stress(sites, self.stress_by_place, self.aliases, self.settings.exposure)
+        return exposure.site_stress(sites, self.stress_by_place, self.countries, self.settings.exposure)
 
     @cached_property
     def site_stress(self) -> DataFrame:
@@ -125,10 +128,21 @@ class Inputs:
         """The rule score of every listed company."""
         return scoring.scores(self.indicators, self.settings.scoring)
 
+    @cached_property
+    def recent_prices(self) -> DataFrame:
+        """The landed price rows of the years that count as history."""
+        landed = self.read(tables.DAILY_PRICES)
+        return prices.within_years(landed, self.settings.as_of, self.settings.prices.history_years)
+
+    @cached_property
+    def price_activity(self) -> DataFrame:
+        """How many price rows each vendor symbol has, and how recent they are."""
+        return prices.activity(self.read(tables.DAILY_PRICES), self.settings.as_of, self.settings.prices)
+
     @cached_property
     def closes(self) -> DataFrame:
-        """The clean price history."""
-        return prices.history(self.read(tables.DAILY_PRICES), self.settings.as_of, self.settings.prices.history_years)
+        """The clean price series."""
+        return prices.series(self.recent_prices, self.price_activity)
 
     @cached_property
     def forward_returns(self) -> DataFrame:
@@ -143,8 +157,7 @@ class Inputs:
     @cached_property
     def symbol_map(self) -> DataFrame:
         """Every investable symbol with the vendor symbol that has its prices, if any."""
-        landed = self.read(tables.DAILY_PRICES)
-        return prices.resolve(self.investable_symbols, landed, self.settings.as_of, self.settings.prices)
+        return prices.resolve(self.investable_symbols, self.price_activity, self.settings.as_of, self.settings.prices)
 
     @cached_property
     def price_keys(self) -> DataFrame:

@@ -62,7 +62,7 @@ def monthly_adjusted_labels(spark: SparkSession, input_dir: InputDir, *, setting
 def country_neutral_labels(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Label each company with the part of its latest return that market, sector and home country leave."""
     data = Inputs(spark, input_dir, settings)
-    return labels.country_neutral(data.anchors, data.profiles, data.aliases)
+    return labels.country_neutral(data.anchors, data.profiles, data.countries)
 
 
 def daily_sector_return_ranks(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -24,7 +24,7 @@ _RETURN_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0
 
 def load_prices(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
     """One close per symbol and day, as last fetched, for ``settings.prices.history_years`` up to ``settings.as_of``."""
-    return Inputs(spark, input_dir, settings).closes
+    return prices.last_fetched(Inputs(spark, input_dir, settings).recent_prices)
 
 
 def forward_returns(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basinrank.jobs.inputs import InputDir, Inputs
 from basinrank.operators import describe
-from basinrank.plans import coverage, features, universe
+from basinrank.plans import coverage, features, prices, universe
 from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources.scratch import pin
 from basinrank.sources.tables import INDICATORS, LISTINGS, RATIOS, RETURN_LABELS, SITES, VENDOR_RECORDS
@@ -56,3 +56,8 @@ def approx_indicator_bounds(spark: SparkSession, input_dir: InputDir, *, setting
     """Sketch each indicator's 5th, 50th and 95th percentile over the listed companies, without a sort."""
     bounds = describe.sketch_numbers(Inputs(spark, input_dir, settings).indicators, settings.scoring.columns, _BOUNDS)
     return bounds.withColumnRenamed("column_name", "indicator")
+
+
+def price_feed_quality(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which price series are stale, gappy or restated. A gap stretches a horizon that counts rows."""
+    return prices.feed_quality(Inputs(spark, input_dir, settings).recent_prices)

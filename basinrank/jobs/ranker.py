@@ -62,7 +62,7 @@ def predict_rankings(
     """
     table, output = read_table(spark, features_path, MODEL_FEATURES), Folder(spark, output_dir)
     scored = Ranker.load(spark, model_path).score(table).select("symbol", "target_rank", RAW_SCORE)
-    names = universe.companies(read_table(spark, listings_path, LISTINGS)).select("symbol", "name")
+    names = universe.companies(read_table(spark, listings_path, LISTINGS.as_required(False))).select("symbol", "name")
     rankings = publishing.with_published_score(output.write_parquet("raw_scores", scored), if_flat=100.0)
     named = rankings.join(names, "symbol", "left").select(*RANKINGS.columns)
     return output.write_csv(RANKINGS.name, named, order=publishing.best_first())

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basinrank.jobs.inputs import InputDir, Inputs
-from basinrank.plans import scoring
+from basinrank.plans import scoring, universe
 from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources.folder import Folder
 from basinrank.sources.scratch import pin
-from basinrank.sources.tables import LISTINGS, SITES
+from basinrank.sources.tables import ISSUER_REGISTRY, LISTINGS, SITES
 
 _BEST_FIRST = ("rank", "symbol")
 
@@ -45,6 +45,15 @@ def covered_rankings(
     return Folder.for_output(spark, output_dir).write_csv("covered_rankings", covered, order=_BEST_FIRST)
 
 
+def issuer_rankings(
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rank issuers instead of symbols, so that share classes do not crowd the list. Writes ``issuer_rankings.csv``."""
+    data = Inputs(spark, input_dir, settings)
+    issuers = scoring.per_issuer(data.scores, universe.issuer_groups(data.read(LISTINGS), data.read(ISSUER_REGISTRY)))
+    return Folder.for_output(spark, output_dir).write_csv("issuer_rankings", issuers, order=_BEST_FIRST)
+
+
 def rule_leaderboard(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Present the rule score on a scale from 0 to 100 and as an exact percentile."""
     return scoring.percentiles(Inputs(spark, input_dir, settings).scores)

@@ -14,7 +14,7 @@ from basinrank.operators.correlation import information_coefficients
 from basinrank.operators.ranking import dense_share, with_ranks
 from basinrank.plans import backtests, labels
 from basinrank.settings import BoostingParams
-from basinrank.sources.scratch import pin, pin_partitioned
+from basinrank.sources.scratch import pin, pin_table
 from basinrank.sources.summaries import collect_summary, summary_frame
 from basinrank.sources.tables import RANKER_FEATURES
 
@@ -47,7 +47,7 @@ def backtest(panel: DataFrame, features: DataFrame, params: BoostingParams) -> D
     panel, features = pin(panel), pin(features.select("symbol", *RANKER_FEATURES))
     months = {row["month_start"] for row in collect_summary(panel.select("month_start").distinct(), "months")}
     known = known_outcomes(panel, max(months, default=None))
-    training = pin_partitioned(known.join(features, "symbol"), "decision_month")
+    training = pin_table(known.join(features, "symbol"), "decision_month")
     sizes = training.groupBy(F.col("decision_month").alias("month_start")).agg(
         F.count("*").alias("n_train"), F.max("end_date").alias("last_known_date")
     )
@@ -57,7 +57,7 @@ def backtest(panel: DataFrame, features: DataFrame, params: BoostingParams) -> D
         if row["month_start"] in months and row["n_train"] >= MIN_TRAINING_ROWS
     ]
     decided = F.col("month_start").isin([row["month_start"] for row in decisions])
-    candidates = pin_partitioned(panel.where(decided).join(features, "symbol"), "month_start")
+    candidates = pin_table(panel.where(decided).join(features, "symbol"), "month_start")
 
     def score(month: date) -> DataFrame:
         ranker = Ranker.fit(training.where(F.col("decision_month") == month), params)

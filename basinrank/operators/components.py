@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinrank.operators.lookup import size_checked
-from basinrank.sources.scratch import pin
+from basinrank.sources.scratch import pin, pin_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by an aggregation and a size-checked join, never by listing its neighbours. Nodes that are linked
     only to themselves are left out.
     """
-    edges = pin(_simple(edges))
+    edges = pin_table(_simple(edges))
     merges = []
     for step in count():
         if edges.isEmpty():
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = _merge_with_neighbours(edges, step)
         merges.append(merge)
         lookup = size_checked(merge)
-        edges = pin(_simple(_renamed(_renamed(edges, "left", lookup), "right", lookup)))
+        edges = pin_table(_simple(_renamed(_renamed(edges, "left", lookup), "right", lookup)))
     if not merges:
         return edges.toDF("node", "component")
 
@@ -45,8 +45,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_with_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    priority = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns))
-    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), priority.alias("best"))
+    rivals = (F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns)
+    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*rivals).alias("best"))
     chosen = pin(ends.groupBy("node").agg(F.min("best")["node"].alias("component")))
     # Following the chosen neighbour's own choice shortens chains further for the price of one join.
     return pin(_renamed(chosen, "component", size_checked(chosen)))

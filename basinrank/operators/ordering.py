@@ -24,6 +24,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     slices = numbered.groupBy(*by, "_slice").agg(F.count("*").alias("_n"), F.min("_row").alias("_first_row"))
+    # A group has at most one row per task here. The last key is always true; without any key, Spark would
+    # warn as if this window held the whole table.
     group = Window.partitionBy(*by, F.col("_n") > 0)
     rows_before = F.sum("_n").over(group.orderBy("_slice")) - F.col("_n")
     shifts = slices.select(

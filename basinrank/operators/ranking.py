@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from basinrank.sources.scratch import pin
 
+# A group up to this size is ranked faster than it could be split.
+SMALL_GROUP_ROWS = 20_000
+
 _SKETCH_STEPS_PER_BAND = 20
 
 
@@ -117,9 +120,9 @@ def _lane(value: str) -> str:
 
 
 def _groups_fit_tasks(rows: DataFrame, by: Sequence[str], tasks: int) -> bool:
-    """Whether no group exceeds one task's even share of the rows, so that splitting gains nothing."""
+    """Whether even the largest group is small, or no more than one task's even share of the rows."""
     largest, everything = rows.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
-    return largest is None or largest * tasks <= everything
+    return largest is None or largest <= max(SMALL_GROUP_ROWS, everything / tasks)
 
 
 def _quantile_cuts(rows: DataFrame, values: Sequence[str], bands: int) -> dict[str, list[float]]:

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrank.functions.numeric import or_default, parse_decimal
+from basinrank.functions.text import strip
 from basinrank.operators.describe import QUARTILES, describe_stacked, stacked
 from basinrank.operators.keyed import distinct_keys
 from basinrank.operators.lookup import size_checked
-from basinrank.plans.places import region_key, with_country_code
+from basinrank.plans.countries import CountryCoder
+from basinrank.plans.places import region_key
 from basinrank.plans.profiles import WHOLE_COUNTRY, with_sector
 from basinrank.settings import ExposureRules
 
@@ -19,7 +21,7 @@ _DEFAULT_WEIGHT = 1.0
 _STAND_IN_FOR_ZERO_WEIGHT = 1e-9
 
 
-def site_stress(sites: DataFrame, lookup: DataFrame, aliases: DataFrame, rules: ExposureRules) -> DataFrame:
+def site_stress(sites: DataFrame, lookup: DataFrame, countries: CountryCoder, rules: ExposureRules) -> DataFrame:
     """Give every site a numeric weight and its water stress. ``sites`` may be a stream.
 
     For ``stress``, a lookup row for the whole country wins over one for the site's region, even if it
@@ -27,9 +29,9 @@ def site_stress(sites: DataFrame, lookup: DataFrame, aliases: DataFrame, rules:
     """
     values = size_checked(lookup.select("country_code", "region", F.struct("baseline_water_stress").alias("entry")))
     by_region = values.withColumnRenamed("entry", "of_region")
-    by_country = values.where(F.col("region") == WHOLE_COUNTRY).select("country_code", F.col("entry").alias("of_country"))
+    by_country = values.where(F.col("region") == WHOLE_COUNTRY).drop("region").withColumnRenamed("entry", "of_country")
     matched = (
-        with_country_code(sites, aliases)
+        countries.with_code(sites)
         .withColumn("region", region_key())
         .join(by_country, "country_code", "left")
         .join(by_region, ["country_code", "region"], "left")
@@ -170,6 +172,27 @@ def lookup_gaps(stressed: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def vulnerability_gaps(symbols: DataFrame, profiles: DataFrame, vulnerability: DataFrame) -> DataFrame:
+    """The sectors whose companies get the default vulnerability, why, and the entry that they may have meant."""
+    sectors = symbols.join(profiles, "symbol", "left").groupBy("sector").agg(F.count("*").alias("n_symbols"))
+    loose = F.upper(strip("sector")).alias("loose")
+    entries = vulnerability.select("sector", parse_decimal("water_vulnerability").isNotNull().alias("has_value"))
+    near = entries.where("has_value").groupBy(loose).agg(F.min("sector").alias("similar_entry"))
+    reason = (
+        F.when(F.col("sector").isNull(), "no_sector")
+        .when(F.col("has_value").isNotNull(), "no_value")
+        .when(F.col("similar_entry").isNotNull(), "other_spelling")
+        .otherwise("unknown_sector")
+    )
+    return (
+        sectors.join(entries, "sector", "left")
+        .where(~or_default("has_value", False))
+        .select("*", loose)
+        .join(near, "loose", "left")
+        .select("sector", reason.alias("reason"), "similar_entry", "n_symbols")
+    )
+
+
 def _owned(stressed: DataFrame) -> DataFrame:
     return stressed.where(F.col("symbol").isNotNull())
 

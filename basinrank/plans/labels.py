@@ -13,8 +13,8 @@ from basinrank.operators.inference import RegressionReport
 from basinrank.operators.ranking import dense_share, with_ranks
 from basinrank.operators.regression import FixedEffectsFit, fit_fixed_effects, with_two_way_residual
 from basinrank.operators.scaling import with_z_scores
+from basinrank.plans.countries import CountryCoder
 from basinrank.plans.fundamentals import factors
-from basinrank.plans.places import with_country_code
 from basinrank.plans.profiles import with_sector
 from basinrank.sources.scratch import pin
 
@@ -41,9 +41,9 @@ def regression_report(fit: FixedEffectsFit) -> RegressionReport:
     return RegressionReport(fit, indicator_prefix="sec_")
 
 
-def country_neutral(anchors: DataFrame, profiles: DataFrame, aliases: DataFrame) -> DataFrame:
+def country_neutral(anchors: DataFrame, profiles: DataFrame, countries: CountryCoder) -> DataFrame:
     """Returns net of the market and of the additive effects of sector and home country."""
-    located = with_country_code(anchors.join(profiles.select("symbol", "sector", "country"), "symbol", "left"), aliases)
+    located = countries.with_code(anchors.join(profiles.select("symbol", "sector", "country"), "symbol", "left"))
     categories = ("sector", "country_code")
     rows = located.select("symbol", *(or_unknown(name).alias(name) for name in categories), "ret_fwd_12m")
     return with_two_way_residual(rows, "ret_fwd_12m", categories, "target")

@@ -1,4 +1,4 @@
-"""Country codes and the lookup of water stress by place."""
+"""The lookup of water stress by place."""
 
 from __future__ import annotations
 
@@ -6,49 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinrank.functions.numeric import or_default, parse_decimal
-from basinrank.functions.text import strip
 from basinrank.operators.keyed import distinct_keys
-from basinrank.operators.lookup import size_checked
+from basinrank.plans.countries import CountryCoder
 from basinrank.plans.profiles import WHOLE_COUNTRY
 from basinrank.sources.scratch import pin
 
-_TWO_LETTERS = r"\A\p{L}{2}\z"
-
-
-def with_country_code(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the ``country_code`` of the ``country`` text, and the ``rule_used`` to find it.
-
-    The text is trimmed and upper-cased. If it is ``blank`` there is no code. Two letters are a ``code``
-    already. Otherwise an ``alias`` gives the code, or else the text is ``cut`` to two characters, which
-    may hit another country's code; ``country_spellings`` shows where that happens.
-    """
-    spelling, alias = F.col("spelling"), F.col("country_code")
-    is_code = spelling.rlike(_TWO_LETTERS)
-    code = F.when(is_code, spelling).when(spelling != "", F.coalesce(alias, F.substring(spelling, 1, 2)))
-    rule = F.when(spelling == "", "blank").when(is_code, "code").when(alias.isNotNull(), "alias").otherwise("cut")
-    return (
-        rows.withColumn("spelling", F.upper(strip("country")))
-        .join(size_checked(aliases), "spelling", "left")
-        .select(*rows.columns, code.alias("country_code"), rule.alias("rule_used"))
-    )
-
 
 def region_key() -> Column:
     """The ``region`` as the lookup spells it. A missing one means the whole country."""
     return or_default(F.upper("region"), WHOLE_COUNTRY)
 
 
-def country_spellings(profiles: DataFrame, sites: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every country text in use, with its code, the rule that gave it and its number of rows."""
-    texts = profiles.select("country").unionByName(sites.select("country")).dropna()
-    counted = texts.groupBy("country").agg(F.count("*").alias("n_rows"))
-    return with_country_code(counted, aliases).select("country", "country_code", "rule_used", "n_rows")
-
-
-def stress_by_place(stress_lookup: DataFrame, aliases: DataFrame) -> DataFrame:
+def stress_by_place(stress_lookup: DataFrame, countries: CountryCoder) -> DataFrame:
     """One value per country code and region. Of ``n_rows`` rivals the last wins, even without a value."""
     return (
-        with_country_code(stress_lookup, aliases)
+        countries.with_code(stress_lookup)
         .where(F.col("country_code").isNotNull())
         .groupBy("country_code", region_key().alias("region"))
         .agg(
@@ -58,13 +30,13 @@ def stress_by_place(stress_lookup: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def seeded_lookup(sites: DataFrame, lookup: DataFrame, aliases: DataFrame, default_stress: float) -> DataFrame:
+def seeded_lookup(sites: DataFrame, lookup: DataFrame, countries: CountryCoder, default_stress: float) -> DataFrame:
     """A country-level lookup for every country with a site, valued from the country rows of ``lookup``.
 
     If no site has a country, it covers the countries of those rows instead.
     """
     seed = lookup.where(F.col("region") == WHOLE_COUNTRY).select("country_code", "baseline_water_stress")
-    codes = pin(distinct_keys(with_country_code(distinct_keys(sites, "country"), aliases), "country_code"))
+    codes = pin(distinct_keys(countries.with_code(distinct_keys(sites, "country")), "country_code"))
     valued = seed if codes.isEmpty() else codes.join(seed, "country_code", "left")
     return valued.select(
         "country_code",

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from basinrank.functions.numeric import finite
 from basinrank.functions.symbols import symbol_root, symbol_suffix
-from basinrank.operators.keyed import distinct_keys, last_per_key
+from basinrank.operators.keyed import last_per_key
 from basinrank.operators.lookup import size_checked
 from basinrank.settings import PriceRules
 from basinrank.sources.scratch import pin
 
+# A symbol with more landed rows than this is reduced to one row per day before it is gathered in a task.
+MAX_RAW_ROWS_PER_SYMBOL = 5_000
+
 
 def last_fetched(prices: DataFrame) -> DataFrame:
     """One close per vendor symbol and day, finite or null: the one that was fetched last."""
@@ -22,22 +25,43 @@ def last_fetched(prices: DataFrame) -> DataFrame:
     )
 
 
-def history(prices: DataFrame, as_of: date, years: int) -> DataFrame:
-    """The last fetched closes of the ``years`` up to ``as_of``.
+def within_years(prices: DataFrame, as_of: date, years: int) -> DataFrame:
+    """The landed rows of the ``years`` up to ``as_of``, both ends included."""
+    return prices.where(F.col("trade_date").between(_years_before(as_of, years), F.lit(as_of)))
+
+
+def activity(prices: DataFrame, as_of: date, rules: PriceRules) -> DataFrame:
+    """Each vendor symbol's number of landed rows and its last trade date, over all the years that count."""
+    recent = within_years(prices, as_of, max(rules.history_years, rules.resolution_years))
+    return pin(recent.groupBy("vendor_symbol").agg(F.count("*").alias("n_rows"), F.max("trade_date").alias("last_date")))
+
 
-    However often a symbol was fetched, it has at most one row per day of those years from here on,
-    which is what makes windows over a symbol safe.
+def series(prices: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows of ``last_fetched``, arranged by symbol so that windows over a symbol need no further shuffle.
+
+    Shuffling by day and then again by symbol would move the largest table twice. Only the symbols whose
+    ``landed`` activity shows that they were fetched over and over go that way. All others are shuffled
+    once, and lose their superseded rows while sorted. Either way a task gets a bounded number of rows
+    per symbol.
     """
-    return last_fetched(prices.where(_within(as_of, years)))
+    refetched = size_checked(landed.where(F.col("n_rows") > MAX_RAW_ROWS_PER_SYMBOL).select("vendor_symbol"))
+    ordinary, hot = (prices.join(refetched, "vendor_symbol", how) for how in ("left_anti", "left_semi"))
+    by_fetch = Window.partitionBy("vendor_symbol").orderBy("trade_date", "fetched_at")
+    return (
+        ordinary.unionByName(last_fetched(hot))
+        .withColumn("superseded", F.lead("trade_date").over(by_fetch).eqNullSafe(F.col("trade_date")))
+        .where(~F.col("superseded"))
+        .select("vendor_symbol", "trade_date", finite("adj_close").alias("adj_close"), "fetched_at")
+    )
 
 
 def forward_returns(closes: DataFrame, horizon_rows: int) -> DataFrame:
-    """The return from each day of a history to ``horizon_rows`` rows later, wherever it is defined."""
+    """The return from each day of a series to ``horizon_rows`` rows later, wherever it is defined."""
     return _with_forward_return(closes, horizon_rows).where(F.col("ret_fwd_12m").isNotNull())
 
 
 def latest_returns(closes: DataFrame, horizon_rows: int) -> DataFrame:
-    """Each vendor symbol of a history with its last defined forward return; nulls if it has none."""
+    """Each vendor symbol of a series with its last defined forward return; nulls if it has none."""
     defined_on = F.when(F.col("ret_fwd_12m").isNotNull(), F.col("trade_date"))
     return last_per_key(_with_forward_return(closes, horizon_rows), ["vendor_symbol"], defined_on)
 
@@ -52,14 +76,14 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month_start", F.trunc("trade_date", "month"))
 
 
-def resolve(symbols: DataFrame, prices: DataFrame, as_of: date, rules: PriceRules) -> DataFrame:
-    """Map each symbol to the first candidate with recent prices; ``vendor_symbol`` is null if none has any.
+def resolve(symbols: DataFrame, landed: DataFrame, as_of: date, rules: PriceRules) -> DataFrame:
+    """Map each symbol to the first candidate with recently ``landed`` activity, or else to null.
 
     The candidates are the symbol itself, then its root with each exchange suffix that the symbol does
     not end with. Instead of multiplying the symbols by the suffixes, the priced symbols are indexed by
     root, with at most one entry per suffix.
     """
-    priced = pin(distinct_keys(prices.where(_within(as_of, rules.resolution_years)), "vendor_symbol"))
+    priced = landed.where(F.col("last_date") >= _years_before(as_of, rules.resolution_years)).select("vendor_symbol")
     suffixes = F.lit(list(rules.suffixes)).cast("array<string>")
     by_root = (
         priced.select(symbol_root("vendor_symbol").alias("root"), symbol_suffix("vendor_symbol").alias("suffix"))
@@ -117,16 +141,40 @@ def monthly_coverage(prices: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
 
 
-def _within(as_of: date, years: int) -> Column:
-    return F.col("trade_date").between(F.add_months(F.lit(as_of), -12 * years), F.lit(as_of))
+def feed_quality(prices: DataFrame) -> DataFrame:
+    """Per vendor symbol, the span of its days, its longest gap, and how many closes are unusable or were restated."""
+    close = finite("adj_close")
+    days = prices.groupBy("vendor_symbol", "trade_date").agg(
+        F.count("*").alias("n_rows"),
+        F.max_by(close, "fetched_at").alias("close"),
+        ((F.min(close) < F.max(close)) | F.count(close).between(1, F.count("*") - 1)).alias("restated"),
+    )
+    gap = F.datediff("trade_date", F.lag("trade_date").over(Window.partitionBy("vendor_symbol").orderBy("trade_date")))
+    return (
+        days.withColumn("gap", gap)
+        .groupBy("vendor_symbol")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_days"),
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.max("gap").cast("long").alias("longest_gap_days"),
+            F.count_if(F.col("close").isNull() | (F.col("close") <= 0)).alias("n_unusable_days"),
+            F.count_if("restated").alias("n_restated_days"),
+        )
+    )
+
+
+def _years_before(as_of: date, years: int) -> Column:
+    return F.add_months(F.lit(as_of), -12 * years)
 
 
 def _with_forward_return(closes: DataFrame, horizon_rows: int) -> DataFrame:
-    series = Window.partitionBy("vendor_symbol").orderBy("trade_date")
+    by_day = Window.partitionBy("vendor_symbol").orderBy("trade_date")
     ends = closes.withColumns(
         {
-            "end_date": F.lead("trade_date", horizon_rows).over(series),
-            "end_close": F.lead("adj_close", horizon_rows).over(series),
+            "end_date": F.lead("trade_date", horizon_rows).over(by_day),
+            "end_close": F.lead("adj_close", horizon_rows).over(by_day),
         }
     )
     growth = F.try_divide("end_close", "adj_close")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basinrank.functions.numeric import clip, count_present, or_default, percentile_of, tie_value, total
 from basinrank.operators import ranking
 from basinrank.operators.describe import exact_quantiles
+from basinrank.operators.keyed import first_per_key
 from basinrank.operators.lookup import size_checked
 from basinrank.operators.ordering import top
 from basinrank.operators.scaling import column_bounds, min_max, with_hundred_scale
@@ -73,6 +74,13 @@ def with_listing(best: DataFrame, listings: DataFrame) -> DataFrame:
     return names.join(best, "symbol").select("symbol", "position", "name", "exchange", "overall_score", "rank")
 
 
+def per_issuer(scored: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per issuer group, ranked: its best-scored symbol, the smallest on a tie."""
+    members = _with_ties(scored.select("symbol", "overall_score")).join(groups, "symbol")
+    best = first_per_key(members, ["group_symbol"], F.struct(-F.col(_TIE), "symbol"))
+    return ranked(best.select("group_symbol", "symbol", "group_size", "overall_score"))
+
+
 def under_scenarios(scored: DataFrame, rules: ScoringRules) -> DataFrame:
     """Every company's overall score and rank under each scenario's pillar weights."""
     outcomes = [

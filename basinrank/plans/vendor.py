@@ -32,9 +32,8 @@ def profile_records(records: DataFrame, feeds: Sequence[str] = (INFO, OVERVIEW))
 
 def ratio_records(records: DataFrame) -> DataFrame:
     """The financial ratios of every valid ``info`` answer, even if all three are null."""
-    answers = _with_answer(records.where(F.col("feed") == INFO), json_object("payload", RATIO_KEYS))
-    ratios = (json_number(F.col("answer")[name]).alias(name) for name in RATIO_KEYS)
-    return answers.where(F.col("answer").isNotNull()).select("seq", "symbol", *ratios)
+    answers = _with_answer(records.where(F.col("feed") == INFO), json_object("payload", RATIO_KEYS, json_number))
+    return answers.where(F.col("answer").isNotNull()).select("seq", "symbol", "answer.*")
 
 
 def record_outcomes(records: DataFrame) -> DataFrame:
@@ -59,14 +58,11 @@ def attempts(records: DataFrame, feed: str) -> DataFrame:
 
 def _profile_answers(records: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Add the ``answer``, null if it failed, and the sector and country if the feed is one of ``feeds``."""
-    overview, info = (json_object("payload", PROFILE_KEYS[feed]) for feed in (OVERVIEW, INFO))
+    overview, info = (json_object("payload", PROFILE_KEYS[feed], json_text) for feed in (OVERVIEW, INFO))
     answers = _with_answer(records, F.when(F.col("feed") == OVERVIEW, overview).otherwise(info))
     known = F.col("feed").isin(*feeds)
     return answers.withColumns(
-        {
-            "sector": F.when(known, json_text(F.col("answer.sector"))),
-            "country": F.when(known, F.upper(json_text(F.col("answer.country")))),
-        }
+        {"sector": F.when(known, F.col("answer.sector")), "country": F.when(known, F.upper("answer.country"))}
     )
 
 

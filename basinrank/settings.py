@@ -153,6 +153,7 @@ class Settings:
     # The backtest fits a model for every month, so it reaches the ranker's total shrinkage in fewer steps.
     backtest_ranker: BoostingParams = BoostingParams(trees=60, learning_rate=0.3)
     forest: ForestParams = ForestParams()
+    strict_countries: bool = False
     max_folds: int = 5
     top_count: int = 100
     profile_quota: int = 60

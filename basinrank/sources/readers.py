@@ -25,6 +25,8 @@ CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullV
 
 def read_table(spark: SparkSession, path: str | None, table: Table) -> DataFrame:
     """Read the file, or folder of files, at ``path``. It is Parquet unless its extension says otherwise."""
+    if path is None and table.required:
+        raise MissingInputError(f"No location is given for the table {table.name}")
     if path is None or not _present(spark, [path], table):
         return empty_table(spark, table)
     path = str(path).rstrip("/")

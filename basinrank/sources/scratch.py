@@ -55,9 +55,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return pinned
 
 
-def pin_partitioned(rows: DataFrame, column: str) -> DataFrame:
-    """Like ``pin``, but laid out so that a filter on ``column`` reads only the matching rows."""
+def pin_table(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Like ``pin``, but as a Parquet table.
+
+    A filter on the ``partition_columns`` then reads only the matching rows. Spark also knows the table's
+    true size, while a checkpoint inherits an estimate that each join in a loop would square.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, f"by-{column}")
-    rows.write.partitionBy(column).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path, partitionBy=list(partition_columns) or None)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _pinned.add(table)
+    return table

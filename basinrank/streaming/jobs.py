@@ -82,12 +82,13 @@ def stream_return_anchors(
     def fold(saved: DataFrame, batch: DataFrame, number: int) -> DataFrame:
         if closes.latest_version() < number:
             if (number + 1) % BATCHES_PER_COMPACTION:
-                closes.append(prices.last_fetched(batch))
+                closes.append(batch)
             else:
                 closes.replace(prices.last_fetched(closes.read().unionByName(batch)))
         touched = size_checked(distinct_keys(batch, "vendor_symbol"))
         fetched = closes.read().join(touched, "vendor_symbol", "left_semi")
-        history = prices.history(fetched, settings.as_of, settings.prices.history_years)
+        recent = prices.within_years(fetched, settings.as_of, settings.prices.history_years)
+        history = prices.series(recent, prices.activity(recent, settings.as_of, settings.prices))
         anchors = prices.latest_returns(history, settings.prices.horizon_rows).dropna(subset="ret_fwd_12m")
         return saved.join(touched, "vendor_symbol", "left_anti").unionByName(anchors)
 

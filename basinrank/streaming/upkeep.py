@@ -44,10 +44,11 @@ def keep_current(
         table.replace(initial)
 
     def save(batch: DataFrame, number: int) -> None:
-        # Even a replayed batch must be computed, because that is what commits the stream's own state.
-        batch = pin(batch)
         if table.latest_version() <= number:
             table.replace(fold(table.read(), batch, number))
+        else:
+            # Even a replayed batch must be computed, because that is what commits the stream's own state.
+            batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(save)
     writer = writer.trigger(processingTime=poll_interval) if poll_interval else writer.trigger(availableNow=True)
@@ -59,7 +60,8 @@ def replacing(keys: Sequence[str]) -> Fold:
     """The fold that puts a batch's rows in the place of the saved rows with their keys."""
 
     def fold(saved: DataFrame, batch: DataFrame, _: int) -> DataFrame:
-        return saved.join(size_checked(batch), list(keys), "left_anti").unionByName(batch)
+        changed = pin(batch)
+        return saved.join(size_checked(changed), list(keys), "left_anti").unionByName(changed)
 
     return fold
 

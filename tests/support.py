@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import csv
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from basinrank.operators import lookup, ranking
+from basinrank.plans import prices
 from basinrank.sources import tables
 
 INPUT_TABLES = {
@@ -57,7 +61,25 @@ def write_inputs(folder: Path, **rows_by_table: Sequence[Mapping]) -> str:
 
 def listing(symbol: str | None, **fields: object) -> dict:
     """A listing that is investable unless ``fields`` say otherwise."""
-    return {"symbol": symbol, "name": f"{symbol} Inc", "exchange": "NYSE", "asset_type": "Stock", "status": "Active"} | fields
+    usual = {"symbol": symbol, "name": f"{symbol} Inc", "exchange": "NYSE", "asset_type": "Stock", "status": "Active"}
+    return usual | fields
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no size-based broadcast, split groups, many partitions."""
+    overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(ranking, "SMALL_GROUP_ROWS", 0)
+        patch.setattr(prices, "MAX_RAW_ROWS_PER_SYMBOL", 320)
+        for name, value in overrides.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in overrides:
+                spark.conf.unset(name)
 
 
 def sql_engine(folder: str) -> duckdb.DuckDBPyConnection:
