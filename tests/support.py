@@ -6,6 +6,7 @@ import csv
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,7 @@ from basinrank.operators import lookup, ranking
 from basinrank.plans import prices
 from basinrank.sources import tables
 
+FIRST_DAY = date(2025, 1, 1)
 INPUT_TABLES = {
     table.name: table
     for table in (
@@ -65,6 +67,12 @@ def listing(symbol: str | None, **fields: object) -> dict:
     return usual | fields
 
 
+def price_series(symbol: str, closes: Sequence[float | None], first: date = FIRST_DAY, fetch: int = 1) -> list[dict]:
+    """Closes on consecutive days, all from the same fetch."""
+    shared = {"vendor_symbol": symbol, "fetched_at": datetime(2025, 7, fetch, tzinfo=UTC)}
+    return [shared | {"trade_date": first + timedelta(day), "adj_close": close} for day, close in enumerate(closes)]
+
+
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no size-based broadcast, split groups, many partitions."""
