@@ -143,7 +143,8 @@ def test_tree_shap_matches_the_definition(spark, model_path, batch_size):
         tree_shap.add_contributions(nodes, inputs, totals)
         for case in (0, -1):
             np.testing.assert_allclose(totals[:, case], shapley_by_definition(nodes, inputs[:, case]), atol=1e-9)
-    assert explainer.base_value == pytest.approx(np.mean([worth(nodes, None, ()) for nodes in explainer.trees]))
+    knowing_nothing = np.mean([worth(nodes, None, ()) for nodes in explainer.trees])
+    assert explainer.base_value == pytest.approx(explainer.label_mean + knowing_nothing)
 
 
 def test_contributions_add_up_to_every_score_and_average_to_the_importances(spark, sample_dir, model_path, companies):
