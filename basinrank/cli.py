@@ -18,9 +18,10 @@ from basinrank import jobs
 from basinrank.errors import EmptyInputError, MissingInputError, SummaryTooLargeError
 from basinrank.session import build_session
 from basinrank.settings import Settings
-from basinrank.sources import writers
+from basinrank.sources import files, writers
 
 _LIST_TYPES = ("InputDir", "Sequence")
+_WRITERS = {".csv": writers.write_csv, ".json": writers.write_json}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -44,16 +45,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["settings"] = _settings(options.get("settings"), options.pop("as_of", None))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = job(build_session(), **options)
-    except (MissingInputError, EmptyInputError, SummaryTooLargeError) as error:
+        if result_path and files.exists(spark, result_path):
+            raise FileExistsError(f"{result_path} exists already")
+        result = job(spark, **options)
+    except (MissingInputError, EmptyInputError, SummaryTooLargeError, FileExistsError) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
         return 1
-    if result_path is None:
-        result.show(truncate=False)
+    if result_path:
+        _WRITERS.get(Path(result_path).suffix, writers.write_parquet)(result, result_path)
     else:
-        write = {".csv": writers.write_csv, ".json": writers.write_json}.get(Path(result_path).suffix)
-        (write or writers.write_parquet)(result, result_path)
+        result.show(truncate=False)
     return 0
 
 
@@ -76,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
                     required=parameter.default is parameter.empty,
                     nargs="+" if parameter.annotation.startswith(_LIST_TYPES) else None,
                 )
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet, or as .csv or .json")
+        command.add_argument("--save", metavar="PATH", help="a new location for the result: Parquet, .csv or .json")
     return parser
 
 

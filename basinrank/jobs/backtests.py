@@ -24,7 +24,7 @@ def quintile_backtest(
 def daily_rank_ic(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure on every trading day how well the rule score orders the companies' forward returns."""
     data = Inputs(spark, input_dir, settings)
-    scored = data.price_keys.join(data.scores, "symbol").select("vendor_symbol", "overall_score")
+    scored = data.price_keys.join(data.scores, "symbol").select("symbol", "vendor_symbol", "overall_score")
     return backtests.daily_correlation(prices.per_company(data.forward_returns, scored), "overall_score")
 
 

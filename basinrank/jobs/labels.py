@@ -19,6 +19,7 @@ from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources.folder import Folder
 from basinrank.sources.scratch import pin
 from basinrank.sources.tables import FUNDAMENTALS, RETURN_LABELS
+from basinrank.sources.writers import write_csv
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +76,8 @@ def daily_sector_return_ranks(spark: SparkSession, input_dir: InputDir, *, setti
 def write_labels(output: Folder, fit: FixedEffectsFit) -> DataFrame:
     """Write a regression's labels, and return them with what they were computed from."""
     rows = pin(fit.residuals.select("symbol", "sector", "ret_fwd_12m", *fit.regressors, "target"))
-    log.info("Labelled %d companies", output.write_csv(RETURN_LABELS.name, rows.select("symbol", "target")).count())
+    write_csv(rows.select(*RETURN_LABELS.columns), output.location(f"{RETURN_LABELS.name}.csv"))
+    log.info("Labelled %d companies", rows.count())
     return rows
 
 
@@ -90,9 +92,9 @@ def summarise(fit: FixedEffectsFit) -> dict[str, DataFrame]:
 
 
 def write_summary(output: Folder, summary: dict[str, DataFrame]) -> None:
-    """Write a regression's summary as a folder of CSV tables."""
+    """Write a regression's summary as a folder of CSV tables, which have at most one row per term."""
     for name, rows in summary.items():
-        output.write_csv(f"{SUMMARY_FOLDER}/{name}", rows)
+        write_csv(rows.coalesce(1), output.location(f"{SUMMARY_FOLDER}/{name}.csv"))
 
 
 def _latest_regression(data: Inputs) -> FixedEffectsFit:

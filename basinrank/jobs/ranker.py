@@ -145,7 +145,7 @@ def validate_and_save(output: Folder, table: DataFrame, settings: Settings) -> D
         F.nullif("n_splits", F.lit(0)).alias("n_splits"),
         *summary.drop("n_splits").columns,
     )
-    ranker.save(output.location(MODEL_FOLDER))
+    ranker.save(output.spark, output.location(MODEL_FOLDER))
     return output.write_json(METRICS, metrics)
 
 
@@ -159,5 +159,5 @@ def write_leaderboard(output: Folder, enriched: DataFrame) -> DataFrame:
 
 def _fit_and_save(output: Folder, table: DataFrame, params: BoostingParams) -> str:
     path = output.location(MODEL_FOLDER)
-    Ranker.fit(table, params).save(path)
+    Ranker.fit(table, params).save(output.spark, path)
     return path

@@ -25,6 +25,9 @@ from basinrank.sources.scratch import pin
 # A group up to this size is ranked faster than it could be split.
 SMALL_GROUP_ROWS = 20_000
 
+# Bands reach tasks by hash, so several per task even out the load.
+_BANDS_PER_TASK = 4
+_PROBES_PER_BAND = 100
 _SKETCH_STEPS_PER_BAND = 20
 
 
@@ -70,23 +73,28 @@ def dense_share(standing: Standing) -> Column:
 def with_ranks(rows: DataFrame, measures: Mapping[str, Mapping[str, Measure]], by: Sequence[str] = ()) -> DataFrame:
     """Add rank columns: ``measures`` maps each ranked column to the new columns and what they measure.
 
-    For example ``with_ranks(rows, {"score": {"rank": dense_rank_from_top}}, by=["sector"])``.
+    For example ``with_ranks(rows, {"score": {"rank": dense_rank_from_top}}, by=["sector"])``. Groups are
+    left whole only if a count shows that each is small, or no more than one task's even share of the rows.
     """
     rows = pin(rows)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if by and _groups_fit_tasks(rows, by, tasks):
+    largest, everything = _group_sizes(rows, by)
+    if by and largest <= max(SMALL_GROUP_ROWS, everything / tasks):
         for value, wanted in measures.items():
             rows = _measured(rows, value, by, wanted, _standing_in_group(value, by))
         return rows
 
+    # As in a range sort, the cuts come from a few probes per band. Every row is ranked all the same.
+    bands = tasks * _BANDS_PER_TASK
+    probes = rows.sample(min(1.0, bands * _PROBES_PER_BAND / max(everything, 1)), seed=0)
     cells = rows
-    for value, cuts in _quantile_cuts(rows, list(measures), tasks).items():
+    for value, cuts in _quantile_cuts(probes, list(measures), bands).items():
         cells = _with_cells(cells, value, cuts)
     ranked = cells
     for value, wanted in measures.items():
         cell = [*by, _band(value), _lane(value)]
         offsets = _cell_offsets(cells, value, by)
-        # Without groups there are at most three cells per shuffle partition. With groups the join
+        # Without groups there are at most a dozen cells per shuffle partition. With groups the join
         # shares its shuffle with the window.
         ranked = ranked.join(offsets if by else F.broadcast(offsets), cell, "left")
         ranked = _measured(ranked, value, by, wanted, _standing_from_cell(value, cell))
@@ -119,10 +127,10 @@ def _lane(value: str) -> str:
     return f"_lane_{value}"
 
 
-def _groups_fit_tasks(rows: DataFrame, by: Sequence[str], tasks: int) -> bool:
-    """Whether even the largest group is small, or no more than one task's even share of the rows."""
+def _group_sizes(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """The number of rows in the largest group, and in all groups."""
     largest, everything = rows.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
-    return largest is None or largest <= max(SMALL_GROUP_ROWS, everything / tasks)
+    return largest or 0, everything or 0
 
 
 def _quantile_cuts(rows: DataFrame, values: Sequence[str], bands: int) -> dict[str, list[float]]:

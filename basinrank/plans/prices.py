@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basinrank.functions.numeric import finite
+from basinrank.functions.numeric import finite, or_default
 from basinrank.functions.symbols import symbol_root, symbol_suffix
 from basinrank.operators.keyed import last_per_key
 from basinrank.operators.lookup import size_checked
@@ -16,6 +16,8 @@ from basinrank.sources.scratch import pin
 
 # A symbol with more landed rows than this is reduced to one row per day before it is gathered in a task.
 MAX_RAW_ROWS_PER_SYMBOL = 5_000
+# One task copies a vendor symbol's returns for about this many companies at most.
+MAX_COMPANIES_PER_LANE = 100
 
 
 def last_fetched(prices: DataFrame) -> DataFrame:
@@ -33,7 +35,8 @@ def within_years(prices: DataFrame, as_of: date, years: int) -> DataFrame:
 def activity(prices: DataFrame, as_of: date, rules: PriceRules) -> DataFrame:
     """Each vendor symbol's number of landed rows and its last trade date, over all the years that count."""
     recent = within_years(prices, as_of, max(rules.history_years, rules.resolution_years))
-    return pin(recent.groupBy("vendor_symbol").agg(F.count("*").alias("n_rows"), F.max("trade_date").alias("last_date")))
+    counts = recent.groupBy("vendor_symbol").agg(F.count("*").alias("n_rows"), F.max("trade_date").alias("last_date"))
+    return pin(counts)
 
 
 def series(prices: DataFrame, landed: DataFrame) -> DataFrame:
@@ -110,15 +113,28 @@ def price_keys(symbol_map: DataFrame) -> DataFrame:
 def per_company(returns: DataFrame, companies: DataFrame) -> DataFrame:
     """Give each of the ``companies`` the returns of its ``vendor_symbol``.
 
-    Add what is known per company before this step, so that the large side is joined only once.
+    Add what is known per company before this step, so that the large side is joined only once. A vendor
+    symbol that very many companies share makes the output skewed while both inputs look even, which
+    adaptive execution cannot see. Its companies are therefore dealt into lanes, each with a copy of the
+    returns.
     """
-    return returns.join(size_checked(companies), "vendor_symbol")
+    companies = pin(companies)
+    lanes = F.ceil(F.count("*") / MAX_COMPANIES_PER_LANE).alias("lanes")
+    crowded = companies.groupBy("vendor_symbol").agg(lanes).where(F.col("lanes") > 1)
+    if crowded.isEmpty():
+        return returns.join(size_checked(companies), "vendor_symbol")
+
+    crowded, lanes = size_checked(crowded), or_default("lanes", 1)
+    copies = returns.join(crowded, "vendor_symbol", "left").withColumn("lane", F.explode(F.sequence(F.lit(1), lanes)))
+    dealt = companies.join(crowded, "vendor_symbol", "left").withColumn("lane", F.pmod(F.xxhash64("symbol"), lanes) + 1)
+    keys = ["vendor_symbol", "lane"]
+    return copies.drop("lanes").repartition(*keys).join(dealt.drop("lanes"), keys).drop("lane")
 
 
 def anchors(latest: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company's latest defined forward return; a company without one has no row."""
-    defined = latest.where(F.col("ret_fwd_12m").isNotNull())
-    return per_company(defined, companies).select("symbol", "vendor_symbol", "trade_date", "ret_fwd_12m")
+    matched = latest.where(F.col("ret_fwd_12m").isNotNull()).join(size_checked(companies), "vendor_symbol")
+    return matched.select("symbol", "vendor_symbol", "trade_date", "ret_fwd_12m")
 
 
 def monthly_coverage(prices: DataFrame, precision_bits: int = 14) -> DataFrame:

@@ -104,10 +104,8 @@ def issuer_groups(listings: DataFrame, registry: DataFrame) -> DataFrame:
     """
     symbols = pin(distinct_keys(listings))
     by_isin = listings.select("symbol", F.concat(F.lit("isin:"), "isin").alias("identifier"))
-    by_issuer = registry.select(
-        F.col("ticker").alias("symbol"), F.concat(F.lit("cik:"), F.col("cik").cast("string")).alias("identifier")
-    )
-    holdings = pin(by_isin.dropna().unionByName(by_issuer.join(symbols, "symbol", "left_semi")).distinct())
+    by_issuer = registry.select(F.col("ticker").alias("symbol"), F.concat(F.lit("cik:"), "cik").alias("identifier"))
+    holdings = pin(by_isin.unionByName(by_issuer).dropna().distinct().join(symbols, "symbol", "left_semi"))
     links = with_aggregates(holdings, {"right": F.min("symbol")}, by=["identifier"])
     components = connected_components(links.select(F.col("symbol").alias("left"), "right"))
     members = pin(

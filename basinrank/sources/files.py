@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from basinrank.errors import MissingInputError
 
+# What Spark puts in the folder of a table or of a tree model.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|[_.].*|data|metadata|treesMetadata")
+
 
 def join(folder: str, *names: str) -> str:
     """The location of an entry below ``folder``."""
@@ -39,6 +42,15 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is free or holds an earlier output. A rerun must never replace hand-kept files."""
+    if exists(spark, path):
+        names = (entry.rsplit("/", 1)[1] for entry in glob(spark, path, "*"))
+        if is_file(spark, path) or not all(map(_WRITTEN_BY_SPARK.fullmatch, names)):
+            raise FileExistsError(f"{path} is not the output of an earlier run, so it is left as it is")
+    return path
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted locations below ``folder`` that match ``pattern``."""
     system, location = _resolve(spark, join(escape_glob(str(folder)), pattern))

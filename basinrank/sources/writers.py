@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from basinrank.functions.numeric import finite
+from basinrank.sources.files import replaceable
 
 # Padding is data, and quotes are doubled as RFC 4180 has it.
 CSV_WRITE_OPTIONS = {
@@ -17,16 +18,16 @@ CSV_WRITE_OPTIONS = {
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` and return the written table, so that later steps do not compute it again."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(replaceable(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV with a header in each file. Sorted rows stay sorted across the files, taken by name."""
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(replaceable(rows.sparkSession, path))
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write JSON lines. Null fields are kept, and numbers that JSON cannot hold become null."""
     safe = rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
-    safe.write.mode("overwrite").json(path, ignoreNullFields=False)
+    safe.write.mode("overwrite").json(replaceable(rows.sparkSession, path), ignoreNullFields=False)

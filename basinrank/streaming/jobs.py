@@ -86,9 +86,9 @@ def stream_return_anchors(
             else:
                 closes.replace(prices.last_fetched(closes.read().unionByName(batch)))
         touched = size_checked(distinct_keys(batch, "vendor_symbol"))
-        fetched = closes.read().join(touched, "vendor_symbol", "left_semi")
-        recent = prices.within_years(fetched, settings.as_of, settings.prices.history_years)
-        history = prices.series(recent, prices.activity(recent, settings.as_of, settings.prices))
+        recent = prices.within_years(closes.read(), settings.as_of, settings.prices.history_years)
+        activity = prices.activity(recent, settings.as_of, settings.prices)
+        history = prices.series(recent, activity).join(touched, "vendor_symbol", "left_semi")
         anchors = prices.latest_returns(history, settings.prices.horizon_rows).dropna(subset="ret_fwd_12m")
         return saved.join(touched, "vendor_symbol", "left_anti").unionByName(anchors)
 

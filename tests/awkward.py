@@ -11,7 +11,7 @@ from basinrank.sources.tables import INDICATORS
 
 ODD_SYMBOLS = [
     "NULL", "", " PAD", "PAD ", "LINE\n", "ÉCU", "\U0001f30a", "Ａ", "#HASH", 'Q"T', "A,B", ".TO", "AB.X.TO", "AB.X",
-    "ab.x", "CD.L", "X-U", "x-ws", "ALL-P-J", "A.PRB", "-AB", "THIRTEENCHARS",
+    "AB.Y", "ab.x", "CD.L", "X-U", "x-ws", "ALL-P-J", "A.PRB", "-AB", "THIRTEENCHARS",
 ]
 SYMBOLS = [*ODD_SYMBOLS, *(f"S{number:02d}" for number in range(70))]
 SECTORS = [*["Mining"] * 6, *["Power"] * 3, "Banks", "Banks", "mining", "Mining ", "UNK", "", None, 'Pulp, "Paper"\r\n']

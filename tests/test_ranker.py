@@ -56,7 +56,7 @@ def test_each_tree_adds_the_learning_rate_times_its_mean_residuals(spark):
 def test_scores_survive_saving_and_do_not_depend_on_the_layout(spark, tmp_path):
     table = planted(spark, ["A"] * 200)
     ranker = Ranker.fit(table, FEW_TREES.ranker)
-    ranker.save(str(tmp_path / "model"))
+    ranker.save(spark, str(tmp_path / "model"))
     scores = keyed(ranker.score(table), "ml_score_raw")
     assert keyed(Ranker.load(spark, str(tmp_path / "model")).score(table), "ml_score_raw") == scores
     assert keyed(Ranker.fit(table.repartition(7), FEW_TREES.ranker).score(table), "ml_score_raw") == scores

@@ -43,6 +43,17 @@ def test_json_keeps_null_fields_and_blanks_what_is_not_finite(spark, tmp_path):
     assert json_record(tmp_path / "metrics.json") == {"a": None, "b": None, "c": None, "d": 2}
 
 
+def test_an_output_never_replaces_hand_kept_files(spark, tmp_path):
+    (tmp_path / "folder.parquet").mkdir()
+    kept = [tmp_path / "file.csv", tmp_path / "folder.parquet" / "notes.txt"]
+    for path in kept:
+        path.write_text("by hand")
+    for write, name in ((Folder.write_csv, "file"), (Folder.write_parquet, "folder")):
+        with pytest.raises(FileExistsError):
+            write(Folder(spark, tmp_path), name, spark.range(1))
+    assert [path.read_text() for path in kept] == ["by hand"] * 2
+
+
 def test_profile_files_are_matched_by_their_own_headers(spark, tmp_path):
     contents = {
         "plain.csv": 'seq,symbol,ticker,sector,env_score\n1,A,ignored,"",4.5\n2,,ignored,Mining,n/a\n',
