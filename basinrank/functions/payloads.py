@@ -24,7 +24,9 @@ def json_object(payload: Column | str, keys: Mapping[str, str], read: Callable[[
     """
     item = StructType([*(StructField(key, VariantType()) for key in keys.values()), StructField(_END, BooleanType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField(_CORRUPT, StringType())])
-    wrapped = F.concat(F.lit('{"items":['), as_column(payload), F.lit(f',{{"{_END}":true}}]}}'))
+    # A parse error is slow, so what is plainly no object is ruled out first.
+    braced = F.when(F.btrim(payload, F.lit(" \t\r\n")).like("{%}"), as_column(payload))
+    wrapped = F.concat(F.lit('{"items":['), braced, F.lit(f',{{"{_END}":true}}]}}'))
 
     def sole_object(parsed: Column) -> Column:
         items = parsed["items"]

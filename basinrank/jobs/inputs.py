@@ -29,7 +29,7 @@ class Inputs:
         self.spark = spark
         self.settings = settings
         self._folders = [Folder(spark, path) for path in paths]
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[Table, DataFrame] = {}
 
     def locate(self, table: Table) -> str | None:
         """Where the table is; None if it is missing and optional."""
@@ -43,9 +43,9 @@ class Inputs:
 
     def read(self, table: Table) -> DataFrame:
         """An input table as it is stored, with its declared columns."""
-        if repr(table) not in self._tables:
-            self._tables[repr(table)] = readers.read_table(self.spark, self.locate(table), table)
-        return self._tables[repr(table)]
+        if table not in self._tables:
+            self._tables[table] = readers.read_table(self.spark, self.locate(table), table)
+        return self._tables[table]
 
     @cached_property
     def symbols(self) -> DataFrame:

@@ -3,5 +3,7 @@
 SELECT symbol, indicator, value
 FROM (SELECT * FROM (SELECT symbol FROM companies) LEFT JOIN current_profiles USING (symbol))
 UNPIVOT INCLUDE NULLS (
-    value FOR indicator IN (water_intensity_m3, baseline_water_stress, has_water_targets, env_score, social_score, gov_score)
+    value FOR indicator IN (
+        water_intensity_m3, baseline_water_stress, has_water_targets, env_score, social_score, gov_score
+    )
 )

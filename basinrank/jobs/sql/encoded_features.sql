@@ -7,7 +7,10 @@ WITH numbers AS (
     )
     WINDOW i AS (PARTITION BY input)
 ), known AS (
-    SELECT sector, count(*) AS size FROM training_table WHERE y_target IS NOT NULL AND sector IS NOT NULL GROUP BY sector
+    SELECT sector, count(*) AS size
+    FROM training_table
+    WHERE y_target IS NOT NULL AND sector IS NOT NULL
+    GROUP BY sector
 ), sectors AS (
     SELECT symbol, coalesce(sector, (SELECT first(sector ORDER BY size DESC, sector) FROM known)) AS sector,
         coalesce((SELECT list(sector ORDER BY sector) FROM known), []) AS levels

@@ -5,9 +5,10 @@ WITH new_sites AS (
     QUALIFY seq = min(seq) OVER (PARTITION BY symbol, site_id)
     UNION ALL
     SELECT symbol, 1, coalesce(lookup.baseline_water_stress, 2.5), 'default'
-    FROM populate_profiles
-    ANTI JOIN sites USING (symbol)
-    LEFT JOIN LATERAL (SELECT upper(regexp_replace(country, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')) AS spelling) ON true
+    FROM (
+        SELECT *, upper(regexp_replace(country, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')) AS spelling
+        FROM populate_profiles ANTI JOIN sites USING (symbol)
+    )
     LEFT JOIN (FROM country_aliases WHERE spelling NOT SIMILAR TO '\pL\pL') AS aliases USING (spelling)
     LEFT JOIN load_stress_lookup AS lookup
         ON lookup.country_code = coalesce(aliases.country_code, left(spelling, 2)) AND lookup.region = 'ANY'

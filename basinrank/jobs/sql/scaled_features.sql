@@ -1,6 +1,7 @@
 -- uses: feature_values
 WITH scaled AS (
-    SELECT symbol, feature, if(max(x) OVER f - min(x) OVER f > 1e-12, (x - avg(x) OVER f) / stddev_pop(x) OVER f, 0) AS z
+    SELECT symbol, feature,
+        if(max(x) OVER f - min(x) OVER f > 1e-12, (x - avg(x) OVER f) / stddev_pop(x) OVER f, 0) AS z
     FROM (SELECT *, coalesce(value, 0) AS x FROM feature_values)
     WINDOW f AS (PARTITION BY feature)
 )

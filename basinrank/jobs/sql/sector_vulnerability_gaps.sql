@@ -10,7 +10,8 @@ WITH entries AS (
     GROUP BY sector
 ), gaps AS (
     SELECT sector, has_value, n_symbols,
-        (SELECT min(near.sector) FROM entries AS near WHERE near.has_value AND near.loose = sectors.loose) AS similar_entry
+        (SELECT min(near.sector) FROM entries AS near WHERE near.has_value AND near.loose = sectors.loose)
+            AS similar_entry
     FROM sectors LEFT JOIN entries USING (sector)
     WHERE has_value IS NOT TRUE
 )

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for merge in reversed(merges):
-        components = _renamed(merge, "component", size_checked(components))
+        components = pin_table(_renamed(merge, "component", size_checked(components)))
     return components
 
 
@@ -49,7 +49,7 @@ def _merge_with_neighbours(edges: DataFrame, step: int) -> DataFrame:
     ends = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*rivals).alias("best"))
     chosen = pin(ends.groupBy("node").agg(F.min("best")["node"].alias("component")))
     # Following the chosen neighbour's own choice shortens chains further for the price of one join.
-    return pin(_renamed(chosen, "component", size_checked(chosen)))
+    return pin_table(_renamed(chosen, "component", size_checked(chosen)))
 
 
 def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

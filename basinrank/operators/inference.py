@@ -16,7 +16,9 @@ from basinrank.sources.summaries import collect_summary, summary_frame
 
 CONFIDENCE = 0.95
 
-_COEFFICIENTS = "term string, coef double, std_err double, t_value double, p_value double, ci_low double, ci_high double"
+_COEFFICIENTS = (
+    "term string, coef double, std_err double, t_value double, p_value double, ci_low double, ci_high double"
+)
 _FIT_STATISTICS = (
     "n bigint, df_model bigint, df_resid bigint, r2 double, adj_r2 double, f_stat double, f_p_value double, "
     "log_likelihood double, aic double, bic double, condition_number double"

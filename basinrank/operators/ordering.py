@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basinrank.operators.lookup import size_checked
 from basinrank.sources.scratch import pin
 
 
+def summary_window(counter: str, by: Sequence[str] = ()) -> WindowSpec:
+    """A window over each group of a summary whose groups are known to be small, such as one row per task.
+
+    ``counter`` is any column that is never negative. The key made of it only sets null rows apart, and
+    spares an ungrouped summary Spark's warning about moving a whole table to one task.
+    """
+    return Window.partitionBy(*by, F.col(counter) >= 0)
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_rows`` that the group has.
 
@@ -18,15 +27,15 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
     a large group over as many tasks as it needs. Each task numbers its own slice, and the slices'
     sizes say how far to shift those numbers.
     """
+    # A range sort reads its input twice, first to find the ranges.
     numbered = pin(
-        rows.repartitionByRange(*by, *order)
+        pin(rows)
+        .repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     slices = numbered.groupBy(*by, "_slice").agg(F.count("*").alias("_n"), F.min("_row").alias("_first_row"))
-    # A group has at most one row per task here. The last key is always true; without any key, Spark would
-    # warn as if this window held the whole table.
-    group = Window.partitionBy(*by, F.col("_n") > 0)
+    group = summary_window("_slice", by)
     rows_before = F.sum("_n").over(group.orderBy("_slice")) - F.col("_n")
     shifts = slices.select(
         *by,

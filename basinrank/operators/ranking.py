@@ -20,6 +20,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinrank.operators.ordering import summary_window
+from basinrank.session import shuffle_tasks
 from basinrank.sources.scratch import pin
 
 # A group up to this size is ranked faster than it could be split.
@@ -77,7 +79,7 @@ def with_ranks(rows: DataFrame, measures: Mapping[str, Mapping[str, Measure]], b
     left whole only if a count shows that each is small, or no more than one task's even share of the rows.
     """
     rows = pin(rows)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     largest, everything = _group_sizes(rows, by)
     if by and largest <= max(SMALL_GROUP_ROWS, everything / tasks):
         for value, wanted in measures.items():
@@ -112,7 +114,7 @@ def with_approximate_percentile(rows: DataFrame, value: str, name: str, max_erro
     band = _band(value)
     cells = _with_cells(rows, value, _quantile_cuts(rows, [value], math.ceil(100 / max_error))[value])
     counts = cells.where(F.col(value).isNotNull()).groupBy(band).count()
-    ranked = Window.partitionBy(F.col(band).isNotNull())
+    ranked = summary_window(band)
     middle = F.sum("count").over(ranked.orderBy(band)) - (F.col("count") - 1) / 2
     percentiles = counts.select(band, (middle / F.sum("count").over(ranked) * 100).alias(name))
     # There are at most two bands per cut, whatever the number of rows.
@@ -159,7 +161,7 @@ def _cell_offsets(cells: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """For each cell, the rows and distinct values below its band, in its other lanes and in its group."""
     band, lane = _band(value), _lane(value)
     sizes = cells.groupBy(*by, band, lane).agg(F.count(value).alias("_n"), F.count_distinct(value).alias("_values"))
-    group = Window.partitionBy(*by, F.col(band).isNotNull()).orderBy(band)
+    group = summary_window(band, by).orderBy(band)
     below = group.rangeBetween(Window.unboundedPreceding, -1)
     same_band = group.rangeBetween(0, 0)
     whole = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -15,8 +15,6 @@ from basinrank.plans.places import region_key
 from basinrank.plans.profiles import WHOLE_COUNTRY, with_sector
 from basinrank.settings import ExposureRules
 
-SITE_MEASURES = ("w_stress_weighted", "pct_ops_high_stress")
-
 _DEFAULT_WEIGHT = 1.0
 _STAND_IN_FOR_ZERO_WEIGHT = 1e-9
 

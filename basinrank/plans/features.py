@@ -79,7 +79,8 @@ def standardised(table: DataFrame) -> DataFrame:
 def feature_correlations(table: DataFrame) -> DataFrame:
     """Each feature's rank correlation with the target, overall and as a mean over sectors."""
     stacked = table.unpivot(["sector", "target_rank"], list(RANKER_FEATURES), "feature", "value")
-    found = information_coefficients(stacked.withColumn("value", tie_value("value")), "value", "target_rank", ["feature"])
+    values = stacked.withColumn("value", tie_value("value"))
+    found = information_coefficients(values, "value", "target_rank", ["feature"])
     names = summary_frame(table.sparkSession, [(name,) for name in RANKER_FEATURES], "feature string")
     return names.join(found, "feature", "left").fillna(0, ["n", "n_sectors"])
 

@@ -11,11 +11,12 @@ from basinrank.functions.numeric import finite, or_default
 from basinrank.functions.symbols import symbol_root, symbol_suffix
 from basinrank.operators.keyed import last_per_key
 from basinrank.operators.lookup import size_checked
+from basinrank.session import shuffle_tasks
 from basinrank.settings import PriceRules
 from basinrank.sources.scratch import pin
 
-# A symbol with more landed rows than this is reduced to one row per day before it is gathered in a task.
-MAX_RAW_ROWS_PER_SYMBOL = 5_000
+# A symbol is hot if it has more landed rows than this, and more than this part of one task's even share.
+MIN_HOT_ROWS, HOT_SHARE_OF_TASK = 5_000, 1 / 8
 # One task copies a vendor symbol's returns for about this many companies at most.
 MAX_COMPANIES_PER_LANE = 100
 
@@ -42,16 +43,15 @@ def activity(prices: DataFrame, as_of: date, rules: PriceRules) -> DataFrame:
 def series(prices: DataFrame, landed: DataFrame) -> DataFrame:
     """The rows of ``last_fetched``, arranged by symbol so that windows over a symbol need no further shuffle.
 
-    Shuffling by day and then again by symbol would move the largest table twice. Only the symbols whose
-    ``landed`` activity shows that they were fetched over and over go that way. All others are shuffled
-    once, and lose their superseded rows while sorted. Either way a task gets a bounded number of rows
-    per symbol.
+    Shuffling by day and then again by symbol would move the largest table twice. Only the symbols that
+    are hot, by their ``landed`` activity, go that way, which leaves them one row per day. All others are
+    shuffled once, and lose their superseded rows while sorted.
     """
-    refetched = size_checked(landed.where(F.col("n_rows") > MAX_RAW_ROWS_PER_SYMBOL).select("vendor_symbol"))
-    ordinary, hot = (prices.join(refetched, "vendor_symbol", how) for how in ("left_anti", "left_semi"))
+    is_hot = F.col("vendor_symbol").isin(_hot_symbols(landed))
     by_fetch = Window.partitionBy("vendor_symbol").orderBy("trade_date", "fetched_at")
     return (
-        ordinary.unionByName(last_fetched(hot))
+        prices.where(~is_hot)
+        .unionByName(last_fetched(prices.where(is_hot)))
         .withColumn("superseded", F.lead("trade_date").over(by_fetch).eqNullSafe(F.col("trade_date")))
         .where(~F.col("superseded"))
         .select("vendor_symbol", "trade_date", finite("adj_close").alias("adj_close"), "fetched_at")
@@ -181,6 +181,13 @@ def feed_quality(prices: DataFrame) -> DataFrame:
     )
 
 
+def _hot_symbols(landed: DataFrame) -> list[str]:
+    """By their definition there are at most eight per task, however large the table is."""
+    even_share = (landed.agg(F.sum("n_rows")).first()[0] or 0) / shuffle_tasks(landed.sparkSession)
+    hot = landed.where(F.col("n_rows") > max(MIN_HOT_ROWS, even_share * HOT_SHARE_OF_TASK))
+    return [row["vendor_symbol"] for row in hot.select("vendor_symbol").collect()]
+
+
 def _years_before(as_of: date, years: int) -> Column:
     return F.add_months(F.lit(as_of), -12 * years)
 

@@ -12,7 +12,7 @@ from basinrank.operators import ranking
 from basinrank.operators.describe import exact_quantiles
 from basinrank.operators.keyed import first_per_key
 from basinrank.operators.lookup import size_checked
-from basinrank.operators.ordering import top
+from basinrank.operators.ordering import summary_window, top
 from basinrank.operators.scaling import column_bounds, min_max, with_hundred_scale
 from basinrank.plans.universe import companies
 from basinrank.settings import WINSORIZED_MINMAX, ScoringRules
@@ -64,12 +64,13 @@ def leaders(scored: DataFrame, count: int) -> DataFrame:
     in the whole universe.
     """
     best = top(_with_ties(scored.select("symbol", "overall_score")), count, [F.desc(_TIE), "symbol"])
-    return ranked(best.drop(_TIE))
+    rank = F.dense_rank().over(summary_window("position").orderBy(F.desc(_TIE)))
+    return best.withColumn("rank", rank.cast("long")).drop(_TIE)
 
 
 def with_listing(best: DataFrame, listings: DataFrame) -> DataFrame:
     """The leaders with the name and exchange of their first listing."""
-    best = size_checked(best)
+    best = size_checked(pin(best))
     names = companies(listings.join(best, "symbol", "left_semi"))
     return names.join(best, "symbol").select("symbol", "position", "name", "exchange", "overall_score", "rank")
 

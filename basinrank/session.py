@@ -22,3 +22,8 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("basinrank").config(map={**RECOMMENDED, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle. Whatever splits a large group aims for that many."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

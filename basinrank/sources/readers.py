@@ -11,7 +11,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from basinrank.errors import MissingInputError
 from basinrank.functions.numeric import parse_decimal
 from basinrank.sources import files
 from basinrank.sources.summaries import collect_summary, summary_frame
@@ -22,6 +24,8 @@ from basinrank.sources.versioned import VERSIONED, VersionedTable
 # null marker is some text that never occurs.
 CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0null\0"}
 
+_SEQS_PER_LAYOUT = 2**53
+
 
 def read_table(spark: SparkSession, path: str | None, table: Table) -> DataFrame:
     """Read the file, or folder of files, at ``path``. It is Parquet unless its extension says otherwise."""
@@ -46,9 +50,8 @@ def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFra
     """
     parts = []
     for header, members in _files_by_header(spark, _present(spark, paths, table)).items():
-        names = next(csv.reader([header]))
-        schema = ", ".join(f"_c{index} string" for index in range(len(names)))
-        parts.append(conform(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(members), table, names))
+        rows = spark.read.options(**CSV_READ_OPTIONS).schema(_text_schema(header)).csv(members)
+        parts.append(conform(rows, table, first_seq=len(parts) * _SEQS_PER_LAYOUT))
     return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, table)
 
 
@@ -57,21 +60,18 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return summary_frame(spark, [], table.ddl)
 
 
-def conform(rows: DataFrame, table: Table, headers: Sequence[str] | None = None) -> DataFrame:
+def conform(rows: DataFrame, table: Table, first_seq: int = 0) -> DataFrame:
     """Give ``rows`` exactly the declared columns and types.
 
-    Names, or ``headers`` in their place, match whatever their case, spaces and underscores. Unknown
-    columns are dropped; absent columns and malformed values are null. A source without ``seq`` is
-    numbered in the order of its files.
+    Names match whatever their case, spaces and underscores. Unknown columns are dropped; absent columns
+    and malformed values are null. A source without ``seq`` is numbered in the order that it is read in.
     """
-    found: dict[str, tuple[str, str]] = {}
-    for header, column in zip(headers or rows.columns, rows.dtypes):
-        found.setdefault(_header_key(header), column)
+    found = {_header_key(name): (name.replace("`", "``"), kind) for name, kind in reversed(rows.dtypes)}
 
     def declared(name: str, kind: str) -> Column:
         source = found.get(_header_key(name)) or found.get(_header_key(table.aliases.get(name, name)))
         if source is None:
-            return F.monotonically_increasing_id() if name == "seq" else F.lit(None).cast(kind)
+            return F.monotonically_increasing_id() + first_seq if name == "seq" else F.lit(None).cast(kind)
         value, source_kind = F.col(f"`{source[0]}`"), source[1]
         if source_kind == kind:
             return value
@@ -86,6 +86,15 @@ def _header_key(header: str) -> str:
     return re.sub(r"[\s_]+", "", header).lower()
 
 
+def _text_schema(header: str) -> StructType:
+    """A text column for each name of a header line. Blank and repeated names are told apart by position."""
+    schema = StructType()
+    for position, name in enumerate(next(csv.reader([header]))):
+        is_distinct = name and name.lower() not in map(str.lower, schema.names)
+        schema.add(name if is_distinct else f"{name}#{position}", "string")
+    return schema
+
+
 def _present(spark: SparkSession, paths: Sequence[str], table: Table) -> list[str]:
     if table.required:
         return [files.require(spark, str(path), f"the table {table.name}") for path in paths]

@@ -28,7 +28,7 @@ RANKER_FEATURES = (
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and its columns with their SQL types.
 

@@ -19,7 +19,9 @@ COUNTRIES = [*["Velmarra"] * 4, "vm", "\tVM ", "NA", "Île Sorvane", "Ostrevane
 REGIONS = ["north", "NORTH", "North ", "Côte Est", "ANY", "any", "", None]
 WEIGHTS = ["1", "2.5", "+3.", ".5", " 4\t", "1e1", "0", "-1", "", None, "n/a", "1d", "0x1p1", "NaN", "1e999", "0,5"]
 NO_NUMBER = [None, math.nan, math.inf, -math.inf]
-BROKEN_ANSWERS = [None, "", "null", "[]", "[{}]", "7", "<html>", '{"sector": "Min', '{"sector": "A"} x', "{}{}", "{},{}"]
+BROKEN_ANSWERS = [
+    None, "", "null", "[]", "[{}]", "7", "<html>", '{"sector": "Min', '{"sector": "A"} x', "{}{}", "{},{}",
+]
 
 
 def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
@@ -130,5 +132,6 @@ def _prices(rng: random.Random) -> list[dict]:
             row = {"vendor_symbol": symbol, "trade_date": last - timedelta(back), "adj_close": close}
             rows += [row | {"fetched_at": fetched}] * rng.choice([0, *[1] * 60, 2])
             for later in range(1, 20 if symbol == "S10" else rng.choice([1] * 9 + [2])):
-                rows.append(row | {"adj_close": rng.choice([None, 9.5, 11.0]), "fetched_at": fetched + timedelta(later)})
+                restated = rng.choice([None, 9.5, 11.0])
+                rows.append(row | {"adj_close": restated, "fetched_at": fetched + timedelta(later)})
     return rng.sample(rows, len(rows))

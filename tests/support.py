@@ -80,7 +80,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
         patch.setattr(ranking, "SMALL_GROUP_ROWS", 0)
-        patch.setattr(prices, "MAX_RAW_ROWS_PER_SYMBOL", 320)
+        patch.setattr(prices, "MIN_HOT_ROWS", 0)
         patch.setattr(prices, "MAX_COMPANIES_PER_LANE", 1)
         for name, value in overrides.items():
             spark.conf.set(name, value)

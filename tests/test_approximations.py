@@ -53,7 +53,8 @@ def test_price_coverage(spark, folder):
         FROM daily_prices GROUP BY 1 ORDER BY 1
         """
     )
-    for found, true in zip(sorted(prices.approx_price_coverage(spark, folder).collect()), counts.fetchall(), strict=True):
+    estimates = sorted(prices.approx_price_coverage(spark, folder).collect())
+    for found, true in zip(estimates, counts.fetchall(), strict=True):
         assert found[:2] == true[:2]
         assert found[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
 

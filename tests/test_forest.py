@@ -66,8 +66,8 @@ def test_holdout_depends_on_the_seed_but_not_on_the_layout(spark, large_data_pla
 def test_metrics_are_those_of_the_saved_model_on_the_held_out_rows(trained, companies):
     test = companies[companies["is_test"].eq(True)]
     r2 = 1 - ((test["y_target"] - test["ml_score_raw"]) ** 2).mean() / test["y_target"].var(ddof=0)
-    sizes = {"n_train": companies["is_test"].eq(False).sum(), "n_test": len(test)}
-    assert json_record(trained / "forest_metrics.json") == {"target_kind": "pillar_mean", "r2": pytest.approx(r2)} | sizes
+    split = {"target_kind": "pillar_mean", "n_train": companies["is_test"].eq(False).sum(), "n_test": len(test)}
+    assert json_record(trained / "forest_metrics.json") == split | {"r2": pytest.approx(r2)}
     assert r2 > 0.7
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basinrank.jobs import exposure, prices, profiles
 from basinrank.operators import lookup
+from tests.support import sql_engine
 
 
 def plan(rows) -> str:
@@ -20,10 +21,11 @@ def test_prices_are_filtered_at_the_scan_and_reduced_before_their_only_shuffle(s
     assert text.count("Exchange") == 1 and "partial_max_by" in text
 
 
-def test_only_refetched_symbols_are_shuffled_twice_for_returns(spark, sample_dir):
-    text = plan(prices.forward_returns(spark, sample_dir))
-    by_symbol, by_day = re.split(r"Exchange hashpartitioning", text)[1:]
-    assert "LeftAnti" in by_symbol and "LeftSemi" in by_day
+def test_only_hot_symbols_are_shuffled_twice_for_returns(spark, sample_dir):
+    [(hottest,)] = sql_engine(sample_dir).sql("SELECT mode(vendor_symbol) FROM daily_prices").fetchall()
+    by_symbol, by_day = plan(prices.forward_returns(spark, sample_dir)).split("Exchange hashpartitioning")[1:]
+    assert re.search(rf"NOT \(vendor_symbol#\d+ = {hottest}\)", by_symbol)
+    assert re.search(rf"AND \(vendor_symbol#\d+ = {hottest}\)", by_day) and "partial_max_by" in by_day
 
 
 def test_sites_are_looked_up_without_a_shuffle_and_read_only_what_they_need(spark, sample_dir):

@@ -26,7 +26,8 @@ def skewed() -> pd.DataFrame:
     """One group has most rows and one value 40% of them; there are nulls, both zeros and neighbouring doubles."""
     rng = np.random.default_rng(1)
     size = 6_000
-    common = rng.choice([0.0, -0.0, np.nan, 0.5, np.nextafter(0.5, 1), 1e300], size, p=[0.4, 0.4, 0.1, 0.04, 0.04, 0.02])
+    special = [0.0, -0.0, np.nan, 0.5, np.nextafter(0.5, 1), 1e300]
+    common = rng.choice(special, size, p=[0.4, 0.4, 0.1, 0.04, 0.04, 0.02])
     return pd.DataFrame(
         {
             "id": np.arange(size),

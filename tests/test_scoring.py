@@ -40,7 +40,8 @@ def test_a_universe_keyed_by_ticker_needs_no_profiles(spark, tmp_path):
     (tmp_path / "listings.csv").write_text("ticker\nA\nB\n")
     scores = scoring.composite_score(spark, tmp_path)
     assert keyed(scores, "basin_stress", "overall_score", "rank") == dict.fromkeys("AB", (None, 0.0, 1))
-    assert keyed(scoring.rule_leaderboard(spark, tmp_path), "score_0_100", "score_pct") == dict.fromkeys("AB", (100, 75))
+    board = scoring.rule_leaderboard(spark, tmp_path)
+    assert keyed(board, "score_0_100", "score_pct") == dict.fromkeys("AB", (100, 75))
 
 
 def test_indicators_clipping_and_scenarios_are_configuration(spark, tmp_path):
@@ -56,7 +57,8 @@ def test_indicators_clipping_and_scenarios_are_configuration(spark, tmp_path):
     clipped = scoring.winsorized_score(spark, tmp_path, settings=settings)
     assert clipped.columns == ["symbol", "safety_score", "overall_score", "rank"]
     assert keyed(clipped, "overall_score") == dict(zip("ABCDE", [2, 2, 1, 0, 0]))
-    assert keyed(scoring.pillar_sensitivity(spark, tmp_path, settings=settings), "rank") == dict(zip("EDCBA", range(1, 6)))
+    upside_down = scoring.pillar_sensitivity(spark, tmp_path, settings=settings)
+    assert keyed(upside_down, "rank") == dict(zip("EDCBA", range(1, 6)))
 
 
 def test_lists_are_published_best_first(spark, folder, tmp_path):

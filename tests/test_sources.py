@@ -58,7 +58,7 @@ def test_profile_files_are_matched_by_their_own_headers(spark, tmp_path):
     contents = {
         "plain.csv": 'seq,symbol,ticker,sector,env_score\n1,A,ignored,"",4.5\n2,,ignored,Mining,n/a\n',
         "from a spreadsheet [1].csv": "\N{BOM}seq, Ticker ,Country\r\n3,B,NA\r\n",
-        "reversed.csv": "Env Score,remark,symbol,seq\nInfinity,x,C,4\n 1e1 ,y,NULL,5\n",
+        "reversed.csv": "Env Score,re.mark,symbol,seq,,,Symbol\nInfinity,x,C,4\n 1e1 ,y,NULL,5,,,second\n",
         "header only.csv": "seq,symbol\n",
         "blank.csv": "",
     }
@@ -81,8 +81,9 @@ def test_profile_files_are_matched_by_their_own_headers(spark, tmp_path):
 def test_a_missing_table_is_empty_or_an_error(spark, tmp_path, name):
     optional = read_table(spark, tmp_path / name, SITES)
     assert (optional.count(), optional.dtypes) == (0, list(SITES.columns.items()))
-    with pytest.raises(MissingInputError, match="listings"):
-        read_table(spark, tmp_path / name, LISTINGS)
+    for location in (tmp_path / name, None):
+        with pytest.raises(MissingInputError, match="listings"):
+            read_table(spark, location, LISTINGS)
 
 
 def test_a_failed_save_leaves_the_versioned_table_as_it_was(spark, tmp_path):

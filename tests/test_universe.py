@@ -40,11 +40,12 @@ def test_snapshot_from_a_csv_feed_and_a_json_registry(spark, tmp_path):
 
 
 def test_universe_rules_are_configuration(spark, tmp_path):
-    listings = [listing("A"), listing("B", exchange="XZVL"), listing("C", name="Water Fund"), listing("D", status="New")]
+    listings = [listing("A"), listing("B", exchange="XZVL"), listing("C", name="Sea Fund"), listing("D", status="New")]
     folder = write_inputs(tmp_path, listings=listings)
     rules = replace(UniverseRules(), exchanges=("NYSE", "XZVL"), excluded_keywords=("A",), statuses=("Active", "New"))
     assert set(keyed(universe.investable_universe(spark, folder), "seq")) == {"A"}
-    assert set(keyed(universe.investable_universe(spark, folder, settings=Settings(universe=rules)), "seq")) == set("BCD")
+    configured = universe.investable_universe(spark, folder, settings=Settings(universe=rules))
+    assert set(keyed(configured, "seq")) == set("BCD")
 
 
 def test_filtering_the_investable_universe_again_changes_nothing(spark, awkward_dir):
@@ -57,7 +58,7 @@ def test_issuer_groups_follow_long_chains_and_hubs(spark, tmp_path):
     listings = [listing(symbol, isin=f"I{place // 2}") for place, symbol in enumerate(chain)]
     registry = [{"ticker": symbol, "cik": (place + 1) // 2} for place, symbol in enumerate(chain)]
     hub = [f"H{number:03d}" for number in range(200)]
-    listings += [*(listing(symbol, isin="HUB") for symbol in hub), listing("X"), listing("Y"), listing(None, isin="HUB")]
+    listings += [*(listing(symbol, isin="HUB") for symbol in [*hub, None]), listing("X"), listing("Y")]
     # X and Y are linked only through a symbol that is not listed.
     bridge = [("X", 900), ("GONE", 900), ("GONE", 901), ("Y", 901)]
     registry += [{"ticker": ticker, "cik": cik} for ticker, cik in bridge]
