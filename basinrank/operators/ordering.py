@@ -14,10 +14,10 @@ from basinrank.sources.scratch import pin
 def summary_window(counter: str, by: Sequence[str] = ()) -> WindowSpec:
     """A window over each group of a summary whose groups are known to be small, such as one row per task.
 
-    ``counter`` is any column that is never negative. The key made of it only sets null rows apart, and
-    spares an ungrouped summary Spark's warning about moving a whole table to one task.
+    Without groups it is keyed by a test on ``counter``, any column that is never negative. That only
+    spares the logs Spark's warning about moving a whole table to one task.
     """
-    return Window.partitionBy(*by, F.col(counter) >= 0)
+    return Window.partitionBy(*(by or [F.col(counter) >= 0]))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
@@ -35,8 +35,9 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     slices = numbered.groupBy(*by, "_slice").agg(F.count("*").alias("_n"), F.min("_row").alias("_first_row"))
-    group = summary_window("_slice", by)
-    rows_before = F.sum("_n").over(group.orderBy("_slice")) - F.col("_n")
+    so_far = summary_window("_slice", by).orderBy("_slice")
+    group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows_before = F.sum("_n").over(so_far) - F.col("_n")
     shifts = slices.select(
         *by,
         "_slice",

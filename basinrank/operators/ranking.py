@@ -20,6 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinrank.functions.numeric import or_default
 from basinrank.operators.ordering import summary_window
 from basinrank.session import shuffle_tasks
 from basinrank.sources.scratch import pin
@@ -89,17 +90,17 @@ def with_ranks(rows: DataFrame, measures: Mapping[str, Mapping[str, Measure]], b
     # As in a range sort, the cuts come from a few probes per band. Every row is ranked all the same.
     bands = tasks * _BANDS_PER_TASK
     probes = rows.sample(min(1.0, bands * _PROBES_PER_BAND / max(everything, 1)), seed=0)
-    cells = rows
-    for value, cuts in _quantile_cuts(probes, list(measures), bands).items():
-        cells = _with_cells(cells, value, cuts)
-    ranked = cells
-    for value, wanted in measures.items():
-        cell = [*by, _band(value), _lane(value)]
-        offsets = _cell_offsets(cells, value, by)
+    ranked = rows
+    bandings = _quantile_bands(probes, list(measures), bands)
+    for banding in bandings.values():
+        ranked = banding.with_lane(banding.with_band(ranked))
+    for value, banding in bandings.items():
+        cell = [*by, banding.band, banding.lane]
+        offsets = banding.for_each_lane(_band_offsets(rows, banding, by))
         # Without groups there are at most a dozen cells per shuffle partition. With groups the join
         # shares its shuffle with the window.
         ranked = ranked.join(offsets if by else F.broadcast(offsets), cell, "left")
-        ranked = _measured(ranked, value, by, wanted, _standing_from_cell(value, cell))
+        ranked = _measured(ranked, value, by, measures[value], _standing_from_cell(value, cell))
         ranked = ranked.drop(*(name for name in offsets.columns if name not in by))
     return ranked
 
@@ -111,22 +112,36 @@ def with_approximate_percentile(rows: DataFrame, value: str, name: str, max_erro
     own, so the error is at most half of an ordinary band.
     """
     rows = pin(rows)
-    band = _band(value)
-    cells = _with_cells(rows, value, _quantile_cuts(rows, [value], math.ceil(100 / max_error))[value])
-    counts = cells.where(F.col(value).isNotNull()).groupBy(band).count()
-    ranked = summary_window(band)
-    middle = F.sum("count").over(ranked.orderBy(band)) - (F.col("count") - 1) / 2
-    percentiles = counts.select(band, (middle / F.sum("count").over(ranked) * 100).alias(name))
+    banding = _quantile_bands(rows, [value], math.ceil(100 / max_error))[value]
+    middle = F.col("_rows_below") + (F.col("_band_rows") + 1) / 2
+    percentile = (middle / F.col("_group_rows") * 100).alias(name)
+    percentiles = _band_offsets(rows, banding, by=()).select(banding.band, percentile)
     # There are at most two bands per cut, whatever the number of rows.
-    return cells.join(F.broadcast(percentiles), band, "left").drop(band, _lane(value))
+    return banding.with_band(rows).join(F.broadcast(percentiles), banding.band, "left").drop(banding.band)
 
 
-def _band(value: str) -> str:
-    return f"_band_{value}"
+class _Banding:
+    """The bands of one column. A value that occurs among the cuts n times is a band with n lanes."""
 
+    def __init__(self, value: str, cuts: Sequence[float], null_lanes: int) -> None:
+        self.value, self.band, self.lane = value, f"_band_{value}", f"_lane_{value}"
+        repeats = Counter(cuts)
+        self._edges = sorted({-math.inf, 0.0, math.inf, *repeats, *(math.nextafter(cut, math.inf) for cut in repeats)})
+        lanes_by_band = _literal_array([repeats.get(edge, 1) for edge in self._edges], "int")
+        self._lanes = or_default(F.get(lanes_by_band, self.band), null_lanes)
 
-def _lane(value: str) -> str:
-    return f"_lane_{value}"
+    def with_band(self, rows: DataFrame) -> DataFrame:
+        bucketizer = Bucketizer(splits=self._edges, inputCol="_value", outputCol="_bucket")
+        # Adding zero turns -0.0 into 0.0, which Bucketizer would otherwise tell apart.
+        banded = bucketizer.transform(rows.withColumn("_value", F.col(self.value) + 0.0))
+        return banded.select(*rows.columns, F.col("_bucket").cast("int").alias(self.band))
+
+    def with_lane(self, banded: DataFrame) -> DataFrame:
+        # The row ids of a checkpoint are the same when a task is retried, so no row changes its lane.
+        return banded.withColumn(self.lane, F.pmod(F.hash(F.monotonically_increasing_id()), self._lanes))
+
+    def for_each_lane(self, per_band: DataFrame) -> DataFrame:
+        return per_band.withColumn(self.lane, F.explode(F.sequence(F.lit(0), self._lanes - 1)))
 
 
 def _group_sizes(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
@@ -135,47 +150,39 @@ def _group_sizes(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
     return largest or 0, everything or 0
 
 
-def _quantile_cuts(rows: DataFrame, values: Sequence[str], bands: int) -> dict[str, list[float]]:
-    fractions = F.expr(f"array({', '.join(f'{(step + 0.5) / bands}D' for step in range(bands))})")
+def _quantile_bands(rows: DataFrame, values: Sequence[str], bands: int) -> dict[str, _Banding]:
+    fractions = _literal_array([(step + 0.5) / bands for step in range(bands)], "double")
     accuracy = bands * _SKETCH_STEPS_PER_BAND
     cuts = rows.agg(*(F.percentile_approx(F.col(value) + 0.0, fractions, accuracy) for value in values)).first()
-    return {value: found or [] for value, found in zip(values, cuts)}
-
-
-def _with_cells(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
-    """Add the band and lane of ``value``. A value that occurs among the cuts n times gets n lanes."""
-    repeats = Counter(cuts)
-    edges = sorted({-math.inf, 0.0, math.inf, *repeats, *(math.nextafter(cut, math.inf) for cut in repeats)})
-    lanes = F.expr(f"array({', '.join(str(repeats.get(edge, 1)) for edge in edges)})")
-    # Adding zero turns -0.0 into 0.0, which Bucketizer would otherwise tell apart.
-    bucketizer = Bucketizer(splits=edges, inputCol="_value", outputCol="_bucket")
-    banded = bucketizer.transform(rows.withColumn("_value", F.col(value) + 0.0))
-    band = F.col("_bucket").cast("int")
-    lane_count = F.coalesce(F.get(lanes, band), F.lit(max(len(cuts), 1)))
-    # Row ids of a checkpoint are the same in every pass and in every retry of a task.
-    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), lane_count)
-    return banded.select(*rows.columns, band.alias(_band(value)), lane.alias(_lane(value)))
-
-
-def _cell_offsets(cells: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """For each cell, the rows and distinct values below its band, in its other lanes and in its group."""
-    band, lane = _band(value), _lane(value)
-    sizes = cells.groupBy(*by, band, lane).agg(F.count(value).alias("_n"), F.count_distinct(value).alias("_values"))
-    group = summary_window(band, by).orderBy(band)
-    below = group.rangeBetween(Window.unboundedPreceding, -1)
-    same_band = group.rangeBetween(0, 0)
-    whole = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The lanes of a band hold the same single value, which must count once.
-    counted = sizes.withColumn("_values", F.when(F.col(lane) == F.min(lane).over(same_band), F.col("_values")))
-    return counted.select(
-        *by,
-        band,
-        lane,
-        F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_rows_below"),
-        F.coalesce(F.sum("_values").over(below), F.lit(0)).alias("_values_below"),
-        (F.sum("_n").over(same_band) - F.col("_n")).alias("_rows_in_other_lanes"),
-        F.sum("_n").over(whole).alias("_group_rows"),
-        F.sum("_values").over(whole).alias("_group_values"),
+    return {value: _Banding(value, found or [], null_lanes=bands) for value, found in zip(values, cuts)}
+
+
+def _literal_array(numbers: Sequence[float], kind: str) -> Column:
+    """``F.lit`` would make several calls to the JVM for each of what may be thousands of numbers."""
+    return F.expr(f"array({', '.join(map(repr, numbers))})").cast(f"array<{kind}>")
+
+
+def _band_offsets(rows: DataFrame, banding: _Banding, by: Sequence[str]) -> DataFrame:
+    """For each group and band, the rows and the distinct values in it, below it and in the whole group."""
+    sizes = (
+        banding.with_band(rows.where(F.col(banding.value).isNotNull()))
+        .groupBy(*by, banding.band)
+        .agg(
+            F.count("*").alias("_band_rows"),
+            F.count_distinct(banding.value).alias("_band_values"),
+            (F.min(banding.value) == F.max(banding.value)).alias("_band_is_tie"),
+        )
+    )
+    bands = summary_window(banding.band, by).orderBy(banding.band)
+    below = bands.rowsBetween(Window.unboundedPreceding, -1)
+    whole = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return sizes.withColumns(
+        {
+            "_rows_below": or_default(F.sum("_band_rows").over(below), 0),
+            "_values_below": or_default(F.sum("_band_values").over(below), 0),
+            "_group_rows": F.sum("_band_rows").over(whole),
+            "_group_values": F.sum("_band_values").over(whole),
+        }
     )
 
 
@@ -194,9 +201,11 @@ def _standing_in_group(value: str, by: Sequence[str]) -> Standing:
 
 def _standing_from_cell(value: str, cell: Sequence[str]) -> Standing:
     local = _standing_in_group(value, cell)
+    # A band of one value may have been dealt over lanes, so its last position is not in this cell.
+    last_in_band = F.when(F.col("_band_is_tie"), F.col("_band_rows")).otherwise(local.last)
     return Standing(
         first=F.col("_rows_below") + local.first,
-        last=F.col("_rows_below") + local.last + F.col("_rows_in_other_lanes"),
+        last=F.col("_rows_below") + last_in_band,
         dense=F.col("_values_below") + local.dense,
         rows=F.col("_group_rows"),
         distinct=F.col("_group_values"),

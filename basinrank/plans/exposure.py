@@ -138,9 +138,11 @@ def sector_footprints(symbols: DataFrame, profiles: DataFrame, stressed: DataFra
     """Where each sector operates. Every company counts as 1, shared among its sites of positive weight."""
     # An owner's sites are reduced to one row per country before anything is gathered by owner.
     presence = _owned(stressed).where(F.col("weight") > 0).groupBy("symbol", "country_code").agg(*_sums())
-    owner_weight = F.sum("total_weight").over(Window.partitionBy("symbol"))
-    shares = presence.join(with_sector(symbols, profiles), "symbol").withColumns(
-        {name: F.col(name) / owner_weight for name in ("total_weight", "stress_sum", "high_stress_weight")}
+    sums = ("total_weight", "stress_sum", "high_stress_weight")
+    shares = (
+        presence.join(with_sector(symbols, profiles), "symbol")
+        .withColumn("owner_weight", F.sum("total_weight").over(Window.partitionBy("symbol")))
+        .withColumns({name: F.col(name) / F.col("owner_weight") for name in sums})
     )
     return shares.groupBy("sector", "country_code").agg(
         F.sum("n_sites").alias("n_sites"),

@@ -37,7 +37,9 @@ def read_table(spark: SparkSession, path: str | None, table: Table) -> DataFrame
     if path.endswith(".csv"):
         return read_csv(spark, [path], table)
     if path.endswith(".json"):
-        return spark.read.schema(table.ddl).json(path, mode="FAILFAST")
+        rows = spark.read.schema(table.ddl).json(path, mode="FAILFAST")
+        numbered = {"seq": F.coalesce("seq", F.monotonically_increasing_id())} if "seq" in table.columns else {}
+        return rows.withColumns(numbered)
     stored = VersionedTable(spark, path).read() if path.endswith(VERSIONED) else spark.read.parquet(path)
     return conform(stored, table)
 
