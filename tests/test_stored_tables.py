@@ -36,18 +36,18 @@ def stop_after(patch: pytest.MonkeyPatch, batches: int) -> None:
     [(profiles.populate_profiles, "company_profiles"), (fundamentals.fundamentals_resume, "fundamentals")],
 )
 def test_a_stopped_run_resumes_without_loss_or_doubles(spark, awkward_dir, tmp_path, caplog, job, table):
+    caplog.set_level(logging.INFO, "basinrank")
     settings = Settings(symbols_per_batch=3)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_after(patch, batches=1)
         job(spark, awkward_dir, tmp_path, settings=settings)
     assert Folder(spark, tmp_path).versioned(table).read().where("origin = 'added'").count() == 3
 
-    with caplog.at_level(logging.INFO, "basinrank"):
-        result = job(spark, awkward_dir, tmp_path, settings=settings)
+    result = job(spark, awkward_dir, tmp_path, settings=settings)
     assert_same_table(result, sql_engine(awkward_dir).sql(sql_definitions()[job.__name__]).to_arrow_table())
     reports = [record.args for record in caplog.records if record.name.endswith("batching")]
     assert max(added for added, _, _ in reports) <= 3
-    assert sum(added for added, _, _ in reports) == result.where("origin = 'added'").count() - 3
+    assert sum(added for added, _, _ in reports) == result.where("origin = 'added'").count()
     assert reports[-1][2] == result.count()
 
 
