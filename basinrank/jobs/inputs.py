@@ -31,10 +31,10 @@ class Inputs:
         self._folders = [Folder(spark, path) for path in paths]
         self._tables: dict[Table, DataFrame] = {}
 
-    def locate(self, table: Table) -> str | None:
-        """Where the table is; None if it is missing and optional."""
+    def locate(self, table: Table, landed: bool = False) -> str | None:
+        """Where the table is, or its ``landed`` files are; None if it is missing and optional."""
         for folder in self._folders:
-            if path := folder.find(table.name):
+            if path := folder.find_landed(table.name) if landed else folder.find(table.name):
                 return path
         if table.required:
             searched = ", ".join(folder.path for folder in self._folders)

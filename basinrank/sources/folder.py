@@ -34,8 +34,11 @@ class Folder:
 
     def find(self, name: str) -> str | None:
         """Where the table of that name is, if it is here."""
-        if (updated := self.versioned(name)).exists():
-            return updated.path
+        updated = self.versioned(name)
+        return updated.path if updated.exists() else self.find_landed(name)
+
+    def find_landed(self, name: str) -> str | None:
+        """Where the table's plain files are, leaving aside any version that a job has saved."""
         candidates = (self.location(f"{name}.{extension}") for extension in FORMATS)
         return next((path for path in candidates if files.exists(self.spark, path)), None)
 

@@ -20,7 +20,7 @@ Fold = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 def landed(data: Inputs, table: Table) -> DataFrame:
     """The table's files as a stream with its declared schema, ``settings.files_per_batch`` at a time."""
-    path = data.locate(table.as_required())
+    path = data.locate(table.as_required(), landed=True)
     folder, name = path.rsplit("/", 1)
     reader = data.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", data.settings.files_per_batch)
     # By default Spark skips files that are a week older than the newest one, but no file is too late here.
