@@ -25,14 +25,14 @@ def daily_rank_ic(spark: SparkSession, input_dir: InputDir, *, settings: Setting
     """Measure on every trading day how well the rule score orders the companies' forward returns."""
     data = Inputs(spark, input_dir, settings)
     scored = data.price_keys.join(data.scores, "symbol").select("symbol", "vendor_symbol", "overall_score")
-    return backtests.daily_correlation(prices.per_company(data.forward_returns, scored), "overall_score")
+    return backtests.daily_correlation(prices.per_company(data.investable_returns, scored), "overall_score")
 
 
 def monthly_stress_quintiles(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare month by month the forward returns of the five fifths of water stress, among site owners."""
     data = Inputs(spark, input_dir, settings)
     owners = data.price_keys.join(data.owner_exposure.select("symbol", "w_stress_weighted"), "symbol")
-    returns = prices.per_company(prices.month_end_returns(data.forward_returns), owners)
+    returns = prices.per_company(prices.month_end_returns(data.investable_returns), owners)
     quintiles = backtests.quintile_returns(returns, "w_stress_weighted", by=["month_start"])
     return quintiles.withColumnRenamed("mean_signal", "mean_stress")
 

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basinrank.errors import MissingInputError
 from basinrank.operators.keyed import distinct_keys
+from basinrank.operators.lookup import narrowed
 from basinrank.plans import exposure, features, fundamentals, labels, places, prices, profiles, scoring, universe
 from basinrank.plans.countries import CountryCoder, standard_aliases
 from basinrank.settings import Settings
 from basinrank.sources import readers, tables
 from basinrank.sources.folder import Folder
+from basinrank.sources.scratch import pin
 from basinrank.sources.tables import Table
 
 # One folder, or several that are searched in order, such as an earlier job's output and then the raw data.
@@ -139,20 +141,11 @@ class Inputs:
         """How many price rows each vendor symbol has, and how recent they are."""
         return prices.activity(self.read(tables.DAILY_PRICES), self.settings.as_of, self.settings.prices)
 
-    @cached_property
-    def closes(self) -> DataFrame:
-        """The clean price series."""
-        return prices.series(self.recent_prices, self.price_activity)
-
     @cached_property
     def forward_returns(self) -> DataFrame:
         """Every defined forward return of every vendor symbol."""
-        return prices.forward_returns(self.closes, self.settings.prices.horizon_rows)
-
-    @cached_property
-    def latest_returns(self) -> DataFrame:
-        """Every priced vendor symbol with its last defined forward return, if any."""
-        return prices.latest_returns(self.closes, self.settings.prices.horizon_rows)
+        closes = prices.series(self.recent_prices, self.price_activity)
+        return prices.forward_returns(closes, self.settings.prices.horizon_rows)
 
     @cached_property
     def symbol_map(self) -> DataFrame:
@@ -162,18 +155,28 @@ class Inputs:
     @cached_property
     def price_keys(self) -> DataFrame:
         """Every investable symbol with the vendor symbol to look its prices up under."""
-        return prices.price_keys(self.symbol_map)
+        return pin(prices.price_keys(self.symbol_map))
+
+    def closes_for(self, keys: DataFrame) -> DataFrame:
+        """The clean price series of at least the vendor symbols in ``keys``."""
+        return prices.series(narrowed(self.recent_prices, keys, "vendor_symbol"), self.price_activity)
+
+    @cached_property
+    def investable_returns(self) -> DataFrame:
+        """The forward returns of at least the vendor symbols that investable companies use."""
+        return prices.forward_returns(self.closes_for(self.price_keys), self.settings.prices.horizon_rows)
 
     @cached_property
     def anchors(self) -> DataFrame:
         """The latest forward return of every investable company that has one."""
-        return prices.anchors(self.latest_returns, self.price_keys)
+        latest = prices.latest_returns(self.closes_for(self.price_keys), self.settings.prices.horizon_rows)
+        return prices.anchors(latest, self.price_keys)
 
     @cached_property
     def monthly_panel(self) -> DataFrame:
         """Every investable company's last forward return of each month, with its factors."""
-        with_factors = labels.with_factors(self.price_keys, self.profiles, self.fundamentals)
-        return prices.per_company(prices.month_end_returns(self.forward_returns), with_factors).drop("vendor_symbol")
+        factors = labels.with_factors(self.price_keys, self.profiles, self.fundamentals)
+        return prices.per_company(prices.month_end_returns(self.investable_returns), factors).drop("vendor_symbol")
 
     @cached_property
     def ranker_inputs(self) -> DataFrame:

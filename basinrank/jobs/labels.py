@@ -69,7 +69,7 @@ def country_neutral_labels(spark: SparkSession, input_dir: InputDir, *, settings
 def daily_sector_return_ranks(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Express every company's forward return on every day as a z-score and a rank within its sector."""
     data = Inputs(spark, input_dir, settings)
-    returns = prices.per_company(data.forward_returns, with_sector(data.price_keys, data.profiles))
+    returns = prices.per_company(data.investable_returns, with_sector(data.price_keys, data.profiles))
     return labels.sector_neutral_targets(returns)
 
 

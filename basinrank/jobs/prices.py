@@ -57,11 +57,11 @@ def return_anchors(
     """
     data = Inputs(spark, input_dir, settings)
     if symbol_map_path is None:
-        keys = pin(data.price_keys)
+        keys = data.price_keys
     else:
         saved_map = read_table(spark, symbol_map_path, SYMBOL_MAP)
         keys = pin(prices.price_keys(data.investable_symbols.join(saved_map, "symbol", "left")))
-    latest = pin(data.latest_returns)
+    latest = pin(prices.latest_returns(data.closes_for(keys), settings.prices.horizon_rows))
     priced = latest.select("vendor_symbol", F.lit(True).alias("priced"))
     wanted = distinct_keys(keys, "vendor_symbol").join(priced, "vendor_symbol", "left")
     counts = wanted.agg(F.count("priced"), F.count_if(F.col("priced").isNull())).first()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _ESTIMATE_MARGIN = 32
 _FIELD_BYTES = 16
 
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def size_checked(lookup: DataFrame) -> DataFrame:
     """Prepare ``lookup`` for a join: mark it for broadcast if, and only if, it is small.
@@ -24,11 +27,17 @@ def size_checked(lookup: DataFrame) -> DataFrame:
     shuffled instead. Being pinned, it reaches the join through a plain shuffle, which is the plan
     shape that adaptive execution needs in order to split the partitions of hot keys.
     """
-    if _estimated_bytes(lookup) * _ESTIMATE_MARGIN <= MAX_BROADCAST_BYTES:
-        return F.broadcast(lookup)
-    pinned = pin(lookup)
-    measured = pinned.agg(F.sum(total(_bytes(field) for field in pinned.schema))).first()[0] or 0
-    return F.broadcast(pinned) if measured <= MAX_BROADCAST_BYTES else pinned
+    lookup, is_small = _measured(lookup)
+    return F.broadcast(lookup) if is_small else lookup
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Spare later steps the rows whose key is not ``wanted``, if that takes no shuffle; else keep all rows.
+
+    This only saves work. The caller must still join with ``wanted`` in the end.
+    """
+    wanted, is_small = _measured(wanted)
+    return rows.join(F.broadcast(wanted), key, "left_semi") if is_small else rows
 
 
 def with_aggregates(
@@ -46,6 +55,16 @@ def with_aggregates(
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
 
 
+def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup, pinned if it had to be measured, and whether it may be broadcast."""
+    if _estimated_bytes(lookup) * _ESTIMATE_MARGIN <= MAX_BROADCAST_BYTES:
+        return lookup, True
+    pinned = pin(lookup)
+    if pinned not in _sizes:
+        _sizes[pinned] = pinned.agg(F.sum(total(_bytes(field) for field in pinned.schema))).first()[0] or 0
+    return pinned, _sizes[pinned] <= MAX_BROADCAST_BYTES
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -62,8 +62,8 @@ def with_tile(
 
 def top(rows: DataFrame, count: int, order: Sequence[Column | str]) -> DataFrame:
     """The first ``count`` rows with their ``position``. Each task passes on only its own first ``count``."""
-    # A limit leaves a single partition, in which row ids count up from zero.
-    leaders = rows.orderBy(*order).limit(count).sortWithinPartitions(*order)
+    # In a single partition, row ids count up from zero.
+    leaders = rows.orderBy(*order).limit(count).repartition(1).sortWithinPartitions(*order)
     return leaders.withColumn("position", F.monotonically_increasing_id() + 1)
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from basinrank.jobs.inputs import InputDir, Inputs
 from basinrank.operators.keyed import distinct_keys, first_per_key, last_per_key
-from basinrank.operators.lookup import size_checked
+from basinrank.operators.lookup import narrowed, size_checked
 from basinrank.plans import exposure, prices, vendor
 from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources.folder import Folder
+from basinrank.sources.scratch import pin
 from basinrank.sources.summaries import summary_frame
 from basinrank.sources.tables import DAILY_PRICES, SITES, VENDOR_RECORDS
 from basinrank.streaming.upkeep import combining, keep_current, landed, replacing
@@ -75,6 +76,7 @@ def stream_return_anchors(
 
     A late or restated close can move any return of its symbol, so the closes are kept too, in
     ``live_closes``. Each batch is appended there, and only the symbols that it touches are recomputed.
+    A later ``as_of`` therefore reaches a symbol with its next row.
     """
     data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
     closes, table = output.versioned("live_closes"), output.versioned("live_return_anchors")
@@ -85,12 +87,13 @@ def stream_return_anchors(
                 closes.append(batch)
             else:
                 closes.replace(prices.last_fetched(closes.read().unionByName(batch)))
-        touched = size_checked(distinct_keys(batch, "vendor_symbol"))
+        touched = pin(distinct_keys(batch, "vendor_symbol"))
         recent = prices.within_years(closes.read(), settings.as_of, settings.prices.history_years)
-        activity = prices.activity(recent, settings.as_of, settings.prices)
-        history = prices.series(recent, activity).join(touched, "vendor_symbol", "left_semi")
+        affected = narrowed(recent, touched, "vendor_symbol")
+        history = prices.series(affected, prices.activity(affected, settings.as_of, settings.prices))
         anchors = prices.latest_returns(history, settings.prices.horizon_rows).dropna(subset="ret_fwd_12m")
-        return saved.join(touched, "vendor_symbol", "left_anti").unionByName(anchors)
+        untouched = saved.join(size_checked(touched), "vendor_symbol", "left_anti")
+        return untouched.unionByName(anchors.join(size_checked(touched), "vendor_symbol"))
 
     nothing = summary_frame(spark, [], "vendor_symbol string, trade_date date, end_date date, ret_fwd_12m double")
     return keep_current(table, nothing, landed(data, DAILY_PRICES), fold, poll_interval)

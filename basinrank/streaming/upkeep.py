@@ -44,11 +44,14 @@ def keep_current(
         table.replace(initial)
 
     def save(batch: DataFrame, number: int) -> None:
-        if table.latest_version() <= number:
+        version = table.latest_version()
+        if version == number:
             table.replace(fold(table.read(), batch, number))
-        else:
+        elif version == number + 1:
             # Even a replayed batch must be computed, because that is what commits the stream's own state.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{table.path} is at version {version}, which does not fit the stream's batch {number}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(save)
     writer = writer.trigger(processingTime=poll_interval) if poll_interval else writer.trigger(availableNow=True)

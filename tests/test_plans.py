@@ -39,6 +39,13 @@ def test_payloads_are_parsed_once_per_feed_in_the_jvm_and_never_shuffled(spark,
     assert "payload#" not in text.split("Generate")[0]
 
 
+def test_rows_are_narrowed_early_only_if_that_needs_no_shuffle(spark, monkeypatch):
+    rows, wanted = spark.range(1_000), spark.range(10)
+    assert lookup.narrowed(rows, wanted, "id").count() == 10
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 100)
+    assert lookup.narrowed(rows, wanted, "id") is rows
+
+
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, large_data_plans, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10_000)
 

@@ -107,6 +107,11 @@ def test_top_numbers_the_first_rows(spark, skewed):
     assert found == dict(enumerate(skewed.sort_values(["y", "id"], ascending=[False, True])["id"][:25], start=1))
 
 
+def test_top_of_fewer_rows_than_asked_for(spark, large_data_plans):
+    found = ordering.top(spark.range(0, 20, 1, 4), 100, [F.desc("id")])
+    assert keyed(found, "position", key="id") == {number: 20 - number for number in range(20)}
+
+
 def test_exact_quantiles_match_numpy(spark, skewed, large_data_plans):
     fractions = [0.0, 0.05, 0.123, 0.5, 0.95, 1.0]
     rows = frame(spark, skewed).withColumn("nothing", F.lit(float("nan")))
