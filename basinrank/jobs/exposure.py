@@ -80,7 +80,7 @@ def load_stress_lookup(
     """Clean the hand-kept stress file into one value per place. Reports rivals in ``repeated_places.csv``."""
     lookup, output = pin(Inputs(spark, input_dir, settings).stress_by_place), Folder.for_output(spark, output_dir)
     if repeated := output.write_csv("repeated_places", lookup.where(F.col("n_rows") > 1)).count():
-        log.warning("%d places occur more than once in the stress lookup; they are listed in %s", repeated, output.path)
+        log.warning("Places that occur more than once in the stress lookup: %d, listed in %s", repeated, output.path)
     return lookup
 
 

@@ -11,7 +11,7 @@ from basinrank.jobs import ranker
 from basinrank.jobs.exposure import exposure_features
 from basinrank.jobs.fundamentals import fundamentals_resume
 from basinrank.jobs.inputs import InputDir, Inputs
-from basinrank.jobs.labels import summarise, write_labels, write_summary
+from basinrank.jobs.labels import write_labels, write_summary
 from basinrank.jobs.prices import return_anchors
 from basinrank.plans import features, labels
 from basinrank.settings import DEFAULTS, Settings
@@ -40,8 +40,8 @@ def full_scoring_run(
     anchors = return_anchors(spark, input_dir, output.path, settings=settings)
 
     regression = labels.factor_regression(labels.with_factors(anchors, data.profiles, fundamentals))
-    targets, summary = write_labels(output, regression).select("symbol", "target"), summarise(regression)
-    write_summary(output, summary)
+    adjusted, summary = write_labels(output, regression)
+    targets = adjusted.select("symbol", "target")
 
     labelled = features.labelled_inputs(features.ranker_inputs(exposure, fundamentals), labels.rankable(targets))
     table = output.write_parquet(MODEL_FEATURES.name, features.ranker_table(labelled))

@@ -7,6 +7,7 @@ explain past returns; ``walk_forward_backtest`` is the test of whether they pred
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +34,9 @@ def adjusted_labels(
 
     Writes ``return_labels.csv``, and the regression's summary to ``label_regression/``.
     """
-    fit, output = _latest_regression(Inputs(spark, input_dir, settings)), Folder.for_output(spark, output_dir)
-    written = write_labels(output, fit)
-    write_summary(output, summarise(fit))
-    return written
+    fit = _latest_regression(Inputs(spark, input_dir, settings))
+    rows, _ = write_labels(Folder.for_output(spark, output_dir), fit)
+    return rows
 
 
 def label_coefficients(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,22 +73,19 @@ def daily_sector_return_ranks(spark: SparkSession, input_dir: InputDir, *, setti
     return labels.sector_neutral_targets(returns)
 
 
-def write_labels(output: Folder, fit: FixedEffectsFit) -> DataFrame:
-    """Write a regression's labels, and return them with what they were computed from."""
+def write_labels(output: Folder, fit: FixedEffectsFit) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Write a regression's labels and its summary. Returns the labelled rows, and the summary's tables by name."""
     rows = pin(fit.residuals.select("symbol", "sector", "ret_fwd_12m", *fit.regressors, "target"))
-    write_csv(rows.select(*RETURN_LABELS.columns), output.location(f"{RETURN_LABELS.name}.csv"))
-    log.info("Labelled %d companies", rows.count())
-    return rows
-
-
-def summarise(fit: FixedEffectsFit) -> dict[str, DataFrame]:
-    """The three tables of a label regression's summary, by name."""
-    report = labels.regression_report(fit)
-    return {
+    report = labels.regression_report(replace(fit, residuals=rows))
+    summary = {
         "coefficients": report.coefficients(),
         "fit_statistics": report.fit_statistics(),
-        "residual_tests": residual_tests(fit.residuals, "target", ["symbol"]),
+        "residual_tests": residual_tests(rows, "target", ["symbol"]),
     }
+    write_csv(rows.select(*RETURN_LABELS.columns), output.location(f"{RETURN_LABELS.name}.csv"))
+    write_summary(output, summary)
+    log.info("Labelled %d companies", rows.count())
+    return rows, summary
 
 
 def write_summary(output: Folder, summary: dict[str, DataFrame]) -> None:

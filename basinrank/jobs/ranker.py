@@ -88,7 +88,7 @@ def ml_rankings(
     model_path: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Go from the raw tables to ``predict_rankings``. A ranker that is fitted here scores in-sample."""
+    """Score the labelled companies from 0 to 100, going from the raw tables through ``predict_rankings``."""
     data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
     table = output.write_parquet(MODEL_FEATURES.name, data.ranker_table)
     model_path = model_path or _fit_and_save(output, table, settings.ranker)
@@ -104,7 +104,7 @@ def leaderboard(
     model_path: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Go from the raw tables through ``ml_rankings`` to ``publish_leaderboard``."""
+    """Publish the ranker's percentiles beside water exposure, through ``ml_rankings`` and ``publish_leaderboard``."""
     output = Folder.for_output(spark, output_dir)
     ml_rankings(spark, input_dir, output.path, model_path=model_path, settings=settings)
     output.write_parquet(EXPOSURE_FEATURES.name, Inputs(spark, input_dir, settings).exposure)

@@ -56,7 +56,7 @@ def test_repeated_places_are_reported(spark, folder, caplog):
     assert exposure.load_stress_lookup(spark, folder, folder / "out").count() == 5
     repeated = {"country_code": "US", "region": "ANY", "baseline_water_stress": "2.0", "n_rows": "2"}
     assert csv_rows(folder / "out/repeated_places.csv") == [repeated]
-    assert "1 places occur more than once" in caplog.text
+    assert "more than once in the stress lookup: 1," in caplog.text
 
 
 def test_a_seeded_lookup_can_be_loaded(spark, folder):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -81,3 +83,32 @@ def test_a_symbol_loses_its_anchor_when_a_restatement_undoes_its_only_return(spa
 def test_sites_can_land_as_csv(spark, tmp_path):
     (tmp_path / "sites.csv").write_text("seq,symbol,site_id,country,region,lat,lon,weight\n1,A,1,US,,,,3\n2,A,2,,,,,\n")
     assert keyed(jobs.stream_site_exposure(spark, tmp_path), "n_sites", "total_weight") == {"A": (2, 4.0)}
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    landing, table = tmp_path / "sites.parquet", VersionedTable(spark, str(tmp_path / "live_site_exposure.versions"))
+    landing.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_site_exposure, spark, tmp_path, tmp_path, poll_interval="1 second")
+        try:
+            for version in (1, 2):
+                pq.write_table(arrow_table("sites", [{"symbol": "A"}]), tmp_path / "arriving")
+                (tmp_path / "arriving").rename(landing / f"{version}.parquet")
+                deadline = time.monotonic() + 180
+                while table.latest_version() < version:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert keyed(running.result(), "n_sites") == {"A": 2}
+
+
+def test_a_table_that_is_ahead_of_its_stream_is_an_error(spark, tmp_path):
+    (tmp_path / "sites.json").write_text('{"seq": 1, "symbol": "A"}')
+    table = VersionedTable(spark, str(tmp_path / "live_site_exposure.versions"))
+    for _ in range(3):
+        table.replace(spark.range(1))
+    with pytest.raises(StreamingQueryException, match="does not fit"):
+        jobs.stream_site_exposure(spark, tmp_path, tmp_path)
