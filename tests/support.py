@@ -73,22 +73,28 @@ def price_series(symbol: str, closes: Sequence[float | None], first: date = FIRS
     return [shared | {"trade_date": first + timedelta(day), "adj_close": close} for day, close in enumerate(closes)]
 
 
+@contextmanager
+def configured(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Run with other values for session settings that are at their defaults."""
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in overrides:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no size-based broadcast, split groups, many partitions."""
     overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, configured(spark, overrides):
         patch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
         patch.setattr(ranking, "SMALL_GROUP_ROWS", 0)
         patch.setattr(prices, "MIN_HOT_ROWS", 0)
         patch.setattr(prices, "MAX_COMPANIES_PER_LANE", 1)
-        for name, value in overrides.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name in overrides:
-                spark.conf.unset(name)
+        yield
 
 
 def sql_engine(folder: str) -> duckdb.DuckDBPyConnection:

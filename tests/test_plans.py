@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basinrank.jobs import exposure, prices, profiles
 from basinrank.operators import lookup
-from tests.support import sql_engine
+from tests.support import configured, sql_engine
 
 
 def plan(rows) -> str:
@@ -55,3 +55,17 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, large_data_pl
 
     assert "BroadcastHashJoin" in joined(width=10)
     assert "Broadcast" not in joined(width=1_000)
+
+
+def test_a_hot_key_is_split_when_its_aggregates_are_too_many_to_broadcast(spark, large_data_plans):
+    rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with configured(spark, scaled_down):
+        counted = lookup.with_aggregates(rows, {"n": F.count("*")}, by=["key"])
+        found = counted.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert found["n"].value_counts().to_dict() == {1: 40_000, 20_000: 20_000}
+    assert found["task"].value_counts().max() < 10_000
