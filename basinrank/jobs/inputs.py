@@ -110,10 +110,14 @@ class Inputs:
         """The exposure of every owner of a site, listed or not."""
         return exposure.owner_exposure(self.site_stress)
 
+    def with_exposure(self, companies: DataFrame, owners: DataFrame) -> DataFrame:
+        """Any companies that have a sector, with the exposure that follows from it and from ``owners``."""
+        return exposure.with_exposure(companies, owners, self.read(tables.SECTOR_VULNERABILITY), self.settings.exposure)
+
     def exposure_of(self, current_profiles: DataFrame, owners: DataFrame) -> DataFrame:
         """The exposure features of every listed company, given profiles and owner exposure."""
-        vulnerability = self.read(tables.SECTOR_VULNERABILITY)
-        return exposure.company_exposure(self.symbols, current_profiles, owners, vulnerability, self.settings.exposure)
+        sectors = current_profiles.select("symbol", "sector")
+        return self.with_exposure(self.symbols.join(sectors, "symbol", "left"), owners)
 
     @cached_property
     def exposure(self) -> DataFrame:
@@ -183,20 +187,15 @@ class Inputs:
         """What the ranker's features are made of, for every listed company."""
         return features.ranker_inputs(self.exposure, self.fundamentals)
 
-    @cached_property
-    def labelled_inputs(self) -> DataFrame:
-        """The ranker inputs and the stored label of every labelled company."""
-        return features.labelled_inputs(self.ranker_inputs, self.read(tables.RETURN_LABELS))
-
     @cached_property
     def ranker_table(self) -> DataFrame:
         """The ranker's features and target."""
-        return features.ranker_table(self.labelled_inputs)
+        return features.ranker_table(features.labelled_inputs(self.ranker_inputs, self.read(tables.RETURN_LABELS)))
 
     @cached_property
     def forest_inputs(self) -> DataFrame:
         """Name, indicators and exposure of every listed company."""
-        return features.forest_inputs(self.companies, self.profiles, self.exposure)
+        return self.with_exposure(features.profiled(self.companies, self.profiles), self.owner_exposure)
 
     @cached_property
     def forest_table(self) -> DataFrame:

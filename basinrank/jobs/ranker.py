@@ -21,7 +21,14 @@ from basinrank.settings import DEFAULTS, BoostingParams, Settings
 from basinrank.sources.folder import Folder
 from basinrank.sources.readers import read_table
 from basinrank.sources.scratch import pin
-from basinrank.sources.tables import EXPOSURE_FEATURES, LISTINGS, MODEL_FEATURES, RANKER_FEATURES, RANKINGS
+from basinrank.sources.tables import (
+    EXPOSURE_FEATURES,
+    LISTINGS,
+    MODEL_FEATURES,
+    RANKER_FEATURES,
+    RANKINGS,
+    RETURN_LABELS,
+)
 
 MODEL_FOLDER, METRICS = "ranker", "ranker_metrics"
 
@@ -89,11 +96,8 @@ def ml_rankings(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Score the labelled companies from 0 to 100, going from the raw tables through ``predict_rankings``."""
-    data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
-    table = output.write_parquet(MODEL_FEATURES.name, data.ranker_table)
-    model_path = model_path or _fit_and_save(output, table, settings.ranker)
-    features_path = output.find(MODEL_FEATURES.name)
-    return predict_rankings(spark, model_path, features_path, output.path, listings_path=data.locate(LISTINGS))
+    data = Inputs(spark, input_dir, settings)
+    return _rank(data, Folder.for_output(spark, output_dir), data.exposure, model_path)
 
 
 def leaderboard(
@@ -105,9 +109,8 @@ def leaderboard(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the ranker's percentiles beside water exposure, through ``ml_rankings`` and ``publish_leaderboard``."""
-    output = Folder.for_output(spark, output_dir)
-    ml_rankings(spark, input_dir, output.path, model_path=model_path, settings=settings)
-    output.write_parquet(EXPOSURE_FEATURES.name, Inputs(spark, input_dir, settings).exposure)
+    data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
+    _rank(data, output, output.write_parquet(EXPOSURE_FEATURES.name, data.exposure), model_path)
     exposure_path = output.find(EXPOSURE_FEATURES.name)
     return publish_leaderboard(spark, output.find(RANKINGS.name), output.path, exposure_path=exposure_path)
 
@@ -121,9 +124,11 @@ def score_unlabelled(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Score the listed companies that have no label yet, comparing each with the labelled ones of its sector."""
-    data = Inputs(spark, input_dir, settings)
-    model_path = model_path or _fit_and_save(Folder.for_output(spark, output_dir), data.ranker_table, settings.ranker)
-    return Ranker.load(spark, model_path).score(features.unlabelled_features(data.ranker_inputs, data.labelled_inputs))
+    data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
+    inputs = pin(data.ranker_inputs)
+    labelled = features.labelled_inputs(inputs, data.read(RETURN_LABELS))
+    model_path = model_path or _fit_and_save(output, features.ranker_table(labelled), settings.ranker)
+    return Ranker.load(spark, model_path).score(features.unlabelled_features(inputs, labelled))
 
 
 def validate_and_save(output: Folder, table: DataFrame, settings: Settings) -> DataFrame:
@@ -157,6 +162,14 @@ def write_leaderboard(output: Folder, enriched: DataFrame) -> DataFrame:
     return output.write_csv("leaderboard", enriched, order=publishing.best_first())
 
 
+def _rank(data: Inputs, output: Folder, exposure: DataFrame, model_path: str | None) -> DataFrame:
+    labelled = features.labelled_inputs(features.ranker_inputs(exposure, data.fundamentals), data.read(RETURN_LABELS))
+    table = output.write_parquet(MODEL_FEATURES.name, features.ranker_table(labelled))
+    model_path = model_path or _fit_and_save(output, table, data.settings.ranker)
+    features_path = output.find(MODEL_FEATURES.name)
+    return predict_rankings(data.spark, model_path, features_path, output.path, listings_path=data.locate(LISTINGS))
+
+
 def _fit_and_save(output: Folder, table: DataFrame, params: BoostingParams) -> str:
     path = output.location(MODEL_FOLDER)
     Ranker.fit(table, params).save(output.spark, path)

@@ -108,8 +108,8 @@ def with_two_way_residual(rows: DataFrame, response: str, categories: tuple[str,
     rows = pin(rows)
     cells = collect_summary(rows.groupBy(*categories).agg(F.count("*"), F.sum(response)), "pairs of levels")
     levels = [sorted({cell[side] for cell in cells}) for side in (0, 1)]
-    if max(map(len, levels)) > MAX_DENSE_TERMS:
-        raise SummaryTooLargeError(f"{' or '.join(categories)} has more than {MAX_DENSE_TERMS:,} levels")
+    if len(levels[0]) * len(levels[1]) > MAX_DENSE_TERMS**2:
+        raise SummaryTooLargeError(f"{' and '.join(categories)} have over {MAX_DENSE_TERMS**2:,} combinations")
     row_of, column_of = ({level: index for index, level in enumerate(side)} for side in levels)
     counts, sums = np.zeros((2, len(row_of), len(column_of)))
     for first, second, count, cell_sum in cells:
@@ -144,7 +144,9 @@ def _solve(pooled: Row, pairs: list[tuple[int, int]]) -> Slopes:
 
 
 def _additive_effects(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares row and column effects of a table, with the column effects eliminated first."""
+    """Least-squares row and column effects of a table, with those of its longer side eliminated first."""
+    if counts.shape[0] > counts.shape[1]:
+        return _additive_effects(counts.T, sums.T)[::-1]
     row_counts, column_counts = counts.sum(axis=1), counts.sum(axis=0)
     column_means = sums.sum(axis=0) / column_counts
     reduced = np.diag(row_counts) - (counts / column_counts) @ counts.T

@@ -66,21 +66,14 @@ def owner_exposure(stressed: DataFrame) -> DataFrame:
     )
 
 
-def company_exposure(
-    symbols: DataFrame, profiles: DataFrame, owners: DataFrame, vulnerability: DataFrame, rules: ExposureRules
-) -> DataFrame:
-    """Sector, sector vulnerability and site exposure for all ``symbols``, with defaults for what is unknown."""
+def with_exposure(companies: DataFrame, owners: DataFrame, vulnerability: DataFrame, rules: ExposureRules) -> DataFrame:
+    """Add the vulnerability of each company's ``sector`` and its site exposure, with defaults for what is unknown."""
     by_sector = vulnerability.select("sector", parse_decimal("water_vulnerability").alias("water_vulnerability"))
+    defaults = {"water_vulnerability": rules.default_vulnerability, **site_defaults(rules)}
     return (
-        symbols.join(profiles.select("symbol", "sector"), "symbol", "left")
-        .join(owners, "symbol", "left")
+        companies.join(owners, "symbol", "left")
         .join(size_checked(by_sector), "sector", "left")
-        .select(
-            "symbol",
-            "sector",
-            or_default("water_vulnerability", rules.default_vulnerability).alias("water_vulnerability"),
-            *(or_default(name, default).alias(name) for name, default in site_defaults(rules).items()),
-        )
+        .select(*companies.columns, *(or_default(name, default).alias(name) for name, default in defaults.items()))
     )
 
 

@@ -112,18 +112,14 @@ def with_water_proxy(rows: DataFrame, rules: ExposureRules) -> DataFrame:
     )
 
 
-def forest_inputs(companies: DataFrame, profiles: DataFrame, exposure: DataFrame) -> DataFrame:
-    """Every company with its name, indicators and exposure; null where those are unknown."""
-    return (
-        companies.select("symbol", "name")
-        .join(profiles.select("symbol", "sector", *INDICATORS), "symbol", "left")
-        .join(exposure.select("symbol", *EXPOSURE_MEASURES), "symbol", "left")
-    )
+def profiled(companies: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every company with its name, sector and indicators; null where those are unknown."""
+    return companies.select("symbol", "name").join(profiles.select("symbol", "sector", *INDICATORS), "symbol", "left")
 
 
 def forest_table(inputs: DataFrame, rules: ExposureRules) -> DataFrame:
-    """Add the forest's ``y_target``: the mean pillar score, or the proxy for all if too few have one."""
-    inputs = pin(inputs)
+    """Profiled companies with exposure and ``y_target``: the mean pillar score, or the proxy if too few have one."""
+    inputs = pin(inputs.select("symbol", "name", "sector", *INDICATORS, *EXPOSURE_MEASURES))
     if _has_enough_pillar_scores(inputs):
         rows, target, kind = inputs, row_mean(PILLAR_SCORES), PILLAR_MEAN
     else:

@@ -65,7 +65,9 @@ def investable(listings: DataFrame, rules: UniverseRules) -> DataFrame:
     # Listings without an ISIN are grouped by the second key already, so they never pile up under null.
     place = F.when(F.col("isin").isNull(), F.struct("symbol", "exchange"))
     per_security = eligible.groupBy("isin", place).agg(winner).select("winner.*")
-    return per_security.groupBy("symbol", "exchange").agg(winner).select("winner.*")
+    # With its keys outside the struct, Spark drops this second step when only the symbols are wanted.
+    per_place = per_security.groupBy("symbol", "exchange").agg(winner)
+    return per_place.select("symbol", "exchange", "winner.name", "winner.asset_type", "winner.isin", "winner.seq")
 
 
 def screened_symbols(listings: DataFrame) -> DataFrame:

@@ -103,6 +103,12 @@ def test_a_universe_without_data_gets_the_flat_proxy(spark, tmp_path):
     assert found == dict.fromkeys(NUMERIC_INPUTS, pytest.approx((0, 0.65)))
 
 
+def test_a_missing_saved_exposure_table_gives_nulls(spark, tmp_path):
+    folder = write_inputs(tmp_path, listings=[listing("A")])
+    table = jobs.training_table(spark, folder, exposure_path=tmp_path / "absent.parquet")
+    assert list(map(tuple, table.collect())) == [("A", "A Inc", *[None] * 10, pytest.approx(0.65), "water_proxy")]
+
+
 def test_a_missing_forest_is_named(spark, tmp_path):
     for load in (ForestScorer.load, Explainer.load):
         with pytest.raises(MissingInputError, match="saved forest"):

@@ -132,12 +132,13 @@ def two_way_residuals(rows: pd.DataFrame) -> dict:
     return solve(pd.get_dummies(rows[["sector", "country_code"]], dtype=float), rows)[1].to_dict()
 
 
-def test_two_way_residuals_with_redundant_and_disconnected_levels(spark):
+@pytest.mark.parametrize("categories", [("sector", "country_code"), ("country_code", "sector")])
+def test_two_way_residuals_with_redundant_and_disconnected_levels(spark, categories):
     rows = sample().assign(country_code=np.random.default_rng(4).choice(["AA", "BB", "CC", "DD"], 80))
     rows.loc[rows["sector"] == "banks", "country_code"] = "only banks"
     rows.loc[0, "country_code"] = "alone"
     frame = spark.createDataFrame(pa.Table.from_pandas(rows))
-    found = with_two_way_residual(frame, "ret_fwd_12m", ("sector", "country_code"), "target")
+    found = with_two_way_residual(frame, "ret_fwd_12m", categories, "target")
     assert keyed(found, "target") == pytest.approx(two_way_residuals(rows), abs=1e-9)
 
 
