@@ -108,7 +108,10 @@ def leaderboard(
     model_path: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Publish the ranker's percentiles beside water exposure, through ``ml_rankings`` and ``publish_leaderboard``."""
+    """Publish the ranker's percentiles beside water exposure, going from the raw tables.
+
+    Writes ``exposure_features.parquet`` and what ``ml_rankings`` and ``publish_leaderboard`` write.
+    """
     data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
     _rank(data, output, output.write_parquet(EXPOSURE_FEATURES.name, data.exposure), model_path)
     exposure_path = output.find(EXPOSURE_FEATURES.name)

@@ -16,7 +16,7 @@ from basinrank.models.ranker import Ranker
 from basinrank.settings import BoostingParams
 from basinrank.sources.folder import Folder
 from basinrank.sources.tables import RANKER_FEATURES
-from tests.support import csv_rows, json_record, keyed, listing, write_inputs
+from tests.support import assert_same_table, csv_rows, json_record, keyed, listing, write_inputs
 
 # These properties hold for any number of trees, and every tree costs three Spark jobs.
 FEW_TREES = Settings(ranker=BoostingParams(trees=8, learning_rate=0.3))
@@ -120,6 +120,11 @@ def test_leaderboard_of_a_saved_ranker(spark, sample_dir, trained, tmp_path):
     assert ((scores["ml_score_raw"] - scores["target_rank"]) ** 2).mean() < scores["target_rank"].var(ddof=0)
 
 
+def test_rankings_without_a_saved_ranker_fit_the_one_that_training_saves(spark, sample_dir, trained):
+    fitted = jobs.ml_rankings(spark, sample_dir, settings=FEW_TREES)
+    assert_same_table(fitted, jobs.ml_rankings(spark, sample_dir, model_path=str(trained / "ranker")))
+
+
 def test_steps_name_what_is_missing_but_publish_without_exposure(spark, trained, tmp_path):
     model, features, absent = (str(trained / name) for name in ("ranker", "model_features.parquet", "absent"))
     with pytest.raises(MissingInputError, match="saved ranker"):
