@@ -7,15 +7,17 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from basinrank.functions.numeric import or_default, total
+from basinrank.session import shuffle_tasks
 from basinrank.sources.scratch import pin
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 # File sizes understate rows in memory, so Spark's estimate is trusted only this far below the limit.
 _ESTIMATE_MARGIN = 32
 _FIELD_BYTES = 16
+_LANES_PER_TASK = 4
 
 _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -40,6 +42,26 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(wanted), key, "left_semi") if is_small else rows
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
+    """Inner or left join to a ``lookup`` whose ``weight`` column says how much of ``rows`` each key has.
+
+    A small lookup is broadcast. Otherwise the rows of a heavy key are dealt over lanes, and its lookup
+    row is copied to each. That needs no help from adaptive execution. Only keys with more than a quarter
+    of a task's share get several lanes, so the list of them is short enough to broadcast at any scale.
+    """
+    lookup, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    total_weight = lookup.agg(F.sum(weight)).first()[0] or 1
+    lane_weight = max(total_weight / (_LANES_PER_TASK * shuffle_tasks(rows.sparkSession)), 1)
+    lanes = F.greatest(F.ceil(F.col(weight) / lane_weight), F.lit(1))
+    heavy = lookup.select(*keys, lanes.alias("_lanes")).where(F.col("_lanes") > 1)
+    lane = or_default(F.pmod(F.xxhash64(*rows.columns), F.col("_lanes")), 0)
+    dealt = rows.join(F.broadcast(heavy), list(keys), "left").withColumn("_lane", lane)
+    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copies, [*keys, "_lane"], how).drop("_lane", "_lanes")
+
+
 def with_aggregates(
     rows: DataFrame, aggregates: Mapping[str, Column], by: Sequence[str] = (), over: DataFrame | None = None
 ) -> DataFrame:
@@ -70,7 +92,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def _bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return or_default(F.octet_length(field.name), 0).cast("long") + _FIELD_BYTES
     if isinstance(field.dataType, ArrayType):
         return (or_default(F.array_size(field.name), 0).cast("long") + 1) * _FIELD_BYTES
