@@ -2,48 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from basinrank.functions.numeric import as_column, parse_decimal
 from basinrank.functions.text import null_if_empty, strip
 
-_END, _CORRUPT = "_end_of_payload", "_corrupt"
+_CORRUPT = "_corrupt"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
+# How the text of a value that is no string can begin. Spark spells a number beyond all doubles as "Infinity".
+_OTHER_VALUE = r'\A(?:[-0-9\[{"]|true|false)'
 
+# From a value's text, and whether it was a JSON string, to a field.
+Reader = Callable[[Column, Column], Column]
 
-def json_object(payload: Column | str, keys: Mapping[str, str], read: Callable[[Column], Column]) -> Column:
+
+def json_object(payload: Column | str, keys: Mapping[str, str], read: Reader) -> Column:
     """A struct of some of the payload's values; null unless it is one complete, valid JSON object.
 
-    ``keys`` gives each field's top-level key, and ``read`` turns that key's variant into the field. Spark
-    stops reading after a document's first value, so the payload is parsed inside an array with an end
-    marker: trailing text breaks the array or moves the marker.
+    ``keys`` gives each field's top-level key, and ``read`` makes the field. Values are taken as text, which
+    cannot fail, so what they hold has no bearing on the payload's validity.
+
+    Spark stops reading after a document's first value, so the payload is read inside an object, and also
+    counted as the only item of an array. Trailing text can close one of the two early, but never both.
     """
-    item = StructType([*(StructField(key, VariantType()) for key in keys.values()), StructField(_END, BooleanType())])
-    envelope = StructType([StructField("items", ArrayType(item)), StructField(_CORRUPT, StringType())])
-    # A parse error is slow, so what is plainly no object is ruled out first.
-    braced = F.when(F.btrim(payload, F.lit(" \t\r\n")).like("{%}"), as_column(payload))
-    wrapped = F.concat(F.lit('{"items":['), braced, F.lit(f',{{"{_END}":true}}]}}'))
+    payload = as_column(payload)
 
-    def sole_object(parsed: Column) -> Column:
-        items = parsed["items"]
-        first = F.get(items, 0)
-        is_valid = parsed[_CORRUPT].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END] & first.isNotNull()
-        return F.when(is_valid, F.struct(*(read(first[key]).alias(name) for name, key in keys.items())))
+    def is_string(text: Column, key: str) -> Column:
+        # Only a string that reads like another kind of value, such as "7", costs a closer look.
+        # Of all variants only a string can be cast to binary.
+        as_binary = _within_object(payload, [key], VariantType(), lambda values: values[key].try_cast("binary"))
+        return ~text.rlike(_OTHER_VALUE) | as_binary.isNotNull()
 
-    # The lambda binds the parsed document, so it is parsed once however often it is looked at.
-    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), sole_object), 0)
+    def fields(texts: Column) -> Column:
+        is_alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+        values = (read(texts[key], is_string(texts[key], key)).alias(name) for name, key in keys.items())
+        return F.when(is_alone, F.struct(*values))
 
+    # A parse error is slow, so what is plainly no object is ruled out first.
+    is_braced = F.btrim(payload, F.lit(" \t\r\n")).like("{%}")
+    return F.when(is_braced, _within_object(payload, keys.values(), StringType(), fields))
 
-def json_text(value: Column) -> Column:
+
+def json_text(text: Column, is_string: Column) -> Column:
     """A JSON string without its padding; null if the value is blank or no string."""
-    # Of all JSON values only a string can be cast to binary.
-    return null_if_empty(strip(value.try_cast("binary").cast("string")))
+    return F.when(text.isNotNull() & is_string, null_if_empty(strip(text)))
 
 
-def json_number(value: Column) -> Column:
+def json_number(text: Column, is_string: Column) -> Column:
     """A finite JSON number, bare or in quotes; null for anything else."""
-    return parse_decimal(value.try_cast("string"))
+    return parse_decimal(text)
+
+
+def _within_object(payload: Column, keys: Iterable[str], kind: DataType, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of the struct of the payload's values for ``keys``; null if they cannot be read."""
+    envelope = StructType().add("item", StructType([StructField(key, kind) for key in keys])).add(_CORRUPT, "string")
+    parsed = F.from_json(F.concat(F.lit('{"item":'), payload, F.lit("}")), envelope, _STRICT)
+    # The lambda binds the parsed document, so it is parsed once however often it is looked at.
+    return F.get(F.transform(F.array(parsed), lambda read: F.when(read[_CORRUPT].isNull(), use(read["item"]))), 0)

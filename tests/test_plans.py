@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from basinrank.jobs import exposure, prices, profiles
+from basinrank.jobs import exposure, fundamentals, prices, profiles
 from basinrank.operators import lookup
 from tests.support import configured, sql_engine
 
@@ -34,9 +34,12 @@ def test_sites_are_looked_up_without_a_shuffle_and_read_only_what_they_need(spar
 
 
 def test_payloads_are_parsed_once_per_feed_in_the_jvm_and_never_shuffled(spark, sample_dir):
-    text = plan(profiles.extract_profiles(spark, sample_dir))
-    assert text.count("from_json") == 2 and "Python" not in text
-    assert "payload#" not in text.split("Generate")[0]
+    for job, feeds in ((profiles.extract_profiles, 2), (fundamentals.extract_fundamentals, 1)):
+        text = plan(job(spark, sample_dir))
+        parses = re.findall(r"from_json\(StructField\(item,StructType\(StructField\(\w+,(\w+)", text)
+        # A closer look at one value's type is taken only where its text leaves that open.
+        assert parses.count("StringType") == feeds and parses.count("VariantType") == text.count("NOT RLIKE")
+        assert "Python" not in text and "payload#" not in text.split("Generate")[0]
 
 
 def test_rows_are_narrowed_early_only_if_that_needs_no_shuffle(spark, monkeypatch):
