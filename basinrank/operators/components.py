@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinrank.operators.lookup import size_checked
+from basinrank.operators.lookup import join_spread
 from basinrank.sources.scratch import pin, pin_table
 
 
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node joins the neighbour, or itself, with the lowest hash, and the edges are
     redrawn between the merged nodes. A constant share of the nodes disappears each time, so even a
     long chain takes a logarithmic number of steps, over a table that only shrinks. A hub is handled
-    by an aggregation and a size-checked join, never by listing its neighbours. Nodes that are linked
+    by an aggregation and a join in lanes, never by listing its neighbours. Nodes that are linked
     only to themselves are left out.
     """
     edges = pin_table(_simple(edges))
@@ -27,14 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         merge = _merge_with_neighbours(edges, step)
         merges.append(merge)
-        lookup = size_checked(merge)
-        edges = pin_table(_simple(_renamed(_renamed(edges, "left", lookup), "right", lookup)))
+        edges = pin_table(_simple(_renamed(_renamed(edges, "left", merge), "right", merge)))
     if not merges:
         return edges.toDF("node", "component")
 
     components = merges.pop()
     for merge in reversed(merges):
-        components = pin_table(_renamed(merge, "component", size_checked(components)))
+        components = pin_table(_renamed(merge, "component", components))
     return components
 
 
@@ -49,10 +48,10 @@ def _merge_with_neighbours(edges: DataFrame, step: int) -> DataFrame:
     ends = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*rivals).alias("best"))
     chosen = pin(ends.groupBy("node").agg(F.min("best")["node"].alias("component")))
     # Following the chosen neighbour's own choice shortens chains further for the price of one join.
-    return pin_table(_renamed(chosen, "component", size_checked(chosen)))
+    return pin_table(_renamed(chosen, "component", chosen))
 
 
 def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace each node in ``column`` with its component, where it has one."""
-    joined = rows.join(components.toDF(column, "_component"), column, "left")
+    joined = join_spread(rows, components.toDF(column, "_component"), [column], how="left")
     return joined.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)

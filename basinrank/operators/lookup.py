@@ -17,7 +17,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # File sizes understate rows in memory, so Spark's estimate is trusted only this far below the limit.
 _ESTIMATE_MARGIN = 32
 _FIELD_BYTES = 16
-_LANES_PER_TASK = 4
+# Lanes fall on tasks at random, so it takes many small ones to load the tasks evenly.
+_LANES_PER_TASK = 16
 
 _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -42,23 +43,28 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(wanted), key, "left_semi") if is_small else rows
 
 
-def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str | None = None, how: str = "inner"
+) -> DataFrame:
     """Inner or left join to a ``lookup`` whose ``weight`` column says how much of ``rows`` each key has.
 
     A small lookup is broadcast. Otherwise the rows of a heavy key are dealt over lanes, and its lookup
-    row is copied to each. That needs no help from adaptive execution. Only keys with more than a quarter
+    row is copied to each. That needs no help from adaptive execution. Only keys with more than a sixteenth
     of a task's share get several lanes, so the list of them is short enough to broadcast at any scale.
+    Without a ``weight`` the rows are counted, which reads them once more.
     """
     lookup, is_small = _measured(lookup)
     if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    total_weight = lookup.agg(F.sum(weight)).first()[0] or 1
+    weights = lookup.select(*keys, F.col(weight).alias("count")) if weight else pin(rows.groupBy(*keys).count())
+    total_weight = weights.agg(F.sum("count")).first()[0] or 1
     lane_weight = max(total_weight / (_LANES_PER_TASK * shuffle_tasks(rows.sparkSession)), 1)
-    lanes = F.greatest(F.ceil(F.col(weight) / lane_weight), F.lit(1))
-    heavy = lookup.select(*keys, lanes.alias("_lanes")).where(F.col("_lanes") > 1)
-    lane = or_default(F.pmod(F.xxhash64(*rows.columns), F.col("_lanes")), 0)
-    dealt = rows.join(F.broadcast(heavy), list(keys), "left").withColumn("_lane", lane)
-    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    heavy = weights.select(*keys, F.ceil(F.col("count") / lane_weight).alias("_lanes")).where(F.col("_lanes") > 1)
+    heavy, lanes = F.broadcast(heavy), or_default("_lanes", 1)
+    # A row must find its lane again if it is recomputed, which a sum of doubles might not.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind or name in keys]
+    dealt = rows.join(heavy, list(keys), "left").withColumn("_lane", F.pmod(F.xxhash64(*exact), lanes))
+    copies = lookup.join(heavy, list(keys), "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copies, [*keys, "_lane"], how).drop("_lane", "_lanes")
 
 
@@ -70,9 +76,11 @@ def with_aggregates(
     They are taken over ``over``, by default the rows themselves, and are null where it lacks the
     group or a ``by`` column is null. Without ``by`` they are computed now and become constants.
     """
-    summary = (rows if over is None else over).groupBy(*by).agg(*(agg.alias(name) for name, agg in aggregates.items()))
+    groups, named = (rows if over is None else over).groupBy(*by), [agg.alias(name) for name, agg in aggregates.items()]
     if by:
-        return rows.join(size_checked(summary), list(by), "left")
+        weighted = groups.agg(*named, F.count("*").alias("_weight"))
+        return join_spread(rows, weighted, by, "_weight", "left").drop("_weight")
+    summary = groups.agg(*named)
     values = summary.first()
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
 

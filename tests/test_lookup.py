@@ -25,8 +25,9 @@ def test_a_spread_join_gives_the_rows_of_a_plain_join(uneven, how, request):
     assert_same_table(join_spread(rows, counts, ["key"], "count", how), expected)
 
 
-def test_a_hot_key_is_dealt_over_the_tasks(uneven, large_data_plans):
-    joined = join_spread(*uneven, ["key"], "count", "left").withColumn("task", F.spark_partition_id())
+@pytest.mark.parametrize("weight", ["count", None])
+def test_a_hot_key_is_dealt_over_the_tasks(uneven, large_data_plans, weight):
+    joined = join_spread(*uneven, ["key"], weight, "left").withColumn("task", F.spark_partition_id())
     shares = [row["count"] for row in joined.where("key = 0").groupBy("task").count().collect()]
     assert len(shares) >= 5
     assert max(shares) < 1500
