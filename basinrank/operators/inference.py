@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrank.functions.distributions import f_upper_tail, t_critical, t_two_sided
-from basinrank.operators.ordering import with_position
 from basinrank.operators.regression import MAX_DENSE_TERMS, FixedEffectsFit
+from basinrank.sources.scratch import pin
 from basinrank.sources.summaries import collect_summary, summary_frame
 
+log = logging.getLogger(__name__)
+
 CONFIDENCE = 0.95
 
 _COEFFICIENTS = (
@@ -28,6 +32,7 @@ _RESIDUAL_TESTS = (
     "omnibus double, omnibus_p double, durbin_watson double"
 )
 _NO_VARIANCE = 1e-20
+_NEGLIGIBLE_P = 1e-12
 _MIN_OMNIBUS_ROWS = 8
 
 
@@ -44,7 +49,7 @@ class RegressionReport:
         if self._slopes is None:
             return
         summary = fit.levels.select(fit.category, "_n", "_means")
-        names, counts, means = zip(*sorted(collect_summary(summary, f"{fit.category} levels", MAX_DENSE_TERMS)))
+        names, counts, means = zip(*sorted(collect_summary(summary, f"{fit.category} levels")))
         kept = self._slopes.kept
         self._terms = ["const", *(indicator_prefix + name for name in names[1:]), *(fit.regressors[i] for i in kept)]
         self._counts = np.array(counts, dtype=float)
@@ -71,7 +76,8 @@ class RegressionReport:
         rows = []
         for term, estimate, error in zip(self._terms, estimates, errors):
             t, margin = estimate / error, reach * error
-            rows.append((term, estimate, error, t, t_two_sided(t, df_resid), estimate - margin, estimate + margin))
+            p = _reported(t_two_sided(t, df_resid))
+            rows.append((term, estimate, error, t, p, estimate - margin, estimate + margin))
         return summary_frame(self._spark, rows, _COEFFICIENTS)
 
     def fit_statistics(self) -> DataFrame:
@@ -84,7 +90,7 @@ class RegressionReport:
         f_test, criteria = (None, None), (None, None, None)
         if sse and k > 1:
             f_stat = max(sst - sse, 0.0) / (k - 1) / (sse / (n - k))
-            f_test = (f_stat, f_upper_tail(f_stat, k - 1, n - k))
+            f_test = (f_stat, _reported(f_upper_tail(f_stat, k - 1, n - k)))
         if sse:
             likelihood = -n / 2 * (math.log(2 * math.pi * sse / n) + 1)
             criteria = (likelihood, 2 * k - 2 * likelihood, k * math.log(n) - 2 * likelihood)
@@ -98,8 +104,11 @@ class RegressionReport:
         from_means = 1 / self._counts[0] + np.concatenate([[0.0], 1 / self._counts[1:]])
         return np.concatenate([from_means + ((distances @ inverse) * distances).sum(axis=1), np.diag(inverse)])
 
-    def _condition_number(self) -> float:
-        """From a small matrix with the same X'X: a row per category and the root of the scatter within them."""
+    def _condition_number(self) -> float | None:
+        """From a dense matrix with the same X'X: a row per category and the root of the scatter within them."""
+        if len(self._counts) > MAX_DENSE_TERMS:
+            log.warning("The condition number is null, because there are over %d categories", MAX_DENSE_TERMS)
+            return None
         indicators = np.eye(len(self._counts))
         indicators[:, 0] = 1.0
         between = np.sqrt(self._counts)[:, None] * np.hstack([indicators, self._x_means])
@@ -109,20 +118,16 @@ class RegressionReport:
 
 def residual_tests(rows: DataFrame, residual: str, order: Sequence[Column | str]) -> DataFrame:
     """One row of normality tests, and the Durbin-Watson statistic of the residuals taken in ``order``."""
-    ordered = with_position(rows, order).select("position", F.col(residual).alias("e"))
-    previous = ordered.select((F.col("position") + 1).alias("position"), F.col("e").alias("previous"))
-    e, step = F.col("e"), F.col("e") - F.col("previous")
-    n, variance, skew, excess_kurtosis, durbin_watson = (
-        ordered.join(previous, "position", "left")
-        .agg(F.count(e), F.var_pop(e), F.skewness(e), F.kurtosis(e), F.try_divide(F.sum(step * step), F.sum(e * e)))
-        .first()
-    )
+    rows, e = pin(rows).select(F.struct(*order).alias("place"), F.col(residual).alias("e")), F.col("e")
+    moments = rows.agg(F.count(e), F.var_pop(e), F.skewness(e), F.kurtosis(e), F.sum(e * e))
+    n, variance, skew, excess_kurtosis, squares = moments.first()
     if n == 0 or variance < _NO_VARIANCE:
         return summary_frame(rows.sparkSession, [(n, *[None] * 7)], _RESIDUAL_TESTS)
     jarque_bera = n / 6 * (skew**2 + excess_kurtosis**2 / 4)
     omnibus = omnibus_statistic(n, skew, excess_kurtosis + 3)
-    omnibus_p = None if omnibus is None else math.exp(-omnibus / 2)
-    row = (n, skew, excess_kurtosis + 3, jarque_bera, math.exp(-jarque_bera / 2), omnibus, omnibus_p, durbin_watson)
+    omnibus_p = None if omnibus is None else _reported(math.exp(-omnibus / 2))
+    jarque_bera_p, durbin_watson = _reported(math.exp(-jarque_bera / 2)), _squared_steps(rows) / squares
+    row = (n, skew, excess_kurtosis + 3, jarque_bera, jarque_bera_p, omnibus, omnibus_p, durbin_watson)
     return summary_frame(rows.sparkSession, [row], _RESIDUAL_TESTS)
 
 
@@ -144,3 +149,21 @@ def omnibus_statistic(n: int, skew: float, kurtosis: float) -> float | None:
         return None
     kurtosis_score = (1 - 2 / (9 * freedom) - math.cbrt((1 - 2 / freedom) / divisor)) / math.sqrt(2 / (9 * freedom))
     return skew_score**2 + kurtosis_score**2
+
+
+def _squared_steps(rows: DataFrame) -> float:
+    """The sum of squared differences of neighbouring ``e``: within ranges of ``place``, and across their borders."""
+    sliced = rows.repartitionByRange("place").withColumn("slice", F.spark_partition_id())
+    stepped = sliced.withColumn("step", F.col("e") - F.lag("e").over(Window.partitionBy("slice").orderBy("place")))
+    slices = stepped.groupBy("slice").agg(
+        F.sum(F.col("step") * F.col("step")).alias("within"),
+        F.min_by("e", "place").alias("first"),
+        F.max_by("e", "place").alias("last"),
+    )
+    slices = sorted(collect_summary(slices, "ranges"))
+    across = sum((after["first"] - before["last"]) ** 2 for before, after in pairwise(slices))
+    return sum(row["within"] or 0.0 for row in slices) + across
+
+
+def _reported(p_value: float) -> float:
+    return 0.0 if p_value < _NEGLIGIBLE_P else p_value

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from basinrank.definitions import sql_definitions
 from basinrank.functions.distributions import f_upper_tail, t_critical, t_two_sided
@@ -158,3 +159,12 @@ def test_country_neutral_labels_on_awkward_rows(spark, awkward_dir):
     found = labels.country_neutral_labels(spark, awkward_dir)
     assert keyed(found, "sector", "country_code") == dict(zip(rows.symbol, zip(rows.sector, rows.country_code)))
     assert keyed(found, "target") == pytest.approx(two_way_residuals(rows), abs=1e-9)
+
+
+def test_negligible_p_values_are_zero(spark):
+    rows = spark.range(1, 60).withColumns({"sector": F.lit("A"), "y": F.col("id") + 50 / F.col("id")})
+    fitted = fit_fixed_effects(rows, "y", ["id"], "sector", "target")
+    report, tests = RegressionReport(fitted, "sec_"), residual_tests(fitted.residuals, "target", ["id"]).first()
+    constant, slope = report.coefficients().collect()
+    assert 0 < t_two_sided(slope["t_value"], 57) < 1e-12 < constant["p_value"]
+    assert slope["p_value"] == report.fit_statistics().first()["f_p_value"] == tests["omnibus_p"] == 0
