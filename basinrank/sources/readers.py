@@ -24,6 +24,8 @@ from basinrank.sources.versioned import VERSIONED, VersionedTable
 # null marker is some text that never occurs.
 CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0null\0"}
 
+SPLIT_CSV_BYTES = 128 * 2**20
+
 _SEQS_PER_LAYOUT = 2**53
 
 
@@ -47,12 +49,15 @@ def read_table(spark: SparkSession, path: str | None, table: Table) -> DataFrame
 def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """Read CSV files and folders as one table, matching the columns of each file by its own header.
 
-    Files that share a header are read in one scan. Values may hold line breaks, so a file is never
-    split between tasks: a large table should come as many files.
+    Files that share a header are read in one scan. Large files are split between tasks, unless a value holds a
+    line break or the rows have to be numbered in their order because they lack ``seq``.
     """
     parts = []
-    for header, members in _files_by_header(spark, _present(spark, paths, table)).items():
-        rows = spark.read.options(**CSV_READ_OPTIONS).schema(_text_schema(header)).csv(members)
+    for header, sizes in _files_by_header(spark, _present(spark, paths, table)).items():
+        schema, members = _text_schema(header), list(sizes)
+        needs_order = "seq" in table.columns and "seq" not in map(_header_key, schema.names)
+        whole = needs_order or max(sizes.values()) <= SPLIT_CSV_BYTES or _has_line_breaks(spark, members)
+        rows = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", whole).schema(schema).csv(members)
         parts.append(conform(rows, table, first_seq=len(parts) * _SEQS_PER_LAYOUT))
     return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, table)
 
@@ -103,18 +108,24 @@ def _present(spark: SparkSession, paths: Sequence[str], table: Table) -> list[st
     return [str(path) for path in paths if files.exists(spark, path)]
 
 
-def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """Group the files below ``paths`` by their first line, which the executors look up."""
+def _has_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether a quoted value may go on in the next line, which leaves a line with an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
+
+
+def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, dict[str, int]]:
+    """The files below ``paths`` with their sizes, grouped by their first line, which the executors look up."""
     if not paths:
         return {}
     first_lines = (
         spark.read.text(paths, recursiveFileLookup=True)
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
+        .select("_metadata.file_path", "_metadata.file_size", "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("file_path", "file_size")
         .agg(F.min_by("value", "line"))
     )
-    layouts = defaultdict(list)
-    for path, header in sorted(collect_summary(first_lines, "CSV files of one table")):
-        layouts[header].append(files.escape_glob(unquote(path)))
+    layouts = defaultdict(dict)
+    for path, size, header in sorted(collect_summary(first_lines, "CSV files of one table")):
+        layouts[header][files.escape_glob(unquote(path))] = size
     return layouts

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from basinrank import MissingInputError, SummaryTooLargeError
 from basinrank.jobs.profiles import read_profile_files
-from basinrank.sources import scratch
+from basinrank.sources import readers, scratch
 from basinrank.sources.folder import Folder
 from basinrank.sources.readers import read_table
 from basinrank.sources.summaries import collect_summary, summary_frame
 from basinrank.sources.tables import COMPANY_PROFILES, LISTINGS, SITES, Table
-from tests.support import csv_rows, json_record, keyed
+from tests.support import configured, csv_rows, json_record, keyed
 
 TEXTS = [
     None, "", " ", " padded\t", "NA", "NULL", "a,b", '"', '""', 'say "hi"', ' "x" ', "back\\slash\\", '\\"', "#hash",
@@ -119,3 +119,16 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.checkpoint_dir(cluster)
+
+
+@pytest.mark.parametrize(("sector", "is_split"), [('Pulp, "Paper"', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_a_value_has_a_line_break(spark, tmp_path, monkeypatch, sector, is_split):
+    monkeypatch.setattr(readers, "SPLIT_CSV_BYTES", 1000)
+    quoted = '"' + sector.replace('"', '""') + '"'
+    lines = "".join(f'{number},S{number},{quoted},""\n' for number in range(500))
+    (tmp_path / "profiles.csv").write_text(f"seq,symbol,sector,country\n{lines}")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_table(spark, tmp_path / "profiles.csv", COMPANY_PROFILES)
+        found = keyed(rows.withColumn("task", F.spark_partition_id()), "sector", "country", "task", key="seq")
+    assert {seq: row[:2] for seq, row in found.items()} == dict.fromkeys(range(500), (sector, ""))
+    assert (len({row[2] for row in found.values()}) > 1) == is_split
