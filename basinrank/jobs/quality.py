@@ -9,7 +9,7 @@ from basinrank.operators import describe
 from basinrank.plans import coverage, features, prices, universe
 from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources.scratch import pin
-from basinrank.sources.tables import INDICATORS, LISTINGS, RATIOS, RETURN_LABELS, SITES, VENDOR_RECORDS
+from basinrank.sources.tables import DAILY_PRICES, INDICATORS, LISTINGS, RATIOS, RETURN_LABELS, SITES, VENDOR_RECORDS
 
 _BOUNDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -59,5 +59,5 @@ def approx_indicator_bounds(spark: SparkSession, input_dir: InputDir, *, setting
 
 
 def price_feed_quality(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show which price series are stale, gappy or restated. A gap stretches a horizon that counts rows."""
-    return prices.feed_quality(Inputs(spark, input_dir, settings).recent_prices)
+    """Show over all landed prices which series are stale, gappy or restated. A gap stretches a horizon of rows."""
+    return prices.feed_quality(Inputs(spark, input_dir, settings).read(DAILY_PRICES))
