@@ -6,7 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Streams keep their state on disk, because on the heap it would be limited by the executors' memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 RECOMMENDED = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,3 +31,8 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle. Whatever splits a large group aims for that many."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def heap_bytes(spark: SparkSession) -> int:
+    """How much memory the application's own JVM may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +19,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def unique_name(stem: str) -> str:
+    """A name that begins with ``stem`` and that nothing has yet."""
+    return f"{stem}-{uuid.uuid4().hex}"
+
+
 def escape_glob(path: str) -> str:
     """The pattern that matches only ``path``."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -35,6 +41,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def same(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether the two paths are spellings of one location."""
+    one, other = (system.makeQualified(location) for system, location in (_resolve(spark, p) for p in (first, second)))
+    return one.equals(other)
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or fail with a message that names the missing input."""
     if not exists(spark, path):
@@ -65,11 +77,18 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to a ``target`` that does not exist yet."""
-    system, location = _resolve(spark, source)
-    if exists(spark, target) or not system.rename(location, _resolve(spark, target)[1]):
+    (system, location), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -42,9 +42,9 @@ class Folder:
         candidates = (self.location(f"{name}.{extension}") for extension in FORMATS)
         return next((path for path in candidates if files.exists(self.spark, path)), None)
 
-    def versioned(self, name: str) -> VersionedTable:
+    def versioned(self, name: str, label: str | None = None) -> VersionedTable:
         """The updatable table of that name, which need not exist yet."""
-        return VersionedTable(self.spark, self.location(name + VERSIONED))
+        return VersionedTable(self.spark, self.location(name + VERSIONED), label)
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace ``<name>.parquet`` and return what was written."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-import uuid
 from urllib.parse import urlparse
 from weakref import WeakSet
 
@@ -38,7 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder."""
-    return files.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return files.join(checkpoint_dir(spark), files.unique_name(purpose))
 
 
 def pin(rows: DataFrame) -> DataFrame:

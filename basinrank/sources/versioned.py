@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basinrank.errors import MissingInputError
@@ -9,58 +12,103 @@ from basinrank.sources import files
 
 VERSIONED = ".versions"
 
-_COMMITTED = "_COMMITTED"
+_COMMITTED, _LABEL = "_COMMITTED", "_LABEL-"
 _WHOLE, _ADDED = "whole", "added"
 
 
+class _Version(NamedTuple):
+    number: int
+    revision: int
+    kind: str
+
+    @classmethod
+    def parse(cls, name: str) -> _Version:
+        number, kind, revision, *_ = *name.split("-"), 0
+        return cls(int(number), int(revision), kind)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}-{self.kind}" + (f"-{self.revision}" if self.revision else "")
+
+
 class VersionedTable:
     """Numbered Parquet folders, each holding the whole table or the rows added to the version before.
 
     Spark cannot overwrite what it is reading, and an overwrite that fails loses the table. So every
     save goes to a new folder, which counts only once it is marked as committed. A table has one
     writer at a time. Folders before the latest whole version are never read again and may be expired.
+    A ``label``, such as the date that the rows are for, is saved with each version.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, label: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.label = label
+        self._written: list[str] = []
 
     def latest_version(self) -> int:
         """The number of the last committed version; -1 before the first."""
         versions = self._versions()
-        return versions[-1][0] if versions else -1
+        return versions[-1].number if versions else -1
 
     def exists(self) -> bool:
         """Whether any version is committed."""
         return self.latest_version() >= 0
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later saves do not change the returned rows."""
+    def has_other_label(self) -> bool:
+        """Whether the latest version was saved under another label than this writer's."""
+        folders = self.current_folders()
+        return bool(folders) and not files.exists(self.spark, files.join(folders[-1], f"{_LABEL}{self.label}"))
+
+    def current_folders(self) -> list[str]:
+        """The latest whole version, if there is one, and the additions since."""
         current = []
-        for number, kind in self._versions():
-            if kind == _WHOLE:
+        for version in self._versions():
+            if version.kind == _WHOLE:
                 current.clear()
-            current.append(self._folder(number, kind))
-        if not current:
+            current.append(files.join(self.path, version.name))
+        return current
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later saves do not change the returned rows."""
+        if not (current := self.current_folders()):
             raise MissingInputError(f"Cannot find a saved version at {self.path}")
         return self.spark.read.parquet(*current)
 
     def replace(self, rows: DataFrame) -> None:
         """Save ``rows`` as the whole table. They may be computed from the current version."""
-        self._commit(rows, _WHOLE)
+        self._commit(rows, _Version(self.latest_version() + 1, 0, _WHOLE))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, all or none of them, without writing the rest of the table again."""
-        self._commit(rows, _ADDED)
+    def revise(self, rows: DataFrame) -> None:
+        """Like ``replace``, but keeping the number of the latest version."""
+        latest = self._versions()[-1]
+        self._commit(rows, _Version(latest.number, latest.revision + 1, _WHOLE))
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        folder = self._folder(self.latest_version() + 1, kind)
-        rows.write.mode("overwrite").parquet(folder)
+    def append(self, rows: DataFrame, *partition_columns: str) -> None:
+        """Add ``rows``, all or none of them, without writing the rest of the table again."""
+        self._commit(rows, _Version(self.latest_version() + 1, 0, _ADDED), *partition_columns)
+
+    def expire_own(self, spare: int = 2) -> None:
+        """Delete the superseded versions that this writer saved, sparing the last few for running readers."""
+        current = self.current_folders()
+        superseded = [folder for folder in self._written if folder not in current]
+        self.discard_own(superseded[: max(len(superseded) - spare, 0)])
+
+    def discard_own(self, paths: Iterable[str]) -> None:
+        """Delete those of the folders that this writer made. What earlier runs saved is their owner's to expire."""
+        for path in paths:
+            if any(f"{path}/".startswith(f"{folder}/") for folder in self._written):
+                files.delete(self.spark, path)
+                self._written = [folder for folder in self._written if folder != path]
+
+    def _commit(self, rows: DataFrame, version: _Version, *partition_columns: str) -> None:
+        folder = files.join(self.path, version.name)
+        rows.write.mode("overwrite").parquet(folder, partitionBy=list(partition_columns) or None)
+        if self.label is not None:
+            files.touch(self.spark, files.join(folder, _LABEL + self.label))
         files.touch(self.spark, files.join(folder, _COMMITTED))
+        self._written.append(folder)
 
-    def _versions(self) -> list[tuple[int, str]]:
-        folders = (marker.split("/")[-2] for marker in files.glob(self.spark, self.path, f"[0-9]*/{_COMMITTED}"))
-        return sorted((int(number), kind) for number, kind in (folder.split("-") for folder in folders))
-
-    def _folder(self, number: int, kind: str) -> str:
-        return files.join(self.path, f"{number:08d}-{kind}")
+    def _versions(self) -> list[_Version]:
+        markers = files.glob(self.spark, self.path, f"[0-9]*/{_COMMITTED}")
+        return sorted(_Version.parse(marker.split("/")[-2]) for marker in markers)

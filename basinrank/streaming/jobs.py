@@ -16,15 +16,13 @@ from basinrank.operators.keyed import distinct_keys, first_per_key, last_per_key
 from basinrank.operators.lookup import narrowed, size_checked
 from basinrank.plans import exposure, prices, vendor
 from basinrank.settings import DEFAULTS, Settings
+from basinrank.sources.buckets import BucketedTable
 from basinrank.sources.folder import Folder
 from basinrank.sources.scratch import pin
 from basinrank.sources.summaries import summary_frame
 from basinrank.sources.tables import DAILY_PRICES, SITES, VENDOR_RECORDS
 from basinrank.streaming.upkeep import combining, keep_current, landed, replacing
 
-# The saved closes are rewritten without superseded rows once in this many batches.
-BATCHES_PER_COMPACTION = 32
-
 
 def stream_profiles(
     spark: SparkSession,
@@ -75,26 +73,28 @@ def stream_return_anchors(
     """Keep ``live_return_anchors``: each vendor symbol's latest forward return up to ``settings.as_of``.
 
     A late or restated close can move any return of its symbol, so the closes are kept too, in
-    ``live_closes``. Each batch is appended there, and only the symbols that it touches are recomputed.
-    A later ``as_of`` therefore reaches a symbol with its next row.
+    ``live_closes``, in buckets of symbols. A batch reads and compacts only the buckets that it touches, and
+    recomputes only its own symbols. A run with another ``as_of`` than the last first recomputes all.
     """
     data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
-    closes, table = output.versioned("live_closes"), output.versioned("live_return_anchors")
+    closes = BucketedTable(output.versioned("live_closes"), "vendor_symbol", DAILY_PRICES.ddl)
+    table = output.versioned("live_return_anchors", label=str(settings.as_of))
+
+    def anchors_of(saved_closes: DataFrame) -> DataFrame:
+        recent = prices.last_fetched(prices.within_years(saved_closes, settings.as_of, settings.prices.history_years))
+        return prices.latest_returns(recent, settings.prices.horizon_rows).dropna(subset="ret_fwd_12m")
 
     def fold(saved: DataFrame, batch: DataFrame, number: int) -> DataFrame:
-        if closes.latest_version() < number:
-            if (number + 1) % BATCHES_PER_COMPACTION:
-                closes.append(batch)
-            else:
-                closes.replace(prices.last_fetched(closes.read().unionByName(batch)))
+        batch = pin(prices.last_fetched(batch))
+        if closes.versions.latest_version() < number:
+            closes.append(batch, prices.last_fetched)
         touched = pin(distinct_keys(batch, "vendor_symbol"))
-        recent = prices.within_years(closes.read(), settings.as_of, settings.prices.history_years)
-        affected = narrowed(recent, touched, "vendor_symbol")
-        history = prices.series(affected, prices.activity(affected, settings.as_of, settings.prices))
-        anchors = prices.latest_returns(history, settings.prices.horizon_rows).dropna(subset="ret_fwd_12m")
+        anchors = anchors_of(narrowed(closes.read(closes.buckets_of(touched)), touched, "vendor_symbol"))
         untouched = saved.join(size_checked(touched), "vendor_symbol", "left_anti")
         return untouched.unionByName(anchors.join(size_checked(touched), "vendor_symbol"))
 
+    if table.has_other_label():
+        table.revise(anchors_of(closes.read()))
     nothing = summary_frame(spark, [], "vendor_symbol string, trade_date date, end_date date, ret_fwd_12m double")
     return keep_current(table, nothing, landed(data, DAILY_PRICES), fold, poll_interval)
 
@@ -125,7 +125,7 @@ def stream_feed_health(
     """Keep ``live_feed_health``: per feed and UTC day, how many records came, failed and gave a profile.
 
     A redelivered record counts once however late it comes, so the stream's state has an entry for every
-    record. Use the RocksDB state store on a cluster.
+    record. It is kept on disk, in RocksDB, unless the session names another state store.
     """
     outcomes = _first_deliveries(vendor.record_outcomes(landed(Inputs(spark, input_dir, settings), VENDOR_RECORDS)))
     keys = ["feed", "fetch_date"]

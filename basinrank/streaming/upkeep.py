@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basinrank.jobs.inputs import Inputs
 from basinrank.operators.lookup import size_checked
+from basinrank.session import RECOMMENDED, STATE_STORE
 from basinrank.sources import files
 from basinrank.sources.readers import CSV_READ_OPTIONS
 from basinrank.sources.scratch import pin
@@ -17,6 +20,8 @@ from basinrank.sources.versioned import VersionedTable
 # From the saved table, a batch and the batch's number to the new table.
 Fold = Callable[[DataFrame, DataFrame, int], DataFrame]
 
+_starting = Lock()
+
 
 def landed(data: Inputs, table: Table) -> DataFrame:
     """The table's files as a stream with its declared schema, ``settings.files_per_batch`` at a time."""
@@ -38,7 +43,8 @@ def keep_current(
 
     Version 0 is ``initial`` and batch n makes version n + 1. A batch that is replayed after a stop finds
     its version already there and changes nothing. The stream's checkpoint lies inside the table's
-    folder, so that the two are never moved or restored apart.
+    folder, so that the two are never moved or restored apart. A run expires the versions that it supersedes,
+    as far as it has saved them itself.
     """
     if not table.exists():
         table.replace(initial)
@@ -47,6 +53,7 @@ def keep_current(
         version = table.latest_version()
         if version == number:
             table.replace(fold(table.read(), batch, number))
+            table.expire_own()
         elif version == number + 1:
             # Even a replayed batch must be computed, because that is what commits the stream's own state.
             batch.write.format("noop").mode("append").save()
@@ -55,7 +62,7 @@ def keep_current(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(save)
     writer = writer.trigger(processingTime=poll_interval) if poll_interval else writer.trigger(availableNow=True)
-    writer.option("checkpointLocation", files.join(table.path, "_stream")).start().awaitTermination()
+    _start(table.spark, writer.option("checkpointLocation", files.join(table.path, "_stream"))).awaitTermination()
     return table.read()
 
 
@@ -79,3 +86,15 @@ def combining(keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) ->
         return saved.join(touched, list(keys), "left_anti").unionByName(combine(rivals))
 
     return fold
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with the recommended state store unless the session names one. A stream copies the settings at start."""
+    with _starting:
+        if spark.conf.get(STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(STATE_STORE, RECOMMENDED[STATE_STORE])
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(STATE_STORE)

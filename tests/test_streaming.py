@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +13,12 @@ from pyspark.errors import StreamingQueryException
 
 from basinrank import Settings
 from basinrank.definitions import sql_definitions
+from basinrank.session import STATE_STORE
 from basinrank.settings import PriceRules
+from basinrank.sources import buckets
 from basinrank.sources.versioned import VersionedTable
 from basinrank.streaming import jobs
-from tests.support import arrow_table, assert_same_table, keyed, price_series, sql_engine
+from tests.support import FIRST_DAY, arrow_table, assert_same_table, keyed, price_series, sql_engine
 
 STREAMS = [
     (jobs.stream_profiles, "vendor_records", "live_profiles"),
@@ -44,7 +47,7 @@ def stop_at(patch: pytest.MonkeyPatch, name: str, version: int, after_saving: bo
 def test_stops_replays_and_late_files_do_not_change_the_result(
     spark, awkward_dir, tmp_path, monkeypatch, stream, source, table
 ):
-    monkeypatch.setattr(jobs, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(buckets, "MAX_PARTS", 2)
     rows, landing = pq.read_table(f"{awkward_dir}/{source}.parquet"), tmp_path / "in" / f"{source}.parquet"
     landing.mkdir(parents=True)
 
@@ -112,3 +115,54 @@ def test_a_table_that_is_ahead_of_its_stream_is_an_error(spark, tmp_path):
         table.replace(spark.range(1))
     with pytest.raises(StreamingQueryException, match="does not fit"):
         jobs.stream_site_exposure(spark, tmp_path, tmp_path)
+
+
+def land_prices(folder, name: str, rows: list[dict]) -> None:
+    (folder / "daily_prices.parquet").mkdir(exist_ok=True)
+    pq.write_table(arrow_table("daily_prices", rows), folder / "daily_prices.parquet" / name)
+
+
+def test_a_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch):
+    land_prices(tmp_path, "all", [row for number in range(40) for row in price_series(f"S{number}", [1, 2])])
+    jobs.stream_return_anchors(spark, tmp_path, tmp_path)
+    assert len(list(tmp_path.glob("live_closes.versions/*/*/bucket=*"))) > 20
+
+    opened, read = set(), buckets.BucketedTable.read
+
+    def read_and_note(table, *arguments):
+        rows = read(table, *arguments)
+        opened.update(path.split("/")[-2] for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(buckets.BucketedTable, "read", read_and_note)
+    monkeypatch.setattr(buckets, "MAX_PARTS", 2)
+    land_prices(tmp_path, "one", price_series("S7", [3], fetch=2))
+    jobs.stream_return_anchors(spark, tmp_path, tmp_path)
+    (rewritten,) = tmp_path.glob("live_closes.versions/*1-added/*/bucket=*")
+    assert opened == {rewritten.name} and rewritten.parent.name == "is_whole=true"
+
+
+def test_another_as_of_date_moves_the_anchors_without_new_rows(spark, tmp_path):
+    def anchors_as_of(days: int):
+        settings = Settings(as_of=FIRST_DAY + timedelta(days), prices=PriceRules(horizon_rows=1))
+        anchors = jobs.stream_return_anchors(spark, tmp_path, tmp_path, settings=settings)
+        return keyed(anchors, "ret_fwd_12m", key="vendor_symbol")
+
+    land_prices(tmp_path, "first", price_series("A", [1, 2, 6]))
+    assert [anchors_as_of(days) for days in (1, 2, 0)] == [{"A": 1}, {"A": 2}, {}]
+    land_prices(tmp_path, "second", price_series("B", [1, 5]))
+    assert anchors_as_of(2) == {"A": 2, "B": 4}
+
+
+def test_a_run_keeps_its_state_on_disk_and_expires_only_its_own_versions(spark, tmp_path):
+    landing, saved = tmp_path / "sites.json", tmp_path / "live_site_exposure.versions"
+    landing.mkdir()
+    plain_session = spark.newSession()
+    plain_session.conf.unset(STATE_STORE)
+    for numbers in (range(1), range(1, 6)):
+        for number in numbers:
+            (landing / f"{number}.json").write_text('{"seq": 1, "symbol": "A"}')
+        owners = jobs.stream_site_exposure(plain_session, tmp_path, tmp_path, settings=Settings(files_per_batch=1))
+    assert keyed(owners, "n_sites") == {"A": 6}
+    assert sorted(int(path.name[:8]) for path in saved.glob("0*")) == [0, 1, 4, 5, 6]
+    assert "RocksDB" in (saved / "_stream/offsets/0").read_text() and plain_session.conf.get(STATE_STORE, None) is None
