@@ -1,12 +1,19 @@
-"""Jobs that build and refresh the table of financial ratios from the landed vendor records."""
+"""Jobs that build and refresh the table of financial ratios from the landed vendor records.
+
+All of them keep one table, ``fundamentals.versions``, and take in what was edited in the input since the last
+run. A time is ISO 8601 text, in UTC unless it names a zone; with ``fetched_before``, later records are ignored.
+"""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinrank.jobs import batching
 from basinrank.jobs.inputs import InputDir, Inputs
+from basinrank.jobs.stored import StoredTable
 from basinrank.operators.keyed import absent_from
 from basinrank.plans import fundamentals, vendor
 from basinrank.plans.profiles import STORED, as_added
@@ -22,16 +29,31 @@ def extract_fundamentals(spark: SparkSession, input_dir: InputDir, *, settings:
 
 
 def fundamentals_full_load(
-    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: InputDir,
+    output_dir: str | None = None,
+    *,
+    fetched_before: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Rebuild the table from nothing: each investable symbol's first valid record. Writes ``fundamentals.csv``."""
-    data = Inputs(spark, input_dir, settings)
-    rows = fundamentals.earliest_ratios(data.read(VENDOR_RECORDS)).join(data.investable_symbols, "symbol", "left_semi")
-    return Folder.for_output(spark, output_dir).write_csv(FUNDAMENTALS.name, rows)
+    """Rebuild the table from nothing: each investable symbol's first valid record.
+
+    The result replaces the saved table for every later job, even if it is empty. Also writes ``fundamentals.csv``.
+    """
+    data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
+    earliest = fundamentals.earliest_ratios(_records(data, fetched_before))
+    rows = output.write_csv(FUNDAMENTALS.name, earliest.join(data.investable_symbols, "symbol", "left_semi"))
+    _stored_table(data, output).replace(_as_stored(rows))
+    return rows
 
 
 def fundamentals_resume(
-    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: InputDir,
+    output_dir: str | None = None,
+    *,
+    fetched_before: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Add the investable symbols that the table lacks, each from its newest valid record; refresh none.
 
@@ -39,11 +61,32 @@ def fundamentals_resume(
     same ``output_dir``. Returns the whole table.
     """
     data = Inputs(spark, input_dir, settings)
-    wanted, newest = data.investable_symbols, fundamentals.newest_ratios(data.read(VENDOR_RECORDS)).drop("seq")
-    table = Folder.for_output(spark, output_dir).versioned(FUNDAMENTALS.name)
-    saved = batching.resume(table, _as_stored(data.fundamentals))
+    wanted, newest = data.investable_symbols, fundamentals.newest_ratios(_records(data, fetched_before)).drop("seq")
+    table = _stored_table(data, Folder.for_output(spark, output_dir))
+    saved = table.resume()
     additions = as_added(newest.join(absent_from(wanted, saved), "symbol", "left_semi"), saved)
-    return batching.append_in_batches(table, additions, settings.symbols_per_batch)
+    return table.append_in_batches(additions, settings.symbols_per_batch)
+
+
+def fundamentals_rebuild_cycle(
+    spark: SparkSession,
+    input_dir: InputDir,
+    output_dir: str | None = None,
+    *,
+    rebuild_time: str = "2025-06-01T00:00Z",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Resume the load up to ``rebuild_time``, rebuild the table as of then, and resume with all records.
+
+    Returns the table as later jobs would read it after each ``run``, which shows what a rebuild drops and changes.
+    """
+    output, states = Folder.for_output(spark, output_dir), []
+    runs = [(fundamentals_resume, rebuild_time), (fundamentals_full_load, rebuild_time), (fundamentals_resume, None)]
+    for number, (load, fetched_before) in enumerate(runs, start=1):
+        load(spark, input_dir, output.path, fetched_before=fetched_before, settings=settings)
+        saved = Inputs(spark, output.path, settings).fundamentals
+        states.append(saved.select(F.lit(number).cast("long").alias("run"), "*"))
+    return reduce(DataFrame.unionByName, states)
 
 
 def fundamentals_upsert(
@@ -55,9 +98,8 @@ def fundamentals_upsert(
     old one readable.
     """
     data = Inputs(spark, input_dir, settings)
-    table = Folder.for_output(spark, output_dir).versioned(FUNDAMENTALS.name)
-    stored = table.read() if table.exists() else data.fundamentals
-    merged = pin(fundamentals.upsert(stored, fundamentals.newest_ratios(data.read(VENDOR_RECORDS))))
+    table = _stored_table(data, Folder.for_output(spark, output_dir))
+    merged = pin(fundamentals.upsert(table.read(), fundamentals.newest_ratios(data.read(VENDOR_RECORDS))))
     table.replace(_as_stored(merged))
     return merged
 
@@ -68,5 +110,17 @@ def sector_factor_scores(spark: SparkSession, input_dir: InputDir, *, settings:
     return fundamentals.factor_scores(data.fundamentals, data.profiles)
 
 
+def _records(data: Inputs, fetched_before: str | None) -> DataFrame:
+    records = data.read(VENDOR_RECORDS)
+    if fetched_before is None:
+        return records
+    limit = datetime.fromisoformat(fetched_before)
+    return records.where(F.col("fetched_at") < limit.replace(tzinfo=limit.tzinfo or UTC))
+
+
+def _stored_table(data: Inputs, output: Folder) -> StoredTable:
+    return StoredTable(data, output, FUNDAMENTALS, lambda rows: _as_stored(fundamentals.clean(rows)))
+
+
 def _as_stored(rows: DataFrame) -> DataFrame:
     return rows.select(*FUNDAMENTALS.columns, F.lit(STORED).alias("origin"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from basinrank.operators.lookup import narrowed
 from basinrank.plans import exposure, features, fundamentals, labels, places, prices, profiles, scoring, universe
 from basinrank.plans.countries import CountryCoder, standard_aliases
 from basinrank.settings import Settings
-from basinrank.sources import readers, tables
+from basinrank.sources import files, readers, tables
 from basinrank.sources.folder import Folder
 from basinrank.sources.scratch import pin
 from basinrank.sources.tables import Table
@@ -24,22 +24,33 @@ InputDir = str | Sequence[str]
 
 
 class Inputs:
-    """Builds each dataset when a job first asks for it, so a job touches only the tables that it needs."""
+    """Builds each dataset when a job first asks for it, so a job touches only the tables that it needs.
 
-    def __init__(self, spark: SparkSession, input_dir: InputDir, settings: Settings) -> None:
+    A table that ``homes`` names is looked for in that folder alone.
+    """
+
+    def __init__(
+        self, spark: SparkSession, input_dir: InputDir, settings: Settings, homes: Mapping[str, Folder] | None = None
+    ) -> None:
         paths = [input_dir] if isinstance(input_dir, (str, os.PathLike)) else input_dir
         self.spark = spark
         self.settings = settings
         self._folders = [Folder(spark, path) for path in paths]
+        self._homes = homes or {}
         self._tables: dict[Table, DataFrame] = {}
 
-    def locate(self, table: Table, landed: bool = False) -> str | None:
-        """Where the table is, or its ``landed`` files are; None if it is missing and optional."""
-        for folder in self._folders:
-            if path := folder.find_landed(table.name) if landed else folder.find(table.name):
+    def locate(self, table: Table, landed: bool = False, writing_to: Folder | None = None) -> str | None:
+        """Where the table is, or its ``landed`` files are; None if it is missing and optional.
+
+        The versions in the folder that a job is ``writing_to`` are its own output, not its input.
+        """
+        folders = [self._homes[table.name]] if table.name in self._homes else self._folders
+        for folder in folders:
+            plain_only = landed or (writing_to and files.same(self.spark, folder.path, writing_to.path))
+            if path := folder.find_landed(table.name) if plain_only else folder.find(table.name):
                 return path
         if table.required:
-            searched = ", ".join(folder.path for folder in self._folders)
+            searched = ", ".join(folder.path for folder in folders)
             raise MissingInputError(f"Cannot find the table {table.name} as Parquet, CSV or JSON in {searched}")
         return None
 
@@ -69,10 +80,15 @@ class Inputs:
         """The symbols with an investable listing."""
         return distinct_keys(self.investable)
 
+    @cached_property
+    def profile_table(self) -> Table:
+        """The profiles' schema, including any further indicator columns that the score is configured with."""
+        return tables.COMPANY_PROFILES.with_columns(**dict.fromkeys(self.settings.scoring.columns, "double"))
+
     @cached_property
     def profile_rows(self) -> DataFrame:
-        """The stored profile rows, including any further indicator columns that the score is configured with."""
-        return self.read(tables.COMPANY_PROFILES.with_columns(**dict.fromkeys(self.settings.scoring.columns, "double")))
+        """The stored profile rows."""
+        return self.read(self.profile_table)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -96,9 +112,9 @@ class Inputs:
         """The clean water stress lookup."""
         return places.stress_by_place(self.read(tables.STRESS_LOOKUP), self.countries)
 
-    def stress_of(self, sites: DataFrame) -> DataFrame:
-        """Any sites, batch or stream, with their water stress."""
-        return exposure.site_stress(sites, self.stress_by_place, self.countries, self.settings.exposure)
+    def stress_of(self, sites: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Any sites, batch or stream, with their water stress and the further columns to ``carry``."""
+        return exposure.site_stress(sites, self.stress_by_place, self.countries, self.settings.exposure, carry)
 
     @cached_property
     def site_stress(self) -> DataFrame:
@@ -110,9 +126,14 @@ class Inputs:
         """The exposure of every owner of a site, listed or not."""
         return exposure.owner_exposure(self.site_stress)
 
+    def with_defaults(self, companies: DataFrame) -> DataFrame:
+        """Any companies that have a sector and site measures, with vulnerability and without gaps in their exposure."""
+        return exposure.with_defaults(companies, self.read(tables.SECTOR_VULNERABILITY), self.settings.exposure)
+
     def with_exposure(self, companies: DataFrame, owners: DataFrame) -> DataFrame:
         """Any companies that have a sector, with the exposure that follows from it and from ``owners``."""
-        return exposure.with_exposure(companies, owners, self.read(tables.SECTOR_VULNERABILITY), self.settings.exposure)
+        joined = companies.join(owners, "symbol", "left")
+        return self.with_defaults(joined).select(*companies.columns, *exposure.FEATURES)
 
     def exposure_of(self, current_profiles: DataFrame, owners: DataFrame) -> DataFrame:
         """The exposure features of every listed company, given profiles and owner exposure."""
@@ -163,7 +184,8 @@ class Inputs:
 
     def closes_for(self, keys: DataFrame) -> DataFrame:
         """The clean price series of at least the vendor symbols in ``keys``."""
-        return prices.series(narrowed(self.recent_prices, keys, "vendor_symbol"), self.price_activity)
+        wanted = distinct_keys(keys, "vendor_symbol")
+        return prices.series(narrowed(self.recent_prices, wanted, "vendor_symbol"), self.price_activity)
 
     @cached_property
     def investable_returns(self) -> DataFrame:

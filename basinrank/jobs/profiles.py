@@ -1,4 +1,4 @@
-"""Jobs that fill the profile and site tables. A stored row always wins over a new one."""
+"""Jobs that fill the profile and site tables. A stored row always wins over a new one, also on a rerun."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basinrank.errors import EmptyInputError
 from basinrank.functions.text import null_if_empty
-from basinrank.jobs import batching
 from basinrank.jobs.inputs import InputDir, Inputs
+from basinrank.jobs.stored import StoredTable
 from basinrank.operators.keyed import absent_from
 from basinrank.plans import profiles, universe, vendor
 from basinrank.settings import DEFAULTS, Settings
@@ -17,7 +17,6 @@ from basinrank.sources.folder import Folder
 from basinrank.sources.readers import read_csv
 from basinrank.sources.scratch import pin
 from basinrank.sources.tables import COMPANY_PROFILES, LISTINGS, SITES, VENDOR_RECORDS
-from basinrank.sources.versioned import VersionedTable
 
 
 def extract_profiles(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,17 +39,7 @@ def populate_profiles(
     Saves ``company_profiles.versions`` after each batch, and continues from it when run again with
     the same ``output_dir``. Then saves ``sites.versions`` with default sites added. Returns all profiles.
     """
-    data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
-    usable = pin(universe.usable_symbols(data.read(LISTINGS)))
-    if usable.isEmpty():
-        raise EmptyInputError("No listed symbol is usable, so there is nothing to profile")
-    records = data.read(VENDOR_RECORDS)
-    table = output.versioned(COMPANY_PROFILES.name)
-    saved = batching.resume(table, profiles.stored_profiles(data.profile_rows))
-    answers = profiles.first_answers(absent_from(usable, saved), records, vendor.INFO)
-    merged = batching.append_in_batches(table, profiles.as_added(answers, saved), settings.symbols_per_batch)
-    _save_with_default_sites(data, output, merged)
-    return merged
+    return fill_profiles(Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir))
 
 
 def populate_profiles_quota(
@@ -62,16 +51,13 @@ def populate_profiles_quota(
     leaving alone a table that gains nothing. Returns what came of each symbol.
     """
     data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
-    profile_table, site_table = output.versioned(COMPANY_PROFILES.name), output.versioned(SITES.name)
-    known_profiles = _current(profile_table, profiles.stored_profiles(data.profile_rows))
-    known_sites = _current(site_table, profiles.stored_sites(data.read(SITES)))
-
-    asked = pin(profiles.next_unprofiled(data.companies, known_profiles, settings.profile_quota))
+    profile_table, site_table = _profile_table(data, output), _site_table(data, output)
+    asked = pin(profiles.next_unprofiled(data.companies, profile_table.read(), settings.profile_quota))
     new_profiles = pin(profiles.first_answers(asked, data.read(VENDOR_RECORDS), vendor.OVERVIEW))
-    new_sites = pin(profiles.default_sites(new_profiles, known_sites))
+    new_sites = pin(profiles.default_sites(new_profiles, site_table.read()))
     # Sites go first: a symbol stays pending until its profile is saved, so a stop in between loses nothing.
-    _add(site_table, known_sites, new_sites)
-    _add(profile_table, known_profiles, new_profiles)
+    _add(site_table, new_sites)
+    _add(profile_table, new_profiles)
     return profiles.quota_outcome(asked, new_profiles, new_sites)
 
 
@@ -86,17 +72,33 @@ def default_sites(
     return _save_with_default_sites(data, Folder.for_output(spark, output_dir), data.profiles)
 
 
-def _save_with_default_sites(data: Inputs, output: Folder, current_profiles: DataFrame) -> DataFrame:
-    table = output.versioned(SITES.name)
-    saved = batching.resume(table, profiles.stored_sites(data.read(SITES)))
-    _add(table, saved, pin(profiles.default_sites(current_profiles, saved)))
-    return table.read()
+def fill_profiles(data: Inputs, output: Folder) -> DataFrame:
+    """The work of ``populate_profiles``."""
+    usable = pin(universe.usable_symbols(data.read(LISTINGS)))
+    if usable.isEmpty():
+        raise EmptyInputError("No listed symbol is usable, so there is nothing to profile")
+    records, table = data.read(VENDOR_RECORDS), _profile_table(data, output)
+    saved = table.resume()
+    answers = profiles.first_answers(absent_from(usable, saved), records, vendor.INFO)
+    merged = table.append_in_batches(profiles.as_added(answers, saved), data.settings.symbols_per_batch)
+    _save_with_default_sites(data, output, merged)
+    return merged
+
 
+def _profile_table(data: Inputs, output: Folder) -> StoredTable:
+    return StoredTable(data, output, data.profile_table, profiles.stored_profiles)
 
-def _current(table: VersionedTable, stored: DataFrame) -> DataFrame:
-    return table.read() if table.exists() else stored
+
+def _site_table(data: Inputs, output: Folder) -> StoredTable:
+    return StoredTable(data, output, SITES, profiles.stored_sites)
+
+
+def _save_with_default_sites(data: Inputs, output: Folder, current_profiles: DataFrame) -> DataFrame:
+    table = _site_table(data, output)
+    _add(table, pin(profiles.default_sites(current_profiles, table.resume())))
+    return table.read()
 
 
-def _add(table: VersionedTable, stored: DataFrame, new_rows: DataFrame) -> None:
+def _add(table: StoredTable, new_rows: DataFrame) -> None:
     if not new_rows.isEmpty():
-        table.append(profiles.as_added(new_rows, batching.resume(table, stored)))
+        table.versions.append(profiles.as_added(new_rows, table.resume()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +17,15 @@ from basinrank.plans.places import region_key
 from basinrank.plans.profiles import WHOLE_COUNTRY, with_sector
 from basinrank.settings import ExposureRules
 
+FEATURES = ("water_vulnerability", "w_stress_weighted", "pct_ops_high_stress")
+
 _DEFAULT_WEIGHT = 1.0
 _STAND_IN_FOR_ZERO_WEIGHT = 1e-9
 
 
-def site_stress(sites: DataFrame, lookup: DataFrame, countries: CountryCoder, rules: ExposureRules) -> DataFrame:
+def site_stress(
+    sites: DataFrame, lookup: DataFrame, countries: CountryCoder, rules: ExposureRules, carry: Sequence[str] = ()
+) -> DataFrame:
     """Give every site a numeric weight and its water stress. ``sites`` may be a stream.
 
     For ``stress``, a lookup row for the whole country wins over one for the site's region, even if it
@@ -51,30 +57,33 @@ def site_stress(sites: DataFrame, lookup: DataFrame, countries: CountryCoder, ru
         found.isNull().alias("defaulted"),
         (stress >= rules.high_stress).alias("high_stress"),
         or_default(most_local, rules.default_stress).alias("regional_stress"),
+        *carry,
     )
 
 
 def owner_exposure(stressed: DataFrame) -> DataFrame:
     """Each owner's weighted mean stress and its share of weight under high stress. Works on streams too."""
-    totals = _owned(stressed).groupBy("symbol").agg(*_sums())
-    return totals.select(
-        "symbol",
-        "n_sites",
-        "total_weight",
-        _per_weight(F.col("stress_sum"), F.col("total_weight")).alias("w_stress_weighted"),
-        _per_weight(F.col("high_stress_weight"), F.col("total_weight")).alias("pct_ops_high_stress"),
-    )
+    return per_weight(owner_totals(stressed))
+
 
+def owner_totals(stressed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each owner's count of sites and sums of weight and stress, which can be added up further."""
+    return _owned(stressed).groupBy("symbol", *by).agg(*_sums())
 
-def with_exposure(companies: DataFrame, owners: DataFrame, vulnerability: DataFrame, rules: ExposureRules) -> DataFrame:
-    """Add the vulnerability of each company's ``sector`` and its site exposure, with defaults for what is unknown."""
+
+def per_weight(totals: DataFrame) -> DataFrame:
+    """Turn the sums of ``owner_totals`` into the two measures of exposure."""
+    sums = {"w_stress_weighted": "stress_sum", "pct_ops_high_stress": "high_stress_weight"}
+    measures = {name: _per_weight(F.col(total), F.col("total_weight")) for name, total in sums.items()}
+    return totals.withColumns(measures).drop(*sums.values())
+
+
+def with_defaults(companies: DataFrame, vulnerability: DataFrame, rules: ExposureRules) -> DataFrame:
+    """Add the vulnerability of each company's ``sector``, and fill in the exposure measures that are unknown."""
     by_sector = vulnerability.select("sector", parse_decimal("water_vulnerability").alias("water_vulnerability"))
     defaults = {"water_vulnerability": rules.default_vulnerability, **site_defaults(rules)}
-    return (
-        companies.join(owners, "symbol", "left")
-        .join(size_checked(by_sector), "sector", "left")
-        .select(*companies.columns, *(or_default(name, default).alias(name) for name, default in defaults.items()))
-    )
+    joined = companies.join(size_checked(by_sector), "sector", "left")
+    return joined.withColumns({name: or_default(name, default) for name, default in defaults.items()})
 
 
 def site_defaults(rules: ExposureRules) -> dict[str, float]:

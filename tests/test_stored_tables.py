@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
+from datetime import UTC, datetime
 
 import pytest
 
 from basinrank import EmptyInputError, Settings
 from basinrank.definitions import sql_definitions
 from basinrank.jobs import exposure, fundamentals, profiles
+from basinrank.jobs.inputs import Inputs
+from basinrank.jobs.rescoring import rescore
 from basinrank.sources.folder import Folder
 from basinrank.sources.tables import RATIOS
 from basinrank.sources.versioned import VersionedTable
@@ -45,7 +48,7 @@ def test_a_stopped_run_resumes_without_loss_or_doubles(spark, awkward_dir, tmp_p
 
     result = job(spark, awkward_dir, tmp_path, settings=settings)
     assert_same_table(result, sql_engine(awkward_dir).sql(sql_definitions()[job.__name__]).to_arrow_table())
-    reports = [record.args for record in caplog.records if record.name.endswith("batching")]
+    reports = [record.args for record in caplog.records if record.name.endswith("stored")]
     assert max(added for added, _, _ in reports) <= 3
     assert sum(added for added, _, _ in reports) == result.where("origin = 'added'").count()
     assert reports[-1][2] == result.count()
@@ -94,3 +97,76 @@ def test_a_full_load_replaces_its_earlier_output(spark, awkward_dir, tmp_path):
     loaded = fundamentals.fundamentals_full_load(spark, awkward_dir, tmp_path)
     written = [(row["symbol"], int(row["seq"])) for row in csv_rows(tmp_path / "fundamentals.csv")]
     assert sorted(written) == sorted(keyed(loaded, "seq").items())
+
+
+def with_vendor_answers(folder) -> str:
+    """Three listed companies, and made-up answers about two: one in May, and another about each in June."""
+    fetches = [("B", 5, 1), ("B", 6, 2), ("C", 6, 3)]
+    records = [
+        {"symbol": symbol, "feed": "info", "fetched_at": datetime(2025, month, 1, tzinfo=UTC)}
+        | {"payload": json.dumps({"sector": "Vendor", "country": "VV", "priceToBook": pb})}
+        for symbol, month, pb in fetches
+    ]
+    lookup = [{"country": "VV", "baseline_water_stress": "1"}, {"country": "HH", "baseline_water_stress": "5"}]
+    return write_inputs(folder, listings=list(map(listing, "ABC")), vendor_records=records, stress_lookup=lookup)
+
+
+@pytest.mark.parametrize("output", [".", "out"], ids=["in place", "to another folder"])
+def test_a_rerun_takes_in_edits_of_profiles_and_sites(spark, tmp_path, output):
+    folder, output = with_vendor_answers(tmp_path), tmp_path / output
+
+    def run(profile_lines: str, site_lines: str):
+        (tmp_path / "company_profiles.csv").write_text(f"symbol,sector\n{profile_lines}")
+        (tmp_path / "sites.csv").write_text(f"symbol,site_id,weight\n{site_lines}")
+        merged = keyed(profiles.populate_profiles(spark, folder, output), "sector", "origin")
+        return merged, keyed(Folder(spark, output).versioned("sites").read(), "weight", key="site_id")
+
+    added = ("Vendor", "added")
+    assert run("A,Old\nGONE,Old", "A,a1,1\nA,a2,1\n,ownerless,1") == (
+        {"A": ("Old", "stored"), "GONE": ("Old", "stored"), "B": added, "C": added},
+        {"a1": "1", "a2": "1", "ownerless": "1", "B_ANY_1": "1.0", "C_ANY_1": "1.0"},
+    )
+    write_inputs(tmp_path, vendor_records=[])
+    assert run("A,New\nC,Entered", "A,a1,7\nB,b1,2\n,ownerless,3") == (
+        {"A": ("New", "stored"), "B": added, "C": ("Entered", "stored")},
+        {"a1": "7", "b1": "2", "ownerless": "3", "C_ANY_1": "1.0"},
+    )
+
+
+def test_a_refreshed_ratio_holds_until_its_own_row_is_edited(spark, tmp_path):
+    folder = with_vendor_answers(tmp_path)
+
+    def run(job, lines: str):
+        (tmp_path / "fundamentals.csv").write_text(f"symbol,pb\n{lines}")
+        return keyed(job(spark, folder, folder), "pb")
+
+    assert run(fundamentals.fundamentals_upsert, "A,7\nB,7") == {"A": 7, "B": 2, "C": 3}
+    assert run(fundamentals.fundamentals_upsert, "A,8\nB,7") == {"A": 8, "B": 2, "C": 3}
+    assert run(fundamentals.fundamentals_resume, "A,9\nB,7") == {"A": 9, "B": 2, "C": 3}
+    assert run(fundamentals.fundamentals_resume, "A,8\nB,9") == {"A": 8, "B": 9, "C": 3}
+
+
+def test_a_full_load_resets_the_table_for_readers_and_later_loads(spark, tmp_path):
+    folder = write_inputs(tmp_path, fundamentals=[{"symbol": "A", "pb": 9}, {"symbol": "C", "pb": 9}])
+    cycle = fundamentals.fundamentals_rebuild_cycle(spark, with_vendor_answers(tmp_path), folder)
+    assert [keyed(cycle.where(f"run = {run}"), "pb") for run in (1, 2, 3)] == [
+        {"A": 9, "B": 1, "C": 9},
+        {"B": 1},
+        {"B": 1, "C": 3},
+    ]
+    assert keyed(Inputs(spark, folder, Settings()).fundamentals, "pb") == {"B": 1, "C": 3}
+
+
+def test_edits_of_the_saved_files_reach_exposure_and_rank(spark, tmp_path):
+    folder, output = with_vendor_answers(tmp_path), tmp_path / "out"
+
+    def run():
+        return keyed(rescore(spark, folder, output), "sector", "n_sites", "w_stress_weighted", "rank")
+
+    assert run() == {"A": (None, 0, 2.5, 1), "B": ("Vendor", 1, 1, 1), "C": ("Vendor", 1, 1, 1)}
+    assert {row["symbol"] for row in csv_rows(output / "company_profiles.csv")} == {"B", "C"}
+    entered = "symbol,sector,country,env_score,remark\nA,Hand,HH,9,kept\nB,Hand,HH,1,\n"
+    (output / "company_profiles.csv" / "by-hand.csv").write_text(entered)
+    edited = {"A": ("Hand", 1, 5, 1), "B": ("Hand", 1, 1, 2), "C": ("Vendor", 1, 1, 2)}
+    assert run() == edited == run()
+    assert [path.read_text() for path in output.glob("company_profiles.versions/_edited/*/by-hand.csv")] == [entered]
