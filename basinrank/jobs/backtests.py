@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basinrank.functions.numeric import zero_if_noise
 from basinrank.jobs.inputs import InputDir, Inputs
 from basinrank.models import walk_forward
-from basinrank.plans import backtests, features, prices
+from basinrank.plans import backtests, features, history, prices
+from basinrank.plans.exposure import FEATURES
 from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources.folder import Folder
+from basinrank.sources.tables import FUNDAMENTALS_HISTORY, RATIOS, SECTOR_HISTORY, SITE_HISTORY
 
 
 def quintile_backtest(
@@ -37,18 +40,34 @@ def monthly_stress_quintiles(spark: SparkSession, input_dir: InputDir, *, settin
     return quintiles.withColumnRenamed("mean_signal", "mean_stress")
 
 
+def point_in_time_inputs(spark: SparkSession, input_dir: InputDir, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rebuild each investable company's sector, ratios and exposure as known at the start of every month.
+
+    The months are ``settings.history_months``. Only what became public before a month counts for it, so a
+    restatement never reaches back. The universe and the lookups are undated.
+    """
+    data, months = Inputs(spark, input_dir, settings), history.Months(*settings.history_months)
+    sectors, ratios = data.read(SECTOR_HISTORY), data.read(FUNDAMENTALS_HISTORY)
+    companies = history.monthly_profiles(data.investable_symbols, sectors, ratios, months)
+    owners = history.monthly_exposure(data.read(SITE_HISTORY), data.stress_of, months)
+    rows = data.with_defaults(companies.join(owners, ["symbol", "month"], "left")).fillna(0, ["n_sites"])
+    rows = rows.withColumns({name: zero_if_noise(name) for name in (*RATIOS, *FEATURES)})
+    return rows.select(months.start_of("month").alias("month_start"), "symbol", "sector", *RATIOS, "n_sites", *FEATURES)
+
+
 def walk_forward_backtest(
     spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train a ranker at the start of each month on the returns that had ended, and test it on that month's.
+    """Train the ranker at the start of each month on the returns that had ended, and test it on that month's.
 
     Returns per month the training size, the last date that training knew of, the rank correlation of
     score and forward return, overall and within sectors, and the mean returns of the top and bottom
-    fifths. Sites, sectors and fundamentals carry no dates, so the features are those of today: only
-    the returns are free of look-ahead. Uses ``settings.backtest_ranker`` and writes
+    fifths. Every month has a row; one with under ``settings.min_backtest_rows`` of history has no metrics.
+    Each model is the full ``settings.ranker``, so this takes several times as long as training it. The
+    features come from the current, undated tables: only the returns are free of look-ahead. Writes
     ``walk_forward_backtest.csv``.
     """
     data = Inputs(spark, input_dir, settings)
     investable = features.with_sector_scores(data.ranker_inputs.join(data.investable_symbols, "symbol", "left_semi"))
-    results = walk_forward.backtest(data.monthly_panel, investable, settings.backtest_ranker)
+    results = walk_forward.backtest(data.monthly_panel, investable, settings.ranker, settings.min_backtest_rows)
     return Folder.for_output(spark, output_dir).write_csv("walk_forward_backtest", results, order=["month_start"])

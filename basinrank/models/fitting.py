@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Condition
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,26 +19,49 @@ from basinrank.sources.scratch import pin
 
 RAW_SCORE = "ml_score_raw"
 CONCURRENT_FITS = 8
+# Every running fit caches its own binned copy of its rows. So many rows also keep a large cluster busy.
+CONCURRENT_ROWS = 50_000_000
 
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 25_000, 2_000_000
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK, _USUAL_MOST_TASKS = 25_000, 2_000_000, 256
 
 Result = TypeVar("Result")
 
+_running_rows: list[int] = []
+_turn = Condition()
 
-def training_set(rows: DataFrame, inputs: Column, label: str) -> DataFrame:
-    """The ``features`` and ``label`` of the rows, checkpointed and laid out for many quick passes.
+
+def training_set(rows: DataFrame, inputs: Column, label: str) -> tuple[DataFrame, int]:
+    """The ``features`` and ``label`` of the rows, checkpointed and laid out for many quick passes, and their number.
 
     A tree fit runs one Spark job per tree level, so tasks must be neither tiny nor have a lineage to
-    replay. The layout depends only on the rows' content, which makes seeded sampling repeatable.
+    replay. The layout depends only on the rows, not on the cluster, which makes seeded sampling repeatable.
     """
     examples = pin(rows.select("symbol", inputs.alias("inputs"), F.col(label).alias("label")))
     size = examples.count()
     if size == 0:
         raise EmptyInputError(f"There is no row with a {label} to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, math.ceil(size / _FEWEST_ROWS_PER_TASK)), math.ceil(size / _MOST_ROWS_PER_TASK))
+    small_tasks = min(math.ceil(size / _FEWEST_ROWS_PER_TASK), _USUAL_MOST_TASKS)
+    tasks = max(2, small_tasks, math.ceil(size / _MOST_ROWS_PER_TASK))
     laid_out = examples.repartition(tasks, "symbol").sortWithinPartitions("symbol", "label")
-    return pin(laid_out.select(array_to_vector("inputs").alias("features"), "label"))
+    return pin(laid_out.select(array_to_vector("inputs").alias("features"), "label")), size
+
+
+@contextmanager
+def fit_slot(rows: int) -> Iterator[None]:
+    """Wait until a fit on so many rows may run beside all others of this process. Alone it always may."""
+
+    def has_room() -> bool:
+        return len(_running_rows) < CONCURRENT_FITS and sum(_running_rows) + rows <= CONCURRENT_ROWS
+
+    with _turn:
+        _turn.wait_for(lambda: not _running_rows or has_room())
+        _running_rows.append(rows)
+    try:
+        yield
+    finally:
+        with _turn:
+            _running_rows.remove(rows)
+            _turn.notify_all()
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrank.models.fitting import RAW_SCORE, side_by_side
 from basinrank.models.ranker import Ranker
 from basinrank.operators.correlation import information_coefficients
+from basinrank.operators.lookup import size_checked
 from basinrank.operators.ranking import dense_share, with_ranks
 from basinrank.plans import backtests, labels
 from basinrank.settings import BoostingParams
@@ -18,55 +19,61 @@ from basinrank.sources.scratch import pin, pin_table
 from basinrank.sources.summaries import collect_summary, summary_frame
 from basinrank.sources.tables import RANKER_FEATURES
 
-MIN_TRAINING_ROWS = 30
 
+def known_outcomes(panel: DataFrame) -> DataFrame:
+    """The monthly returns with ``target_rank``, once for each stretch of months in which that label holds.
 
-def known_outcomes(panel: DataFrame, last_month: date | None) -> DataFrame:
-    """For each ``decision_month``, the monthly returns that had ended before it began, with ``target_rank``.
-
-    Labels are adjusted and ranked afresh for every decision month, among the returns known by then.
-    Otherwise a return that ended late would leak into its month's other labels through their
-    regression and ranks.
+    A month's labels are adjusted and ranked among those of its returns that have ended. Otherwise a return that
+    ended late would leak into the others through their regression and ranks. So they change only when another
+    one ends: each such cohort is computed once, and holds from ``known_from`` to before ``known_until``, if any.
     """
-    first_known, last = F.add_months(F.trunc("end_date", "month"), 1), F.lit(last_month).cast("date")
-    known = panel.where(first_known <= last).withColumn(
-        "decision_month", F.explode(F.sequence(first_known, last, F.expr("interval 1 month")))
-    )
-    cohort = ["decision_month", "month_start"]
-    adjusted = labels.rankable(labels.factor_regression(known, cohort).residuals)
+    panel = panel.withColumn("first_known", F.add_months(F.trunc("end_date", "month"), 1))
+    cohorts = panel.select("month_start", F.col("first_known").alias("known_from")).distinct()
+    until = F.lead("known_from").over(Window.partitionBy("month_start").orderBy("known_from"))
+    members = panel.join(size_checked(cohorts.withColumn("known_until", until)), "month_start")
+    members = members.where(F.col("first_known") <= F.col("known_from"))
+    cohort = ["month_start", "known_from"]
+    adjusted = labels.rankable(labels.factor_regression(members, cohort).residuals)
     ranked = with_ranks(adjusted, {"target": {"target_rank": dense_share}}, [*cohort, "sector"])
-    return ranked.select(*cohort, "symbol", "end_date", "target_rank")
+    return ranked.select(*cohort, "known_until", "symbol", "end_date", "target_rank")
+
+
+def holds_in(month: date) -> Column:
+    """Whether a row of ``known_outcomes`` is the label as it was known at the start of that month."""
+    return (F.col("known_from") <= month) & F.coalesce(F.col("known_until") > month, F.lit(True))
 
 
-def backtest(panel: DataFrame, features: DataFrame, params: BoostingParams) -> DataFrame:
-    """One row per month with enough history: what its model learnt from and how well its scores did.
+def backtest(panel: DataFrame, features: DataFrame, params: BoostingParams, min_rows: int = 1) -> DataFrame:
+    """One row for every month of the panel: what its model learnt from and how well its scores did.
 
-    ``panel`` has one return per month and symbol, with the factors of the label regression.
+    ``panel`` has one return per month and symbol, with the factors of the label regression. A month that
+    knew of fewer than ``min_rows`` returns has no model, scores nothing and has null metrics.
     """
     spark = panel.sparkSession
     panel, features = pin(panel), pin(features.select("symbol", *RANKER_FEATURES))
-    months = {row["month_start"] for row in collect_summary(panel.select("month_start").distinct(), "months")}
-    known = known_outcomes(panel, max(months, default=None))
-    training = pin_table(known.join(features, "symbol"), "decision_month")
-    sizes = training.groupBy(F.col("decision_month").alias("month_start")).agg(
-        F.count("*").alias("n_train"), F.max("end_date").alias("last_known_date")
-    )
-    decisions = [
-        row
-        for row in collect_summary(sizes, "months")
-        if row["month_start"] in months and row["n_train"] >= MIN_TRAINING_ROWS
-    ]
-    decided = F.col("month_start").isin([row["month_start"] for row in decisions])
-    candidates = pin_table(panel.where(decided).join(features, "symbol"), "month_start")
+    training = pin_table(known_outcomes(panel).join(features, "symbol"), "known_from")
+    candidates = pin_table(panel.join(features, "symbol"), "month_start")
+    months = _training_sizes(panel, training)
 
     def score(month: date) -> DataFrame:
-        ranker = Ranker.fit(training.where(F.col("decision_month") == month), params)
+        ranker = Ranker.fit(training.where(holds_in(month)), params)
         return pin(ranker.score(candidates.where(F.col("month_start") == month)))
 
-    monthly = side_by_side(spark, [partial(score, row["month_start"]) for row in decisions])
+    monthly = side_by_side(spark, [partial(score, month) for month, rows, _ in months if rows >= max(min_rows, 1)])
     nothing = candidates.limit(0).withColumn(RAW_SCORE, F.lit(0.0))
     outcomes = _performance(reduce(DataFrame.unionByName, monthly, nothing))
-    return summary_frame(spark, decisions, sizes.schema).join(outcomes, "month_start")
+    sizes = summary_frame(spark, months, "month_start date, n_train bigint, last_known_date date")
+    return sizes.join(outcomes, "month_start", "left").fillna(0, ["n_scored"])
+
+
+def _training_sizes(panel: DataFrame, training: DataFrame) -> list[tuple[date, int, date | None]]:
+    """Each month of the panel, with how many returns were known at its start and when the last of them ended."""
+    stretches = training.groupBy("known_from", "known_until").agg(F.count("*"), F.max("end_date"))
+    stretches, sizes = collect_summary(stretches, "stretches of months"), []
+    for (month,) in sorted(collect_summary(panel.select("month_start").distinct(), "months")):
+        known = [(rows, end) for since, until, rows, end in stretches if since <= month < (until or date.max)]
+        sizes.append((month, sum(rows for rows, _ in known), max((end for _, end in known), default=None)))
+    return sizes
 
 
 def _performance(scored: DataFrame) -> DataFrame:

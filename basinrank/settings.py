@@ -131,11 +131,11 @@ class BoostingParams:
 
 @dataclass(frozen=True)
 class ForestParams:
-    """A random regression forest. ``depth`` keeps the model's size independent of the data's."""
+    """A random regression forest. Trees grow until their leaves are small; MLlib allows no greater ``depth``."""
 
     trees: int = 400
     min_leaf_rows: int = 3
-    depth: int = 10
+    depth: int = 30
     bins: int = 32
     seed: int = 42
 
@@ -150,11 +150,13 @@ class Settings:
     scoring: ScoringRules = ScoringRules()
     exposure: ExposureRules = ExposureRules()
     ranker: BoostingParams = BoostingParams()
-    # The backtest fits a model for every month, so it reaches the ranker's total shrinkage in fewer steps.
-    backtest_ranker: BoostingParams = BoostingParams(trees=60, learning_rate=0.3)
     forest: ForestParams = ForestParams()
     strict_countries: bool = False
     max_folds: int = 5
+    # A month of the backtest with fewer known returns than this gets no model, and so no metrics.
+    min_backtest_rows: int = 30
+    # The first and the last month for which inputs are rebuilt as they were known then.
+    history_months: tuple[date, date] = (date(2020, 6, 1), date(2025, 6, 1))
     top_count: int = 100
     profile_quota: int = 60
     symbols_per_batch: int = 1_000_000

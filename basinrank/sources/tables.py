@@ -101,6 +101,16 @@ STRESS_LOOKUP = Table(
 SECTOR_VULNERABILITY = Table("sector_vulnerability", _typed("string", "sector", "water_vulnerability"), required=False)
 EXCHANGE_COUNTRY = Table("exchange_country", _typed("string", "exchange", "country"), required=False)
 COUNTRY_ALIASES = Table("country_aliases", _typed("string", "spelling", "country_code"), required=False)
+_DATED = {"seq": "bigint", "symbol": "string", "known_on": "date"}
+SECTOR_HISTORY = Table("sector_history", {**_DATED, "sector": "string"}, required=False)
+FUNDAMENTALS_HISTORY = Table(
+    "fundamentals_history", {**_DATED, "period_end": "date", **_typed("double", *RATIOS)}, required=False
+)
+SITE_HISTORY = Table(
+    "site_history",
+    {**_DATED, "site_id": "string", "closed": "boolean", **_typed("string", "country", "region", "weight")},
+    required=False,
+)
 
 # Outputs of one job that a later job reads.
 SYMBOL_MAP = Table("symbol_map", _typed("string", "symbol", "vendor_symbol"), required=False)

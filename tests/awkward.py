@@ -7,7 +7,7 @@ import math
 import random
 from datetime import UTC, date, datetime, timedelta
 
-from basinrank.sources.tables import INDICATORS
+from basinrank.sources.tables import INDICATORS, RATIOS
 
 ODD_SYMBOLS = [
     "NULL", "", " PAD", "PAD ", "LINE\n", "ÉCU", "\U0001f30a", "Ａ", "#HASH", 'Q"T', "A,B", ".TO", "AB.X.TO", "AB.X",
@@ -19,6 +19,7 @@ COUNTRIES = [*["Velmarra"] * 4, "vm", "\tVM ", "NA", "Île Sorvane", "Ostrevane
 REGIONS = ["north", "NORTH", "North ", "Côte Est", "ANY", "any", "", None]
 WEIGHTS = ["1", "2.5", "+3.", ".5", " 4\t", "1e1", "0", "-1", "", None, "n/a", "1d", "0x1p1", "NaN", "1e999", "0,5"]
 NO_NUMBER = [None, math.nan, math.inf, -math.inf]
+KNOWN_ON = [date(year, 6, 1) + timedelta(days) for year in (2020, 2022, 2025) for days in (-400, -20, -1, 0, 214)]
 BROKEN_ANSWERS = [
     None, "", "null", "[]", "[{}]", "7", "<html>", '{"sector": "Min', '{"sector": "A"} x', "{}{}", "{},{}",
 ]
@@ -35,6 +36,9 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
     def owner() -> str | None:
         return "S01" if rng.random() < 0.33 else pick([*SYMBOLS, None, "UNLISTED"])
 
+    def dated() -> dict:
+        return {"symbol": owner(), "known_on": pick(KNOWN_ON)}
+
     return {
         "listings": _shuffled(rng, [_listing(rng, symbol) for symbol in [*SYMBOLS, *(owner() for _ in range(60))]]),
         "issuer_registry": [{"cik": rng.randrange(-3, 150), "ticker": owner()} for _ in range(60)] * 2,
@@ -78,6 +82,23 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
             {"spelling": spelling, "country_code": code}
             for spelling, code in {"VELMARRA": "VM", "ÎLE SORVANE": "IS", "NA": "XX", "1A": "OA", "": "BL"}.items()
         ],
+        "sector_history": _shuffled(rng, [dated() | {"sector": pick(SECTORS)} for _ in range(150)]),
+        "fundamentals_history": _shuffled(
+            rng,
+            [
+                dated() | {"period_end": pick(KNOWN_ON[:5])} | {name: number(-1, 3) for name in RATIOS}
+                for _ in range(300)
+            ],
+        ),
+        "site_history": _shuffled(
+            rng,
+            [
+                dated()
+                | {"site_id": pick(["A", "a", "", None]), "closed": rng.random() < 0.3, "country": pick(COUNTRIES)}
+                | {"region": pick(REGIONS), "weight": pick(WEIGHTS)}
+                for _ in range(400)
+            ],
+        ),
     }
 
 

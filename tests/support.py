@@ -36,11 +36,15 @@ INPUT_TABLES = {
         tables.SECTOR_VULNERABILITY,
         tables.EXCHANGE_COUNTRY,
         tables.COUNTRY_ALIASES,
+        tables.SECTOR_HISTORY,
+        tables.FUNDAMENTALS_HISTORY,
+        tables.SITE_HISTORY,
     )
 }
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", tz="UTC"),
@@ -61,6 +65,11 @@ def write_inputs(folder: Path, **rows_by_table: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def table(columns: str, *rows: Sequence) -> list[dict]:
+    """Partial input rows that have these columns, which are separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def listing(symbol: str | None, **fields: object) -> dict:
     """A listing that is investable unless ``fields`` say otherwise."""
     usual = {"symbol": symbol, "name": f"{symbol} Inc", "exchange": "NYSE", "asset_type": "Stock", "status": "Active"}
@@ -128,6 +137,15 @@ def json_record(folder: Path) -> dict:
     return json.loads(line)
 
 
+def assert_rows(actual: DataFrame, *expected: Sequence) -> None:
+    """The rows, sorted with nulls first, are the expected ones; numbers to nine digits."""
+    found = sorted(map(tuple, actual.collect()), key=lambda row: [(value is not None, value) for value in row])
+    assert found == [
+        tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, int | float) else value for value in row)
+        for row in expected
+    ]
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and, in any order, the same rows; doubles to nine digits. Other columns must form a key."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

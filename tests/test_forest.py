@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basinrank import MissingInputError, Settings
+from basinrank import MissingInputError, Settings, SummaryTooLargeError
 from basinrank.jobs import forest as jobs
 from basinrank.jobs.scoring import top_companies
 from basinrank.jobs.validation import forest_sector_cv
-from basinrank.models import tree_shap
+from basinrank.models import explain, forest, tree_shap
 from basinrank.models.encoding import NUMERIC_INPUTS
 from basinrank.models.explain import Explainer
 from basinrank.models.forest import ForestScorer, saved_encoder
@@ -63,6 +63,21 @@ def test_holdout_depends_on_the_seed_but_not_on_the_layout(spark, large_data_pla
     assert keyed(with_holdout(rows, seed=43), "is_test") != chosen
 
 
+def test_the_standard_forest_grows_its_trees_in_full(spark, model_path):
+    assert Settings().forest == ForestParams(trees=400, min_leaf_rows=3, depth=30, seed=42)
+    groves = ForestScorer.load(spark, model_path).forest.groves
+    assert 10 < max(tree.depth for grove in groves for tree in grove.trees) < 30
+
+
+def test_a_forest_that_cannot_fit_in_memory_is_an_error(spark, sample_dir, model_path, monkeypatch):
+    monkeypatch.setattr(forest, "heap_bytes", lambda spark: 2**20)
+    with pytest.raises(SummaryTooLargeError, match="400 trees on .* rows may need"):
+        jobs.train_forest(spark, sample_dir)
+    monkeypatch.setattr(explain, "MAX_TREE_SET_BYTES", 100)
+    with pytest.raises(SummaryTooLargeError, match="too large to explain"):
+        jobs.shap_global(spark, sample_dir, model_path=model_path)
+
+
 def test_metrics_are_those_of_the_saved_model_on_the_held_out_rows(trained, companies):
     test = companies[companies["is_test"].eq(True)]
     r2 = 1 - ((test["y_target"] - test["ml_score_raw"]) ** 2).mean() / test["y_target"].var(ddof=0)
@@ -139,8 +154,8 @@ def shapley_by_definition(nodes, case):
 @pytest.mark.parametrize("batch_size", [2, 3_000])
 def test_tree_shap_matches_the_definition(spark, model_path, batch_size):
     explainer = Explainer.load(spark, model_path)
-    rng = np.random.default_rng(8)
-    for nodes in sorted(explainer.trees, key=lambda tree: len(set(tree["feature"])))[:2]:
+    rng, (trees,) = np.random.default_rng(8), explainer.tree_sets()
+    for nodes in sorted(trees, key=lambda tree: len(set(tree["feature"])))[:2]:
         inputs = np.zeros((len(explainer.encoder.input_names), batch_size))
         for feature in set(nodes["feature"]) - {-1}:
             thresholds = nodes["threshold"][nodes["feature"] == feature]
@@ -149,12 +164,17 @@ def test_tree_shap_matches_the_definition(spark, model_path, batch_size):
         tree_shap.add_contributions(nodes, inputs, totals)
         for case in (0, -1):
             np.testing.assert_allclose(totals[:, case], shapley_by_definition(nodes, inputs[:, case]), atol=1e-9)
-    knowing_nothing = np.mean([worth(nodes, None, ()) for nodes in explainer.trees])
+    knowing_nothing = np.mean([worth(nodes, None, ()) for nodes in trees])
     assert explainer.base_value == pytest.approx(explainer.label_mean + knowing_nothing)
 
 
 def test_contributions_add_up_to_every_score_and_average_to_the_importances(spark, sample_dir, model_path, companies):
-    values = jobs.shap_watchlist(spark, sample_dir, symbols=list(companies.index), model_path=model_path).toPandas()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(explain, "MAX_TREE_SET_BYTES", 200_000)
+        patch.setattr(explain, "_NODE_CASES", 10_000)
+        sizes = [sum(tree.nbytes for tree in trees) for trees in Explainer.load(spark, model_path).tree_sets()]
+        assert len(sizes) > 1 and max(sizes) <= 200_000
+        values = jobs.shap_watchlist(spark, sample_dir, symbols=list(companies.index), model_path=model_path).toPandas()
     explained = values.groupby("symbol")["shap_value"].sum() + values["base_value"].unique().item()
     np.testing.assert_allclose(explained[companies.index], companies["ml_score_raw"], rtol=1e-9)
 

@@ -14,6 +14,7 @@ from basinrank.definitions import sql_definitions
 from basinrank.jobs.backtests import walk_forward_backtest
 from basinrank.jobs.full_run import full_scoring_run
 from basinrank.models import walk_forward
+from basinrank.models.ranker import Ranker
 from basinrank.settings import BoostingParams
 from basinrank.sources.folder import Folder
 from basinrank.sources.tables import EXPOSURE_MEASURES, RANKER_FEATURES
@@ -76,7 +77,8 @@ def frame(spark, rows: pd.DataFrame):
 def test_the_backtest_cannot_foresee_a_change_of_regime(spark):
     panel, features = monthly_panel(months=6)
     months = walk_forward.backtest(frame(spark, panel), frame(spark, features), FEW_TREES).orderBy("month_start")
-    april, may, june = months.collect()
+    *without_history, april, may, june = months.collect()
+    assert [month[1:] for month in without_history] == [(0, None, 0, *[None] * 5)] * 3
     assert [month["n_train"] for month in (april, may, june)] == [120, 240, 360]
     assert april["ic"] > 0.9 and april["spread"] > 0
     assert may["ic"] < -0.9 and june["ic"] < -0.9 and june["spread"] < 0
@@ -88,14 +90,23 @@ def test_a_return_that_ends_late_does_not_touch_its_months_other_labels(spark):
 
     def labels_in_april(late_return):
         panel.loc[0, "ret_fwd_12m"] = late_return
-        return keyed(walk_forward.known_outcomes(frame(spark, panel), date(2024, 4, 1)), "target_rank")
+        outcomes = walk_forward.known_outcomes(frame(spark, panel))
+        assert outcomes.count() == 119 + 120
+        return keyed(outcomes.where(walk_forward.holds_in(date(2024, 4, 1))), "target_rank")
 
     known = labels_in_april(late_return=-0.9)
     assert len(known) == 119 and known == labels_in_april(late_return=500.0)
 
 
-def test_the_backtest_on_the_sample(spark, sample_dir):
-    settings = Settings(as_of=date(2022, 8, 31), backtest_ranker=FEW_TREES)
+def test_the_backtest_fits_the_configured_ranker_and_keeps_every_month(spark, sample_dir, monkeypatch):
+    used, fit = [], Ranker.fit
+    monkeypatch.setattr(Ranker, "fit", lambda table, params: used.append(params) or fit(table, params))
+    settings = Settings(as_of=date(2022, 10, 31), ranker=FEW_TREES, min_backtest_rows=20)
     months = walk_forward_backtest(spark, sample_dir, settings=settings).toPandas()
-    assert len(months) > 1 and months["n_train"].is_monotonic_increasing
-    assert (months["last_known_date"] < months["month_start"]).all() and months["ic"].between(-1, 1).all()
+    assert list(months["month_start"]) == list(pd.date_range("2020-06-01", periods=len(months), freq="MS").date)
+    assert months["n_train"].is_monotonic_increasing
+
+    fitted, short = months[months["n_train"] >= 20], months[months["n_train"] < 20]
+    assert len(fitted) > 1 and used == [FEW_TREES] * len(fitted)
+    assert (fitted["last_known_date"] < fitted["month_start"]).all() and fitted["ic"].between(-1, 1).all()
+    assert short["n_train"].max() > 0 and short["ic"].isna().all() and (short["n_scored"] == 0).all()

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import time
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from basinrank import EmptyInputError, MissingInputError, Settings
 from basinrank.jobs import ranker as jobs
 from basinrank.jobs.validation import out_of_fold_scores, sector_folds
-from basinrank.models import validation
+from basinrank.models import fitting, validation
 from basinrank.models.ranker import Ranker
 from basinrank.settings import BoostingParams
 from basinrank.sources.folder import Folder
@@ -62,6 +66,27 @@ def test_scores_survive_saving_and_do_not_depend_on_the_layout(spark, tmp_path):
     assert keyed(Ranker.fit(table.repartition(7), FEW_TREES.ranker).score(table), "ml_score_raw") == scores
 
 
+def test_a_large_training_set_gives_the_same_model_on_any_cluster(spark, monkeypatch):
+    table, models = planted(spark, ["A"] * 80_000), set()
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        models.add(Ranker.fit(table, BoostingParams(trees=2)).model.toDebugString.partition("\n")[2])
+    assert len(models) == 1
+
+
+@pytest.mark.parametrize(("share", "most"), [(0.001, 8), (0.4, 2), (3, 1)])
+def test_nested_fits_share_one_limit_that_depends_on_their_size(spark, share, most):
+    running = []
+
+    def fit():
+        with fitting.fit_slot(int(share * fitting.CONCURRENT_ROWS)):
+            time.sleep(0.03 * most**2)
+            running.append(len(fitting._running_rows))
+
+    fitting.side_by_side(spark, [partial(fitting.side_by_side, spark, [fit] * 4)] * 3)
+    assert (len(running), max(running)) == (12, most)
+
+
 def test_held_out_sectors_show_a_planted_signal_but_not_shuffled_labels(spark, tmp_path):
     table = planted(spark, list("ABCDEF") * 150)
     real = jobs.validate_and_save(Folder(spark, tmp_path), table, FEW_TREES).first()
