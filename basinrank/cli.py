@@ -76,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
-                    required=parameter.default is parameter.empty,
+                    # Left to itself a job writes to scratch space, which does not outlast the command.
+                    required=parameter.default is parameter.empty or parameter.name == "output_dir",
                     nargs="+" if parameter.annotation.startswith(_LIST_TYPES) else None,
                 )
         command.add_argument("--save", metavar="PATH", help="a new location for the result: Parquet, .csv or .json")

@@ -21,19 +21,26 @@ def test_a_job_takes_its_settings_from_a_file_and_saves_its_result(run, tmp_path
     folder = write_inputs(tmp_path / "in", listings=[listing("A"), listing("B", exchange="XZVL")])
     (tmp_path / "settings.yml").write_text("universe:\n  exchanges: [XZVL]\n")
     options = ["--settings", tmp_path / "settings.yml", "--save", tmp_path / "result.csv"]
-    assert run("investable_universe", "--input-dir", tmp_path, folder, *options) == 0
+    assert run("investable_universe", "--input-dir", tmp_path, folder, "--output-dir", tmp_path, *options) == 0
     assert [row["symbol"] for row in csv_rows(tmp_path / "result.csv")] == ["B"]
 
 
 def test_a_missing_input_is_one_line_and_a_result_is_shown(run, tmp_path, capsys):
     folder = write_inputs(tmp_path, listings=[listing("A")])
-    assert run("universe_snapshot", "--input-dir", folder) == 1
+    assert run("universe_snapshot", "--input-dir", folder, "--output-dir", tmp_path / "out") == 1
     assert "Cannot find the table issuer_registry" in capsys.readouterr().err
     write_inputs(tmp_path, issuer_registry=[])
-    assert run("universe_snapshot", "--input-dir", folder, "--as-of", "2024-12-31") == 0
+    assert run("universe_snapshot", "--input-dir", folder, "--output-dir", folder, "--as-of", "2024-12-31") == 0
     assert "2024-12-31" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["train_ranker", "stream_profiles"])
+def test_a_job_that_writes_must_be_told_where(run, job, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stopped:
+        run(job, "--input-dir", tmp_path)
+    assert stopped.value.code == 2 and "required: --output-dir" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("job", [[], ["label_coefficients"], ["full_scoring_run"]])
 def test_help(job, capsys):
     with pytest.raises(SystemExit) as stopped:
@@ -42,8 +49,8 @@ def test_help(job, capsys):
 
 
 def test_overrides_keep_the_other_defaults():
-    settings = Settings.from_mapping({"as_of": "2024-01-31", "backtest_ranker": {"depth": 2}})
-    assert settings == Settings(date(2024, 1, 31), backtest_ranker=BoostingParams(60, 2, 0.3))
+    settings = Settings.from_mapping({"as_of": "2024-01-31", "ranker": {"depth": 2}})
+    assert settings == Settings(date(2024, 1, 31), ranker=BoostingParams(600, 2, 0.03))
 
 
 @pytest.mark.parametrize("overrides", [{"ranker": {"tres": 5}}, {"universe": {"statuses": "Active"}}])
