@@ -47,7 +47,7 @@ def test_counts_and_base_scores_of_odd_rows(spark):
 def test_the_model_learns_word_order(spark, model):
     words = patterned(1000).split()
     scores = model.score(documents(spark, [" ".join(words), " ".join(reversed(words))]))
-    (base, ordered), (_, backwards) = (row for _, row in sorted(keyed(scores, "base_score", "score", key="doc_id").items()))
+    (base, ordered), (_, backwards) = scores.orderBy("doc_id").select("base_score", "score").collect()
     assert ordered > base + 0.4 * len(words)
     assert backwards < base
 

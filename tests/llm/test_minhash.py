@@ -22,7 +22,8 @@ def brute_force(texts: dict, size: int) -> dict:
         sets[doc_id] = {tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))}
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
     links = [(a, b) for a, b, both in pairs if both and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both)]
-    return {doc_id: (len(sets[doc_id]), first, first == doc_id) for doc_id, first in smallest_linked(sets, links).items()}
+    firsts = smallest_linked(sets, links)
+    return {doc_id: (len(sets[doc_id]), first, first == doc_id) for doc_id, first in firsts.items()}
 
 
 def classes(docs, size: int) -> dict:
@@ -68,7 +69,8 @@ def test_the_threshold_is_exact(spark):
 
 def test_a_large_component_is_not_paired_with_itself(spark):
     rows = [(7, doc_id, minhash.BLOCK_WEIGHT // 10, max(doc_id - 996, 0)) for doc_id in range(1000)]
-    cells = minhash._remaining_cells(summary_frame(spark, rows, "bucket long, doc_id long, weight long, component long"))
+    members = summary_frame(spark, rows, "bucket long, doc_id long, weight long, component long")
+    cells = minhash._remaining_cells(members)
     assert cells.where("component = 0").count() == 997
     assert cells.groupBy("low_block", "high_block").count().agg({"count": "max"}).first()[0] < 30
 
@@ -77,7 +79,8 @@ def test_a_large_component_is_not_paired_with_itself(spark):
 def test_estimates_are_corrected_for_chance_agreement(bits):
     sketcher = MinHash(bands=400, bits=bits)
     members = np.random.default_rng(0).integers(2**63, size=3000).astype(np.uint64)
-    first, *others = sketcher.signatures(sketcher.minima([members[start : start + 900] for start in (0, 0, 100, 300, 900)]))
+    sets = [members[start : start + 900] for start in (0, 0, 100, 300, 900)]
+    first, *others = sketcher.signatures(sketcher.minima(sets))
     np.testing.assert_allclose(sketcher.estimate(first, np.array(others)), [1.0, 0.8, 0.5, 0.0], atol=0.06)
 
 
@@ -86,4 +89,4 @@ def test_odd_rows(spark):
     assert classes(odd_documents(spark), 5) == expected
     kept = drop_near_duplicates(odd_documents(spark))
     assert kept.columns == odd_documents(spark).columns
-    assert keyed(kept, "text", key="doc_id") == {doc_id: ODD_TEXTS[doc_id] for doc_id, row in expected.items() if row[2]}
+    assert keyed(kept, "text", key="doc_id") == {first: ODD_TEXTS[first] for _, first, _ in expected.values()}

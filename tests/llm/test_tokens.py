@@ -54,7 +54,7 @@ def test_every_odd_row_is_counted(spark):
     encode = library_encoder(FILES[0])
     counted = count_tokens(odd_documents(spark), Vocabulary.load(FILES[0]))
     expected = [(doc_id, len((text or "").encode()), len(encode(text or "")), "extra") for doc_id, text in ODD_ROWS]
-    assert Counter(map(tuple, counted.select("doc_id", "n_bytes", "n_tokens", "annotation").collect())) == Counter(expected)
+    assert Counter(counted.select("doc_id", "n_bytes", "n_tokens", "annotation").collect()) == Counter(expected)
 
 
 def test_a_file_of_another_kind_is_refused():
