@@ -5,6 +5,7 @@ This is the model of Wang and Manning (2012) with a logistic loss, so that score
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,9 @@ from basinrank.llm.text import Characters, hashed_ngrams, lower_code
 
 _HASH_BITS = 22
 _BUCKET_MASK = 2**_HASH_BITS - 1
+_MIN_FEATURES = 64
+# A task passes on one count per n-gram that it has seen, so it should see many texts.
+_TEXTS_PER_COUNT = 10_000
 
 
 @dataclass(frozen=True)
@@ -67,22 +71,23 @@ class ToxicityClassifier:
         cls,
         examples: DataFrame,
         label: str = "toxic",
-        orders: Sequence[int] = (3, 4, 5),
-        max_features: int = 2**15,
+        orders: Sequence[int] = (3, 5, 7),
+        max_features: int = 2**12,
         min_evidence: float = 4.0,
         penalty: float = 4.0,
     ) -> ToxicityClassifier:
         """Learn from the whole ``text`` of all ``examples`` whose ``label`` is 0 or 1.
 
-        An n-gram is a feature if its ratio lies ``min_evidence`` standard errors from zero; the strongest
-        ``max_features`` are kept. Without features or without both labels, every text gets the base rate.
+        The features are the strongest n-grams: at most ``max_features``, and beyond the first few only those whose
+        ratio lies ``min_evidence`` standard errors from zero. Without both labels, every text gets the base rate.
         """
         examples = labelled_texts(examples, label)
         totals = examples.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
-        counts = map_batches(examples, partial(_count_ngrams, orders), "bucket long, clean long, toxic long")
+        gathered = examples.coalesce(max(math.ceil(sum(totals) / _TEXTS_PER_COUNT), 1))
+        counts = map_batches(gathered, partial(_count_ngrams, orders), "bucket long, clean long, toxic long")
         counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        features = _log_count_ratios(counts, *totals).where(F.col("evidence") >= min_evidence)
-        features = features.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
+        ranked = _log_count_ratios(counts, *totals).orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
+        features = ranked[: max(np.count_nonzero(ranked["evidence"].to_numpy() >= min_evidence), _MIN_FEATURES)]
         scaled = NgramFeatures(tuple(orders), features["bucket"].to_numpy(), features["ratio"].to_numpy())
 
         schema = StructType().add("label", "integer").add("features", VectorUDT())
