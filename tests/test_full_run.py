@@ -103,7 +103,7 @@ def test_the_backtest_fits_the_configured_ranker_and_keeps_every_month(spark, sa
     monkeypatch.setattr(Ranker, "fit", lambda table, params: used.append(params) or fit(table, params))
     settings = Settings(as_of=date(2022, 10, 31), ranker=FEW_TREES, min_backtest_rows=20)
     months = walk_forward_backtest(spark, sample_dir, settings=settings).toPandas()
-    assert list(months["month_start"]) == list(pd.date_range("2020-06-01", periods=len(months), freq="MS").date)
+    assert list(months["month_start"]) == list(pd.date_range("2020-01-01", periods=len(months), freq="MS").date)
     assert months["n_train"].is_monotonic_increasing
 
     fitted, short = months[months["n_train"] >= 20], months[months["n_train"] < 20]
