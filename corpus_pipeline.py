@@ -25,8 +25,14 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own tags, and drop the texts that are clearly in none of them."""
-    predicted = LanguageIdentifier.fit(docs).predict(_shielded(docs))
+    """Learn the languages from the documents' own tags, and drop the texts that are clearly in none of them.
+
+    If no document is tagged, there is nothing to judge by, and only the texts without letters go.
+    """
+    identifier = LanguageIdentifier.fit(docs)
+    if not identifier.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = identifier.predict(_shielded(docs))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restored(predicted.where(is_known), docs)
 
