@@ -67,6 +67,12 @@ def test_odd_rows_keep_their_columns_through_every_stage(spark, folder):
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == {-(2**63), 4, 6, 7, 8, 9, 11, 12}
 
 
+def test_without_language_tags_only_letterless_texts_go(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert set(TEXTS) - set(keyed(kept, "text", key="doc_id")) == {3, 4}
+
+
 def test_an_empty_table_stays_empty(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert all(stage(spark, docs, folder).isEmpty() for _, stage in corpus_pipeline.STAGES)
