@@ -71,7 +71,8 @@ class Network:
         Tokens are shuffled into small groups, in which the others are a token's noise samples: they are draws
         from the units' frequencies, which therefore cancel out of the log-odds of data against noise.
         """
-        parameters, gradient = self.parameters.copy(), np.zeros_like(self.parameters)
+        # ``np.add.at`` is twenty times slower on an array that inherits its type from an unpickled one.
+        parameters, gradient = self.parameters.astype(np.float32), np.zeros(len(self.parameters), np.float32)
         squares = np.full_like(parameters, 4.0)
         inputs, outputs, positions, biases = self.views(parameters)
         to_inputs, to_outputs, to_positions, to_biases = self.views(gradient)
