@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import islice
 
 import numpy as np
@@ -176,12 +176,12 @@ def _shard_trainer(network: Network, training: Training, rate: float) -> Callabl
 
 def _score_texts(lexicon: Lexicon, class_totals: np.ndarray, network: Network, batches: Batches) -> Iterator[tuple]:
     """Each text's sums as if its rare tokens were unseen, and those tokens."""
-    normalisers = network.unknown_normalisers()
+    normalisers = cache(network.log_normalisers)
     log_counts, log_totals = np.log10(np.append(lexicon.counts, 0) + SMOOTHING), np.log10(class_totals)
     for batch in batches:
         tokens, bounds = _tokens(batch["text"].to_pylist())
         units, places = lexicon.look_up(tokens)
-        of_unit = network.log_probabilities(network.contexts(units, bounds), units, normalisers) / math.log(10)
+        of_unit = network.log_probabilities(network.contexts(units, bounds), units, normalisers()) / math.log(10)
         in_unit = np.where(units < _CLASSES, log_counts[places] - log_totals[units % _CLASSES], 0.0)
         rare = as_lists(tokens[places < 0], bounds_of(group_sums(places < 0, bounds)))
         sums = (group_sums(terms, bounds) for terms in (log_counts[places], of_unit + in_unit))

@@ -7,9 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from basinrank.llm.arrays import sigmoid, sorted_set
-
-_CONTEXTS_AT_ONCE = 128
+from basinrank.llm.arrays import sigmoid
 
 
 @dataclass(frozen=True)
@@ -99,25 +97,26 @@ class Network:
             parameters += rate * gradient / np.sqrt(squares)
         return parameters
 
-    def log_probabilities(self, contexts: np.ndarray, units: np.ndarray, normalisers: np.ndarray) -> np.ndarray:
-        """Natural logs of the units' probabilities, exactly normalised over all units.
+    def log_normalisers(self) -> np.ndarray:
+        """The log partition sum of every context, by its last and its second-last unit.
 
-        ``normalisers`` remembers each context's log partition sum; it starts as ``unknown_normalisers()``.
+        A logit is a sum of one term per context position, so its exponential is a product, and the sums over
+        all units for all contexts are a single matrix product.
         """
+        last, second_last, outputs, offsets = self._terms()
+        logits = last @ outputs.T + offsets, second_last @ outputs.T
+        peaks = [terms.max(axis=1, keepdims=True) for terms in logits]
+        first, second = (np.exp(terms - peak, out=terms) for terms, peak in zip(logits, peaks))
+        return np.log(first @ second.T) + peaks[0] + peaks[1].T
+
+    def log_probabilities(self, contexts: np.ndarray, units: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
+        """Natural logs of the units' probabilities in their contexts, exactly normalised over all units."""
+        last, second_last, outputs, offsets = self._terms()
+        predicted = last.take(contexts[:, 0], axis=0) + second_last.take(contexts[:, 1], axis=0)
+        logits = np.einsum("ij,ij->i", predicted, outputs.take(units, axis=0)) + offsets[units]
+        return logits - log_normalisers[contexts[:, 0], contexts[:, 1]]
+
+    def _terms(self) -> tuple[np.ndarray, ...]:
+        """What each unit predicts from either position, the target vectors, and the logits without a context."""
         inputs, outputs, positions, biases = self.views(self.parameters)
-        last, second_last = inputs @ positions.reshape(2, self.dimensions, -1)
-        offsets = biases + self.log_frequencies
-        codes = contexts[:, 0].astype(np.int64) * len(inputs) + contexts[:, 1]
-        new = sorted_set(codes[np.isnan(normalisers[codes])])
-        for block in np.split(new, range(_CONTEXTS_AT_ONCE, len(new), _CONTEXTS_AT_ONCE)):
-            logits = (last[block // len(inputs)] + second_last[block % len(inputs)]) @ outputs.T
-            logits += offsets
-            peaks = logits.max(axis=1)
-            logits -= peaks[:, None]
-            normalisers[block] = peaks + np.log(np.exp(logits, out=logits).sum(axis=1))
-        predicted = last[contexts[:, 0]] + second_last[contexts[:, 1]]
-        return np.einsum("ij,ij->i", predicted, outputs[units]) + offsets[units] - normalisers[codes]
-
-    def unknown_normalisers(self) -> np.ndarray:
-        """An empty memory for ``log_probabilities``."""
-        return np.full((len(self.log_frequencies) + 1) ** 2, np.nan, np.float32)
+        return *(inputs @ positions.reshape(2, self.dimensions, -1)), outputs, biases + self.log_frequencies

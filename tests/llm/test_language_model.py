@@ -56,7 +56,7 @@ def test_the_probabilities_of_all_units_and_of_the_tokens_in_a_class_add_up_to_o
     network = model.network
     units = np.arange(len(network.log_frequencies))
     for context in ([len(units), len(units)], [515, 3]):
-        logs = network.log_probabilities(np.tile(context, (len(units), 1)), units, network.unknown_normalisers())
+        logs = network.log_probabilities(np.tile(context, (len(units), 1)), units, network.log_normalisers())
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
     tokens, counts = (column.to_numpy() for column in model.counts.toArrow().columns)
     masses = np.bincount(model.lexicon.look_up(tokens)[0], counts + 0.1)
