@@ -17,6 +17,7 @@ from basinrank.sources.tables import COMPANY_PROFILES, EXPOSURE_FEATURES, SITES
 from basinrank.sources.writers import write_csv
 
 _EDITABLE = (COMPANY_PROFILES.name, SITES.name)
+_DRAFT, _COMPLETE = "_draft", "_COMPLETE"
 
 
 def rescore(spark: SparkSession, input_dir: InputDir, output_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,6 +30,8 @@ def rescore(spark: SparkSession, input_dir: InputDir, output_dir: str, *, settin
     """
     output = Folder(spark, output_dir)
     homes = dict.fromkeys(_EDITABLE, output)
+    for name in _EDITABLE:
+        _publish_draft(output, name)
     fill_profiles(Inputs(spark, input_dir, settings, homes), output)
     for name in _EDITABLE:
         _hand_over(output, name)
@@ -43,10 +46,17 @@ def rescore(spark: SparkSession, input_dir: InputDir, output_dir: str, *, settin
 def _hand_over(output: Folder, name: str) -> None:
     """Put the saved table in the place of its CSV file. From then on all its rows count as stored there."""
     spark, table, path = output.spark, output.versioned(name), output.location(f"{name}.csv")
-    rows, stamp = table.read(), files.unique_name(f"{table.latest_version():08d}")
-    draft, archive = files.join(table.path, f"_draft-{stamp}"), files.join(table.path, "_edited", f"{stamp}.csv")
-    write_csv(rows.drop("origin"), draft)
+    rows = table.read()
+    write_csv(rows.drop("origin"), files.join(table.path, _DRAFT))
+    files.touch(spark, files.join(table.path, _DRAFT, _COMPLETE))
     if files.exists(spark, path):
-        files.rename(spark, path, archive)
-    files.rename(spark, draft, path)
+        files.rename(spark, path, files.join(table.path, "_edited", files.unique_name(f"{table.latest_version():08d}")))
+    _publish_draft(output, name)
     table.replace(rows.withColumn("origin", F.lit(STORED)))
+
+
+def _publish_draft(output: Folder, name: str) -> None:
+    """Move a complete draft into the free place of its file. A run that stopped just before leaves that to the next."""
+    draft, path = files.join(output.versioned(name).path, _DRAFT), output.location(f"{name}.csv")
+    if files.exists(output.spark, files.join(draft, _COMPLETE)) and not files.exists(output.spark, path):
+        files.rename(output.spark, draft, path)

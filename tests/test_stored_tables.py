@@ -13,6 +13,7 @@ from basinrank.definitions import sql_definitions
 from basinrank.jobs import exposure, fundamentals, profiles
 from basinrank.jobs.inputs import Inputs
 from basinrank.jobs.rescoring import rescore
+from basinrank.sources import files
 from basinrank.sources.folder import Folder
 from basinrank.sources.tables import RATIOS
 from basinrank.sources.versioned import VersionedTable
@@ -157,7 +158,7 @@ def test_a_full_load_resets_the_table_for_readers_and_later_loads(spark, tmp_pat
     assert keyed(Inputs(spark, folder, Settings()).fundamentals, "pb") == {"B": 1, "C": 3}
 
 
-def test_edits_of_the_saved_files_reach_exposure_and_rank(spark, tmp_path):
+def test_edits_of_the_saved_files_reach_exposure_and_rank_even_after_a_stop(spark, tmp_path):
     folder, output = with_vendor_answers(tmp_path), tmp_path / "out"
 
     def run():
@@ -167,6 +168,15 @@ def test_edits_of_the_saved_files_reach_exposure_and_rank(spark, tmp_path):
     assert {row["symbol"] for row in csv_rows(output / "company_profiles.csv")} == {"B", "C"}
     entered = "symbol,sector,country,env_score,remark\nA,Hand,HH,9,kept\nB,Hand,HH,1,\n"
     (output / "company_profiles.csv" / "by-hand.csv").write_text(entered)
+    rename = files.rename
+
+    def rename_and_stop(*arguments):
+        rename(*arguments)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "rename", rename_and_stop)
+        run()
     edited = {"A": ("Hand", 1, 5, 1), "B": ("Hand", 1, 1, 2), "C": ("Vendor", 1, 1, 2)}
     assert run() == edited == run()
     assert [path.read_text() for path in output.glob("company_profiles.versions/_edited/*/by-hand.csv")] == [entered]
