@@ -7,7 +7,7 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from pathlib import Path
 
@@ -37,9 +37,13 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the named job, and save or show its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    offered: Mapping[str, Callable[..., DataFrame]] | None = None,
+    purpose: str = "Rank listed companies by water risk.",
+) -> int:
+    """Run the named one of the ``offered`` jobs, by default all available ones, and save or show its result."""
+    options = vars(_parser(offered or available_jobs(), purpose).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("save", None)
     if "settings" in inspect.signature(job).parameters:
         options["settings"] = _settings(options.get("settings"), options.pop("as_of", None))
@@ -60,10 +64,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="basinrank", description="Rank listed companies by water risk.")
+def _parser(offered: Mapping[str, Callable[..., DataFrame]], purpose: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="basinrank", description=purpose)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in available_jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=text.splitlines()[0].replace("%", "%%"), description=text, argument_default=argparse.SUPPRESS
