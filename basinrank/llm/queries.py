@@ -163,6 +163,20 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return classifier.score(docs).select("doc_id", held_out, "score", "predicted")
 
 
+JOBS = (
+    quality_scores,
+    language_model_scores,
+    near_duplicate_documents,
+    token_counts,
+    language_predictions,
+    packed_pieces,
+    repeated_passage_removals,
+    benchmark_contamination,
+    near_duplicate_embeddings,
+    toxicity_scores,
+)
+
+
 def _in_fold(folds: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == remainder).alias("held_out")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import runpy
 import subprocess
 import sys
 import zlib
@@ -13,22 +14,11 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import udf
 
+from basinrank import cli
 from basinrank.llm import queries
 from tests.support import assert_same_table
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
-JOBS = [
-    queries.quality_scores,
-    queries.language_model_scores,
-    queries.near_duplicate_documents,
-    queries.token_counts,
-    queries.language_predictions,
-    queries.packed_pieces,
-    queries.repeated_passage_removals,
-    queries.benchmark_contamination,
-    queries.near_duplicate_embeddings,
-    queries.toxicity_scores,
-]
 
 
 @pytest.mark.parametrize(
@@ -83,12 +73,12 @@ def test_jobs_run_on_empty_tables_and_their_tasks_do_not_need_the_package(spark,
         pq.write_table(pq.read_table(f"{sample_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     functions, wrap = [], udf._wrap_function
     monkeypatch.setattr(udf, "_wrap_function", lambda *arguments: functions.append(arguments[1]) or wrap(*arguments))
-    for job in JOBS:
+    for job in queries.JOBS:
         assert job(spark, str(tmp_path)).collect() == []
 
     blocked = "import pickle, sys; sys.modules['basinrank'] = None; pickle.loads(sys.stdin.buffer.read())"
     subprocess.run([sys.executable, "-c", blocked], input=cloudpickle.dumps(functions), check=True, timeout=60)
-    assert len(functions) > len(JOBS)
+    assert len(functions) > len(queries.JOBS)
 
 
 @pytest.mark.parametrize("job", [queries.token_counts, queries.language_predictions], ids=["tokens", "language"])
@@ -96,3 +86,12 @@ def test_scoring_reads_two_columns_once_and_shuffles_nothing(spark, sample_dir,
     plan = job(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_the_command_line_saves_a_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(sys, "argv", ["llm", "token_counts", "--input-dir", sample_dir, "--save", f"{tmp_path}/counts"])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("basinrank.llm", run_name="__main__")
+    counts = pq.read_table(tmp_path / "counts").to_pandas()
+    assert counts["over_limit"].any() and counts["over_limit"].equals(counts["n_tokens"] > 4096)
