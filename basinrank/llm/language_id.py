@@ -1,6 +1,6 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Each step is a round of one-versus-one linear support vector machines on character n-grams. A machine that sees
+Each step is a vote of one-versus-one linear support vector machines on character n-grams. A machine that sees
 only two related languages can spend all its weights on what separates them.
 """
 

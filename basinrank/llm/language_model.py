@@ -129,8 +129,8 @@ def _count_tokens(batches: Batches) -> Iterator[tuple]:
 
 def _frequent_tokens(counts: DataFrame, training: Training) -> Lexicon:
     """The top of the counts. Their histogram gives the cut, so that the tasks pass on little more than the top."""
-    cut, above = 0, 0
-    for count, tokens in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(2**16):
+    histogram, cut, above = counts.groupBy("count").agg(F.count("*")), 0, 0
+    for count, tokens in histogram.orderBy(F.desc("count")).take(training.frequent_tokens):
         cut, above = count, above + tokens
         if above >= training.frequent_tokens:
             break
@@ -147,13 +147,13 @@ def _train(network: Network, texts: DataFrame, tokens: int, lexicon: Lexicon, tr
             hashes, bounds = _tokens(batch["text"].to_pylist())
             yield batch["doc_id"], [units.tobytes() for units in np.split(lexicon.look_up(hashes)[0], bounds[1:-1])]
 
-    shards = training.rounds * max(math.ceil(tokens / training.rounds / training.shard_tokens), 1)
+    shards = training.phases * max(math.ceil(tokens / training.phases / training.shard_tokens), 1)
     encoded = map_batches(texts, encode, "doc_id long, units binary")
     encoded = encoded.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
-    encoded = pin_table(encoded.withColumn("round", F.col("shard") % training.rounds), "round")
-    for number in range(training.rounds):
+    encoded = pin_table(encoded.withColumn("phase", F.col("shard") % training.phases), "phase")
+    for number in range(training.phases):
         train = _shard_trainer(network, training, training.learning_rate / (number + 1))
-        shard_models = encoded.where(F.col("round") == number).groupBy("shard")
+        shard_models = encoded.where(F.col("phase") == number).groupBy("shard")
         shard_models = shard_models.applyInArrow(train, "place int, value float, tokens double")
         mean = F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")
         mixed = shard_models.groupBy("place").agg(mean.cast("float").alias("value")).toArrow()

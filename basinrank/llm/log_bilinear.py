@@ -14,15 +14,15 @@ from basinrank.llm.arrays import sigmoid
 class Training:
     """The size of the model and how it is trained.
 
-    Every training token is used once. The documents are dealt by hash into ``rounds``, and each round into shards
-    of about ``shard_tokens``. A task takes ``steps`` gradient steps over a shard, and the round's models are
+    Every training token is used once. The documents are dealt by hash into ``phases``, and each phase into shards
+    of about ``shard_tokens``. A task takes ``steps`` gradient steps over a shard, and the phase's models are
     averaged. The counts of the ``frequent_tokens`` travel with the tasks; all others are joined.
     """
 
     word_units: int = 1536
     dimensions: int = 24
     noise_samples: int = 15
-    rounds: int = 3
+    phases: int = 3
     shard_tokens: int = 1_000_000
     steps: int = 400
     learning_rate: float = 0.15

@@ -5,7 +5,7 @@ estimate a candidate pair's similarity by bit counts, and pairs that may reach t
 their full shingle sets.
 
 Pairs are never rows. They are compared inside *cells*, bounded parts of a band's bucket, which pass on only a
-spanning forest. A first round of cells joins most members of a large group at linear cost. The second covers
+spanning forest. A first pass over cells joins most members of a large group at linear cost. The second covers
 every candidate pair that is still in different components, so no link is lost.
 """
 
@@ -40,7 +40,7 @@ from basinrank.sources.scratch import pin_table
 # A document weighs its shingles plus a constant, so a block has about 512 documents or 3 MB of text at most.
 BLOCK_WEIGHT = 2**19
 _DOCUMENT_WEIGHT = 2**10
-_FIRST_ROUND_BUCKETS = 2
+_FIRST_PASS_BUCKETS = 2
 _SHINGLES_AT_ONCE = 2**15
 _SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
 _CELL = ["bucket", "low_block", "high_block"]
@@ -203,7 +203,7 @@ def _sample_cells(members: DataFrame) -> DataFrame:
     """Each document meets one random block of each of its largest buckets. The blocks overlap, so groups connect."""
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("bucket_weight"), "bucket"))
     block = _one_of(_blocks(F.col("bucket_weight")))
-    largest = members.withColumn("rank", rank).where(F.col("rank") <= _FIRST_ROUND_BUCKETS)
+    largest = members.withColumn("rank", rank).where(F.col("rank") <= _FIRST_PASS_BUCKETS)
     return largest.withColumns({"low_block": block, "high_block": block, "block": block, "component": F.col("doc_id")})
 
 
@@ -237,7 +237,7 @@ def _remaining_cells(members: DataFrame) -> DataFrame:
 def _likely_pairs(minhash: MinHash, exhaustive: bool, cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the pairs that are worth confirming, by left row and then by falling estimate.
 
-    In the exhaustive round, a pair that shares several buckets belongs to the one of its first band.
+    In the exhaustive pass, a pair that shares several buckets belongs to the one of its first band.
     """
     component, sizes, block = (cell[name].to_numpy() for name in ("component", "n_shingles", "block"))
     side = np.arange(len(block)) if cell["low_block"][0] == cell["high_block"][0] else block
