@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinrank.functions.numeric import or_default
 from basinrank.llm.decontamination import flag_contamination
 from basinrank.llm.embeddings import near_duplicate_vectors
 from basinrank.llm.language_id import LanguageIdentifier
@@ -127,7 +128,7 @@ FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
 def repeated_passage_removals(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, with a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, input_dir, "documents").select("doc_id", "text"))
-    spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    spaced = F.trim(F.regexp_replace(or_default("text", ""), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 

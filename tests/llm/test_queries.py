@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import runpy
 import subprocess
 import sys
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
@@ -16,11 +18,22 @@ from pyspark.sql import udf
 
 from basinrank import cli
 from basinrank.llm import queries
+from tests.llm.corpora import ODD_TEXTS
 from tests.support import assert_same_table
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
 
 
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    pq.write_table(pa.table({"doc_id": list(ODD_TEXTS), "text": ODD_TEXTS.values()}), folder / "documents.parquet")
+    vectors = [[1, 0], [1, 0.3], [1, 0.6], [2, 0], [-1, 0], None, [0, 0], [0, 0], [1, None], [math.inf, 0]]
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
+    pq.write_table(table, folder / "embeddings.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
@@ -30,11 +43,12 @@ TABLES = ("documents", "labels", "benchmark", "embeddings")
     ],
     ids=["documents", "passages", "embeddings"],
 )
-def test_a_job_gives_the_result_of_its_sql(spark, sample_dir, job, statement):
-    engine = duckdb.connect()
-    for name in TABLES:
-        engine.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-    assert_same_table(job(spark, sample_dir), engine.sql(statement).to_arrow_table())
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_a_job_gives_the_result_of_its_sql(spark, job, statement, data, request):
+    engine, folder = duckdb.connect(), request.getfixturevalue(data)
+    for name in ("documents", "embeddings"):
+        engine.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    assert_same_table(job(spark, folder), engine.sql(statement).to_arrow_table())
 
 
 @pytest.mark.parametrize(
