@@ -8,7 +8,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from basinrank.llm.arrays import balanced_slices, run_bounds
 BATCH_BYTES = 2**20
 # Every row counts as this much more than its text, which also bounds the rows of a batch.
 ROW_BYTES = 1100
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES
 
 Batches = Iterator[pa.RecordBatch]
 # Reads all batches of a task, and yields batches of output columns.
@@ -51,6 +52,7 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 def map_batches(rows: DataFrame, kernel: Kernel, schema: str | StructType) -> DataFrame:
     """What ``kernel`` makes of each partition. If there is a binary ``text`` column, batches are cut by its bytes."""
+    _limit_transfers(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -66,6 +68,7 @@ def annotate(docs: DataFrame, kernel: Kernel, schema: str, **inputs: Column) ->
 
     ``kernel`` reads ``text`` and the ``inputs``, and must yield one row for each that it reads, in order.
     """
+    _limit_transfers(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -107,6 +110,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Hand rows to Python in small parts, unless the session has its own setting.
+
+    Both sides keep several buffers of that size outside the heap. At Spark's 64 MB, that is hundreds per task.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def _by_bytes(batches: Batches) -> Batches:
     for batch in batches:
         if "text" in batch.schema.names:
