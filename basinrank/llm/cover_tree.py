@@ -55,10 +55,10 @@ def grow(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Level:
-    """The nodes of one level: their ranges of points, their centres, and how far their points lie from those."""
+    """The nodes of one level: their ranges of ``points``, and how far those lie from the first, the centre."""
 
+    points: np.ndarray
     bounds: np.ndarray
-    centres: np.ndarray
     radii: np.ndarray
 
     @classmethod
@@ -67,11 +67,16 @@ class Level:
         levels = []
         for level in range(LEVELS):
             bounds = np.append(np.flatnonzero(depths <= level), len(points))
-            centres = points[bounds[:-1]]
-            cosines = np.einsum("ij,ij->i", points, np.repeat(centres, np.diff(bounds), axis=0))
-            levels.append(cls(bounds, centres, chord(np.minimum.reduceat(cosines, bounds[:-1]))))
+            covered, cosines = depths > level, np.ones(len(points))
+            centres = np.repeat(bounds[:-1], np.diff(bounds))[covered]
+            cosines[covered] = np.einsum("ij,ij->i", points[covered], points[centres])
+            levels.append(cls(points, bounds, chord(np.minimum.reduceat(cosines, bounds[:-1]))))
         return levels
 
+    def centres(self, nodes: np.ndarray) -> np.ndarray:
+        """The centres of these nodes."""
+        return self.points.take(self.bounds[nodes], axis=0)
+
 
 def link_trees(left: list[Level], right: list[Level], min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """For the points of both trees, left ones first: their links to the other tree, and their components' roots."""
@@ -102,7 +107,8 @@ def _linked_nodes(
             is_linked = cosines >= min_cosine
         else:
             is_linked = chord(cosines) + left[level].radii[first] + right[level].radii[second] + SLACK <= reach
-            yield from _linked_nodes(left, right, level + 1, first[~is_linked], second[~is_linked], min_cosine)
+            if not is_linked.all():
+                yield from _linked_nodes(left, right, level + 1, first[~is_linked], second[~is_linked], min_cosine)
         if is_linked.any():
             yield level, first[is_linked], second[is_linked]
 
@@ -116,24 +122,38 @@ def _close_children(
         first, stop = np.searchsorted(tree[level].bounds, tree[level - 1].bounds[[parents, parents + 1]])
         return first, stop - first
 
-    def unpruned(first: np.ndarray, second: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, ...]:
-        furthest = (reach + SLACK + ours.radii[first]) + others.radii[second]
-        close = np.nonzero(cosines >= 1 - furthest * furthest / 2)
-        return tuple(values[close] for values in np.broadcast_arrays(first, second, cosines))
-
     ours, others = left[level], right[level]
     (my_first, my_count), (their_first, their_count) = children(left, mine), children(right, theirs)
     is_wide = my_count * their_count >= _MATRIX_PAIRS
     for pair in np.flatnonzero(is_wide):
-        second = their_first[pair] + np.arange(their_count[pair])
-        centres = others.centres[second].T
-        blocks = -(-my_count[pair] * len(second) // _VALUES_AT_ONCE)
-        for first in np.array_split(my_first[pair] + np.arange(my_count[pair]), blocks):
-            yield unpruned(first[:, None], second, ours.centres[first] @ centres)
+        first, second = my_first[pair] + np.arange(my_count[pair]), their_first[pair] + np.arange(their_count[pair])
+        balls = ours.centres(first), ours.radii[first] + reach + SLACK, others.centres(second), others.radii[second]
+        for rows, columns, cosines in _touching(*balls):
+            yield first[rows], second[columns], cosines
     narrow = np.flatnonzero(~is_wide)
     counts = (my_count * their_count)[narrow]
-    for block in balanced_slices(counts * ours.centres.shape[1], _VALUES_AT_ONCE):
+    for block in balanced_slices(counts * ours.points.shape[1], _VALUES_AT_ONCE):
         pair, place = ragged(counts[block])
         pair = narrow[block][pair]
         first, second = my_first[pair] + place // their_count[pair], their_first[pair] + place % their_count[pair]
-        yield unpruned(first, second, np.einsum("ij,ij->i", ours.centres[first], others.centres[second]))
+        cosines = np.einsum("ij,ij->i", ours.centres(first), others.centres(second))
+        close = chord(cosines) <= reach + SLACK + ours.radii[first] + others.radii[second]
+        yield first[close], second[close], cosines[close]
+
+
+def _touching(
+    centres: np.ndarray, radii: np.ndarray, other_centres: np.ndarray, other_radii: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In blocks, the pairs of balls that touch, with the cosines of their centres.
+
+    Balls of radii r and s touch if cosine + (r + s)^2 / 2 >= 1. With three more coordinates, that sum is an inner
+    product too, so one matrix product tests a whole block.
+    """
+    left = np.column_stack((centres, radii, radii**2 / 2, np.ones_like(radii)))
+    right = np.column_stack((other_centres, other_radii, np.ones_like(other_radii), other_radii**2 / 2))
+    step = max(_VALUES_AT_ONCE // len(right), 1)
+    for start in range(0, len(left), step):
+        sums = (left[start : start + step] @ right.T).ravel()
+        close = np.flatnonzero(sums >= 1)
+        rows, columns = start + close // len(right), close % len(right)
+        yield rows, columns, sums[close] - (radii[rows] + other_radii[columns]) ** 2 / 2
