@@ -7,7 +7,7 @@ import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
-from basinrank.llm.arrays import balanced_slices, bounds_of, group_sums, spans
+from basinrank.llm.arrays import balanced_slices, bounds_of, group_sums, run_bounds, spans
 from basinrank.llm.frames import Batches, annotate
 from basinrank.llm.text import Words, decode
 
@@ -131,8 +131,11 @@ class WordEncoder(Encoder):
             self._ends_word[[number for token, number in ids.items() if token.endswith(suffix)]] = True
             self._marks = bytes(set(string.punctuation.encode()) - set("".join(added).encode()))
             self._ignores_case = self._encode([string.ascii_uppercase]) == self._encode([string.ascii_lowercase])
-            probe = " ".join([_PROBE, *added])
-            self.by_word = next(self.ids([[probe.encode()]]))[0].tolist() == self._encode([probe])[0]
+            # Words of ASCII letters need no normalising and no pattern, which cost as much as their merges.
+            self._bare = tokenizers.Tokenizer(self._model.model)
+            self._bare.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+            for probe in (" ".join([_PROBE, *added]), f"The rivers {string.ascii_letters}"):
+                self.by_word &= next(self.ids([[probe.encode()]]))[0].tolist() == self._encode([probe])[0]
 
     def ids(self, batches: Sequence[Sequence[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """As for any encoder. The more batches come at once, the more of their words are repeats."""
@@ -162,10 +165,11 @@ class WordEncoder(Encoder):
         if self._ignores_case:
             words = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
         coded = words.dictionary_encode()
-        order = pc.sort_indices(pc.utf8_is_alpha(coded.dictionary)).to_numpy()
+        kinds = sum(test(coded.dictionary).cast("int8").to_numpy() for test in (pc.utf8_is_alpha, pc.ascii_is_alpha))
+        order = np.argsort(kinds, kind="stable")
         ordered = coded.dictionary.take(order)
-        calls = range(0, max(len(ordered), 1), _WORDS_PER_CALL)
-        encoded = (self._encode_together(ordered[start : start + _WORDS_PER_CALL].to_pylist()) for start in calls)
+        calls = np.union1d(run_bounds(kinds[order]), np.arange(0, len(order), _WORDS_PER_CALL))
+        encoded = (self._encode_together(np.array(ordered[start:stop]).tolist()) for start, stop in pairwise(calls))
         ids, lengths = map(np.concatenate, zip(*encoded))
         place = np.argsort(order)[coded.indices.to_numpy()]
         return ids, bounds_of(lengths)[place], lengths[place]
@@ -173,7 +177,9 @@ class WordEncoder(Encoder):
     def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words of letters have one end mark each, so they can be encoded as one text and told apart again."""
         if all(map(str.isalpha, words)):
-            ids = np.array(self._encode([" ".join(words)])[0], np.uint32)
+            text = " ".join(words)
+            model = self._bare if text.isascii() else self._model
+            ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self._ends_word[ids])
             if len(ends) == len(words):
                 return ids, np.diff(ends, prepend=-1)
