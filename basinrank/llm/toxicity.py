@@ -25,7 +25,8 @@ from basinrank.llm.text import Characters, hashed_ngrams, lower_code
 
 _HASH_BITS = 22
 _BUCKET_MASK = 2**_HASH_BITS - 1
-_MIN_FEATURES = 64
+# With few examples no n-gram is beyond doubt. So many are then kept on weaker evidence.
+_MIN_FEATURES, _LEAST_EVIDENCE = 64, 3.0
 # A task passes on one count per n-gram that it has seen, so it should see many texts.
 _TEXTS_PER_COUNT = 10_000
 
@@ -86,7 +87,8 @@ class ToxicityClassifier:
         gathered = examples.coalesce(max(math.ceil(sum(totals) / _TEXTS_PER_COUNT), 1))
         counts = map_batches(gathered, partial(_count_ngrams, orders), "bucket long, clean long, toxic long")
         counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        ranked = _log_count_ratios(counts, *totals).orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
+        plausible = _log_count_ratios(counts, *totals).where(F.col("evidence") >= min(min_evidence, _LEAST_EVIDENCE))
+        ranked = plausible.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
         features = ranked[: max(np.count_nonzero(ranked["evidence"].to_numpy() >= min_evidence), _MIN_FEATURES)]
         scaled = NgramFeatures(tuple(orders), features["bucket"].to_numpy(), features["ratio"].to_numpy())
 
