@@ -6,8 +6,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from basinrank.jobs import exposure, fundamentals, prices, profiles
-from basinrank.operators import lookup
+from basinrank.jobs import backtests, exposure, fundamentals, prices, profiles
+from basinrank.operators import inference, lookup
+from basinrank.plans import prices as price_plans
 from tests.support import configured, sql_engine
 
 
@@ -28,6 +29,29 @@ def test_only_hot_symbols_are_shuffled_twice_for_returns(spark, sample_dir):
     assert re.search(rf"AND \(vendor_symbol#\d+ = {hottest}\)", by_day) and "partial_max_by" in by_day
 
 
+def test_returns_scan_the_prices_once_narrowly_and_twice_for_disjoint_symbols(spark, sample_dir, monkeypatch):
+    counted, pin = [], price_plans.pin
+    monkeypatch.setattr(price_plans, "pin", lambda rows: counted.append(plan(rows)) or pin(rows))
+    assert plan(prices.forward_returns(spark, sample_dir)).count("FileScan") == 2
+    (activity,) = counted
+    assert activity.count("FileScan") == 1 and "ReadSchema: struct<vendor_symbol:string,trade_date:date>" in activity
+
+
+def test_neighbouring_residuals_meet_without_a_join(spark, monkeypatch):
+    plans, collect = [], inference.collect_summary
+    monkeypatch.setattr(inference, "collect_summary", lambda rows, of: plans.append(plan(rows)) or collect(rows, of))
+    alternating = spark.range(100).withColumn("e", F.col("id") % 2 * 2.0 - 1)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert inference.residual_tests(alternating, "e", ["id"]).first()["durbin_watson"] == 99 * 4 / 100
+    assert len(plans) == 1 and "Join" not in plans[0] and "SinglePartition" not in plans[0]
+
+
+def test_each_history_is_scanned_once_and_reduced_before_its_shuffle(spark, sample_dir):
+    text = plan(backtests.point_in_time_inputs(spark, sample_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*known_on", text)) == text.count("partial_max(struct(") == 3
+    assert "Cartesian" not in text and "NestedLoop" not in text
+
+
 def test_sites_are_looked_up_without_a_shuffle_and_read_only_what_they_need(spark, sample_dir):
     text = plan(exposure.site_stress(spark, sample_dir))
     assert "Exchange hashpartitioning" not in text and "lat#" not in text
