@@ -1,7 +1,8 @@
-"""Joins against a table with one row per key, where a few keys may match most of the other side."""
+"""Joins against a lookup table of any size, which may match few rows of the other side or have very uneven keys."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from weakref import WeakKeyDictionary
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from basinrank.functions.numeric import or_default, total
 from basinrank.session import shuffle_tasks
-from basinrank.sources.scratch import pin
+from basinrank.sources.scratch import pin, pin_table
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 # File sizes understate rows in memory, so Spark's estimate is trusted only this far below the limit.
@@ -19,6 +20,9 @@ _ESTIMATE_MARGIN = 32
 _FIELD_BYTES = 16
 # Lanes fall on tasks at random, so it takes many small ones to load the tasks evenly.
 _LANES_PER_TASK = 16
+# A block of a Bloom filter, and its size as a broadcast row. With so many keys, 0.3% and 16% of all others pass.
+_BLOCK_WORDS, _BLOCK_BYTES = 4, 64
+_USUAL_BLOCK_KEYS, _MOST_BLOCK_KEYS = 16, 64
 
 _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -35,12 +39,28 @@ def size_checked(lookup: DataFrame) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Spare later steps the rows whose key is not ``wanted``, if that takes no shuffle; else keep all rows.
+    """Spare later steps the rows whose key is not ``wanted``, as far as that takes no shuffle.
 
     This only saves work. The caller must still join with ``wanted`` in the end.
     """
     wanted, is_small = _measured(wanted)
-    return rows.join(F.broadcast(wanted), key, "left_semi") if is_small else rows
+    return rows.join(F.broadcast(wanted), key, "left_semi") if is_small else _sifted(rows, wanted, [key])[0]
+
+
+def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner``, ``left`` or ``left_anti`` join of wide ``rows`` to a ``lookup`` that matches only some of them.
+
+    A small lookup is broadcast. Of a larger one only a Bloom filter is, and the rows that it rules out bypass the
+    shuffle. If the result has such rows, they cost a second scan, so ``rows`` must be repeatable.
+    """
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"A sparse join is inner, left or left_anti, not {how}")
+    lookup, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    possible, unmatched = _sifted(rows, lookup, keys)
+    joined = possible.join(lookup, list(keys), how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def join_spread(
@@ -85,6 +105,34 @@ def with_aggregates(
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
 
 
+def _sifted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match the pinned ``lookup`` and those that cannot, by a blocked Bloom filter.
+
+    A key sets one bit in each word of its block (Putze et al., 2007). The filter never exceeds the broadcast limit.
+    With too many keys for that, over 33 million, it would rule out little, and all rows count as possible.
+    """
+
+    def digest(side: DataFrame) -> Column:
+        return F.xxhash64(*(side[key].try_cast(lookup.schema[key].dataType) for key in keys))
+
+    distinct = lookup.agg(F.approx_count_distinct(digest(lookup))).first()[0]
+    blocks = min(math.ceil(distinct / _USUAL_BLOCK_KEYS), MAX_BROADCAST_BYTES // _BLOCK_BYTES)
+    if distinct >= blocks * _MOST_BLOCK_KEYS:
+        return rows, rows.limit(0)
+
+    def block(side: DataFrame) -> Column:
+        return F.shiftrightunsigned(digest(side), 6 * _BLOCK_WORDS) % blocks
+
+    def bits(side: DataFrame) -> dict[str, Column]:
+        return {f"word_{n}": F.shiftright(digest(side), 6 * n).bitwiseAND(63).cast("int") for n in range(_BLOCK_WORDS)}
+
+    one = F.lit(1).cast("long")
+    words = (F.bit_or(F.call_function("shiftleft", one, bit)).alias(word) for word, bit in bits(lookup).items())
+    bloom = F.broadcast(pin_table(lookup.groupBy(block(lookup).alias("block")).agg(*words)))
+    passes = [block(rows) == bloom["block"], *(F.getbit(bloom[word], bit) == 1 for word, bit in bits(rows).items())]
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
 def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, pinned if it had to be measured, and whether it may be broadcast."""
     if _estimated_bytes(lookup) * _ESTIMATE_MARGIN <= MAX_BROADCAST_BYTES:

@@ -1,11 +1,12 @@
-"""Joins whose keys are very uneven."""
+"""Joins whose keys are very uneven, and joins that match few rows."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from basinrank.operators.lookup import join_spread
+from basinrank.operators import lookup
+from basinrank.operators.lookup import join_sparse, join_spread, narrowed
 from tests.support import assert_same_table
 
 
@@ -31,3 +32,33 @@ def test_a_hot_key_is_dealt_over_the_tasks(uneven, large_data_plans, weight):
     shares = [row["count"] for row in joined.where("key = 0").groupBy("task").count().collect()]
     assert len(shares) >= 5
     assert max(shares) < 1500
+
+
+@pytest.fixture
+def sparse(spark):
+    """Rows with null and repeated keys and with columns named like a filter's, and a lookup for a tenth of them."""
+    key = F.when(F.col("id") % 97 > 0, F.col("id") % 15_000).cast("int").alias("key")
+    rows = spark.range(20_000).select("id", key, F.lit("mine").alias("block"), F.lit(0).alias("word_0"))
+    matches = rows.where(F.col("id") % 10 == 0).select(F.col("key").cast("long"), F.array("id").alias("found"))
+    return rows, matches
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_sparse_join_gives_the_rows_of_a_plain_join_under_any_limit(sparse, how, monkeypatch):
+    rows, matches = sparse
+    expected = rows.join(matches, "key", how)
+    for limit in (2**25, 10_000, 2000, 0):
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
+        joined = join_sparse(rows, matches, ["key"], how)
+        assert joined.dtypes == expected.dtypes
+        assert sorted(map(repr, joined.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_keys_that_are_too_many_to_broadcast_still_narrow_rows_without_a_shuffle(sparse, monkeypatch, capsys):
+    rows, matches = sparse
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10_000)
+    kept, wanted = narrowed(rows, matches.select("key"), "key"), rows.join(matches, "key", "left_semi")
+    assert wanted.select("id").exceptAll(kept.select("id")).isEmpty()
+    assert kept.where(F.col("key").isNotNull()).count() < 1.1 * wanted.count()
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out

@@ -70,6 +70,9 @@ def test_rows_are_narrowed_early_only_if_that_needs_no_shuffle(spark, monkeypatc
     rows, wanted = spark.range(1_000), spark.range(10)
     assert lookup.narrowed(rows, wanted, "id").count() == 10
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 100)
+    sifted = lookup.narrowed(rows, wanted, "id")
+    assert "hashpartitioning" not in plan(sifted) and 10 <= sifted.count() < 15
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 50)
     assert lookup.narrowed(rows, wanted, "id") is rows
 
 
