@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basinrank.llm.arrays import as_lists, bounds_of, chain, slide
 from basinrank.llm.frames import Batches, identified, map_batches, text_bytes
 from basinrank.llm.text import Characters, hash_spans, lower_code, windows
-from basinrank.operators.lookup import size_checked
+from basinrank.operators.lookup import join_sparse, size_checked
 from basinrank.sources.scratch import pin_table
 
 # English words for numbers, and for units when they follow a number.
@@ -83,7 +83,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
     found = _matches(docs, benchmark, matching).groupBy("doc_id").agg(F.count("*").alias("n_items"), best.alias("best"))
     found = pin_table(found.select("doc_id", F.lit(True).alias("contaminated"), "n_items", "best.*"))
-    flagged = docs.drop(*found.columns[1:]).join(size_checked(found), "doc_id", "left")
+    flagged = join_sparse(docs.drop(*found.columns[1:]), found, ["doc_id"], "left")
     clean = {"contaminated": False, "n_items": 0, "matched_tokens": 0, "reparameterised": False}
     return flagged.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in clean.items()})
 
@@ -92,7 +92,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """The documents, with all their columns, in which ``benchmark_matches`` finds nothing."""
     docs = identified(docs)
     leaks = _matches(docs, benchmark, matching).select("doc_id").distinct()
-    return docs.join(size_checked(pin_table(leaks)), "doc_id", "left_anti")
+    return join_sparse(docs, pin_table(leaks), ["doc_id"], "left_anti")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

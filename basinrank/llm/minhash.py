@@ -34,7 +34,7 @@ from basinrank.llm.arrays import (
 from basinrank.llm.frames import Batches, identified, map_batches, map_groups, text_bytes
 from basinrank.llm.graph import LINKS, smallest_reachable
 from basinrank.llm.text import Words
-from basinrank.operators.lookup import join_spread, size_checked
+from basinrank.operators.lookup import join_sparse, join_spread, size_checked
 from basinrank.sources.scratch import pin_table
 
 # A document weighs its shingles plus a constant, so a block has about 512 documents or 3 MB of text at most.
@@ -126,7 +126,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """The documents that ``near_duplicate_classes`` keeps, with all their columns."""
     docs = identified(docs)
     copies = _classes(docs.select("doc_id", text_bytes()), minhash).where(~F.col("kept")).select("doc_id")
-    return docs.join(size_checked(copies), "doc_id", "left_anti")
+    return join_sparse(docs, copies, ["doc_id"], "left_anti")
 
 
 def _classes(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -140,7 +140,7 @@ def _classes(texts: DataFrame, minhash: MinHash) -> DataFrame:
         cells = cells.select(*_CELL, "block", "doc_id", "component").join(distinct, "doc_id")
         columns = "bucket long, low_block long, high_block long, block long, doc_id long, component long"
         likely = map_groups(cells, _CELL, partial(_screen, minhash, exhaustive), columns)
-        with_texts = texts.join(size_checked(pin_table(likely)), "doc_id").join(distinct, "doc_id")
+        with_texts = join_sparse(texts, pin_table(likely), ["doc_id"]).join(distinct, "doc_id")
         return map_groups(with_texts, _CELL, partial(_confirm, minhash, exhaustive), LINKS)
 
     first = smallest_reachable(links_in(_sample_cells(members), exhaustive=False))

@@ -22,7 +22,7 @@ from basinrank.llm.quality import QualityClassifier, score_quality
 from basinrank.llm.substrings import remove_repeated_passages
 from basinrank.llm.tokenization import Vocabulary, count_tokens
 from basinrank.llm.toxicity import ToxicityClassifier
-from basinrank.operators.lookup import size_checked
+from basinrank.operators.lookup import join_sparse
 from basinrank.sources import files
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -39,7 +39,7 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each document's quality. Documents have no URL: the source is the host, and the language its section."""
     docs, held_out = read_table(spark, input_dir, "documents"), _in_fold(5, 0)
     labels = _labels(spark, input_dir, "quality", ~held_out)
-    docs = docs.select("doc_id", "text", "source", "lang").join(labels, "doc_id", "left")
+    docs = join_sparse(docs.select("doc_id", "text", "source", "lang"), labels, ["doc_id"], "left")
     scores = score_quality(docs, QualityClassifier.fit(docs), F.col("source"), F.col("lang"), F.col("quality"))
     return scores.select("doc_id", held_out, "score", "kept", "text_score", "host_score", "path_score")
 
@@ -160,7 +160,7 @@ def near_duplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each document's toxicity, learning from the labels of four fifths of them."""
     docs, held_out = read_table(spark, input_dir, "documents").select("doc_id", "text"), _in_fold(5, 0)
-    classifier = ToxicityClassifier.fit(docs.join(_labels(spark, input_dir, "toxic", ~held_out), "doc_id"))
+    classifier = ToxicityClassifier.fit(join_sparse(docs, _labels(spark, input_dir, "toxic", ~held_out), ["doc_id"]))
     return classifier.score(docs).select("doc_id", held_out, "score", "predicted")
 
 
@@ -183,6 +183,6 @@ def _in_fold(folds: int, remainder: int) -> Column:
 
 
 def _labels(spark: SparkSession, input_dir: str, name: str, is_training: Column) -> DataFrame:
-    """One label per training document, ready for a join. Where a document has both, 1 counts."""
+    """One label per training document. Where a document has both, 1 counts."""
     labels = read_table(spark, input_dir, "labels").where(is_training & F.col(name).isin(0, 1))
-    return size_checked(labels.groupBy("doc_id").agg(F.max(name).alias(name)))
+    return labels.groupBy("doc_id").agg(F.max(name).alias(name))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from basinrank.llm.arrays import ragged, run_bounds, slide
 from basinrank.llm.frames import Batches, annotate, free_name, identified, map_batches, text_bytes
 from basinrank.llm.text import Words, windows
-from basinrank.operators.lookup import join_spread, size_checked
+from basinrank.operators.lookup import join_sparse, join_spread
 from basinrank.sources.scratch import pin_table
 
 MAX_BUCKET_RUNS = 1024
@@ -65,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, minimiser_words:
     spans, original = free_name(docs, "spans"), free_name(docs, "original")
     limits = F.flatten(F.collect_list(F.array("start", F.col("start") + F.col("n_words"))))
     removed = _repeated_spans(docs, window, minimiser_words).groupBy("doc_id").agg(limits.alias(spans))
-    marked = docs.join(size_checked(pin_table(removed)), "doc_id", "left").withColumn(original, F.col("text"))
+    marked = join_sparse(docs, pin_table(removed), ["doc_id"], "left").withColumn(original, F.col("text"))
     cut = annotate(marked, _cut_spans, "text binary, n_words long, n_removed long", limits=F.col(spans))
     return cut.withColumn("text", F.coalesce(F.col("text").cast("string"), original)).drop(spans, original)
 
@@ -94,7 +94,7 @@ def _judged_runs(passages: DataFrame, window: int, minimiser_words: int) -> Data
         F.collect_list("minimiser").alias("shared"),
         F.collect_list(F.when(is_crowded, F.col("minimiser"))).alias("crowded"),
     )
-    senders = passages.join(size_checked(pin_table(wanted)), ["doc_id", "start"])
+    senders = join_sparse(passages, pin_table(wanted), ["doc_id", "start"])
     runs = map_batches(senders, partial(_send_runs, window, minimiser_words), _RUNS)
     buckets = runs.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
     return map_batches(buckets, partial(_judge_buckets, window), _RUNS)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from basinrank.operators import lookup
 from basinrank.sources.scratch import pin_table
 from basinrank.sources.summaries import summary_frame
 from tests.llm.corpora import odd_documents, prose
@@ -39,7 +40,13 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_each_stage_takes_effect_in_the_packed_ids(spark, folder):
+@pytest.fixture(params=[lookup.MAX_BROADCAST_BYTES, 64], ids=["broadcast", "sifted"])
+def any_lookup_size(request, monkeypatch):
+    """Lookups that are broadcast whole, or so large that only their Bloom filters are."""
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", request.param)
+
+
+def test_each_stage_takes_effect_in_the_packed_ids(spark, folder, any_lookup_size):
     packed = keyed(corpus_pipeline.run(spark, folder), "ids", key="doc_id")
     left = {0: TEXTS[0], 1: TEXTS[1], 2: TEXTS[2], 7: f"{prose(7, 100)} before after"}
     encode = library_encoder("word_bpe_49k.json")
@@ -56,7 +63,7 @@ def test_a_cut_text_gets_its_new_length(spark, folder):
     }
 
 
-def test_odd_rows_keep_their_columns_through_every_stage(spark, folder):
+def test_odd_rows_keep_their_columns_through_every_stage(spark, folder, any_lookup_size):
     docs = odd_documents(spark).withColumns({"lang": F.lit("fi"), "n_removed": F.lit("extra"), "a.b": F.lit(1)})
     *filters, (_, pack) = corpus_pipeline.STAGES
     for _, stage in filters:

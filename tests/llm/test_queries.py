@@ -18,6 +18,7 @@ from pyspark.sql import udf
 
 from basinrank import cli
 from basinrank.llm import queries
+from basinrank.operators import lookup
 from tests.llm.corpora import ODD_TEXTS
 from tests.support import assert_same_table
 
@@ -77,6 +78,15 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, sample_dir)
     assert {row.doc_id for row in flagged} == {doc["doc_id"] for doc in docs if known & passages(doc["text"])}
 
 
+@pytest.mark.parametrize(
+    "job", [queries.near_duplicate_documents, queries.repeated_passage_removals, queries.benchmark_contamination]
+)
+def test_lookups_too_large_to_broadcast_give_the_same_result(spark, sample_dir, job, monkeypatch):
+    expected = job(spark, sample_dir).toArrow()
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 640)
+    assert_same_table(job(spark, sample_dir), expected)
+
+
 def test_the_checksum_of_an_empty_document_is_that_of_the_end_token(spark, tmp_path):
     spark.sql("SELECT 7L AS doc_id, string(null) AS text").write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.packed_pieces(spark, str(tmp_path)).collect() == [(7, 0, 0, 1, zlib.crc32(bytes(4)), 0, 0)]
