@@ -22,6 +22,7 @@ from basinrank.llm.arrays import as_lists, group_sums, sigmoid, sorted_set
 from basinrank.llm.frames import Batches, annotate, map_batches
 from basinrank.llm.linear import fit_logistic, labelled_texts
 from basinrank.llm.text import Characters, hashed_ngrams, lower_code
+from basinrank.sources.scratch import pin_table
 
 _HASH_BITS = 22
 _BUCKET_MASK = 2**_HASH_BITS - 1
@@ -82,7 +83,8 @@ class ToxicityClassifier:
         The features are the strongest n-grams: at most ``max_features``, and beyond the first few only those whose
         ratio lies ``min_evidence`` standard errors from zero. Without both labels, every text gets the base rate.
         """
-        examples = labelled_texts(examples, label)
+        # Unless the examples are written first, the few counting tasks would scan the whole corpus for them.
+        examples = pin_table(labelled_texts(examples, label))
         totals = examples.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
         gathered = examples.coalesce(max(math.ceil(sum(totals) / _TEXTS_PER_COUNT), 1))
         counts = map_batches(gathered, partial(_count_ngrams, orders), "bucket long, clean long, toxic long")
