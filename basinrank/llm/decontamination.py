@@ -15,13 +15,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrank.llm.arrays import as_lists, bounds_of, chain, slide
 from basinrank.llm.frames import Batches, identified, map_batches, text_bytes
 from basinrank.llm.text import Characters, hash_spans, lower_code, windows
-from basinrank.operators.lookup import join_sparse, size_checked
+from basinrank.operators.lookup import join_sparse, join_spread, size_checked
 from basinrank.sources.scratch import pin_table
 
 # English words for numbers, and for units when they follow a number.
@@ -37,6 +37,9 @@ UNIT_WORDS = """mm cm m km meter meters metre metres centimeter centimeters kilo
 
 _GAP, _WORD, _NAME, _NUMBER, _UNIT, _IDEOGRAPH, _POINT = range(7)
 _MAX_FILTER_WORDS = 2**21
+# A window that the benchmark has more often than this is part of a stock phrase.
+_MOST_USUAL_USES = 8
+_WINDOW_KEY = ["key", "with_names", "width"]
 _WINDOWS = "owner long, key long, with_names boolean, place long, width long, slots array<long>"
 
 
@@ -106,14 +109,44 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
     probe = partial(_document_windows, matching, sorted(widths), size, bloom)
     suspects = map_batches(docs.select(F.col("doc_id").alias("owner"), text_bytes()), probe, _WINDOWS)
-    known = size_checked(item_windows).drop("bits")
-    known = known.withColumnsRenamed({"owner": "item", "place": "item_place", "slots": "item_slots"})
-    hits = suspects.withColumnRenamed("owner", "doc_id").join(known, ["key", "with_names", "width"])
+    known = item_windows.withColumnsRenamed({"owner": "item", "place": "item_place", "slots": "item_slots"})
+    hits = _equal_windows(suspects.withColumnRenamed("owner", "doc_id"), known.drop("bits"), matching)
     matches = _consistent_matches(hits, matching)
     ids = size_checked(items.select(F.col("owner").alias("item"), "item_id"))
     return matches.join(ids, "item").select("doc_id", "item_id", "matched_tokens", "reparameterised")
 
 
+def _needed_tokens(matching: Matching) -> Column:
+    return F.least("item_tokens", F.lit(matching.min_tokens))
+
+
+def _equal_windows(suspects: DataFrame, known: DataFrame, matching: Matching) -> DataFrame:
+    """All equal windows of those documents and items that can match.
+
+    A stock phrase would pair every item that has it with every document that does. It is therefore compared only
+    for the pairs that the item's other windows have found (prefix filtering, Chaudhuri et al., 2006).
+    """
+    stock = known.groupBy(*_WINDOW_KEY).agg(F.count("*").alias("uses")).where(F.col("uses") > _MOST_USUAL_USES)
+    if stock.isEmpty():
+        return suspects.join(size_checked(known), _WINDOW_KEY)
+    known = pin_table(_with_deferred(join_spread(known, stock, _WINDOW_KEY, "uses", "left"), matching))
+    suspects = pin_table(suspects)
+    hits = suspects.join(size_checked(known.where(~F.col("deferred"))), _WINDOW_KEY)
+    pairs = hits.select("doc_id", "item", "with_names").distinct()
+    wanted = pairs.join(size_checked(known.where("deferred")), ["item", "with_names"])
+    return hits.unionByName(wanted.join(suspects, ["doc_id", *_WINDOW_KEY]))
+
+
+def _with_deferred(known: DataFrame, matching: Matching) -> DataFrame:
+    """Mark each item's most used stretch of windows. It is too short for a match, so every match has another window."""
+    item, place = Window.partitionBy("item", "with_names"), F.col("item_place")
+    stretch = item.orderBy(place).rangeBetween(0, max(matching.min_tokens - matching.window - 1, 0))
+    weighed = known.withColumn("stretch_uses", F.sum("uses").over(stretch))
+    first = F.max(F.struct("stretch_uses", place)).over(item)["item_place"]
+    in_stretch = (place >= first) & (place + F.col("width") - first < _needed_tokens(matching))
+    return weighed.withColumn("deferred", F.col("uses").isNotNull() & in_stretch).drop("uses", "stretch_uses")
+
+
 def _consistent_matches(hits: DataFrame, matching: Matching) -> DataFrame:
     """From matching windows to matching items. What is gathered for a document is bounded by the item's length."""
 
@@ -133,7 +166,7 @@ def _consistent_matches(hits: DataFrame, matching: Matching) -> DataFrame:
         F.size(distinct(F.col("covered"))).cast("long").alias("matched_tokens"),
         F.bool_or(F.exists("fillings", lambda slot: slot["item_slots"] != slot["slots"])).alias("reparameterised"),
     )
-    long_enough = matches.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))
+    long_enough = matches.where(F.col("matched_tokens") >= _needed_tokens(matching))
     return long_enough.groupBy("doc_id", "item").agg(
         F.max("matched_tokens").alias("matched_tokens"),
         F.max_by("reparameterised", F.struct("matched_tokens", ~F.col("with_names"))).alias("reparameterised"),
