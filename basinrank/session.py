@@ -8,9 +8,12 @@ from pyspark.sql import SparkSession
 
 # Streams keep their state on disk, because on the heap it would be limited by the executors' memory.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# The JVM and Python each keep several batches outside the heap. At Spark's 64 MB, that is hundreds per task.
+TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 RECOMMENDED = {
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    TRANSFER_BYTES: "4m",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -28,6 +31,12 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Make a session that was built elsewhere hand rows to Python in small batches, unless it has its own limit."""
+    if spark.conf.get(TRANSFER_BYTES, None) is None:
+        spark.conf.set(TRANSFER_BYTES, RECOMMENDED[TRANSFER_BYTES])
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle. Whatever splits a large group aims for that many."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

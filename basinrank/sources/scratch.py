@@ -5,8 +5,11 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +17,9 @@ from basinrank.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_pinned: WeakSet[DataFrame] = WeakSet()
+# The folder of each result that this process has pinned, and those of the innermost scope.
+_pinned: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scoped: ContextVar[set[str]] = ContextVar("scoped")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -50,8 +55,7 @@ def pin(rows: DataFrame) -> DataFrame:
         return rows
     checkpoint_dir(rows.sparkSession)
     pinned = rows.checkpoint()
-    _pinned.add(pinned)
-    return pinned
+    return _noted(pinned, pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def pin_table(rows: DataFrame, *partition_columns: str) -> DataFrame:
@@ -63,6 +67,37 @@ def pin_table(rows: DataFrame, *partition_columns: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path, partitionBy=list(partition_columns) or None)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _pinned.add(table)
-    return table
+    return _noted(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Pin what ``compute`` returns as a table, and delete whatever it pinned on the way."""
+    with scratch_scope(spark):
+        result = pin_table(compute())
+        _scoped.get().remove(_pinned[result])
+    return _noted(result, _pinned[result])
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end, also after a failure, all that this thread pins inside."""
+    folders: set[str] = set()
+    token = _scoped.set(folders)
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        for folder in folders:
+            files.delete(spark, folder)
+
+
+def release(rows: DataFrame) -> None:
+    """Delete the files of a pinned result that nothing will read again. Any other DataFrame is left alone."""
+    if folder := _pinned.pop(rows, None):
+        files.delete(rows.sparkSession, folder)
+
+
+def _noted(rows: DataFrame, folder: str) -> DataFrame:
+    _pinned[rows] = folder
+    _scoped.get(set()).add(folder)
+    return rows

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -115,6 +117,18 @@ def test_scratch_lies_in_the_configured_checkpoint_folder(spark):
     assert scratch.pin(pinned) is pinned
 
 
+def test_only_the_result_outlasts_its_scope_and_only_pinned_results_are_released(spark, tmp_path):
+    folder, given = Path(urlparse(scratch.checkpoint_dir(spark)).path), Folder(spark, tmp_path)
+    before, earlier = set(folder.iterdir()), scratch.pin_table(spark.range(5))
+    result = scratch.pin_result(spark, lambda: scratch.pin_table(scratch.pin(earlier.where("id > 1"))))
+    with pytest.raises(ZeroDivisionError):
+        scratch.pin_result(spark, lambda: scratch.pin_table(earlier).limit(1 // 0))
+    assert (len(set(folder.iterdir()) - before), result.count()) == (2, 3)
+    for rows in (earlier, result, result, given.write_parquet("kept", spark.range(1))):
+        scratch.release(rows)
+    assert set(folder.iterdir()) <= before and given.find("kept")
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
