@@ -64,11 +64,16 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str | StructType) -> Da
 
 
 def annotate(docs: DataFrame, kernel: Kernel, schema: str, **inputs: Column) -> DataFrame:
+    """``with_batch_columns`` for a kernel that reads ``text``, as bytes, besides the ``inputs``."""
+    return with_batch_columns(docs, kernel, schema, text=text_bytes(), **inputs)
+
+
+def with_batch_columns(rows: DataFrame, kernel: Kernel, schema: str, **inputs: Column) -> DataFrame:
     """Add the columns of ``schema``, replacing any of those names. The other columns stay in the JVM.
 
-    ``kernel`` reads ``text`` and the ``inputs``, and must yield one row for each that it reads, in order.
+    ``kernel`` reads the ``inputs``, and must yield one row for each that it reads, in order.
     """
-    _limit_transfers(docs.sparkSession)
+    _limit_transfers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -77,10 +82,10 @@ def annotate(docs: DataFrame, kernel: Kernel, schema: str, **inputs: Column) ->
         for columns in kernel(_by_bytes(map(pa.RecordBatch.from_struct_array, structs))):
             yield pa.record_batch(list(columns), arrow_schema).to_struct_array()
 
-    name = free_name(docs, "annotation")
-    arguments = F.struct(text_bytes(), *(column.alias(alias) for alias, column in inputs.items()))
+    name = free_name(rows, "annotation")
+    arguments = F.struct(*(column.alias(alias) for alias, column in inputs.items()))
     # The result is repeatable. The mark only keeps Spark from computing it a second time for a filter.
-    annotated = docs.withColumn(name, annotation.asNondeterministic()(arguments))
+    annotated = rows.withColumn(name, annotation.asNondeterministic()(arguments))
     return annotated.drop(*struct.names).select("*", f"{name}.*").drop(name)
 
 

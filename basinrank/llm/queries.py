@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table of an input folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet. Models learn from part of the documents and
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding, label) as Parquet. Models learn from part of the documents and
 mark the rest as ``held_out``, so that their accuracy can be read from the result. Where SQL can state a result,
 the constant before the function does so for DuckDB.
 """
@@ -16,8 +16,11 @@ from basinrank.llm.decontamination import flag_contamination
 from basinrank.llm.embeddings import near_duplicate_vectors
 from basinrank.llm.language_id import LanguageIdentifier
 from basinrank.llm.language_model import LanguageModel
+from basinrank.llm.manifest import Manifest
 from basinrank.llm.minhash import MinHash, near_duplicate_classes
+from basinrank.llm.negatives import mine_hard_negatives
 from basinrank.llm.packing import cut_pieces, pack_pieces
+from basinrank.llm.piece_codec import decode_pieces, encode_pieces
 from basinrank.llm.quality import QualityClassifier, score_quality
 from basinrank.llm.substrings import remove_repeated_passages
 from basinrank.llm.tokenization import Vocabulary, count_tokens
@@ -28,6 +31,7 @@ from basinrank.sources import files
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
+ANCHOR_STRIDE = 50
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -164,6 +168,48 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return classifier.score(docs).select("doc_id", held_out, "score", "predicted")
 
 
+def document_proofs(spark: SparkSession, input_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Give each document its leaf and its proof up to the dataset's root, and save the manifest if asked to."""
+    manifest = Manifest.build(read_table(spark, input_dir, "documents"))
+    if manifest_dir is not None:
+        manifest.save(manifest_dir)
+    return manifest.proofs().withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+HARD_NEGATIVE_TRIPLES_SQL = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS point FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+        list_inner_product(a.point, b.point)::BIGINT AS score
+    FROM points a JOIN points b ON a.vec_id <> b.vec_id WHERE a.vec_id % {ANCHOR_STRIDE} = 0
+), positives AS (
+    FROM scored WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INTEGER AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score QUALIFY rank <= 3"""
+
+
+def hard_negative_triples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every fiftieth vector, its five best positives and up to three hard negatives for each."""
+    return mine_hard_negatives(read_table(spark, input_dir, "embeddings"), F.col("vec_id") % ANCHOR_STRIDE == 0)
+
+
+def piece_round_trips(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document into pieces and decode it again: the number of ids, and digests of both results."""
+    docs, vocabulary = read_table(spark, input_dir, "documents"), Vocabulary.load(COUNTING_VOCABULARY, tokenizer_dir)
+    return decode_pieces(encode_pieces(docs, vocabulary).select("doc_id", "ids"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 JOBS = (
     quality_scores,
     language_model_scores,
@@ -175,6 +221,9 @@ JOBS = (
     benchmark_contamination,
     near_duplicate_embeddings,
     toxicity_scores,
+    document_proofs,
+    hard_negative_triples,
+    piece_round_trips,
 )
 
 

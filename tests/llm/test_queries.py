@@ -31,7 +31,8 @@ def odd_dir(tmp_path_factory):
     pq.write_table(pa.table({"doc_id": list(ODD_TEXTS), "text": ODD_TEXTS.values()}), folder / "documents.parquet")
     vectors = [[1, 0], [1, 0.3], [1, 0.6], [2, 0], [-1, 0], None, [0, 0], [0, 0], [1, None], [math.inf, 0]]
     table = pa.table({"vec_id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
-    pq.write_table(table, folder / "embeddings.parquet")
+    labels = pa.array([0, 0, 1, 0, 1, 0, 0, 1, 1, None])
+    pq.write_table(table.append_column("label", labels), folder / "embeddings.parquet")
     return str(folder)
 
 
@@ -41,8 +42,9 @@ def odd_dir(tmp_path_factory):
         (queries.near_duplicate_documents, queries.NEAR_DUPLICATE_DOCUMENTS_SQL),
         (queries.repeated_passage_removals, queries.REPEATED_PASSAGE_REMOVALS_SQL),
         (queries.near_duplicate_embeddings, queries.NEAR_DUPLICATE_EMBEDDINGS_SQL),
+        (queries.hard_negative_triples, queries.HARD_NEGATIVE_TRIPLES_SQL),
     ],
-    ids=["documents", "passages", "embeddings"],
+    ids=["documents", "passages", "embeddings", "negatives"],
 )
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_a_job_gives_the_result_of_its_sql(spark, job, statement, data, request):
