@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,8 @@ from basinrank.sources.scratch import pin_table
 
 MAX_BUCKET_RUNS = 1024
 _SORT_BYTES = 2**19
-_REMEMBERED_BYTES = 2**25
+_REMEMBERED_BYTES = 2**24
+_RUN_BYTES = 256
 _ROWS_PER_BATCH = 4096
 _RUNS = "bucket long, doc_id long, start long, n_words long, text binary, crowded boolean"
 
@@ -45,6 +46,10 @@ class _Run(NamedTuple):
     text: bytes | None = None
     crowded: bool = False
 
+    def settled(self) -> _Run:
+        """These words as ones to remove, which need no bucket any more."""
+        return _Run(self.doc_id, self.doc_id, self.start, self.n_words)
+
 
 def repeated_spans(docs: DataFrame, window: int = 50, minimiser_words: int = 12) -> DataFrame:
     """What ``remove_repeated_passages`` removes: ``n_words`` words of ``doc_id`` from ``start``. Spans may overlap."""
@@ -58,8 +63,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, minimiser_words:
     by ASCII white space and compared exactly. Windows are judged on the input, repeats within one document
     stay, and so does the white space between kept words. ``minimiser_words`` affects only the cost.
 
-    A null text has no words and stays null. Rows without a ``doc_id`` are left out, and a repeated one counts
-    once, with its greatest text.
+    A null text has no words and stays null, and a very long one travels as runs of bounded length. Rows without a
+    ``doc_id`` are left out, and a repeated one counts once, with its greatest text. An empty table stays empty.
     """
     docs = identified(docs)
     spans, original = free_name(docs, "spans"), free_name(docs, "original")
@@ -131,21 +136,40 @@ def _send_runs(window: int, minimiser_words: int, batches: Batches) -> Iterator[
                 bucket = xxhash.xxh3_64_intdigest(text) >> 1 if minimiser in crowded else minimiser
                 yield _Run(bucket, doc_ids[row], first + shifts[row], n_words, text, minimiser in crowded)
 
-    return _as_columns(_settle_copies(run for batch in batches for run in shared_runs(batch)))
+    return _as_columns(_hold_earliest(run for batch in batches for run in shared_runs(batch)))
 
 
-def _settle_copies(runs: Iterable[_Run]) -> Iterator[_Run]:
-    """Settle each run whose text this task has recently seen in an earlier document.
+def _hold_earliest(runs: Iterable[_Run]) -> Iterator[_Run]:
+    """Of the runs with one text, send only the earliest document's, and settle all others right here.
 
-    Before the shuffle this spares a common passage's bucket most copies. After it, where copies come in
-    order, it leaves only those of the first document.
+    Runs are held back until the memory bound is reached, so that an earlier copy can still displace them. However
+    the rows are ordered, a common passage then sends its bucket one document's copy per bound and task.
     """
+    held, size = {}, 0
+    for run in runs:
+        rivals = held.setdefault(run.text, [])
+        if rivals and rivals[0].doc_id < run.doc_id:
+            yield run.settled()
+            continue
+        if rivals and rivals[0].doc_id > run.doc_id:
+            yield from map(_Run.settled, rivals)
+            size -= len(rivals) * (len(run.text) + _RUN_BYTES)
+            rivals.clear()
+        rivals.append(run)
+        if (size := size + len(run.text) + _RUN_BYTES) > _REMEMBERED_BYTES:
+            yield from chain.from_iterable(held.values())
+            held, size = {}, 0
+    yield from chain.from_iterable(held.values())
+
+
+def _settle_copies(runs: Iterable[_Run]) -> Iterator[_Run]:
+    """Within buckets, where copies come in order, leave only those of the first document unsettled."""
     earliest, remembered = {}, 0
     for run in runs:
         if run.text is None:
             yield run
         elif earliest.get(run.text, run.doc_id) < run.doc_id:
-            yield _Run(run.doc_id, run.doc_id, run.start, run.n_words)
+            yield run.settled()
         else:
             if (remembered := remembered + len(run.text)) > _REMEMBERED_BYTES:
                 earliest, remembered = {}, 0

@@ -53,6 +53,28 @@ def test_crowded_buckets_are_split_without_loss(spark, large_data_plans, monkeyp
     assert removals(documents(spark, texts)) == brute_force(texts, 50)
 
 
+@pytest.mark.parametrize("order", [range(3000), range(3000)[::-1], random.Random(0).sample(range(3000), 3000)])
+def test_a_task_sends_one_copy_of_a_common_run_in_any_order(order):
+    runs = list(substrings._hold_earliest(substrings._Run(7, doc_id, 0, 50, b"common") for doc_id in order))
+    assert [run.doc_id for run in runs if run.text] == [0]
+    assert sorted(run.doc_id for run in runs if not run.text) == list(range(1, 3000))
+
+
+def test_a_table_sorted_newest_first_loads_no_bucket_with_its_copies(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_REMEMBERED_BYTES", 50_000)
+    texts = quoting_texts() | dict.fromkeys(range(2000, 3000), prose("common", 80))
+    sent, map_batches = [], substrings.map_batches
+
+    def note_runs(rows, kernel, schema):
+        sent.append(map_batches(rows, kernel, schema))
+        return sent[-1]
+
+    monkeypatch.setattr(substrings, "map_batches", note_runs)
+    docs = documents(spark, texts).sortWithinPartitions("doc_id", ascending=False)
+    assert removals(docs) == brute_force(texts, 50)
+    assert sent[1].groupBy("bucket").count().agg({"count": "max"}).first()[0] < 100
+
+
 def test_white_space_between_kept_words_stays(spark):
     docs = documents(spark, ["a b c a b c", " x\ty a\nb c\n\nz  w a b c", " a b\n"])
     cut = remove_repeated_passages(docs, window=3)
