@@ -11,6 +11,7 @@ import pyarrow as pa
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
+_SLIDE_BLOCK = 2**16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -31,6 +32,9 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def slide(values: np.ndarray, width: int, combine: Callable = chain) -> np.ndarray:
     """Reduce every ``width`` consecutive values, by default to a hash, in a logarithmic number of steps."""
+    if len(values) >= _SLIDE_BLOCK + width:
+        starts = range(0, len(values) - width + 1, _SLIDE_BLOCK)
+        return np.concatenate([slide(values[n : n + _SLIDE_BLOCK + width - 1], width, combine) for n in starts])
     covered = 1
     while covered < width:
         shift = min(covered, width - covered)
@@ -72,6 +76,9 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
 def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the values between each two consecutive ``bounds``; 0 for an empty group."""
     sums = np.zeros(len(bounds) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
+    if len(sums) == 1:
+        # A very long text is alone in its batch, and ``reduceat`` would widen all its values at once.
+        return sums + values[bounds[0] : bounds[1]].sum(dtype=sums.dtype)
     filled = bounds[1:] > bounds[:-1]
     sums[filled] = np.add.reduceat(values[: bounds[-1]], bounds[:-1][filled], dtype=sums.dtype)
     return sums

@@ -1,8 +1,8 @@
 """Find benchmark items in a corpus, even with other numbers, names or units.
 
 Texts become *templates*: tokens in lower case, with typed placeholders (slots) for those three. Windows of the
-templates are hash-joined. Where a document and an item line up, their slots must correspond one to one: an item
-about Ann, Bob and Ann again is not matched by a text about three people.
+templates are hash-joined. Where a document and an item line up, they match for as long as their slots correspond
+one to one: an item about Ann, Bob and Ann again is not matched by a text about three people.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basinrank.llm.arrays import as_lists, bounds_of, chain, slide
 from basinrank.llm.frames import Batches, identified, map_batches, text_bytes
 from basinrank.llm.text import Characters, hash_spans, lower_code, windows
-from basinrank.operators.lookup import join_sparse, join_spread, size_checked
+from basinrank.operators.lookup import join_sparse, join_spread
 from basinrank.sources.scratch import pin_table
 
 # English words for numbers, and for units when they follow a number.
@@ -49,8 +49,11 @@ class Matching:
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one. Items
     of fewer than ``min_item_tokens`` are common phrases and match nothing. A window with fewer than
-    ``min_words`` ordinary words must match in its slots too. Consistency is 1 if the slots correspond one to
-    one; ``min_consistency`` leaves room for two quantities that were equal by chance.
+    ``min_words`` ordinary words must match in its slots too.
+
+    A window with the item's own slot values, or with no slots, always counts. Other values count up to the first
+    that contradicts an earlier one. Quantities can be equal by chance, so one such contradiction between them is
+    forgiven, or as many as leave ``min_consistency`` of the values so far. No later text undoes a match.
     """
 
     window: int = 8
@@ -66,8 +69,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """One row per document and item that it holds: ``doc_id``, ``item_id``, ``matched_tokens``, ``reparameterised``.
 
     ``benchmark`` has ``item_id`` and ``text``; items with equal texts count as the one with the smallest id.
-    Case, punctuation and white space do not matter. Null and empty texts match nothing. Rows without a
-    ``doc_id`` are left out, a repeated one counts once with its greatest text, and other columns are ignored.
+    Case, punctuation and white space do not matter. Null and empty texts and empty tables match nothing, and a very
+    long text is searched to its end. Rows without a ``doc_id`` are left out, a repeated one counts once with its
+    greatest text, and other columns are ignored.
 
     A Bloom filter of bounded size discards nearly all windows of the corpus before they become rows.
     """
@@ -111,9 +115,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     suspects = map_batches(docs.select(F.col("doc_id").alias("owner"), text_bytes()), probe, _WINDOWS)
     known = item_windows.withColumnsRenamed({"owner": "item", "place": "item_place", "slots": "item_slots"})
     hits = _equal_windows(suspects.withColumnRenamed("owner", "doc_id"), known.drop("bits"), matching)
-    matches = _consistent_matches(hits, matching)
-    ids = size_checked(items.select(F.col("owner").alias("item"), "item_id"))
-    return matches.join(ids, "item").select("doc_id", "item_id", "matched_tokens", "reparameterised")
+    matches, ids = pin_table(_consistent_matches(hits, matching)), items.select(F.col("owner").alias("item"), "item_id")
+    return join_spread(matches, ids, ["item"]).select("doc_id", "item_id", "matched_tokens", "reparameterised")
 
 
 def _needed_tokens(matching: Matching) -> Column:
@@ -124,16 +127,17 @@ def _equal_windows(suspects: DataFrame, known: DataFrame, matching: Matching) ->
     """All equal windows of those documents and items that can match.
 
     A stock phrase would pair every item that has it with every document that does. It is therefore compared only
-    for the pairs that the item's other windows have found (prefix filtering, Chaudhuri et al., 2006).
+    for the pairs that the item's other windows have found (prefix filtering, Chaudhuri et al., 2006). If the
+    benchmark is too large to broadcast, a window or item that very many documents have is joined in lanes.
     """
+    suspects = pin_table(suspects)
     stock = known.groupBy(*_WINDOW_KEY).agg(F.count("*").alias("uses")).where(F.col("uses") > _MOST_USUAL_USES)
     if stock.isEmpty():
-        return suspects.join(size_checked(known), _WINDOW_KEY)
+        return join_spread(suspects, known, _WINDOW_KEY)
     known = pin_table(_with_deferred(join_spread(known, stock, _WINDOW_KEY, "uses", "left"), matching))
-    suspects = pin_table(suspects)
-    hits = suspects.join(size_checked(known.where(~F.col("deferred"))), _WINDOW_KEY)
+    hits = join_spread(suspects, known.where(~F.col("deferred")), _WINDOW_KEY)
     pairs = hits.select("doc_id", "item", "with_names").distinct()
-    wanted = pairs.join(size_checked(known.where("deferred")), ["item", "with_names"])
+    wanted = join_spread(pairs, known.where("deferred"), ["item", "with_names"])
     return hits.unionByName(wanted.join(suspects, ["doc_id", *_WINDOW_KEY]))
 
 
@@ -149,22 +153,21 @@ def _with_deferred(known: DataFrame, matching: Matching) -> DataFrame:
 
 def _consistent_matches(hits: DataFrame, matching: Matching) -> DataFrame:
     """From matching windows to matching items. What is gathered for a document is bounded by the item's length."""
-
-    def distinct(lists: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(lists)))
-
-    pair = ["doc_id", "item", "with_names", "item_tokens"]
+    pair, shift = ["doc_id", "item", "with_names", "item_tokens"], F.col("place") - F.col("item_place")
+    fillings = F.zip_with("item_slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    in_order = F.array_sort(F.collect_list(F.struct("item_place", "width", fillings.alias("fillings"))))
     # Windows with the same shift between item and document belong to one occurrence.
-    occurrences = hits.repartition("doc_id", "item").groupBy(*pair, F.col("place") - F.col("item_place"))
-    occurrences = occurrences.agg(
-        distinct(F.sequence("item_place", F.col("item_place") + F.col("width") - 1)).alias("covered"),
-        distinct(F.arrays_zip("item_slots", "slots")).alias("fillings"),
-    )
-    values = (F.size(F.array_distinct(F.col("fillings")[side])) for side in ("item_slots", "slots"))
-    consistent = occurrences.where(F.least(*values) >= matching.min_consistency * F.size("fillings"))
-    matches = consistent.groupBy(*pair).agg(
-        F.size(distinct(F.col("covered"))).cast("long").alias("matched_tokens"),
-        F.bool_or(F.exists("fillings", lambda slot: slot["item_slots"] != slot["slots"])).alias("reparameterised"),
+    occurrences = hits.repartition("doc_id", "item").groupBy(*pair, shift).agg(in_order.alias("windows"))
+    occurrences = occurrences.withColumn("seen", F.array_distinct(F.flatten("windows.fillings")))
+    judged = occurrences.withColumn("rejected", _rejected(F.col("seen"), matching))
+
+    is_changed = F.exists("fillings", lambda slot: slot["old"] != slot["new"])
+    counted = judged.select(*pair, "rejected", F.inline("windows"))
+    counted = counted.where(~(is_changed & F.arrays_overlap("fillings", "rejected")))
+    covered = F.flatten(F.collect_set(F.sequence("item_place", F.col("item_place") + F.col("width") - 1)))
+    matches = counted.groupBy(*pair).agg(
+        F.size(F.array_distinct(covered)).cast("long").alias("matched_tokens"),
+        F.bool_or(is_changed).alias("reparameterised"),
     )
     long_enough = matches.where(F.col("matched_tokens") >= _needed_tokens(matching))
     return long_enough.groupBy("doc_id", "item").agg(
@@ -173,6 +176,21 @@ def _consistent_matches(hits: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _rejected(seen: Column, matching: Matching) -> Column:
+    """Of an occurrence's distinct fillings, in their order, those from the first unforgiven contradiction on."""
+
+    def contradicts(place: Column) -> Column:
+        return F.least(*(F.array_position(seen[side], seen[place][side]) for side in ("old", "new"))) <= place
+
+    def is_unforgiven(place: Column, earlier: Column) -> Column:
+        is_name = seen[place]["old"].bitwiseAND(1) == 1
+        return is_name | ((earlier > 0) & (place - earlier < matching.min_consistency * (place + 1)))
+
+    contradictions = F.filter(F.transform(seen, lambda _, place: place), contradicts)
+    first = F.coalesce(F.get(F.filter(contradictions, is_unforgiven), 0), F.size(seen))
+    return F.slice(seen, first + 1, F.size(seen))
+
+
 def _item_windows(matching: Matching, batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         for template in _templates(batch["text"].to_pylist(), matching):
@@ -239,10 +257,11 @@ class _Template:
         return keys
 
     def rows(self, owners: pa.Array, text: np.ndarray, first: np.ndarray, keys: np.ndarray, width: int) -> tuple:
-        """The columns that describe the windows at the tokens ``first``."""
+        """The columns that describe the windows at the tokens ``first``. A slot's lowest bit marks a name."""
         tokens = first[:, None] + np.arange(width)
         is_slot = self.kinds[tokens] != _WORD
-        slots = as_lists(self.values[tokens[is_slot]], bounds_of(is_slot.sum(axis=1)))
+        values = self.values[tokens[is_slot]] << 1 | (self.kinds[tokens[is_slot]] == _NAME)
+        slots = as_lists(values, bounds_of(is_slot.sum(axis=1)))
         with_names, widths = np.full(len(first), self.with_names), np.full(len(first), width)
         return owners.take(text), keys.view(np.int64), with_names, first - self.bounds[text], widths, slots
 
@@ -261,7 +280,13 @@ def _templates(texts: Sequence[bytes], matching: Matching) -> tuple[_Template, _
 def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, numbers such as 1,234.5, unit symbols and single ideographs: hashes, kinds and the texts' bounds."""
     characters = Characters.of(texts)
-    kinds = characters.translate(_kind, np.uint8)
+    starts, ends, kinds = _token_spans(characters.translate(_kind, np.uint8))
+    values = hash_spans(characters.translate(lower_code), starts, ends)
+    return values, kinds, np.searchsorted(starts, characters.bounds)
+
+
+def _token_spans(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the kinds of the characters to the start, end and kind of each token."""
     kinds[1:-1][(kinds[1:-1] == _POINT) & (kinds[:-2] == _NUMBER) & (kinds[2:] == _NUMBER)] = _NUMBER
     is_capital = kinds == _NAME
     kinds = (kinds - is_capital * np.uint8(_NAME - _WORD)) * (kinds != _POINT)
@@ -271,9 +296,7 @@ def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     kinds = kinds[starts]
     kinds[kinds == _IDEOGRAPH] = _WORD
     kinds[is_capital[starts] & ~is_capital[starts + 1] & (ends - starts > 1)] = _NAME
-    lowered = characters.translate(lower_code)
-    values = hash_spans(lowered.tobytes(), starts * lowered.itemsize, ends * lowered.itemsize)
-    return values, kinds, np.searchsorted(starts, characters.bounds)
+    return starts, ends, kinds
 
 
 def _kind(character: str) -> int:

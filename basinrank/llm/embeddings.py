@@ -42,7 +42,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> Data
 
     A vector that is null, empty or zero, or has a null or non-finite component, has no links, nor have vectors
     of different lengths with each other. Rows without a ``vec_id`` are left out, a repeated one counts once with
-    its greatest vector, and other columns are ignored.
+    its greatest vector, and other columns are ignored. An empty table stays empty.
     """
     if not -1 < min_cosine < 1:
         raise ValueError("min_cosine must lie strictly between -1 and 1")

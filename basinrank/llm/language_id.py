@@ -7,6 +7,7 @@ only two related languages can spend all its weights on what separates them.
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrank.errors import SummaryTooLargeError
-from basinrank.llm.arrays import as_matrix, bounds_of, group_sums, rows_as_lists, sigmoid
+from basinrank.llm.arrays import as_lists, as_matrix, bounds_of, group_sums, rows_as_lists, sigmoid, sorted_set
 from basinrank.llm.frames import Batches, annotate, map_batches, text_bytes
 from basinrank.llm.text import Characters, hashed_ngrams, lower_code
+from basinrank.sources.scratch import pin_table
 from basinrank.sources.summaries import collect_summary, summary_frame
 
 UNDETERMINED = "und"
@@ -48,13 +50,16 @@ _COST = 10.0
 _EPOCHS = 12
 # Keeps the chance that a language draws no text at all negligible, however small the sample.
 _SPARE_DRAWS = 50
+# A letter belongs to a language if this share of its texts has it, which a few wrongly tagged ones do not reach.
+_MIN_LETTER_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned languages by family, and a row of weights for each machine in the order of ``_contests``."""
+    """The learned languages by family, their ``letters``, and each machine's weights in the order of ``_contests``."""
 
     families: dict[str, list[str]]
+    letters: list[int]
     weights: np.ndarray
 
     @classmethod
@@ -86,41 +91,51 @@ class LanguageIdentifier:
             for side, sign in zip(sides, (1.0, -1.0))
             for language in side
         ]
+        sample = pin_table(_ranked_sample(examples, counts, max_examples))
         if not roles:
-            return cls(dict(learned), np.empty((0, _FEATURES), np.float32))
+            return cls(dict(learned), _usual_letters(sample), np.empty((0, _FEATURES), np.float32))
 
         roles = summary_frame(spark, roles, "machine int, lang string, sign double, quota int")
-        rows = _ranked_sample(examples, counts, max_examples).join(F.broadcast(roles), "lang")
+        rows = sample.drop("letters").join(F.broadcast(roles), "lang")
         machines = rows.where(F.col("rank") <= F.col("quota")).groupBy("machine")
         fitted = machines.applyInArrow(_fit_machine, "machine int, weights array<float>").toArrow()
-        return cls(dict(learned), as_matrix(fitted.sort_by("machine")["weights"]))
+        return cls(dict(learned), _usual_letters(sample), as_matrix(fitted.sort_by("machine")["weights"]))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, its ``score`` from 0 to 1, and its ``family``, judging by the whole text alone.
+        """Add ``lang_pred``, its ``score`` from 0 to 1, its ``family`` and ``known_share``, by the whole text alone.
 
-        The score is the family's probability times the language's within it. Ties go to the first name. A null
-        text, a text without letters, and any text if nothing was learned, is ``und`` with score 0. Nothing is
-        shuffled, and every row is kept, repeated or not; columns of the three names are replaced.
+        The score is the family's probability times the language's within it, so it only compares the learned
+        languages. ``known_share`` is the share of the text's letters that those use, which tells an unknown script.
+
+        Ties go to the first name. A null text, a text without letters, and any text if nothing was learned, is
+        ``und`` with score 0. A very long text is read block by block. Nothing is shuffled, and every row is kept,
+        repeated or not; columns of the four names are replaced, and an empty table stays empty.
         """
-        kernel = partial(_identify, self.families, self.weights)
-        return annotate(docs, kernel, "lang_pred string, score double, family string")
+        kernel = partial(_identify, self.families, self.letters, self.weights)
+        return annotate(docs, kernel, "lang_pred string, score double, family string, known_share double")
 
 
-def _identify(learned: Mapping[str, list[str]], weights: np.ndarray, batches: Batches) -> Iterator[tuple]:
+def _identify(
+    learned: Mapping[str, list[str]], letters: list[int], weights: np.ndarray, batches: Batches
+) -> Iterator[tuple]:
+    is_known = np.zeros(sys.maxunicode + 1, bool)
+    is_known[letters] = True
     sizes = [math.comb(len(rivals), 2) for rivals in (learned, *learned.values())]
     between, *within = np.split(weights, bounds_of(sizes)[1:-1])
     for batch in batches:
         languages, families = np.full((2, batch.num_rows), UNDETERMINED, object)
-        scores = np.zeros(batch.num_rows)
+        scores, known_shares = np.zeros((2, batch.num_rows))
         if learned:
-            features, has_letters = _ngram_profiles(batch["text"].to_pylist())
+            codes, bounds = _letters_and_gaps(batch["text"].to_pylist())
+            features, n_letters = _ngram_profiles(codes, bounds), group_sums(codes != 0, bounds)
+            known_shares = group_sums(is_known[codes], bounds) / np.maximum(n_letters, 1)
             winners, family_scores = _vote(features @ between.T, len(learned))
             for number, (family, members) in enumerate(learned.items()):
-                rows = np.flatnonzero(has_letters & (winners == number))
+                rows = np.flatnonzero((n_letters > 0) & (winners == number))
                 best, language_scores = _vote(features[rows] @ within[number].T, len(members))
                 languages[rows], families[rows] = np.array(members, object)[best], family
                 scores[rows] = family_scores[rows] * language_scores
-        yield languages, scores, families
+        yield languages, scores, families, known_shares
 
 
 def _contests(families: Mapping[str, list[str]]) -> Iterator[tuple[list[str], list[str]]]:
@@ -131,34 +146,48 @@ def _contests(families: Mapping[str, list[str]]) -> Iterator[tuple[list[str], li
 
 
 def _ranked_sample(examples: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
-    """The ``profile`` of about twice ``size`` distinct texts per language, with a random ``rank`` among them."""
+    """The ``profile`` and ``letters`` of about twice ``size`` distinct texts per language, with a random ``rank``."""
     totals = F.broadcast(summary_frame(examples.sparkSession, counts.items(), "lang string, total long"))
     drawn = examples.join(totals, "lang").where(F.pmod("lot", "total") < 2 * size + _SPARE_DRAWS)
     drawn = drawn.select("lang", "lot", text_bytes()).distinct()
 
     def profile(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            profiles = _ngram_profiles(batch["text"].to_pylist())[0].astype(np.float16)
-            yield batch["lang"], batch["lot"], [row.tobytes() for row in profiles]
+            codes, bounds = _letters_and_gaps(batch["text"].to_pylist())
+            profiles = _ngram_profiles(codes, bounds).astype(np.float16)
+            letters = [sorted_set(text)[1:] for text in np.split(codes, bounds[1:-1])]
+            letters = as_lists(np.concatenate(letters), bounds_of([*map(len, letters)]))
+            yield batch["lang"], batch["lot"], [row.tobytes() for row in profiles], letters
 
-    profiles = map_batches(drawn, profile, "lang string, lot long, profile binary")
+    profiles = map_batches(drawn, profile, "lang string, lot long, profile binary, letters array<int>")
     return profiles.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
 
 
-def _ngram_profiles(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of the square roots of each text's n-gram frequencies, and whether it has any letter."""
+def _usual_letters(sample: DataFrame) -> list[int]:
+    """The code points of the letters of all languages. The sample is bounded, and so is Unicode."""
+    shares = sample.select("lang", "letters", (1 / F.count("*").over(Window.partitionBy("lang"))).alias("share"))
+    uses = shares.withColumn("letter", F.explode("letters")).groupBy("lang", "letter")
+    usual = uses.agg(F.sum("share").alias("share")).where(F.col("share") >= _MIN_LETTER_SHARE)
+    return sorted(letter for (letter,) in collect_summary(usual.select("letter").distinct(), "letters"))
+
+
+def _letters_and_gaps(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The letters in lower case with a 0 for whatever lies around words, and the bounds of each text among them."""
     characters = Characters.of(texts)
     codes = characters.translate(lambda character: lower_code(character) if character.isalpha() else 0)
-    is_letter = codes != 0
-    # Whatever lies between two words counts as one space.
-    kept = is_letter | np.roll(is_letter, 1)
+    kept = codes != 0
+    kept |= np.roll(kept, 1)
     kept[characters.bounds[:-1]] = True
-    bounds = bounds_of(group_sums(kept, characters.bounds))
-    counts = np.zeros(len(texts) * _FEATURES, np.int32)
-    for keys in hashed_ngrams(codes[kept], bounds, _ORDERS, _HASH_BITS):
+    return codes[kept], bounds_of(group_sums(kept, characters.bounds))
+
+
+def _ngram_profiles(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Unit vectors of the square roots of each text's n-gram frequencies."""
+    counts = np.zeros((len(bounds) - 1) * _FEATURES, np.int32)
+    for keys in hashed_ngrams(codes, bounds, _ORDERS, _HASH_BITS):
         np.add.at(counts, keys, np.int32(1))
-    counts = counts.reshape(len(texts), _FEATURES).astype(np.float32)
-    return np.sqrt(counts / counts.sum(axis=1, keepdims=True)), np.diff(bounds) > 1
+    counts = counts.reshape(-1, _FEATURES).astype(np.float32)
+    return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 
 
 def _fit_machine(examples: pa.Table) -> pa.Table:

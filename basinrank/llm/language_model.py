@@ -84,8 +84,8 @@ class LanguageModel:
         is the model's log10 probability of the whole text, and ``base_score`` that of an add-0.1 unigram model.
 
         A null or empty text is the end token alone. Rows without a ``doc_id`` are left out, a repeated one
-        counts once with its greatest text, and other columns are ignored. Only rare tokens are shuffled, so
-        the frequent ones cannot become hot keys.
+        counts once with its greatest text, and other columns are ignored. A very long text is scored whole, block
+        by block, and an empty table stays empty. Only rare tokens are shuffled, so none becomes a hot key.
         """
         kernel = partial(_score_texts, self.lexicon, self.class_totals, self.network)
         schema = "doc_id long, n_tokens long, log_counts double, log_rest double, rare array<long>"

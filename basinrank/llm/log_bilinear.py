@@ -9,6 +9,8 @@ import numpy as np
 
 from basinrank.llm.arrays import sigmoid
 
+_UNITS_AT_ONCE = 2**14
+
 
 @dataclass(frozen=True)
 class Training:
@@ -112,9 +114,14 @@ class Network:
     def log_probabilities(self, contexts: np.ndarray, units: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
         """Natural logs of the units' probabilities in their contexts, exactly normalised over all units."""
         last, second_last, outputs, offsets = self._terms()
-        predicted = last.take(contexts[:, 0], axis=0) + second_last.take(contexts[:, 1], axis=0)
-        logits = np.einsum("ij,ij->i", predicted, outputs.take(units, axis=0)) + offsets[units]
-        return logits - log_normalisers[contexts[:, 0], contexts[:, 1]]
+        logs = np.empty(len(units), np.float32)
+        for start in range(0, len(units), _UNITS_AT_ONCE):
+            block = slice(start, start + _UNITS_AT_ONCE)
+            before, earlier = contexts[block].T
+            predicted = last.take(before, axis=0) + second_last.take(earlier, axis=0)
+            logits = np.einsum("ij,ij->i", predicted, outputs.take(units[block], axis=0)) + offsets[units[block]]
+            logs[block] = logits - log_normalisers[before, earlier]
+        return logs
 
     def _terms(self) -> tuple[np.ndarray, ...]:
         """What each unit predicts from either position, the target vectors, and the logits without a context."""

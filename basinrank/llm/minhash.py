@@ -116,8 +116,9 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     shingles have a Jaccard similarity of ``min_percent`` or more. ``component_id`` is the smallest id that
     links lead to, and that document is the one kept.
 
-    A null or wordless text has no shingles and no links. Rows without a ``doc_id`` are left out, a repeated
-    one counts once with its greatest text, and other columns are ignored.
+    A null or wordless text has no shingles and no links, and a very long one counts with all of them. Rows without
+    a ``doc_id`` are left out, a repeated one counts once with its greatest text, and other columns are ignored. An
+    empty table stays empty.
     """
     return _classes(identified(docs.select("doc_id", text_bytes())), minhash)
 

@@ -83,7 +83,8 @@ def score_quality(
     document is ``kept`` from 0.5 upwards.
 
     A null text, host or path counts as empty. Every row gets a result and a vote, also with a null or repeated
-    ``doc_id``. Other columns are ignored. Only sums per site are shuffled, and large sites are joined in lanes.
+    ``doc_id``. A very long text is judged whole, other columns are ignored, and an empty table stays empty. Only
+    sums per site are shuffled, and large sites are joined in lanes.
     """
     known = F.lit(None) if label is None else label
     site = [or_default(part.cast("string"), "").alias(name) for name, part in (("host", host), ("path", path))]
@@ -176,11 +177,7 @@ def _log_odds(probability: Column) -> Column:
 
 def _form_features(texts: Sequence[bytes]) -> np.ndarray:
     """Measures between 0 and 1 that suit any language, and their square roots, which stress small shares."""
-    characters, words = Characters.of(texts), Words.of([text.lower() for text in texts])
-    kinds = characters.translate(_character_kind, np.uint8)
-    shares = [
-        group_sums(kinds == kind, characters.bounds) / np.diff(characters.bounds) for kind in range(_CHARACTER_KINDS)
-    ]
+    shares, words = _character_shares(Characters.of(texts)), Words.of([text.lower() for text in texts])
     lengths, hashes, n_words = words.ends - words.starts, words.hashes(), np.maximum(words.counts, 1)
     measures = np.column_stack(
         [
@@ -197,6 +194,11 @@ def _form_features(texts: Sequence[bytes]) -> np.ndarray:
     return np.hstack((measures, np.sqrt(measures)))
 
 
+def _character_shares(characters: Characters) -> list[np.ndarray]:
+    kinds, sizes = characters.translate(_character_kind, np.uint8), np.diff(characters.bounds)
+    return [group_sums(kinds == kind, characters.bounds) / sizes for kind in range(_CHARACTER_KINDS)]
+
+
 def _character_kind(character: str) -> int:
     """Capital, other letter, digit, white space, ordinary punctuation, exclamation, other mark, or anything else."""
     category = unicodedata.category(character)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,9 @@ from basinrank.llm.arrays import bounds_of, chain, mix, ragged
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _NGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
-_NGRAM_BLOCK = 2**20
+_WHITE_SPACE = re.compile(rb"\s")
+# Temporary arrays are several times the size of their text, so a long one is worked on in blocks.
+_CHARACTER_BLOCK, _SPAN_BLOCK = 2**20, 2**16
 
 
 def decode(text: bytes) -> str:
@@ -20,8 +23,27 @@ def decode(text: bytes) -> str:
     return text.decode("utf-8", "replace")
 
 
-def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty span of ``data``, which is read eight bytes at a time."""
+def whole_word_parts(text: bytes, size: int) -> Iterator[bytes]:
+    """Parts that end at the first ASCII white space after so many bytes."""
+    start = 0
+    while space := _WHITE_SPACE.search(text, start + size):
+        yield text[start : space.start()]
+        start = space.start()
+    yield text[start:]
+
+
+def hash_spans(data: bytes | np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of ``data``. The spans must be in order."""
+    data, hashes = memoryview(data), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPAN_BLOCK):
+        block, offset = slice(first, first + _SPAN_BLOCK), starts[first]
+        edges = ((edge[block] - offset) * data.itemsize for edge in (starts, ends))
+        hashes[block] = _hash_bytes(data[offset : ends[block][-1]].tobytes(), *edges)
+    return hashes
+
+
+def _hash_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Spans are read eight bytes at a time."""
     eights = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
     def hashed(offsets: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
@@ -85,25 +107,28 @@ def windows(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Characters:
-    """Code points. Text ``i``, with a space at either end, lies between ``bounds[i]`` and ``bounds[i + 1]``."""
+    """Decoded texts. Text ``i``, with a space at either end, lies between ``bounds[i]`` and ``bounds[i + 1]``."""
 
-    codes: np.ndarray
+    joined: str
     bounds: np.ndarray
-    alphabet: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> Characters:
         """Decode at least one text."""
         padded = [f" {decode(text)} " for text in texts]
-        codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-        alphabet = np.concatenate((np.arange(128), np.flatnonzero(np.bincount(codes[codes >= 128]))))
-        return cls(codes, bounds_of([len(text) for text in padded]), alphabet)
+        return cls("".join(padded), bounds_of([len(text) for text in padded]))
 
     def translate(self, convert: Callable[[str], int], dtype: type = np.uint32) -> np.ndarray:
-        """``convert`` of every character; it is called once for each distinct one."""
-        table = np.zeros(self.alphabet[-1] + 1, dtype)
-        table[self.alphabet] = [convert(chr(code)) for code in self.alphabet]
-        return table.take(self.codes)
+        """``convert`` of every character; it is called once for each distinct one of a block."""
+        converted = np.empty(len(self.joined), dtype)
+        for start in range(0, len(converted), _CHARACTER_BLOCK):
+            block = slice(start, start + _CHARACTER_BLOCK)
+            codes = np.frombuffer(self.joined[block].encode("utf-32-le"), "<u4")
+            alphabet = np.concatenate((np.arange(128), np.flatnonzero(np.bincount(codes[codes >= 128]))))
+            table = np.zeros(alphabet[-1] + 1, dtype)
+            table[alphabet] = [convert(chr(code)) for code in alphabet]
+            converted[block] = table.take(codes)
+        return converted
 
 
 def lower_code(character: str) -> int:
@@ -114,13 +139,15 @@ def lower_code(character: str) -> int:
 def hashed_ngrams(codes: np.ndarray, bounds: np.ndarray, orders: Sequence[int], bits: int) -> Iterator[np.ndarray]:
     """``text << bits | bucket`` for every n-gram of the given ``orders`` within one text, in blocks."""
     dtype = np.min_scalar_type(len(bounds) << bits | 2**31)
-    texts = np.repeat(np.arange(len(bounds) - 1, dtype=dtype) << bits, np.diff(bounds))
-    for start in range(0, len(codes), _NGRAM_BLOCK):
-        hashes = np.ones(min(_NGRAM_BLOCK, len(codes) - start), np.uint32)
+    numbers = np.arange(len(bounds) - 1, dtype=dtype) << bits
+    for start in range(0, len(codes), _CHARACTER_BLOCK):
+        block = codes[start : start + _CHARACTER_BLOCK + max(orders) - 1]
+        texts = np.repeat(numbers, np.diff(bounds.clip(start, start + len(block))))
+        hashes = np.ones(min(_CHARACTER_BLOCK, len(block)), np.uint32)
         for order in range(1, max(orders) + 1):
-            last = slice(start + order - 1, start + order - 1 + _NGRAM_BLOCK)
-            hashes = (hashes[: len(codes[last])] ^ codes[last]) * _NGRAM_MULTIPLIER
+            last = slice(order - 1, order - 1 + _CHARACTER_BLOCK)
+            hashes = (hashes[: len(block[last])] ^ block[last]) * _NGRAM_MULTIPLIER
             if order in orders:
-                text = texts[start : start + len(hashes)]
+                text = texts[: len(hashes)]
                 yield (text | hashes >> (32 - bits))[text == texts[last]]
             hashes ^= hashes >> 15

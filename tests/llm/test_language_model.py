@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from basinrank.llm.language_model import LanguageModel
+from basinrank.llm.language_model import LanguageModel, _tokens
 from basinrank.llm.log_bilinear import Training
 from tests.llm.corpora import ODD_TEXTS, documents, made_up_words, odd_documents, words_of
 from tests.support import keyed
@@ -63,6 +63,18 @@ def test_the_probabilities_of_all_units_and_of_the_tokens_in_a_class_add_up_to_o
     np.testing.assert_allclose(masses[: len(model.class_totals)] + 0.1, model.class_totals)
 
 
+def test_a_score_is_the_sum_of_plain_softmax_probabilities(spark, model):
+    network, counts, text = model.network, dict(model.counts.collect()), f"{patterned(1001)} unheard-of"
+    inputs, outputs, positions, biases = network.views(network.parameters.astype(float))
+    tokens = _tokens([text.encode()])[0]
+    expected, history = 0.0, [len(biases)] * 2
+    for token, unit in zip(tokens.tolist(), model.lexicon.look_up(tokens)[0].tolist()):
+        weights = np.exp(outputs @ (inputs[history].ravel() @ positions) + biases + network.log_frequencies)
+        share = (counts.get(token, 0) + 0.1) / model.class_totals[unit] if unit < len(model.class_totals) else 1
+        expected, history = expected + math.log10(weights[unit] / weights.sum() * share), [unit, history[0]]
+    assert model.score(documents(spark, [text])).first().score == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_partitioning_does_not_change_the_model(spark, model):
     again = LanguageModel.fit(documents(spark, [patterned(seed) for seed in range(300)]).repartition(5), SMALL)
     np.testing.assert_allclose(again.network.parameters, model.network.parameters, atol=1e-4)
