@@ -20,16 +20,22 @@ def labelled_texts(examples: DataFrame, label: str) -> DataFrame:
     return examples.select(text_bytes(), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
 
 
-def fit_logistic(examples: DataFrame, size: int, penalty: float, standardise: bool) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    examples: DataFrame, size: int, penalty: float, standardise: bool, balance: bool = False
+) -> tuple[np.ndarray, float]:
     """Weights and intercept for ``features``, vectors of that ``size``, and ``label``.
 
     ``penalty`` is the precision of a Gaussian prior on the weights, so it matters less as examples accumulate.
-    Unless both labels occur, the weights are zero and the intercept gives the smoothed share of ones.
+    With ``balance`` the examples of either label count half. Unless both labels occur, the weights are zero and
+    the intercept gives the smoothed share of ones.
     """
     examples = pin_table(examples)
     rows, ones = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if size == 0 or ones in (0, rows):
         return np.zeros(size), math.log((ones + 1) / (rows - ones + 1))
     regression = LogisticRegression(regParam=penalty / rows, standardization=standardise, maxIter=60, tol=1e-4)
+    if balance:
+        alike = F.when(F.col("label") == 1, ones).otherwise(rows - ones)
+        examples, regression = examples.withColumn("weight", rows / 2 / alike), regression.setWeightCol("weight")
     model = regression.fit(examples.repartition(math.ceil(rows / _ROWS_PER_TASK)))
     return model.coefficients.toArray(), model.intercept

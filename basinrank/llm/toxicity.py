@@ -1,6 +1,7 @@
 """Toxicity by a linear classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-This is the model of Wang and Manning (2012) with a logistic loss, so that scores are probabilities.
+This is the model of Wang and Manning (2012) with a logistic loss. Toxic texts are rare, and missing one costs more
+than a false alarm, so both labels get the same total weight: a score is a probability at even prior odds.
 """
 
 from __future__ import annotations
@@ -26,15 +27,13 @@ from basinrank.sources.scratch import pin_table
 
 _HASH_BITS = 22
 _BUCKET_MASK = 2**_HASH_BITS - 1
-# With few examples no n-gram is beyond doubt. So many are then kept on weaker evidence.
-_MIN_FEATURES, _LEAST_EVIDENCE = 64, 3.0
 # A task passes on one count per n-gram that it has seen, so it should see many texts.
 _TEXTS_PER_COUNT = 10_000
 
 
 @dataclass(frozen=True)
 class NgramFeatures:
-    """The hashed n-grams that tell the labels apart best. One that a text has counts with its log-count ratio."""
+    """The hashed n-grams that tell the labels apart. One that a text has counts with its log-count ratio."""
 
     orders: Sequence[int]
     buckets: np.ndarray
@@ -73,15 +72,14 @@ class ToxicityClassifier:
         cls,
         examples: DataFrame,
         label: str = "toxic",
-        orders: Sequence[int] = (3, 5, 7),
-        max_features: int = 2**12,
-        min_evidence: float = 4.0,
-        penalty: float = 4.0,
+        orders: Sequence[int] = (4, 6, 8),
+        min_evidence: float = 3.5,
+        penalty: float = 200.0,
     ) -> ToxicityClassifier:
         """Learn from the whole ``text`` of all ``examples`` whose ``label`` is 0 or 1.
 
-        The features are the strongest n-grams: at most ``max_features``, and beyond the first few only those whose
-        ratio lies ``min_evidence`` standard errors from zero. Without both labels, every text gets the base rate.
+        The features are all n-grams whose ratio lies ``min_evidence`` standard errors from zero. They are hashed
+        into four million buckets, which bounds the model. Without both labels, every text gets the base rate.
         """
         # Unless the examples are written first, the few counting tasks would scan the whole corpus for them.
         examples = pin_table(labelled_texts(examples, label))
@@ -89,20 +87,20 @@ class ToxicityClassifier:
         gathered = examples.coalesce(max(math.ceil(sum(totals) / _TEXTS_PER_COUNT), 1))
         counts = map_batches(gathered, partial(_count_ngrams, orders), "bucket long, clean long, toxic long")
         counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        plausible = _log_count_ratios(counts, *totals).where(F.col("evidence") >= min(min_evidence, _LEAST_EVIDENCE))
-        ranked = plausible.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
-        features = ranked[: max(np.count_nonzero(ranked["evidence"].to_numpy() >= min_evidence), _MIN_FEATURES)]
+        evident = _log_count_ratios(counts, *totals).where(F.col("evidence") >= min_evidence)
+        features = evident.drop("evidence").toArrow().sort_by("bucket")
         scaled = NgramFeatures(tuple(orders), features["bucket"].to_numpy(), features["ratio"].to_numpy())
 
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         vectors = map_batches(examples, scaled.vectors, schema)
-        return cls(scaled, *fit_logistic(vectors, features.num_rows, penalty, standardise=False))
+        return cls(scaled, *fit_logistic(vectors, features.num_rows, penalty, standardise=False, balance=True))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole text is toxic, and ``predicted``, 1 from 0.5 upwards.
 
-        Nothing is shuffled. A null text counts as empty and gets the score of a text without any feature.
-        Every row is kept, repeated or not; columns of the two names are replaced.
+        Nothing is shuffled. A null text counts as empty and gets the score of a text without any feature; a very
+        long one is read block by block. Every row is kept, repeated or not; columns of the two names are replaced,
+        and an empty table stays empty.
         """
         features, effects, intercept = self.features, self.features.ratios * self.weights, self.intercept
 

@@ -7,6 +7,7 @@ import runpy
 import subprocess
 import sys
 import zlib
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +26,10 @@ from tests.support import assert_same_table
 TABLES = ("documents", "labels", "benchmark", "embeddings")
 
 
+def in_fold(doc_id: int, folds: int, remainder: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % folds == remainder
+
+
 @pytest.fixture(scope="module")
 def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
@@ -55,20 +60,46 @@ def test_a_job_gives_the_result_of_its_sql(spark, job, statement, data, request)
 
 
 @pytest.mark.parametrize(
-    ("job", "truth", "is_right"),
+    ("job", "fold", "truth", "is_right"),
     [
-        (queries.quality_scores, "labels", "kept = (quality = 1)"),
-        (queries.language_predictions, "documents", "lang_pred = lang"),
-        (queries.toxicity_scores, "labels", "predicted = toxic"),
-        (queries.language_model_scores, "documents", "score > base_score"),
+        (queries.quality_scores, (5, 0), "labels", "kept = (quality = 1)"),
+        (queries.language_predictions, (4, 2), "documents", "lang_pred = lang"),
+        (queries.toxicity_scores, (5, 0), "labels", "predicted = toxic"),
+        (queries.language_model_scores, (10, 0), "documents", "score > base_score"),
     ],
     ids=["quality", "language", "toxicity", "likelihood"],
 )
-def test_held_out_accuracy(spark, sample_dir, job, truth, is_right):
-    held_out = job(spark, sample_dir).where("held_out").join(queries.read_table(spark, sample_dir, truth), "doc_id")
+def test_held_out_accuracy(spark, sample_dir, job, fold, truth, is_right):
+    rows = job(spark, sample_dir)
+    assert all(row.held_out == in_fold(row.doc_id, *fold) for row in rows.collect())
+    held_out = rows.where("held_out").join(queries.read_table(spark, sample_dir, truth), "doc_id")
     assert held_out.agg(F.avg(F.expr(is_right).cast("int"))).first()[0] > 0.93
 
 
+def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    rows = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(rows.where("held_out").groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.88 and flagged[0] <= 0.01
+
+
+@pytest.mark.parametrize(
+    ("job", "fold", "table", "wrong"),
+    [
+        (queries.quality_scores, (5, 0), "labels", {"quality": 0}),
+        (queries.toxicity_scores, (5, 0), "labels", {"toxic": 1}),
+        (queries.language_predictions, (4, 2), "documents", {"lang": "xx"}),
+    ],
+    ids=["quality", "toxicity", "language"],
+)
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path, job, fold, table, wrong):
+    for name in ("documents", "labels"):
+        given = pq.read_table(f"{sample_dir}/{name}.parquet")
+        rows = [row | wrong if name == table and in_fold(row["doc_id"], *fold) else row for row in given.to_pylist()]
+        pq.write_table(pa.Table.from_pylist(rows, given.schema), tmp_path / f"{name}.parquet")
+    assert_same_table(job(spark, str(tmp_path)), job(spark, sample_dir))
+
+
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, sample_dir):
     def passages(text: str) -> set[tuple]:
         words = "".join(character if character.isalnum() else " " for character in text.lower()).split()
