@@ -26,6 +26,7 @@ from basinrank.llm.substrings import remove_repeated_passages
 from basinrank.llm.tokenization import Vocabulary, count_tokens
 from basinrank.llm.toxicity import ToxicityClassifier
 from basinrank.operators.lookup import join_sparse
+from basinrank.session import limit_transfers
 from basinrank.sources import files
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -35,7 +36,8 @@ ANCHOR_STRIDE = 50
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The Parquet table of that name."""
+    """The Parquet table of that name. Every job starts here, so this also limits the session's Arrow batches."""
+    limit_transfers(spark)
     return spark.read.parquet(files.require(spark, files.join(input_dir, f"{name}.parquet"), f"the {name}"))
 
 
