@@ -2,48 +2,63 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All but the last
 return the columns that they were given. A stage follows its operator's rules for nulls and repeated rows: null
-and letterless texts go in the first, and rows with a null or repeated ``doc_id`` are settled in the second. An
-empty table stays empty.
+and letterless texts go in the first, and rows with a null or repeated ``doc_id`` are settled in the second. A
+stage can be run by itself, so each limits the Arrow batches of a session that has no limit of its own.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinrank.llm.decontamination import drop_contaminated
-from basinrank.llm.language_id import UNDETERMINED, LanguageIdentifier
+from basinrank.llm.language_id import LanguageIdentifier
 from basinrank.llm.minhash import drop_near_duplicates
 from basinrank.llm.packing import cut_pieces, pack_pieces
 from basinrank.llm.queries import PACKING_VOCABULARY, read_table
 from basinrank.llm.substrings import remove_repeated_passages
 from basinrank.llm.tokenization import Vocabulary
-from basinrank.sources.scratch import pin_table
+from basinrank.session import limit_transfers
+from basinrank.sources.scratch import pin_result, release
 
-# A text that is half one language and half another scores about 0.5, and should stay.
-MIN_LANGUAGE_SCORE = 0.4
+# A text that is half one language and half another gets about 0.5 in either, and should stay.
+MIN_LANGUAGE_SCORE = MIN_KNOWN_LETTERS = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own tags, and drop the texts that are clearly in none of them.
+    """Learn the languages from the documents' own tags, and drop the texts that fit none or have another script.
 
-    If no document is tagged, there is nothing to judge by, and only the texts without letters go.
+    If no document is tagged, there is nothing to judge by, and only the texts without letters go. Texts of any
+    length are judged whole, columns of any name are kept, and an empty table stays empty.
     """
+    limit_transfers(spark)
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     predicted = identifier.predict(_shielded(docs))
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    is_known = (F.col("known_share") >= MIN_KNOWN_LETTERS) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restored(predicted.where(is_known), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents whose five-word shingles are at least 80% similar, keep the first."""
+    """Of the documents whose five-word shingles are at least 80% similar, keep the one with the smallest id.
+
+    Null and empty texts all stay. Texts of any length are compared whole, columns of any name are kept, and an
+    empty table stays empty.
+    """
+    limit_transfers(spark)
     return _restored(drop_near_duplicates(_shielded(docs)), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the 50-word passages of earlier documents, update ``n_chars``, and drop what loses all its words."""
+    """Cut out the 50-word passages of earlier documents, update ``n_chars``, and drop what loses all its words.
+
+    Null and empty texts all stay. Texts of any length are searched whole, columns of any name are kept, and an
+    empty table stays empty.
+    """
+    limit_transfers(spark)
     shielded = _shielded(docs)
     is_cut = F.col("n_removed") > 0
     remaining = remove_repeated_passages(shielded).where(~is_cut | (F.col("n_removed") < F.col("n_words")))
@@ -55,12 +70,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``."""
+    """Drop the documents that hold an item of the folder's ``benchmark``.
+
+    Null and empty texts all stay. Texts of any length are searched whole, columns of any name are kept, and an
+    empty table stays empty.
+    """
+    limit_transfers(spark)
     return _restored(drop_contaminated(_shielded(docs), read_table(spark, sf_dir, "benchmark")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece, with its ids, a place in a sequence of 2,048 tokens."""
+    """Tokenise the documents, and give each piece, with its ids, a place in a sequence of 2,048 tokens.
+
+    A null or empty text is the end token alone, and a very long one becomes many pieces. Other columns are
+    ignored whatever their names, and an empty table has no pieces.
+    """
+    limit_transfers(spark)
     return pack_pieces(cut_pieces(docs, Vocabulary.load(PACKING_VOCABULARY)))
 
 
@@ -74,10 +99,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
+    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read back.
+
+    Once a stage's result is there, its working tables and the result before it are deleted. Only the last stays.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = pin_table(stage(spark, docs, sf_dir))
+        kept = pin_result(spark, partial(stage, spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
 
 
