@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basinrank.operators import lookup
-from basinrank.sources.scratch import pin_table
+from basinrank.sources.scratch import checkpoint_dir, pin_table
 from basinrank.sources.summaries import summary_frame
 from tests.llm.corpora import odd_documents, prose
 from tests.llm.test_tokens import library_encoder
@@ -47,7 +50,10 @@ def any_lookup_size(request, monkeypatch):
 
 
 def test_each_stage_takes_effect_in_the_packed_ids(spark, folder, any_lookup_size):
+    scratch = Path(urlparse(checkpoint_dir(spark)).path)
+    before = set(scratch.iterdir())
     packed = keyed(corpus_pipeline.run(spark, folder), "ids", key="doc_id")
+    assert len(set(scratch.iterdir()) - before) == 1
     left = {0: TEXTS[0], 1: TEXTS[1], 2: TEXTS[2], 7: f"{prose(7, 100)} before after"}
     encode = library_encoder("word_bpe_49k.json")
     assert {doc_id: np.frombuffer(ids, "<u4").tolist() for doc_id, ids in packed.items()} == {
@@ -74,6 +80,15 @@ def test_odd_rows_keep_their_columns_through_every_stage(spark, folder, any_look
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == {-(2**63), 4, 6, 7, 8, 9, 11, 12}
 
 
+@pytest.mark.parametrize("languages", [("fi",), ("fi", "es")])
+def test_an_unknown_script_goes_even_under_a_known_tag(spark, folder, languages):
+    arabic, styles = "النهر يجري إلى البحر " * 5, {"fi": {}, "es": {"syllables": FOREIGN}}
+    rows = [(prose(seed, 30, **styles[lang]), lang) for lang in languages for seed in range(150)]
+    rows += [(arabic, None), (f"{arabic} ka", "fi"), (f"{prose(0, 60)} {arabic}", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, summary_frame(spark, rows, "text string, lang string"), folder)
+    assert set(rows) - set(kept.collect()) == set(rows[-3:-1])
+
+
 def test_without_language_tags_only_letterless_texts_go(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
