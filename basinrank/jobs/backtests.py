@@ -46,28 +46,47 @@ def point_in_time_inputs(spark: SparkSession, input_dir: InputDir, *, settings:
     The months are ``settings.history_months``. Only what became public before a month counts for it, so a
     restatement never reaches back. The universe and the lookups are undated.
     """
-    data, months = Inputs(spark, input_dir, settings), history.Months(*settings.history_months)
-    sectors, ratios = data.read(SECTOR_HISTORY), data.read(FUNDAMENTALS_HISTORY)
-    companies = history.monthly_profiles(data.investable_symbols, sectors, ratios, months)
-    owners = history.monthly_exposure(data.read(SITE_HISTORY), data.stress_of, months)
-    rows = data.with_defaults(companies.join(owners, ["symbol", "month"], "left")).fillna(0, ["n_sites"])
-    rows = rows.withColumns({name: zero_if_noise(name) for name in (*RATIOS, *FEATURES)})
-    return rows.select(months.start_of("month").alias("month_start"), "symbol", "sector", *RATIOS, "n_sites", *FEATURES)
+    return _dated_inputs(Inputs(spark, input_dir, settings))
 
 
 def walk_forward_backtest(
     spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train the ranker at the start of each month on the returns that had ended, and test it on that month's.
-
-    Returns per month the training size, the last date that training knew of, the rank correlation of
-    score and forward return, overall and within sectors, and the mean returns of the top and bottom
-    fifths. Every month has a row; one with under ``settings.min_backtest_rows`` of history has no metrics.
-    Each model is the full ``settings.ranker``, so this takes several times as long as training it. The
-    features come from the current, undated tables: only the returns are free of look-ahead. Writes
-    ``walk_forward_backtest.csv``.
+    """Train the ranker at the start of each month on what was known then, and test it on that month's returns.
+
+    Features come from ``point_in_time_inputs``, and a company's return from its first trading day of the month. A
+    month's model is the full ``settings.ranker``, fitted on all returns that had ended, labelled among themselves.
+    So nothing that became known later can change its scores.
+
+    Returns a row per labelled company of each month that has a model: features, return, label, score, and the
+    month's training size and metrics. Writes ``walk_forward_backtest.parquet``.
     """
     data = Inputs(spark, input_dir, settings)
-    investable = features.with_sector_scores(data.ranker_inputs.join(data.investable_symbols, "symbol", "left_semi"))
-    results = walk_forward.backtest(data.monthly_panel, investable, settings.ranker, settings.min_backtest_rows)
-    return Folder.for_output(spark, output_dir).write_csv("walk_forward_backtest", results, order=["month_start"])
+    returns = prices.per_company(prices.month_start_returns(data.investable_returns), data.price_keys)
+    returns = returns.select("month_start", "symbol", "end_date", "ret_fwd_12m")
+    panel = features.monthly_features(_dated_inputs(data)).join(returns, ["month_start", "symbol"])
+    scored = walk_forward.backtest(panel, settings.ranker)
+    return Folder.for_output(spark, output_dir).write_parquet("walk_forward_backtest", scored)
+
+
+def walk_forward_returns(
+    spark: SparkSession, input_dir: InputDir, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show month by month what an investor would have earned by following ``walk_forward_backtest``.
+
+    Returns the rank correlation of score and raw return, overall and within sectors, and the mean returns of the
+    top and bottom fifths. Writes ``walk_forward_returns.csv`` beside the backtest.
+    """
+    output = Folder.for_output(spark, output_dir)
+    months = walk_forward.monthly_returns(walk_forward_backtest(spark, input_dir, output.path, settings=settings))
+    return output.write_csv("walk_forward_returns", months, order=["month_start"])
+
+
+def _dated_inputs(data: Inputs) -> DataFrame:
+    months = history.Months(*data.settings.history_months)
+    sectors, ratios = data.read(SECTOR_HISTORY), data.read(FUNDAMENTALS_HISTORY)
+    companies = history.monthly_profiles(data.investable_symbols, sectors, ratios, months)
+    owners = history.monthly_exposure(data.read(SITE_HISTORY), data.stress_of, months)
+    rows = data.with_defaults(companies.join(owners, ["symbol", "month"], "left")).fillna(0, ["n_sites"])
+    rows = rows.withColumns({name: zero_if_noise(name) for name in (*RATIOS, *FEATURES)})
+    return rows.select(months.start_of("month").alias("month_start"), "symbol", "sector", *RATIOS, "n_sites", *FEATURES)

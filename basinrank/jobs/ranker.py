@@ -7,15 +7,13 @@ ranker, and fit one first if none is named.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinrank.jobs.inputs import InputDir, Inputs
 from basinrank.models import validation
-from basinrank.models.fitting import RAW_SCORE, side_by_side
-from basinrank.models.ranker import Ranker
+from basinrank.models.fitting import RAW_SCORE
+from basinrank.models.ranker import Ranker, Rankers
 from basinrank.plans import features, publishing, universe
 from basinrank.settings import DEFAULTS, BoostingParams, Settings
 from basinrank.sources.folder import Folder
@@ -135,15 +133,11 @@ def score_unlabelled(
 
 
 def validate_and_save(output: Folder, table: DataFrame, settings: Settings) -> DataFrame:
-    """Fit the fold models and the final one side by side, and save the final one only if all succeed."""
+    """Fit the fold models and the final one in the same passes, and save the final one only if all succeed."""
     folds = validation.sector_folds(table, settings.max_folds)
-    predictions, ranker = side_by_side(
-        output.spark,
-        [
-            partial(validation.out_of_fold, folds, lambda rows: Ranker.fit(rows, settings.ranker).score),
-            partial(Ranker.fit, table, settings.ranker),
-        ],
-    )
+    final = len(folds.sizes)
+    rankers = Rankers.fit(folds.training_sets().unionByName(table.withColumn("model", F.lit(final))), settings.ranker)
+    ranker, predictions = rankers[final], rankers.score(folds.rows, F.col("fold"))
     summary = pin(validation.summarise_folds(validation.fold_metrics(predictions)))
     metrics = summary.select(
         F.lit(table.count()).cast("long").alias("n_samples"),

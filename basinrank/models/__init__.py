@@ -1 +1,14 @@
-"""The boosted ranker and the forest scorer on MLlib, with their validation and explanation."""
+"""The boosted ranker and the forest scorer, with their validation and explanation.
+
+Spark partitions, shuffles and adds up the rows; inside a task, numpy works on a bounded share of them.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+from basinrank import settings
+
+# Tasks carry the functions that they run, so executors need numpy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(settings)

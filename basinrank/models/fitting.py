@@ -1,67 +1,41 @@
-"""What every tree fit shares: the layout of its training rows, and running fits side by side."""
+"""What the tree models share."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Condition
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from basinrank.errors import EmptyInputError
-from basinrank.sources.scratch import pin
+from pyspark.sql import SparkSession
 
 RAW_SCORE = "ml_score_raw"
 CONCURRENT_FITS = 8
-# Every running fit caches its own binned copy of its rows. So many rows also keep a large cluster busy.
-CONCURRENT_ROWS = 50_000_000
 
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK, _USUAL_MOST_TASKS = 25_000, 2_000_000, 256
+# Inputs have ten decimals. A quarter of that step keeps thresholds clear of them, and of their rounding errors.
+_CLEARANCE = 2.5e-11
 
 Result = TypeVar("Result")
+# The same arithmetic serves numpy arrays in a task and columns across the cluster, and so gives the same digits.
+Numbers = TypeVar("Numbers")
 
-_running_rows: list[int] = []
-_turn = Condition()
-
-
-def training_set(rows: DataFrame, inputs: Column, label: str) -> tuple[DataFrame, int]:
-    """The ``features`` and ``label`` of the rows, checkpointed and laid out for many quick passes, and their number.
 
-    A tree fit runs one Spark job per tree level, so tasks must be neither tiny nor have a lineage to
-    replay. The layout depends only on the rows, not on the cluster, which makes seeded sampling repeatable.
-    """
-    examples = pin(rows.select("symbol", inputs.alias("inputs"), F.col(label).alias("label")))
-    size = examples.count()
-    if size == 0:
-        raise EmptyInputError(f"There is no row with a {label} to train on")
-    small_tasks = min(math.ceil(size / _FEWEST_ROWS_PER_TASK), _USUAL_MOST_TASKS)
-    tasks = max(2, small_tasks, math.ceil(size / _MOST_ROWS_PER_TASK))
-    laid_out = examples.repartition(tasks, "symbol").sortWithinPartitions("symbol", "label")
-    return pin(laid_out.select(array_to_vector("inputs").alias("features"), "label")), size
+def halfway(low: Numbers, high: Numbers) -> Numbers:
+    """A threshold between neighbouring values. It can round up to ``high`` only if no number lies between them."""
+    return low / 2 + high / 2 + _CLEARANCE
 
 
-@contextmanager
-def fit_slot(rows: int) -> Iterator[None]:
-    """Wait until a fit on so many rows may run beside all others of this process. Alone it always may."""
+def thresholds_between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Thresholds that ``low`` does not exceed, but ``high`` does."""
+    return np.where(halfway(low, high) < high, halfway(low, high), low)
 
-    def has_room() -> bool:
-        return len(_running_rows) < CONCURRENT_FITS and sum(_running_rows) + rows <= CONCURRENT_ROWS
 
-    with _turn:
-        _turn.wait_for(lambda: not _running_rows or has_room())
-        _running_rows.append(rows)
-    try:
-        yield
-    finally:
-        with _turn:
-            _running_rows.remove(rows)
-            _turn.notify_all()
+def as_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    """At least one list, all of one length, as the rows of a matrix."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -9,8 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinrank.functions.numeric import zero_if_noise
+from basinrank.functions.numeric import tie_value, zero_if_noise
 from basinrank.models.fitting import RAW_SCORE, side_by_side
+from basinrank.models.ranker import Rankers
 from basinrank.operators.correlation import information_coefficients, r_squared
 from basinrank.operators.lookup import size_checked
 from basinrank.operators.ordering import with_position
@@ -31,6 +32,11 @@ class Folds:
     rows: DataFrame
     sizes: list[int]
 
+    def training_sets(self) -> DataFrame:
+        """The rows once for each ``model`` that may learn from them. A fold's model has the fold's number."""
+        models = F.lit(list(range(len(self.sizes)))).cast("array<bigint>")
+        return self.rows.withColumn("model", F.explode(F.array_remove(models, F.col("fold")))).drop("fold")
+
 
 def sector_folds(rows: DataFrame, max_folds: int) -> Folds:
     """Deal whole sectors, the largest first, to whichever fold has the fewest rows so far.
@@ -66,6 +72,19 @@ def out_of_fold(folds: Folds, fit: Callable[[DataFrame], Scorer]) -> DataFrame:
     return reduce(DataFrame.unionByName, predictions)
 
 
+def learning_curve(folds: Folds, rankers: Rankers) -> DataFrame:
+    """Each fold's training and held-out error after every number of trees, and whether that number ``is_best``."""
+    sides = {"train": folds.training_sets(), "test": folds.rows.withColumnRenamed("fold", "model")}
+    train, test = (
+        rankers.errors_by_tree(rows).toDF("fold", "n_trees", f"n_{side}", f"{side}_mse") for side, rows in sides.items()
+    )
+    curve = pin(train.join(test, ["fold", "n_trees"]))
+    means = curve.groupBy("n_trees").agg(tie_value(F.avg("test_mse")).alias("error"))
+    (best,) = means.agg(F.min_by("n_trees", F.struct("error", "n_trees"))).first()
+    is_best = (F.col("n_trees") == F.lit(best)).alias("is_best")
+    return curve.select("fold", "n_trees", "n_train", "n_test", "train_mse", "test_mse", is_best)
+
+
 def fold_metrics(predictions: DataFrame, prediction: str = RAW_SCORE) -> DataFrame:
     """Per fold, how well ``prediction`` explains and orders ``target_rank``, overall and within sectors."""
     rows = pin(predictions.select("fold", "sector", "target_rank", prediction))

@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basinrank.models.fitting import RAW_SCORE, side_by_side
-from basinrank.models.ranker import Ranker
+from basinrank.models.fitting import RAW_SCORE
+from basinrank.models.ranker import Rankers
+from basinrank.models.validation import fold_metrics
 from basinrank.operators.correlation import information_coefficients
 from basinrank.operators.lookup import size_checked
 from basinrank.operators.ranking import dense_share, with_ranks
 from basinrank.plans import backtests, labels
 from basinrank.settings import BoostingParams
 from basinrank.sources.scratch import pin, pin_table
-from basinrank.sources.summaries import collect_summary, summary_frame
+from basinrank.sources.summaries import collect_summary
 from basinrank.sources.tables import RANKER_FEATURES
 
+_KEY = ["month_start", "symbol"]
+
 
 def known_outcomes(panel: DataFrame) -> DataFrame:
-    """The monthly returns with ``target_rank``, once for each stretch of months in which that label holds.
+    """The monthly returns with ``target`` and ``target_rank``, once for each stretch of months in which those hold.
 
     A month's labels are adjusted and ranked among those of its returns that have ended. Otherwise a return that
     ended late would leak into the others through their regression and ranks. So they change only when another
     one ends: each such cohort is computed once, and holds from ``known_from`` to before ``known_until``, if any.
     """
-    panel = panel.withColumn("first_known", F.add_months(F.trunc("end_date", "month"), 1))
+    first_known = F.add_months(F.trunc("end_date", "month"), 1).alias("first_known")
+    panel = panel.select(*_KEY, "sector", "bm", "prof", "ret_fwd_12m", first_known)
     cohorts = panel.select("month_start", F.col("first_known").alias("known_from")).distinct()
     until = F.lead("known_from").over(Window.partitionBy("month_start").orderBy("known_from"))
     members = panel.join(size_checked(cohorts.withColumn("known_until", until)), "month_start")
@@ -35,49 +36,39 @@ def known_outcomes(panel: DataFrame) -> DataFrame:
     cohort = ["month_start", "known_from"]
     adjusted = labels.rankable(labels.factor_regression(members, cohort).residuals)
     ranked = with_ranks(adjusted, {"target": {"target_rank": dense_share}}, [*cohort, "sector"])
-    return ranked.select(*cohort, "known_until", "symbol", "end_date", "target_rank")
+    return ranked.select(*_KEY, "known_from", "known_until", "target", "target_rank")
 
 
-def holds_in(month: date) -> Column:
+def holds_in(month: Column) -> Column:
     """Whether a row of ``known_outcomes`` is the label as it was known at the start of that month."""
     return (F.col("known_from") <= month) & F.coalesce(F.col("known_until") > month, F.lit(True))
 
 
-def backtest(panel: DataFrame, features: DataFrame, params: BoostingParams, min_rows: int = 1) -> DataFrame:
-    """One row for every month of the panel: what its model learnt from and how well its scores did.
+def backtest(panel: DataFrame, params: BoostingParams) -> DataFrame:
+    """Every labelled row of each month that has a model, with its score and that month's training size and metrics.
 
-    ``panel`` has one return per month and symbol, with the factors of the label regression. A month that
-    knew of fewer than ``min_rows`` returns has no model, scores nothing and has null metrics.
+    ``panel`` has, per month and symbol, the sector, the ranker's features, the factors of the label regression, and
+    a return with its ``end_date``. A month has a model once one labelled return has ended before it. All months'
+    models are fitted in the same passes, and are judged by the labels of hindsight, which cover all returns.
     """
-    spark = panel.sparkSession
-    panel, features = pin(panel), pin(features.select("symbol", *RANKER_FEATURES))
-    training = pin_table(known_outcomes(panel).join(features, "symbol"), "known_from")
-    candidates = pin_table(panel.join(features, "symbol"), "month_start")
-    months = _training_sizes(panel, training)
-
-    def score(month: date) -> DataFrame:
-        ranker = Ranker.fit(training.where(holds_in(month)), params)
-        return pin(ranker.score(candidates.where(F.col("month_start") == month)))
-
-    monthly = side_by_side(spark, [partial(score, month) for month, rows, _ in months if rows >= max(min_rows, 1)])
-    nothing = candidates.limit(0).withColumn(RAW_SCORE, F.lit(0.0))
-    outcomes = _performance(reduce(DataFrame.unionByName, monthly, nothing))
-    sizes = summary_frame(spark, months, "month_start date, n_train bigint, last_known_date date")
-    return sizes.join(outcomes, "month_start", "left").fillna(0, ["n_scored"])
-
-
-def _training_sizes(panel: DataFrame, training: DataFrame) -> list[tuple[date, int, date | None]]:
-    """Each month of the panel, with how many returns were known at its start and when the last of them ended."""
-    stretches = training.groupBy("known_from", "known_until").agg(F.count("*"), F.max("end_date"))
-    stretches, sizes = collect_summary(stretches, "stretches of months"), []
-    for (month,) in sorted(collect_summary(panel.select("month_start").distinct(), "months")):
-        known = [(rows, end) for since, until, rows, end in stretches if since <= month < (until or date.max)]
-        sizes.append((month, sum(rows for rows, _ in known), max((end for _, end in known), default=None)))
-    return sizes
-
-
-def _performance(scored: DataFrame) -> DataFrame:
-    scored = pin(scored.select("month_start", "symbol", "sector", "ret_fwd_12m", RAW_SCORE))
+    panel = pin(panel)
+    outcomes = pin_table(known_outcomes(panel).join(panel, _KEY))
+    in_hindsight = outcomes.where(F.col("known_until").isNull())
+    months = [month for (month,) in collect_summary(in_hindsight.select("month_start").distinct(), "months")]
+    training = outcomes.withColumn("month", F.explode(F.filter(F.lit(months).cast("array<date>"), holds_in)))
+    rankers = Rankers.fit(training.withColumn("model", F.unix_date("month")), params, _KEY)
+
+    sizes = training.groupBy(F.col("month").alias("month_start")).agg(F.count("*").alias("n_train"))
+    modelled = in_hindsight.join(size_checked(sizes), "month_start").withColumn("fold", F.unix_date("month_start"))
+    scored = pin(rankers.score(modelled, F.col("fold")))
+    judged = scored.join(size_checked(fold_metrics(scored)), "fold")
+    outcome = ("end_date", "ret_fwd_12m", "target", "target_rank")
+    return judged.select(*_KEY, "sector", *RANKER_FEATURES, *outcome, "n_train", RAW_SCORE, "r2", "ic", "ic_sector")
+
+
+def monthly_returns(scored: DataFrame) -> DataFrame:
+    """Per month of a ``backtest``, how its scores order the raw returns, and what its top and bottom fifths earned."""
+    scored = pin(scored.select(*_KEY, "sector", "ret_fwd_12m", RAW_SCORE))
     bottom, top = (F.max(F.when(F.col("quintile") == end, F.col("mean"))) for end in (1, backtests.QUINTILES))
     spreads = (
         backtests.quintile_returns(scored, RAW_SCORE, ["month_start"])

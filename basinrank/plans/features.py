@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basinrank.functions.factors import book_to_market, or_unknown
+from basinrank.functions.factors import book_to_market, or_unknown, profitability
 from basinrank.functions.numeric import FLAT_RANGE, clip, finite, or_default, row_mean, tie_value
 from basinrank.operators.correlation import information_coefficients
 from basinrank.operators.describe import exact_quantiles
@@ -34,18 +34,7 @@ def usable_labels(labels: DataFrame) -> DataFrame:
 
 def ranker_inputs(exposure: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """Each company's exposure and ratios, and the features that need no comparison with other companies."""
-    stress = F.col("w_stress_weighted")
-    return exposure.join(fundamentals, "symbol", "left").select(
-        "symbol",
-        or_unknown("sector").alias("sector"),
-        *EXPOSURE_MEASURES,
-        book_to_market().alias("bm"),
-        "roe",
-        "profit_margin",
-        (stress * F.col("water_vulnerability")).alias("stress_x_vuln"),
-        (stress * stress).alias("stress_sq"),
-        F.when(F.col("pct_ops_high_stress") > 0, 1.0).otherwise(0.0).alias("hs_flag"),
-    )
+    return exposure.join(fundamentals, "symbol", "left").select(*_own_features())
 
 
 def with_sector_scores(inputs: DataFrame, fitted_on: DataFrame | None = None) -> DataFrame:
@@ -53,6 +42,13 @@ def with_sector_scores(inputs: DataFrame, fitted_on: DataFrame | None = None) ->
     return with_z_scores(inputs, _SECTOR_SCORED, by=["sector"], fitted_on=fitted_on)
 
 
+def monthly_features(dated: DataFrame) -> DataFrame:
+    """The ranker's features and the label's factors from dated exposure and ratios, each month by itself."""
+    inputs = dated.select("month_start", *_own_features(), profitability().alias("prof"))
+    scored = with_z_scores(inputs, _SECTOR_SCORED, by=["month_start", "sector"])
+    return scored.select("month_start", "symbol", "sector", *RANKER_FEATURES, "bm", "prof")
+
+
 def labelled_inputs(inputs: DataFrame, labels: DataFrame) -> DataFrame:
     """The ranker inputs of the companies that have a label, with that ``target``."""
     return pin(inputs.join(usable_labels(labels), "symbol"))
@@ -134,5 +130,20 @@ def symbols_with_target(symbols: DataFrame, profiles: DataFrame) -> DataFrame:
     return kept.select("symbol")
 
 
+def _own_features() -> list[Column | str]:
+    stress = F.col("w_stress_weighted")
+    return [
+        "symbol",
+        or_unknown("sector").alias("sector"),
+        *EXPOSURE_MEASURES,
+        book_to_market().alias("bm"),
+        "roe",
+        "profit_margin",
+        (stress * F.col("water_vulnerability")).alias("stress_x_vuln"),
+        (stress * stress).alias("stress_sq"),
+        F.when(F.col("pct_ops_high_stress") > 0, 1.0).otherwise(0.0).alias("hs_flag"),
+    ]
+
+
 def _has_enough_pillar_scores(rows: DataFrame) -> bool:
     return rows.dropna(how="all", subset=PILLAR_SCORES).count() >= MIN_PILLAR_ROWS

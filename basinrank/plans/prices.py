@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basinrank.functions.numeric import finite, or_default
 from basinrank.functions.symbols import symbol_root, symbol_suffix
-from basinrank.operators.keyed import last_per_key
+from basinrank.operators.keyed import first_per_key, last_per_key
 from basinrank.operators.lookup import size_checked
 from basinrank.session import shuffle_tasks
 from basinrank.settings import PriceRules
@@ -74,6 +74,11 @@ def month_end_returns(returns: DataFrame) -> DataFrame:
     return last_per_key(with_month(returns), ["vendor_symbol", "month_start"], "trade_date")
 
 
+def month_start_returns(returns: DataFrame) -> DataFrame:
+    """Each vendor symbol's first forward return in every calendar month."""
+    return first_per_key(with_month(returns), ["vendor_symbol", "month_start"], "trade_date")
+
+
 def with_month(rows: DataFrame) -> DataFrame:
     """Add ``month_start``, the first day of the trade date's month."""
     return rows.withColumn("month_start", F.trunc("trade_date", "month"))

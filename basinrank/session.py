@@ -40,8 +40,3 @@ def limit_transfers(spark: SparkSession) -> None:
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle. Whatever splits a large group aims for that many."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def heap_bytes(spark: SparkSession) -> int:
-    """How much memory the application's own JVM may use."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

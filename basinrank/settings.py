@@ -119,26 +119,32 @@ class ExposureRules:
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Gradient-boosted regression trees with squared loss."""
+    """Gradient-boosted regression trees with squared loss, which split between up to ``bins`` ranges of an input."""
 
     trees: int = 600
     depth: int = 3
     learning_rate: float = 0.03
     subsample: float = 0.8
-    bins: int = 64
+    bins: int = 256
     seed: int = 7
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.depth < 1 or not 2 <= self.bins <= 256:
+            raise ValueError("Boosting needs at least one tree of at least one level, and from 2 to 256 bins")
+
 
 @dataclass(frozen=True)
 class ForestParams:
-    """A random regression forest. Trees grow until their leaves are small; MLlib allows no greater ``depth``."""
+    """A random regression forest. Trees grow, however deep, until no split leaves ``min_leaf_rows`` on both sides."""
 
     trees: int = 400
     min_leaf_rows: int = 3
-    depth: int = 30
-    bins: int = 32
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.min_leaf_rows < 1:
+            raise ValueError("A forest needs at least one tree, and at least one row in a leaf")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -153,8 +159,6 @@ class Settings:
     forest: ForestParams = ForestParams()
     strict_countries: bool = False
     max_folds: int = 5
-    # A month of the backtest with fewer known returns than this gets no model, and so no metrics.
-    min_backtest_rows: int = 30
     # The first and the last month for which inputs are rebuilt as they were known then.
     history_months: tuple[date, date] = (date(2020, 6, 1), date(2025, 6, 1))
     top_count: int = 100

@@ -13,15 +13,14 @@ from basinrank import MissingInputError, Settings, SummaryTooLargeError
 from basinrank.jobs import forest as jobs
 from basinrank.jobs.scoring import top_companies
 from basinrank.jobs.validation import forest_sector_cv
-from basinrank.models import explain, forest, tree_shap
-from basinrank.models.encoding import NUMERIC_INPUTS
+from basinrank.models import explain, tree_shap
+from basinrank.models.encoding import NUMERIC_INPUTS, Encoder
 from basinrank.models.explain import Explainer
-from basinrank.models.forest import ForestScorer, saved_encoder
+from basinrank.models.forest import ForestScorer
 from basinrank.models.validation import with_holdout
 from basinrank.settings import ForestParams
 from tests.support import csv_rows, json_record, keyed, listing, sql_engine, write_inputs
 
-# Enough trees for two groves of unequal size.
 SMALL_FOREST = Settings(forest=ForestParams(trees=60))
 
 
@@ -63,21 +62,51 @@ def test_holdout_depends_on_the_seed_but_not_on_the_layout(spark, large_data_pla
     assert keyed(with_holdout(rows, seed=43), "is_test") != chosen
 
 
-def test_the_standard_forest_grows_its_trees_in_full(spark, model_path):
-    assert Settings().forest == ForestParams(trees=400, min_leaf_rows=3, depth=30, seed=42)
-    groves = ForestScorer.load(spark, model_path).forest.groves
-    assert 10 < max(tree.depth for grove in groves for tree in grove.trees) < 30
+def test_the_standard_forest():
+    assert Settings().forest == ForestParams(trees=400, min_leaf_rows=3, seed=42)
 
 
-def test_a_forest_that_cannot_fit_in_memory_is_an_error(spark, sample_dir, model_path, monkeypatch):
-    monkeypatch.setattr(forest, "heap_bytes", lambda spark: 2**20)
-    with pytest.raises(SummaryTooLargeError, match="400 trees on .* rows may need"):
-        jobs.train_forest(spark, sample_dir)
+def test_a_tree_that_cannot_be_sent_to_the_tasks_is_not_explained(spark, sample_dir, model_path, monkeypatch):
     monkeypatch.setattr(explain, "MAX_TREE_SET_BYTES", 100)
     with pytest.raises(SummaryTooLargeError, match="too large to explain"):
         jobs.shap_global(spark, sample_dir, model_path=model_path)
 
 
+def test_every_score_can_be_audited_from_the_tree_table(spark, sample_dir, model_path, companies):
+    table = jobs.forest_tree_table(spark, sample_dir, model_path=model_path).collect()
+    nodes, encoder = {(node.tree, node.node): node for node in table}, Encoder.load(spark, model_path)
+    children = {key: [nodes[key[0], n] for n in node[5:7]] for key, node in nodes.items() if node.feature is not None}
+    assert sorted(child[:2] for pair in children.values() for child in pair) == sorted(key for key in nodes if key[1])
+    for key, pair in children.items():
+        samples = sum(child.n_samples for child in pair)
+        mean = sum(child.n_samples * child.value for child in pair) / samples
+        variance = sum(child.n_samples * (child.variance + (child.value - mean) ** 2) for child in pair) / samples
+        assert nodes[key][-3:] == pytest.approx((samples, mean, variance), abs=1e-8)
+        assert all(child.depth == nodes[key].depth + 1 and child.n_samples >= 3 for child in pair)
+    assert np.median([node.n_samples for node in table if node.feature is None]) < 12
+    assert {nodes[tree, 0].n_samples for tree in range(60)} == {companies["is_test"].eq(False).sum()}
+
+    for company in companies.fillna(encoder.medians | {"sector": encoder.commonest_sector}).to_dict("records"):
+        inputs, votes = company | {f"sector={company['sector']}": 1}, []
+        for node in (nodes[tree, 0] for tree in range(60)):
+            while node.feature is not None:
+                node = children[node[:2]][inputs.get(node.feature, 0) > node.threshold]
+            votes.append(node.value)
+        assert company["ml_score_raw"] == pytest.approx(np.mean(votes), rel=1e-12)
+
+
+def test_a_rows_inputs_do_not_grow_with_the_number_of_sectors(spark, large_data_plans):
+    sector = F.format_string("sector %05d", F.when(F.col("id") < 6000, F.col("id")).otherwise(4321))
+    rows = spark.range(6100).select(F.col("id").cast("string").alias("symbol"), sector.alias("sector"))
+    rows = rows.withColumns(dict.fromkeys(NUMERIC_INPUTS, F.lit(1.0)))
+    rows = rows.withColumn("y_target", (F.col("sector") == "sector 04321").cast("double"))
+    scorer = ForestScorer.fit(rows, ForestParams(trees=2))
+    unseen = rows.replace("sector 00007", "new").where("symbol in ('7', '5999')")
+    assert keyed(scorer.encoder.with_inputs(unseen), "numbers", "hot") == {"7": ([1] * 9, -1), "5999": ([1] * 9, 6008)}
+    assert {node.feature for node in scorer.tree_table().collect()} == {"sector=sector 04321", None}
+    assert scorer.score(rows).where("ml_score_raw = y_target").count() == 6100
+
+
 def test_metrics_are_those_of_the_saved_model_on_the_held_out_rows(trained, companies):
     test = companies[companies["is_test"].eq(True)]
     r2 = 1 - ((test["y_target"] - test["ml_score_raw"]) ** 2).mean() / test["y_target"].var(ddof=0)
@@ -87,9 +116,9 @@ def test_metrics_are_those_of_the_saved_model_on_the_held_out_rows(trained, comp
 
 
 def test_fill_values_come_from_the_training_rows_only(spark, model_path, companies):
-    training, encoder = companies[companies["is_test"].eq(False)], saved_encoder(spark, model_path)
+    training, encoder = companies[companies["is_test"].eq(False)], Encoder.load(spark, model_path)
     assert encoder.medians == pytest.approx(training[list(NUMERIC_INPUTS)].median().to_dict())
-    assert encoder.levels == sorted(training["sector"].dropna().unique())
+    assert keyed(encoder.levels, "sector", key="level") == dict(enumerate(sorted(training["sector"].dropna().unique())))
     assert encoder.commonest_sector == training["sector"].mode()[0]
 
 
@@ -156,7 +185,7 @@ def test_tree_shap_matches_the_definition(spark, model_path, batch_size):
     explainer = Explainer.load(spark, model_path)
     rng, (trees,) = np.random.default_rng(8), explainer.tree_sets()
     for nodes in sorted(trees, key=lambda tree: len(set(tree["feature"])))[:2]:
-        inputs = np.zeros((len(explainer.encoder.input_names), batch_size))
+        inputs = np.zeros((explainer.scorer.encoder.input_table().count(), batch_size))
         for feature in set(nodes["feature"]) - {-1}:
             thresholds = nodes["threshold"][nodes["feature"] == feature]
             inputs[feature] = rng.choice(thresholds, batch_size) + rng.choice([0, 0.01], batch_size)
@@ -165,7 +194,16 @@ def test_tree_shap_matches_the_definition(spark, model_path, batch_size):
         for case in (0, -1):
             np.testing.assert_allclose(totals[:, case], shapley_by_definition(nodes, inputs[:, case]), atol=1e-9)
     knowing_nothing = np.mean([worth(nodes, None, ()) for nodes in trees])
-    assert explainer.base_value == pytest.approx(explainer.label_mean + knowing_nothing)
+    assert explainer.base_value == pytest.approx(knowing_nothing)
+
+
+def test_contributions_add_up_along_a_path_of_very_many_inputs():
+    # A chain that sets one input after the other apart, as a tree does with many sectors.
+    rows = [row for n in range(80) for row in ((n, 2 * n + 2, 2 * n + 1, 0.5, 0, 81 - n), (-1, -1, -1, 0, n, 1))]
+    nodes = np.rec.fromrecords([*rows, (-1, -1, -1, 0, 80, 1)], names="feature, left, right, threshold, value, weight")
+    inputs, totals = np.eye(80, 81), np.zeros((80, 81))
+    tree_shap.add_contributions(np.asarray(nodes), inputs, totals)
+    np.testing.assert_allclose(40 + totals.sum(axis=0), range(81), atol=1e-9)
 
 
 def test_contributions_add_up_to_every_score_and_average_to_the_importances(spark, sample_dir, model_path, companies):

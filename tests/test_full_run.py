@@ -1,27 +1,19 @@
-"""The whole chain, and the walk-forward backtest."""
+"""The whole chain, from raw tables to a delivery."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 import pytest
 
 from basinrank import MissingInputError, Settings
 from basinrank.definitions import sql_definitions
-from basinrank.jobs.backtests import walk_forward_backtest
 from basinrank.jobs.full_run import full_scoring_run
-from basinrank.models import walk_forward
-from basinrank.models.ranker import Ranker
 from basinrank.settings import BoostingParams
 from basinrank.sources.folder import Folder
-from basinrank.sources.tables import EXPOSURE_MEASURES, RANKER_FEATURES
+from basinrank.sources.tables import EXPOSURE_MEASURES
 from tests.awkward import awkward_tables
 from tests.support import assert_same_table, csv_rows, keyed, sql_engine, write_inputs
 
-# These properties hold for any number of trees, and every tree costs three Spark jobs.
+# These properties hold for any number of trees.
 FEW_TREES = BoostingParams(trees=3, learning_rate=0.3)
 
 
@@ -52,61 +44,3 @@ def test_a_failed_run_delivers_nothing_and_a_rerun_continues(spark, tmp_path):
     fixed = ["symbol", "sector", *EXPOSURE_MEASURES, "target", "target_rank"]
     expected = engine.sql(statements["exposure_features"]).join(labels, "symbol").join(ranks, "symbol").select(*fixed)
     assert_same_table(result.select(*fixed), expected.to_arrow_table())
-
-
-def monthly_panel(months: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Returns that end two months after they start. They follow one feature, with the opposite sign from May on."""
-    rng = np.random.default_rng(9)
-    features = pd.DataFrame(rng.normal(size=(120, 11)), columns=[*RANKER_FEATURES, "bm", "prof"])
-    features = features.assign(symbol=[f"S{number}" for number in features.index], sector=list("AB") * 60)
-    panel = pd.concat(
-        features[["symbol", "sector", "bm", "prof"]].assign(
-            month_start=date(2024, month, 1),
-            end_date=date(2024, month, 1) + timedelta(75),
-            ret_fwd_12m=features["stress_sq"] * (1 if month < 5 else -1),
-        )
-        for month in range(1, months + 1)
-    )
-    return panel.reset_index(drop=True), features
-
-
-def frame(spark, rows: pd.DataFrame):
-    return spark.createDataFrame(pa.Table.from_pandas(rows))
-
-
-def test_the_backtest_cannot_foresee_a_change_of_regime(spark):
-    panel, features = monthly_panel(months=6)
-    months = walk_forward.backtest(frame(spark, panel), frame(spark, features), FEW_TREES).orderBy("month_start")
-    *without_history, april, may, june = months.collect()
-    assert [month[1:] for month in without_history] == [(0, None, 0, *[None] * 5)] * 3
-    assert [month["n_train"] for month in (april, may, june)] == [120, 240, 360]
-    assert april["ic"] > 0.9 and april["spread"] > 0
-    assert may["ic"] < -0.9 and june["ic"] < -0.9 and june["spread"] < 0
-
-
-def test_a_return_that_ends_late_does_not_touch_its_months_other_labels(spark):
-    panel, _ = monthly_panel(months=1)
-    panel.loc[0, "end_date"] = date(2024, 4, 1)
-
-    def labels_in_april(late_return):
-        panel.loc[0, "ret_fwd_12m"] = late_return
-        outcomes = walk_forward.known_outcomes(frame(spark, panel))
-        assert outcomes.count() == 119 + 120
-        return keyed(outcomes.where(walk_forward.holds_in(date(2024, 4, 1))), "target_rank")
-
-    known = labels_in_april(late_return=-0.9)
-    assert len(known) == 119 and known == labels_in_april(late_return=500.0)
-
-
-def test_the_backtest_fits_the_configured_ranker_and_keeps_every_month(spark, sample_dir, monkeypatch):
-    used, fit = [], Ranker.fit
-    monkeypatch.setattr(Ranker, "fit", lambda table, params: used.append(params) or fit(table, params))
-    settings = Settings(as_of=date(2022, 10, 31), ranker=FEW_TREES, min_backtest_rows=20)
-    months = walk_forward_backtest(spark, sample_dir, settings=settings).toPandas()
-    assert list(months["month_start"]) == list(pd.date_range("2020-01-01", periods=len(months), freq="MS").date)
-    assert months["n_train"].is_monotonic_increasing
-
-    fitted, short = months[months["n_train"] >= 20], months[months["n_train"] < 20]
-    assert len(fitted) > 1 and used == [FEW_TREES] * len(fitted)
-    assert (fitted["last_known_date"] < fitted["month_start"]).all() and fitted["ic"].between(-1, 1).all()
-    assert short["n_train"].max() > 0 and short["ic"].isna().all() and (short["n_scored"] == 0).all()

@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-import time
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from basinrank import EmptyInputError, MissingInputError, Settings
 from basinrank.jobs import ranker as jobs
-from basinrank.jobs.validation import out_of_fold_scores, sector_folds
-from basinrank.models import fitting, validation
+from basinrank.jobs.validation import out_of_fold_scores, ranker_learning_curve, sector_folds
+from basinrank.models import validation
 from basinrank.models.ranker import Ranker
 from basinrank.settings import BoostingParams
 from basinrank.sources.folder import Folder
 from basinrank.sources.tables import RANKER_FEATURES
-from tests.support import assert_same_table, csv_rows, json_record, keyed, listing, write_inputs
+from tests.support import as_if_large, assert_same_table, csv_rows, json_record, keyed, listing, write_inputs
 
-# These properties hold for any number of trees, and every tree costs three Spark jobs.
+# These properties hold for any number of trees.
 FEW_TREES = Settings(ranker=BoostingParams(trees=8, learning_rate=0.3))
 
 
@@ -66,25 +62,11 @@ def test_scores_survive_saving_and_do_not_depend_on_the_layout(spark, tmp_path):
     assert keyed(Ranker.fit(table.repartition(7), FEW_TREES.ranker).score(table), "ml_score_raw") == scores
 
 
-def test_a_large_training_set_gives_the_same_model_on_any_cluster(spark, monkeypatch):
-    table, models = planted(spark, ["A"] * 80_000), set()
-    for cores in (2, 64):
-        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        models.add(Ranker.fit(table, BoostingParams(trees=2)).model.toDebugString.partition("\n")[2])
-    assert len(models) == 1
-
-
-@pytest.mark.parametrize(("share", "most"), [(0.001, 8), (0.4, 2), (3, 1)])
-def test_nested_fits_share_one_limit_that_depends_on_their_size(spark, share, most):
-    running = []
-
-    def fit():
-        with fitting.fit_slot(int(share * fitting.CONCURRENT_ROWS)):
-            time.sleep(0.03 * most**2)
-            running.append(len(fitting._running_rows))
-
-    fitting.side_by_side(spark, [partial(fitting.side_by_side, spark, [fit] * 4)] * 3)
-    assert (len(running), max(running)) == (12, most)
+def test_a_large_training_set_gives_the_same_model_on_any_cluster(spark):
+    table, params = planted(spark, ["A"] * 80_000), BoostingParams(trees=2)
+    with as_if_large(spark):
+        elsewhere = Ranker.fit(table.repartition(13), params)
+    assert elsewhere.booster.to_table() == Ranker.fit(table, params).booster.to_table()
 
 
 def test_held_out_sectors_show_a_planted_signal_but_not_shuffled_labels(spark, tmp_path):
@@ -133,6 +115,24 @@ def test_out_of_fold_scores_cover_the_folds(spark, sample_dir):
     assert scores.corr("oof_score", "target_rank") > 0
 
 
+def test_the_learning_curve_runs_from_the_plain_mean_to_the_out_of_fold_scores(spark, sample_dir):
+    curve, scores = (job(spark, sample_dir).toPandas() for job in (ranker_learning_curve, out_of_fold_scores))
+    for fold, own in curve.sort_values("n_trees").groupby("fold"):
+        train, test = (scores[scores["fold"].eq(fold) == held_out] for held_out in (False, True))
+        first, last, mean = own.iloc[0], own.iloc[-1], train["target_rank"].mean()
+        assert list(own["n_trees"]) == list(range(601)) and (first.n_train, last.n_test) == (len(train), len(test))
+        errors = train["target_rank"] - mean, test["target_rank"] - mean, test["target_rank"] - test["oof_score"]
+        assert [first.train_mse, first.test_mse, last.test_mse] == pytest.approx([(e**2).mean() for e in errors])
+        assert own["train_mse"].pct_change().min() > -0.08 and last.train_mse < first.train_mse / 2
+    held_out = curve.groupby("n_trees")["test_mse"].mean()
+    assert list(curve["n_trees"][curve["is_best"]]) == [held_out.idxmin()] * 5 and 0 < held_out.idxmin() < 600
+
+
+def test_without_folds_there_is_no_curve_and_no_out_of_fold_score(spark, tmp_path):
+    folder = write_inputs(tmp_path, listings=[listing("A")], return_labels=[{"symbol": "A", "target": 1}])
+    assert ranker_learning_curve(spark, folder).collect() == out_of_fold_scores(spark, folder).collect() == []
+
+
 def test_leaderboard_of_a_saved_ranker(spark, sample_dir, trained, tmp_path):
     board = jobs.leaderboard(spark, sample_dir, tmp_path, model_path=str(trained / "ranker")).toPandas()
     raw = board["ml_score_raw"]
