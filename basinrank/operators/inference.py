@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -12,12 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrank.functions.distributions import f_upper_tail, t_critical, t_two_sided
-from basinrank.operators.regression import MAX_DENSE_TERMS, FixedEffectsFit
+from basinrank.operators.regression import FixedEffectsFit
 from basinrank.sources.scratch import pin
 from basinrank.sources.summaries import collect_summary, summary_frame
 
-log = logging.getLogger(__name__)
-
 CONFIDENCE = 0.95
 
 _COEFFICIENTS = (
@@ -104,16 +101,28 @@ class RegressionReport:
         from_means = 1 / self._counts[0] + np.concatenate([[0.0], 1 / self._counts[1:]])
         return np.concatenate([from_means + ((distances @ inverse) * distances).sum(axis=1), np.diag(inverse)])
 
-    def _condition_number(self) -> float | None:
-        """From a dense matrix with the same X'X: a row per category and the root of the scatter within them."""
-        if len(self._counts) > MAX_DENSE_TERMS:
-            log.warning("The condition number is null, because there are over %d categories", MAX_DENSE_TERMS)
-            return None
-        indicators = np.eye(len(self._counts))
-        indicators[:, 0] = 1.0
-        between = np.sqrt(self._counts)[:, None] * np.hstack([indicators, self._x_means])
-        within = np.pad(np.linalg.cholesky(self._slopes.within).T, ((0, 0), (len(self._counts), 0)))
-        return float(np.linalg.cond(np.vstack([between, within])))
+    def _condition_number(self) -> float:
+        """The root of the ratio of the extreme eigenvalues of X'X, at a cost in proportion to the categories.
+
+        The indicators' part of X'X is diagonal, and has the intercept and the regressors as its border. A shift
+        below that diagonal is below all eigenvalues exactly if it leaves the small Schur complement positive
+        definite, and likewise from above. Bisection finds where that stops.
+        """
+        borders, counts = np.insert(self._x_means, 0, 1.0, axis=1), self._counts[1:]
+        within = np.pad(self._slopes.within, (1, 0))
+
+        def complement(shift: float) -> np.ndarray:
+            weights = np.append(self._counts[0], counts * shift / (shift - counts))
+            return np.linalg.eigvalsh(borders.T * weights @ borders + within) - shift
+
+        def is_below_all(shift: float) -> bool:
+            return shift < counts.min(initial=math.inf) and complement(shift)[0] > 0
+
+        def is_below_any(shift: float) -> bool:
+            return shift <= counts.max(initial=0) or complement(shift)[-1] > 0
+
+        trace = float(self._counts @ (borders**2).sum(axis=1) + counts.sum() + within.trace())
+        return math.sqrt(_boundary(is_below_any, trace) / _boundary(is_below_all, trace))
 
 
 def residual_tests(rows: DataFrame, residual: str, order: Sequence[Column | str]) -> DataFrame:
@@ -165,5 +174,13 @@ def _squared_steps(rows: DataFrame) -> float:
     return sum(row["within"] or 0.0 for row in slices) + across
 
 
+def _boundary(holds: Callable[[float], bool], high: float) -> float:
+    """The number up to ``high`` at which a condition that holds just above zero stops holding."""
+    low = 0.0
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if holds(middle) else (low, middle)
+    return high
+
+
 def _reported(p_value: float) -> float:
     return 0.0 if p_value < _NEGLIGIBLE_P else p_value

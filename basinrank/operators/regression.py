@@ -7,8 +7,10 @@ of separate regressions, and the residuals are then a plain expression.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,15 +18,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basinrank.errors import SummaryTooLargeError
-from basinrank.functions.numeric import total, zero_if_noise
-from basinrank.operators.lookup import size_checked
-from basinrank.sources.scratch import pin
+from basinrank.functions.numeric import as_column, total, zero_if_noise
+from basinrank.operators.lookup import join_spread, size_checked, with_aggregates
+from basinrank.sources.scratch import pin, pin_result, pin_table, release
 from basinrank.sources.summaries import collect_summary, summary_frame
 
-MAX_DENSE_TERMS = 5_000
 # A regressor is redundant if earlier terms explain all but this share of its sum of squares.
 _REDUNDANT = 1e-12
+# Effects are final once no level's mean residual exceeds this share of the largest mean of a cell.
+_SOLVED = 1e-14
 
 
 @dataclass(frozen=True)
@@ -102,27 +104,15 @@ def fit_fixed_effects(
 def with_two_way_residual(rows: DataFrame, response: str, categories: tuple[str, str], residual: str) -> DataFrame:
     """Add the residual of ``response`` on the additive effects of two non-null categories.
 
-    The effects depend only on the count and the sum in each pair of levels, and only those leave the
-    cluster. Where indicators are redundant the effects are not unique, but the residuals are.
+    The effects depend only on the count and the mean in each *cell*, a pair of levels that occurs. They are solved
+    for on the table of cells, of which there may be any number; only a few sums leave the cluster. Where indicators
+    are redundant the effects are not unique, but the residuals are.
     """
     rows = pin(rows)
-    cells = collect_summary(rows.groupBy(*categories).agg(F.count("*"), F.sum(response)), "pairs of levels")
-    levels = [sorted({cell[side] for cell in cells}) for side in (0, 1)]
-    if len(levels[0]) * len(levels[1]) > MAX_DENSE_TERMS**2:
-        raise SummaryTooLargeError(f"{' and '.join(categories)} have over {MAX_DENSE_TERMS**2:,} combinations")
-    row_of, column_of = ({level: index for index, level in enumerate(side)} for side in levels)
-    counts, sums = np.zeros((2, len(row_of), len(column_of)))
-    for first, second, count, cell_sum in cells:
-        counts[row_of[first], column_of[second]] = count
-        sums[row_of[first], column_of[second]] = cell_sum
-
-    explained = rows
-    for category, names, effects in zip(categories, levels, _additive_effects(counts, sums)):
-        schema = StructType([rows.schema[category]]).add(f"_effect_{category}", "double")
-        lookup = summary_frame(rows.sparkSession, zip(names, effects.tolist()), schema)
-        explained = explained.join(size_checked(lookup), category)
-    error = F.col(response) - total(F.col(f"_effect_{category}") for category in categories)
-    return explained.select(*rows.columns, zero_if_noise(error).alias(residual))
+    cells = rows.groupBy(*categories).agg(F.count("*"), F.avg(response)).toDF("first", "second", "n", "mean")
+    fitted = pin_result(rows.sparkSession, partial(_additive_fit, cells)).toDF(*categories, "_n", "_fitted")
+    error = zero_if_noise(F.col(response) - F.col("_fitted"))
+    return join_spread(rows, fitted, categories, "_n").select(*rows.columns, error.alias(residual))
 
 
 def _solve(pooled: Row, pairs: list[tuple[int, int]]) -> Slopes:
@@ -143,17 +133,41 @@ def _solve(pooled: Row, pairs: list[tuple[int, int]]) -> Slopes:
     return Slopes(values, kept, within, pooled["_rows"], pooled["_levels"] + len(kept))
 
 
-def _additive_effects(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares row and column effects of a table, with those of its longer side eliminated first."""
-    if counts.shape[0] > counts.shape[1]:
-        return _additive_effects(counts.T, sums.T)[::-1]
-    row_counts, column_counts = counts.sum(axis=1), counts.sum(axis=0)
-    column_means = sums.sum(axis=0) / column_counts
-    reduced = np.diag(row_counts) - (counts / column_counts) @ counts.T
-    # Scaled like this the eigenvalues lie in [0, 1], so one threshold tells the redundant directions.
-    scale = 1 / np.sqrt(row_counts)
-    eigenvalues, directions = np.linalg.eigh(reduced * np.outer(scale, scale))
-    directions, eigenvalues = directions[:, eigenvalues > _REDUNDANT], eigenvalues[eigenvalues > _REDUNDANT]
-    excess = scale * (sums.sum(axis=1) - counts @ column_means)
-    row_effects = scale * (directions @ (directions.T @ excess / eigenvalues))
-    return row_effects, column_means - row_effects @ counts / column_counts
+def _additive_fit(cells: DataFrame) -> DataFrame:
+    """Each cell's least-squares sum of two effects, by preconditioned conjugate gradients (Hestenes and Stiefel, 1952).
+
+    Centring within the second category removes its effects. Those of the first are improved until none of its levels
+    has a ``remainder``, a sum of residuals, left. That takes a dozen steps unless levels hang together in long chains.
+    """
+    cells, remainder, direction, size = pin_table(cells), F.col("remainder"), F.col("direction"), F.col("size")
+    sizes = [F.sum("n").alias("size"), F.count("*").alias("cells")]
+    levels = _centred(cells, F.col("mean")).groupBy("first").agg(*sizes, _weighted_sum("centred").alias("remainder"))
+    levels = pinned = pin_table(levels.withColumns(dict.fromkeys(("effect", "direction"), F.lit(0.0))))
+    tolerance, previous = _SOLVED * (cells.agg(F.max(F.abs("mean"))).first()[0] or 0.0), math.inf
+    while True:
+        norm, worst = levels.agg(F.sum(remainder * remainder / size), F.max(F.abs(remainder) / size)).first()
+        if not norm or worst <= tolerance:
+            break
+        levels = levels.withColumn("direction", remainder / size + norm / previous * direction)
+        moved = join_spread(cells, levels.select("first", "cells", "direction"), ["first"], "cells")
+        products = _centred(moved, direction).groupBy("first").agg(_weighted_sum("centred").alias("product"))
+        outdated, pinned = pinned, pin_table(levels.join(products, "first"))
+        release(outdated)
+        step, previous = norm / pinned.agg(F.sum(direction * F.col("product"))).first()[0], norm
+        if not 0 < step < math.inf:
+            raise ArithmeticError("The effects of the two categories cannot be found in double precision")
+        updates = {"effect": F.col("effect") + step * direction, "remainder": remainder - step * F.col("product")}
+        levels = pinned.withColumns(updates).drop("product")
+    effects = join_spread(cells, levels.select("first", "cells", "effect"), ["first"], "cells")
+    fitted = (F.col("mean") - F.col("centred")).alias("fitted")
+    return _centred(effects, F.col("mean") - F.col("effect")).select("first", "second", "n", fitted)
+
+
+def _centred(cells: DataFrame, value: Column) -> DataFrame:
+    """Add the value, ``centred`` on its mean over all rows of the cell's second level."""
+    centres = with_aggregates(cells, {"centre": _weighted_sum(value) / F.sum("n")}, ["second"])
+    return centres.withColumn("centred", value - F.col("centre"))
+
+
+def _weighted_sum(value: Column | str) -> Column:
+    return F.sum(F.col("n") * as_column(value))

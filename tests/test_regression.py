@@ -143,6 +143,24 @@ def test_two_way_residuals_with_redundant_and_disconnected_levels(spark, categor
     assert keyed(found, "target") == pytest.approx(two_way_residuals(rows), abs=1e-9)
 
 
+def test_two_way_residuals_with_more_levels_than_a_dense_matrix_could_hold(spark, large_data_plans):
+    # Blocks of two sectors by two countries, in each of which an alternating sign is all that effects cannot explain.
+    sector, country = F.floor(F.col("id") / 2), 2 * F.floor(F.col("id") / 4) + F.col("id") % 2
+    sign = (sector + country) % 2 * 2 - 1
+    columns = {"sector": sector, "country": country, "y": F.sin(sector) + F.sqrt(country) + sign}
+    found = with_two_way_residual(spark.range(40_000).withColumns(columns), "y", ("sector", "country"), "target")
+    assert found.where(F.abs(F.col("target") - sign) < 1e-9).count() == 40_000
+    assert with_two_way_residual(found.limit(0), "y", ("sector", "country"), "none").isEmpty()
+
+
+def test_the_condition_number_of_very_many_sectors(spark):
+    # With L sectors of two rows, the extreme eigenvalues of X'X are twice the roots of x^2 - (L + 1) x + 1.
+    columns = {"sector": (F.col("id") % 6000).cast("string"), "x": F.sign(F.col("id") - 5999.5) / 2, "y": F.sin("id")}
+    fitted = fit_fixed_effects(spark.range(12_000).withColumns(columns), "y", ["x"], "sector", "target")
+    found = RegressionReport(fitted, "sec_").fit_statistics().first()["condition_number"]
+    assert found == pytest.approx((6001 + math.sqrt(6001**2 - 4)) / 2, rel=1e-9)
+
+
 def test_label_reports_on_the_sample(spark, sample_dir):
     rows = sql_engine(sample_dir).sql(sql_definitions()["adjusted_labels"]).df()
     assert_coefficients(labels.label_coefficients(spark, sample_dir), rows)
