@@ -1,12 +1,12 @@
 """Rank listed companies by water risk with Spark.
 
 ``jobs`` and ``streaming`` hold the entry points that read and write folders. They are built from
-``plans`` (the domain logic) and ``models`` (MLlib training), which use the general ``operators`` and
+``plans`` (the domain logic) and ``models`` (tree ensembles), which use the general ``operators`` and
 column ``functions``. All file access is in ``sources``.
 """
 
-from basinrank.errors import EmptyInputError, MissingInputError, SummaryTooLargeError
+from basinrank.errors import EmptyInputError, MalformedInputError, MissingInputError, SummaryTooLargeError
 from basinrank.settings import Settings
 
-__all__ = ["EmptyInputError", "MissingInputError", "Settings", "SummaryTooLargeError"]
+__all__ = ["EmptyInputError", "MalformedInputError", "MissingInputError", "Settings", "SummaryTooLargeError"]
 __version__ = "0.1.0"

@@ -15,7 +15,7 @@ import yaml
 from pyspark.sql import DataFrame
 
 from basinrank import jobs
-from basinrank.errors import EmptyInputError, MissingInputError, SummaryTooLargeError
+from basinrank.errors import EmptyInputError, MalformedInputError, MissingInputError, SummaryTooLargeError
 from basinrank.session import build_session
 from basinrank.settings import Settings
 from basinrank.sources import files, writers
@@ -54,7 +54,7 @@ def main(
         if result_path and files.exists(spark, result_path):
             raise FileExistsError(f"{result_path} exists already")
         result = job(spark, **options)
-    except (MissingInputError, EmptyInputError, SummaryTooLargeError, FileExistsError) as error:
+    except (MissingInputError, EmptyInputError, MalformedInputError, SummaryTooLargeError, FileExistsError) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
         return 1
     if result_path:

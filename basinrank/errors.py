@@ -9,5 +9,9 @@ class EmptyInputError(ValueError):
     """The input exists but holds nothing that the job can work on."""
 
 
+class MalformedInputError(ValueError):
+    """A file cannot be read without guessing where its rows end."""
+
+
 class SummaryTooLargeError(ValueError):
     """A summary that must fit in one process, such as a model's categories, is over its limit."""

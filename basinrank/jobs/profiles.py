@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from basinrank.operators.keyed import absent_from
 from basinrank.plans import profiles, universe, vendor
 from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources.folder import Folder
-from basinrank.sources.readers import read_csv
+from basinrank.sources.readers import OTHER_COLUMNS, read_csv
 from basinrank.sources.scratch import pin
 from basinrank.sources.tables import COMPANY_PROFILES, LISTINGS, SITES, VENDOR_RECORDS
 
@@ -39,7 +40,7 @@ def populate_profiles(
     Saves ``company_profiles.versions`` after each batch, and continues from it when run again with
     the same ``output_dir``. Then saves ``sites.versions`` with default sites added. Returns all profiles.
     """
-    return fill_profiles(Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir))
+    return MasterData(Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)).fill()
 
 
 def populate_profiles_quota(
@@ -50,15 +51,7 @@ def populate_profiles_quota(
     Adds their profiles to ``company_profiles.versions`` and their default sites to ``sites.versions``,
     leaving alone a table that gains nothing. Returns what came of each symbol.
     """
-    data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
-    profile_table, site_table = _profile_table(data, output), _site_table(data, output)
-    asked = pin(profiles.next_unprofiled(data.companies, profile_table.read(), settings.profile_quota))
-    new_profiles = pin(profiles.first_answers(asked, data.read(VENDOR_RECORDS), vendor.OVERVIEW))
-    new_sites = pin(profiles.default_sites(new_profiles, site_table.read()))
-    # Sites go first: a symbol stays pending until its profile is saved, so a stop in between loses nothing.
-    _add(site_table, new_sites)
-    _add(profile_table, new_profiles)
-    return profiles.quota_outcome(asked, new_profiles, new_sites)
+    return MasterData(Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)).spend_quota()
 
 
 def default_sites(
@@ -69,34 +62,52 @@ def default_sites(
     Saves and returns the whole site table, ``sites.versions``, with repeated sites merged.
     """
     data = Inputs(spark, input_dir, settings)
-    return _save_with_default_sites(data, Folder.for_output(spark, output_dir), data.profiles)
-
-
-def fill_profiles(data: Inputs, output: Folder) -> DataFrame:
-    """The work of ``populate_profiles``."""
-    usable = pin(universe.usable_symbols(data.read(LISTINGS)))
-    if usable.isEmpty():
-        raise EmptyInputError("No listed symbol is usable, so there is nothing to profile")
-    records, table = data.read(VENDOR_RECORDS), _profile_table(data, output)
-    saved = table.resume()
-    answers = profiles.first_answers(absent_from(usable, saved), records, vendor.INFO)
-    merged = table.append_in_batches(profiles.as_added(answers, saved), data.settings.symbols_per_batch)
-    _save_with_default_sites(data, output, merged)
-    return merged
-
-
-def _profile_table(data: Inputs, output: Folder) -> StoredTable:
-    return StoredTable(data, output, data.profile_table, profiles.stored_profiles)
-
-
-def _site_table(data: Inputs, output: Folder) -> StoredTable:
-    return StoredTable(data, output, SITES, profiles.stored_sites)
-
-
-def _save_with_default_sites(data: Inputs, output: Folder, current_profiles: DataFrame) -> DataFrame:
-    table = _site_table(data, output)
-    _add(table, pin(profiles.default_sites(current_profiles, table.resume())))
-    return table.read()
+    return MasterData(data, Folder.for_output(spark, output_dir)).add_default_sites(data.profiles)
+
+
+class MasterData:
+    """One run's view of the profile and the site table, and the ways in which it adds to them."""
+
+    def __init__(self, data: Inputs, output: Folder) -> None:
+        self._data = data
+        self._output = output
+
+    @cached_property
+    def profiles(self) -> StoredTable:
+        """The profile table."""
+        return StoredTable(self._data, self._output, self._data.profile_table, profiles.stored_profiles)
+
+    @cached_property
+    def sites(self) -> StoredTable:
+        """The site table."""
+        return StoredTable(self._data, self._output, SITES, profiles.stored_sites)
+
+    def fill(self) -> DataFrame:
+        """The work of ``populate_profiles``."""
+        usable = pin(universe.usable_symbols(self._data.read(LISTINGS)))
+        if usable.isEmpty():
+            raise EmptyInputError("No listed symbol is usable, so there is nothing to profile")
+        records, saved = self._data.read(VENDOR_RECORDS), self.profiles.resume()
+        answers = profiles.as_added(profiles.first_answers(absent_from(usable, saved), records, vendor.INFO), saved)
+        merged = self.profiles.append_in_batches(answers, self._data.settings.symbols_per_batch)
+        self.add_default_sites(merged)
+        return merged.drop(OTHER_COLUMNS)
+
+    def spend_quota(self) -> DataFrame:
+        """The work of ``populate_profiles_quota``."""
+        data = self._data
+        asked = pin(profiles.next_unprofiled(data.companies, self.profiles.read(), data.settings.profile_quota))
+        new_profiles = pin(profiles.first_answers(asked, data.read(VENDOR_RECORDS), vendor.OVERVIEW))
+        new_sites = pin(profiles.default_sites(new_profiles, self.sites.read()))
+        # Sites go first: a symbol stays pending until its profile is saved, so a stop in between loses nothing.
+        _add(self.sites, new_sites)
+        _add(self.profiles, new_profiles)
+        return profiles.quota_outcome(asked, new_profiles, new_sites)
+
+    def add_default_sites(self, current_profiles: DataFrame) -> DataFrame:
+        """The work of ``default_sites``."""
+        _add(self.sites, pin(profiles.default_sites(current_profiles, self.sites.resume())))
+        return self.sites.read().drop(OTHER_COLUMNS)
 
 
 def _add(table: StoredTable, new_rows: DataFrame) -> None:

@@ -1,58 +1,95 @@
-"""The analysts' working loop: fill the files that they edit, and score the universe from those files."""
+"""The analysts' working loop: fill the files that they edit, and score the universe from those files.
+
+The files are ``company_profiles.csv`` and ``sites.csv`` in ``output_dir``, and may be missing at first. Edit them and
+run again: every run reads them afresh, adds to them, and saves them back. A save keeps every column that it found,
+under its own header, so analysts may add theirs. The files as they were stay in ``<name>.versions/_edited``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinrank.jobs.inputs import InputDir, Inputs
-from basinrank.jobs.profiles import fill_profiles
+from basinrank.jobs.profiles import MasterData
+from basinrank.jobs.stored import StoredTable
 from basinrank.plans import scoring
 from basinrank.plans.profiles import STORED
 from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources import files
 from basinrank.sources.folder import Folder
+from basinrank.sources.readers import OTHER_COLUMNS, HandKept
 from basinrank.sources.scratch import pin
+from basinrank.sources.summaries import summary_frame
 from basinrank.sources.tables import COMPANY_PROFILES, EXPOSURE_FEATURES, SITES
 from basinrank.sources.writers import write_csv
 
-_EDITABLE = (COMPANY_PROFILES.name, SITES.name)
+_EDITABLE = {"profiles": COMPANY_PROFILES, "sites": SITES}
 _DRAFT, _COMPLETE = "_draft", "_COMPLETE"
 
 
 def rescore(spark: SparkSession, input_dir: InputDir, output_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill the hand-edited profile and site files from the vendor, and rank the universe by what they then say.
 
-    The files are ``company_profiles.csv`` and ``sites.csv`` in ``output_dir``, and may be missing at first. Edit
-    them and run again: every run reads them afresh, adds what ``populate_profiles`` adds, and saves them back.
-    The files as they were stay in ``<name>.versions/_edited``. Also writes ``exposure_features.parquet``, and
+    The files in ``output_dir`` gain what ``populate_profiles`` adds. Also writes ``exposure_features.parquet``, and
     returns each company's exposure, number of sites, rule score and rank.
     """
     output = Folder(spark, output_dir)
-    homes = dict.fromkeys(_EDITABLE, output)
-    for name in _EDITABLE:
-        _publish_draft(output, name)
-    fill_profiles(Inputs(spark, input_dir, settings, homes), output)
-    for name in _EDITABLE:
-        _hand_over(output, name)
-
-    data = Inputs(spark, input_dir, settings, homes)
+    _update_files(input_dir, output, settings, MasterData.fill)
+    data = _inputs(input_dir, output, settings)
     owners = pin(data.owner_exposure)
     features = output.write_parquet(EXPOSURE_FEATURES.name, data.exposure_of(data.profiles, owners))
     counted = features.join(owners.select("symbol", "n_sites"), "symbol", "left").fillna(0, ["n_sites"])
     return counted.join(scoring.ranked(data.scores.select("symbol", "overall_score")), "symbol")
 
 
-def _hand_over(output: Folder, name: str) -> None:
+def refresh_files(
+    spark: SparkSession, input_dir: InputDir, output_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Refresh the hand-edited profile and site files from both vendor feeds, keeping the analysts' own columns.
+
+    The files in ``output_dir`` gain what ``populate_profiles`` adds, and then what ``populate_profiles_quota`` adds
+    to the saved result. Returns the rows of both final files by ``file_kind``. ``other_columns`` has a row's
+    hand-added texts by their headers in lower case; rows that a vendor added have none.
+    """
+    output = Folder(spark, output_dir)
+    for update in (MasterData.fill, MasterData.spend_quota):
+        _update_files(input_dir, output, settings, update)
+    rows = summary_frame(spark, [], f"file_kind string, {OTHER_COLUMNS} map<string, string>")
+    for kind, table in _EDITABLE.items():
+        saved = HandKept.read(spark, output.location(f"{table.name}.csv"), table).rows.drop("seq")
+        rows = rows.unionByName(saved.withColumn("file_kind", F.lit(kind)), allowMissingColumns=True)
+    return rows
+
+
+def _inputs(input_dir: InputDir, output: Folder, settings: Settings) -> Inputs:
+    return Inputs(output.spark, input_dir, settings, {table.name: output for table in _EDITABLE.values()})
+
+
+def _update_files(input_dir: InputDir, output: Folder, settings: Settings, update: Callable) -> None:
+    """Run one ``update`` of the master data from the files, and replace those whose tables it has saved."""
+    for table in _EDITABLE.values():
+        _publish_draft(output, table.name)
+    master = MasterData(_inputs(input_dir, output, settings), output)
+    update(master)
+    for table in (master.profiles, master.sites):
+        if table.is_saved:
+            _hand_over(output, table)
+
+
+def _hand_over(output: Folder, table: StoredTable) -> None:
     """Put the saved table in the place of its CSV file. From then on all its rows count as stored there."""
-    spark, table, path = output.spark, output.versioned(name), output.location(f"{name}.csv")
-    rows = table.read()
-    write_csv(rows.drop("origin"), files.join(table.path, _DRAFT))
-    files.touch(spark, files.join(table.path, _DRAFT, _COMPLETE))
+    spark, versions, path = output.spark, table.versions, output.location(f"{table.name}.csv")
+    rows = versions.read()
+    write_csv(table.source.under_own_headers(rows.drop("origin")), files.join(versions.path, _DRAFT))
+    files.touch(spark, files.join(versions.path, _DRAFT, _COMPLETE))
     if files.exists(spark, path):
-        files.rename(spark, path, files.join(table.path, "_edited", files.unique_name(f"{table.latest_version():08d}")))
-    _publish_draft(output, name)
-    table.replace(rows.withColumn("origin", F.lit(STORED)))
+        archive = files.join(versions.path, "_edited", files.unique_name(f"{versions.latest_version():08d}"))
+        files.rename(spark, path, archive)
+    _publish_draft(output, table.name)
+    versions.replace(rows.withColumn("origin", F.lit(STORED)))
 
 
 def _publish_draft(output: Folder, name: str) -> None:

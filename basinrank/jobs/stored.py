@@ -16,7 +16,7 @@ from basinrank.operators.ordering import with_position
 from basinrank.plans.profiles import STORED
 from basinrank.sources import files
 from basinrank.sources.folder import Folder
-from basinrank.sources.readers import read_table
+from basinrank.sources.readers import HandKept
 from basinrank.sources.scratch import pin, pin_table
 from basinrank.sources.tables import Table
 from basinrank.sources.versioned import VersionedTable
@@ -29,21 +29,24 @@ class StoredTable:
 
     Every run reads the input afresh and compares it with what the last run saw there. A symbol whose rows were
     edited, entered or deleted since then follows the input. Every other symbol keeps what jobs have saved for it.
+    Undeclared columns of a CSV input reach ``tidy`` as ``other_columns``.
     """
 
     def __init__(self, data: Inputs, output: Folder, table: Table, tidy: Callable[[DataFrame], DataFrame]) -> None:
+        self.name = table.name
         self.versions = output.versioned(table.name)
-        self._input = tidy(read_table(data.spark, data.locate(table, writing_to=output), table))
+        self.source = HandKept.read(data.spark, data.locate(table, writing_to=output), table)
+        self._input = tidy(self.source.rows)
         # Only needed once a job has overruled the input; until then the saved stored rows are what was seen.
         self._seen = VersionedTable(data.spark, files.join(self.versions.path, "_seen"))
-        self._is_saved = False
+        self.is_saved = False
 
     def read(self) -> DataFrame:
         """The saved table with the edits applied. Nothing is written."""
         if not self.versions.exists():
             return self._input
         saved = self.versions.read()
-        if self._is_saved or self._edited.isEmpty():
+        if self.is_saved or self._edited.isEmpty():
             return saved
         edited, same_symbol = size_checked(self._edited), F.col("symbol").eqNullSafe(F.col("edited"))
         from_input = self._input.join(edited, same_symbol, "left_semi")
@@ -51,18 +54,18 @@ class StoredTable:
 
     def resume(self) -> DataFrame:
         """Like ``read``, but saving the table first unless it is saved as it is."""
-        if not self._is_saved and not (self.versions.exists() and self._edited.isEmpty()):
+        if not self.is_saved and not (self.versions.exists() and self._edited.isEmpty()):
             self.versions.replace(self.read())
             if self._seen.exists():
                 self._seen.replace(_fingerprints(self._input))
-        self._is_saved = True
+        self.is_saved = True
         return self.versions.read()
 
     def replace(self, rows: DataFrame) -> None:
         """Save ``rows`` as the whole table, overruling the input until that is next edited."""
         self.versions.replace(rows)
         self._seen.replace(_fingerprints(self._input))
-        self._is_saved = True
+        self.is_saved = True
 
     def append_in_batches(self, additions: DataFrame, symbols_per_batch: int) -> DataFrame:
         """Commit ``additions``, one row per symbol, in steps that outlast a stop. Returns the whole table."""

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basinrank.operators.lookup import size_checked
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the smallest ``order`` for each key. Null is a key value like any other.
@@ -41,6 +43,21 @@ def present_in(rows: DataFrame, other: DataFrame, key: str = "symbol") -> DataFr
     return rows.join(distinct_keys(other, key), key, "left_semi")
 
 
+def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` a row of ``other`` has, null included. Few keys do not make the rows shuffle."""
+    return _filtered_by_keys(rows, other, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return _filtered_by_keys(rows, other, keys, "left_anti")
+
+
+def _filtered_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = size_checked(other.select(*(F.col(key).alias(f"_their_{key}") for key in keys)))
+    return rows.join(theirs, [F.col(key).eqNullSafe(F.col(f"_their_{key}")) for key in keys], how)
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]) -> DataFrame:
     # One aggregate per column, rather than one over a struct, lets Spark prune the unused ones.
     picks = [pick(name, order).alias(name) for name in rows.columns if name not in keys]

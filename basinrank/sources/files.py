@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 from basinrank.errors import MissingInputError
 
-# What Spark puts in the folder of a table or of a tree model.
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|[_.].*|data|metadata|treesMetadata")
+# What Spark puts in the folder of a table.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|[_.].*")
 
 
 def join(folder: str, *names: str) -> str:
@@ -41,6 +41,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def same(spark: SparkSession, first: str, second: str) -> bool:
     """Whether the two paths are spellings of one location."""
     one, other = (system.makeQualified(location) for system, location in (_resolve(spark, p) for p in (first, second)))

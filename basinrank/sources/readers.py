@@ -2,31 +2,57 @@
 
 from __future__ import annotations
 
-import csv
 import re
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basinrank.errors import MissingInputError
 from basinrank.functions.numeric import parse_decimal
 from basinrank.sources import files
-from basinrank.sources.summaries import collect_summary, summary_frame
+from basinrank.sources.csv_files import field_value, rows_by_header
+from basinrank.sources.summaries import summary_frame
 from basinrank.sources.tables import Table
 from basinrank.sources.versioned import VERSIONED, VersionedTable
 
-# A bare empty field is null and a quoted one is the empty string. Spark keeps them apart only when the
-# null marker is some text that never occurs.
-CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0null\0"}
+# The texts of a row's undeclared CSV columns, by their headers in lower case.
+OTHER_COLUMNS = "other_columns"
 
-SPLIT_CSV_BYTES = 128 * 2**20
+# Where a file numbers only some of its rows, the others count as later.
+_FIRST_UNNUMBERED = 2**62
 
-_SEQS_PER_LAYOUT = 2**53
+
+@dataclass(frozen=True)
+class HandKept:
+    """A table whose CSV files people edit. Its ``rows`` carry their own columns along in ``other_columns``.
+
+    ``headers`` has those of the files, in order, each with the declared column that it stands for, if any.
+    """
+
+    rows: DataFrame
+    headers: list[tuple[str, str | None]]
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str | None, table: Table) -> HandKept:
+        """Like ``read_table``. Jobs drop ``seq`` once it has settled repeated rows, so its text is carried too."""
+        if not str(path).rstrip("/").endswith(".csv"):
+            return cls(read_table(spark, path, table), [])
+        return _read_csv(spark, [path], table)
+
+    def under_own_headers(self, rows: DataFrame) -> DataFrame:
+        """Rows of this table with every column that its files had, followed by the declared ones that they lacked."""
+        declared, columns = rows.drop(OTHER_COLUMNS).columns, {}
+        undeclared = {header.lower() for header, name in self.headers if name is None}
+        carried = F.col(OTHER_COLUMNS) if OTHER_COLUMNS in rows.columns else F.lit(None).cast("map<string, string>")
+        for header, name in [*self.headers, *zip(declared, declared)]:
+            if name is None:
+                columns.setdefault((None, header.lower()), carried[header.lower()].alias(header))
+            elif header.lower() not in undeclared:
+                columns.setdefault((name, None), F.col(name).alias(header))
+        return rows.select(*columns.values())
 
 
 def read_table(spark: SparkSession, path: str | None, table: Table) -> DataFrame:
@@ -49,17 +75,9 @@ def read_table(spark: SparkSession, path: str | None, table: Table) -> DataFrame
 def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """Read CSV files and folders as one table, matching the columns of each file by its own header.
 
-    Files that share a header are read in one scan. Large files are split between tasks, unless a value holds a
-    line break or the rows have to be numbered in their order because they lack ``seq``.
+    Columns are conformed as by ``conform``. Rows that are too short end in nulls, and surplus fields are dropped.
     """
-    parts = []
-    for header, sizes in _files_by_header(spark, _present(spark, paths, table)).items():
-        schema, members = _text_schema(header), list(sizes)
-        needs_order = "seq" in table.columns and "seq" not in map(_header_key, schema.names)
-        whole = needs_order or max(sizes.values()) <= SPLIT_CSV_BYTES or _has_line_breaks(spark, members)
-        rows = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", whole).schema(schema).csv(members)
-        parts.append(conform(rows, table, first_seq=len(parts) * _SEQS_PER_LAYOUT))
-    return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, table)
+    return _read_csv(spark, paths, table).rows.drop(OTHER_COLUMNS)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -67,65 +85,69 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return summary_frame(spark, [], table.ddl)
 
 
-def conform(rows: DataFrame, table: Table, first_seq: int = 0) -> DataFrame:
+def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Give ``rows`` exactly the declared columns and types.
 
     Names match whatever their case, spaces and underscores. Unknown columns are dropped; absent columns
     and malformed values are null. A source without ``seq`` is numbered in the order that it is read in.
     """
-    found = {_header_key(name): (name.replace("`", "``"), kind) for name, kind in reversed(rows.dtypes)}
+    if rows.dtypes == list(table.columns.items()):
+        return rows
+    found = [(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes]
+    return rows.select(*_declared(found, _places(rows.columns, table), table, F.monotonically_increasing_id()))
+
+
+def _read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> HandKept:
+    paths, parts, headers = _present(spark, paths, table), [], []
+    for header, rows in (rows_by_header(spark, paths) if paths else {}).items():
+        places, texts = _places(header, table), [field_value(F.get("fields", place)) for place in range(len(header))]
+        roles = {place: name for name, place in places.items() if name != "seq"}
+        named = [(name, roles.get(place)) for place, name in enumerate(_told_apart(header))]
+        others = {name.lower(): text for (name, role), text in zip(named, texts) if role is None}
+        declared = _declared([(text, "string") for text in texts], places, table, F.col("line"))
+        parts.append(rows.select(*declared, *([_filled_entries(others).alias(OTHER_COLUMNS)] if others else [])))
+        headers += named
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return HandKept(reduce(union, parts) if parts else empty_table(spark, table), headers)
+
+
+def _declared(found: list[tuple[Column, str]], places: dict[str, int], table: Table, order: Column) -> list[Column]:
+    """The table's columns from the ``found`` ones and their types. ``order`` stands in for a missing ``seq``."""
 
     def declared(name: str, kind: str) -> Column:
-        source = found.get(_header_key(name)) or found.get(_header_key(table.aliases.get(name, name)))
-        if source is None:
-            return F.monotonically_increasing_id() + first_seq if name == "seq" else F.lit(None).cast(kind)
-        value, source_kind = F.col(f"`{source[0]}`"), source[1]
-        if source_kind == kind:
-            return value
-        return parse_decimal(value) if (source_kind, kind) == ("string", "double") else value.try_cast(kind)
+        if name not in places:
+            return order if name == "seq" else F.lit(None).cast(kind)
+        value, found_kind = found[places[name]]
+        value = parse_decimal(value) if (found_kind, kind) == ("string", "double") else value.try_cast(kind)
+        return F.coalesce(value, order + _FIRST_UNNUMBERED) if name == "seq" else value
 
-    if rows.dtypes == list(table.columns.items()):
-        return rows
-    return rows.select(*(declared(name, kind).alias(name) for name, kind in table.columns.items()))
+    return [declared(name, kind).alias(name) for name, kind in table.columns.items()]
+
+
+def _places(headers: Sequence[str], table: Table) -> dict[str, int]:
+    """For each declared column that is there, the first header with its name, or else with its alias."""
+    first = {_header_key(header): place for place, header in reversed(list(enumerate(headers)))}
+    spellings = ((name, spelling) for name in table.columns for spelling in (table.aliases.get(name, name), name))
+    return {name: first[_header_key(spelling)] for name, spelling in spellings if _header_key(spelling) in first}
 
 
 def _header_key(header: str) -> str:
     return re.sub(r"[\s_]+", "", header).lower()
 
 
-def _text_schema(header: str) -> StructType:
-    """A text column for each name of a header line. Blank and repeated names are told apart by position."""
-    schema = StructType()
-    for position, name in enumerate(next(csv.reader([header]))):
-        is_distinct = name and name.lower() not in map(str.lower, schema.names)
-        schema.add(name if is_distinct else f"{name}#{position}", "string")
-    return schema
+def _told_apart(header: Sequence[str]) -> list[str]:
+    """Blank and repeated names get their position."""
+    lowered = [name.lower() for name in header]
+    return [name if name and lowered.index(name.lower()) == n else f"{name}#{n}" for n, name in enumerate(header)]
+
+
+def _filled_entries(texts: dict[str, Column]) -> Column:
+    """A map of the texts that are not null, or null without any. So an empty column changes no row."""
+    entries = F.create_map(*(part for name in sorted(texts) for part in (F.lit(name), texts[name])))
+    return F.when(F.coalesce(*texts.values()).isNotNull(), F.map_filter(entries, lambda _, text: text.isNotNull()))
 
 
 def _present(spark: SparkSession, paths: Sequence[str], table: Table) -> list[str]:
     if table.required:
         return [files.require(spark, str(path), f"the table {table.name}") for path in paths]
     return [str(path) for path in paths if files.exists(spark, path)]
-
-
-def _has_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether a quoted value may go on in the next line, which leaves a line with an odd number of quotes."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
-
-
-def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, dict[str, int]]:
-    """The files below ``paths`` with their sizes, grouped by their first line, which the executors look up."""
-    if not paths:
-        return {}
-    first_lines = (
-        spark.read.text(paths, recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "_metadata.file_size", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path", "file_size")
-        .agg(F.min_by("value", "line"))
-    )
-    layouts = defaultdict(dict)
-    for path, size, header in sorted(collect_summary(first_lines, "CSV files of one table")):
-        layouts[header][files.escape_glob(unquote(path))] = size
-    return layouts

@@ -2,37 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basinrank.errors import MissingInputError
+from basinrank.operators.keyed import last_per_key, without_keys
 from basinrank.sources import files
 
 VERSIONED = ".versions"
+# The column of a change that says that its key is gone.
+DELETED = "_deleted"
+# Compaction waits until it can merge so many versions of about equal size.
+VERSIONS_PER_MERGE = 4
 
-_COMMITTED, _LABEL = "_COMMITTED", "_LABEL-"
-_WHOLE, _ADDED = "whole", "added"
+_COMMITTED, _LABEL, _KEYS = "_COMMITTED", "_LABEL-", "_KEYS-"
+_WHOLE, _ADDED, _CHANGED = "whole", "added", "changed"
 
 
 class _Version(NamedTuple):
+    """A revision of changes stands for all changes from the number ``since`` on."""
+
     number: int
     revision: int
     kind: str
+    since: int | None = None
 
     @classmethod
     def parse(cls, name: str) -> _Version:
-        number, kind, revision, *_ = *name.split("-"), 0
-        return cls(int(number), int(revision), kind)
+        number, kind, *rest = name.split("-")
+        revision, *since = map(int, rest or [0])
+        return cls(int(number), revision, kind, *since)
+
+    @property
+    def first(self) -> int:
+        """The first number whose versions this one takes the place of."""
+        return 0 if self.kind == _WHOLE else self.since or self.number
 
     @property
     def name(self) -> str:
-        return f"{self.number:08d}-{self.kind}" + (f"-{self.revision}" if self.revision else "")
+        parts = (f"{self.number:08d}", self.kind, self.revision or None, self.since)
+        return "-".join(str(part) for part in parts if part is not None)
 
 
 class VersionedTable:
-    """Numbered Parquet folders, each holding the whole table or the rows added to the version before.
+    """Numbered Parquet folders, each holding the whole table, rows added to it, or the new state of some keys.
 
     Spark cannot overwrite what it is reading, and an overwrite that fails loses the table. So every
     save goes to a new folder, which counts only once it is marked as committed. A table has one
@@ -45,35 +61,34 @@ class VersionedTable:
         self.path = path
         self.label = label
         self._written: list[str] = []
+        self._recent_states: list[list[str]] = []
 
     def latest_version(self) -> int:
         """The number of the last committed version; -1 before the first."""
-        versions = self._versions()
+        versions = self._current()
         return versions[-1].number if versions else -1
 
     def exists(self) -> bool:
         """Whether any version is committed."""
         return self.latest_version() >= 0
 
-    def has_other_label(self) -> bool:
-        """Whether the latest version was saved under another label than this writer's."""
-        folders = self.current_folders()
-        return bool(folders) and not files.exists(self.spark, files.join(folders[-1], f"{_LABEL}{self.label}"))
+    def saved_label(self) -> str | None:
+        """The label of the latest version, if there is one."""
+        return self._marker(self._current()[-1], _LABEL) if self.exists() else None
 
     def current_folders(self) -> list[str]:
-        """The latest whole version, if there is one, and the additions since."""
-        current = []
-        for version in self._versions():
-            if version.kind == _WHOLE:
-                current.clear()
-            current.append(files.join(self.path, version.name))
-        return current
+        """The latest whole version, if there is one, and the additions and changes since."""
+        return [self._folder(version) for version in self._current()]
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later saves do not change the returned rows."""
-        if not (current := self.current_folders()):
+        """The table as it is now, with all changes merged in. Later saves do not change the returned rows."""
+        if not (current := self._current()):
             raise MissingInputError(f"Cannot find a saved version at {self.path}")
-        return self.spark.read.parquet(*current)
+        rows = self.spark.read.parquet(*(self._folder(version) for version in current if version.kind != _CHANGED))
+        if current[-1].kind != _CHANGED:
+            return rows
+        changes, keys = self._net_changes([version for version in current if version.kind == _CHANGED])
+        return without_keys(rows, changes, keys).unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
 
     def replace(self, rows: DataFrame) -> None:
         """Save ``rows`` as the whole table. They may be computed from the current version."""
@@ -81,18 +96,42 @@ class VersionedTable:
 
     def revise(self, rows: DataFrame) -> None:
         """Like ``replace``, but keeping the number of the latest version."""
-        latest = self._versions()[-1]
+        latest = self._current()[-1]
         self._commit(rows, _Version(latest.number, latest.revision + 1, _WHOLE))
 
     def append(self, rows: DataFrame, *partition_columns: str) -> None:
         """Add ``rows``, all or none of them, without writing the rest of the table again."""
-        self._commit(rows, _Version(self.latest_version() + 1, 0, _ADDED), *partition_columns)
+        if any(version.kind == _CHANGED for version in self._current()):
+            raise ValueError(f"{self.path} is changed by key, so rows must be merged into it")
+        self._commit(rows, _Version(self.latest_version() + 1, 0, _ADDED), partition_columns)
+
+    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Give each key of ``changes`` that one row, or none if it is ``_deleted``. Only these rows are written."""
+        if not self.exists():
+            raise MissingInputError(f"Cannot find a saved version at {self.path}")
+        changes = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
+        self._commit(changes, _Version(self.latest_version() + 1, 0, _CHANGED), keys=keys)
+
+    def compact(self) -> None:
+        """Merge the latest changes into the oldest version that they have outgrown, keeping the latest number.
+
+        A row is thus written again a logarithmic number of times, and a reader merges as many versions.
+        """
+        current = self._current()
+        sizes = [files.size(self.spark, self._folder(version)) for version in current]
+        candidates = range(len(current) - VERSIONS_PER_MERGE + 1)
+        outgrown = [n for n in candidates if sum(sizes[n:]) >= VERSIONS_PER_MERGE * sizes[n]]
+        if outgrown and current[outgrown[0]].kind != _CHANGED:
+            self.revise(self.read())
+        elif outgrown:
+            merged, latest = current[outgrown[0] :], current[-1]
+            changes, keys = self._net_changes(merged)
+            self._commit(changes, latest._replace(revision=latest.revision + 1, since=merged[0].first), keys=keys)
 
     def expire_own(self, spare: int = 2) -> None:
-        """Delete the superseded versions that this writer saved, sparing the last few for running readers."""
-        current = self.current_folders()
-        superseded = [folder for folder in self._written if folder not in current]
-        self.discard_own(superseded[: max(len(superseded) - spare, 0)])
+        """Delete the superseded versions that this writer saved, sparing readers of its last few states."""
+        self._recent_states = [*self._recent_states, self.current_folders()][-spare - 1 :]
+        self.discard_own(set(self._written).difference(*self._recent_states))
 
     def discard_own(self, paths: Iterable[str]) -> None:
         """Delete those of the folders that this writer made. What earlier runs saved is their owner's to expire."""
@@ -101,14 +140,31 @@ class VersionedTable:
                 files.delete(self.spark, path)
                 self._written = [folder for folder in self._written if folder != path]
 
-    def _commit(self, rows: DataFrame, version: _Version, *partition_columns: str) -> None:
-        folder = files.join(self.path, version.name)
-        rows.write.mode("overwrite").parquet(folder, partitionBy=list(partition_columns) or None)
-        if self.label is not None:
-            files.touch(self.spark, files.join(folder, _LABEL + self.label))
+    def _net_changes(self, versions: list[_Version]) -> tuple[DataFrame, list[str]]:
+        """Each key's last change, and the key columns. Paths sort like the versions that they belong to."""
+        changes, keys = self.spark.read.parquet(*map(self._folder, versions)), self._marker(versions[-1], _KEYS)
+        return last_per_key(changes, keys.split(","), F.col("_metadata.file_path")), keys.split(",")
+
+    def _commit(self, rows: DataFrame, version: _Version, by: Sequence[str] = (), keys: Sequence[str] = ()) -> None:
+        folder = self._folder(version)
+        rows.write.mode("overwrite").parquet(folder, partitionBy=list(by) or None)
+        for prefix, text in ((_LABEL, self.label), (_KEYS, ",".join(keys))):
+            if text:
+                files.touch(self.spark, files.join(folder, prefix + text))
         files.touch(self.spark, files.join(folder, _COMMITTED))
         self._written.append(folder)
 
-    def _versions(self) -> list[_Version]:
-        markers = files.glob(self.spark, self.path, f"[0-9]*/{_COMMITTED}")
-        return sorted(_Version.parse(marker.split("/")[-2]) for marker in markers)
+    def _folder(self, version: _Version) -> str:
+        return files.join(self.path, version.name)
+
+    def _marker(self, version: _Version, prefix: str) -> str | None:
+        found = files.glob(self.spark, self._folder(version), f"{prefix}*")
+        return found[0].rsplit(f"/{prefix}", 1)[1] if found else None
+
+    def _current(self) -> list[_Version]:
+        markers, current = files.glob(self.spark, self.path, f"[0-9]*/{_COMMITTED}"), []
+        for version in sorted(_Version.parse(marker.split("/")[-2]) for marker in markers):
+            while current and current[-1].number >= version.first:
+                current.pop()
+            current.append(version)
+        return current

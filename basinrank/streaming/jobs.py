@@ -1,6 +1,6 @@
 """Streams that keep a table current.
 
-Each reads the files of one input table, saves its table to ``output_dir`` after every batch, stops when
+Each reads the files of one input table, saves the keys that each batch changes to ``output_dir``, stops when
 it has caught up, and returns the table. Run again with the same ``output_dir``, it takes only the files
 that have landed since. With ``poll_interval``, such as ``"5 minutes"``, it keeps running. No record is
 ever too late, and neither batch boundaries nor the order of arrival change the result.
@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinrank.jobs.inputs import InputDir, Inputs
-from basinrank.operators.keyed import distinct_keys, first_per_key, last_per_key
-from basinrank.operators.lookup import narrowed, size_checked
-from basinrank.plans import exposure, prices, vendor
+from basinrank.operators.keyed import first_per_key, last_per_key
+from basinrank.plans import exposure, tails, vendor
 from basinrank.settings import DEFAULTS, Settings
-from basinrank.sources.buckets import BucketedTable
 from basinrank.sources.folder import Folder
-from basinrank.sources.scratch import pin
 from basinrank.sources.summaries import summary_frame
 from basinrank.sources.tables import DAILY_PRICES, SITES, VENDOR_RECORDS
-from basinrank.streaming.upkeep import combining, keep_current, landed, replacing
+from basinrank.sources.versioned import DELETED, VersionedTable
+from basinrank.streaming.closes import LiveCloses
+from basinrank.streaming.upkeep import Fold, combining, keep_current, landed, replacing
 
 
 def stream_profiles(
@@ -72,31 +71,24 @@ def stream_return_anchors(
 ) -> DataFrame:
     """Keep ``live_return_anchors``: each vendor symbol's latest forward return up to ``settings.as_of``.
 
-    A late or restated close can move any return of its symbol, so the closes are kept too, in
-    ``live_closes``, in buckets of symbols. A batch reads and compacts only the buckets that it touches, and
-    recomputes only its own symbols. A run with another ``as_of`` than the last first recomputes all.
+    A late or restated close can move any return of its symbol, so the closes are kept too. A batch works from a
+    bounded tail of each of its symbols, and so does a run with a later ``as_of``. A symbol's history is read only
+    when a restatement leaves its tail without a return.
     """
     data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
-    closes = BucketedTable(output.versioned("live_closes"), "vendor_symbol", DAILY_PRICES.ddl)
-    table = output.versioned("live_return_anchors", label=str(settings.as_of))
-
-    def anchors_of(saved_closes: DataFrame) -> DataFrame:
-        recent = prices.last_fetched(prices.within_years(saved_closes, settings.as_of, settings.prices.history_years))
-        return prices.latest_returns(recent, settings.prices.horizon_rows).dropna(subset="ret_fwd_12m")
-
-    def fold(saved: DataFrame, batch: DataFrame, number: int) -> DataFrame:
-        batch = pin(prices.last_fetched(batch))
-        if closes.versions.latest_version() < number:
-            closes.append(batch, prices.last_fetched)
-        touched = pin(distinct_keys(batch, "vendor_symbol"))
-        anchors = anchors_of(narrowed(closes.read(closes.buckets_of(touched)), touched, "vendor_symbol"))
-        untouched = saved.join(size_checked(touched), "vendor_symbol", "left_anti")
-        return untouched.unionByName(anchors.join(size_checked(touched), "vendor_symbol"))
-
-    if table.has_other_label():
-        table.revise(anchors_of(closes.read()))
-    nothing = summary_frame(spark, [], "vendor_symbol string, trade_date date, end_date date, ret_fwd_12m double")
-    return keep_current(table, nothing, landed(data, DAILY_PRICES), fold, poll_interval)
+    stream, as_of, rules = landed(data, DAILY_PRICES), settings.as_of, settings.prices
+    closes = LiveCloses(output, as_of, rules.horizon_rows)
+    table = output.versioned("live_return_anchors", label=f"{closes.tails.label}_{rules.history_years}")
+
+    def changes(_: VersionedTable, batch: DataFrame, number: int) -> DataFrame:
+        touched = closes.add(batch, number)
+        anchors = touched.select("vendor_symbol").join(tails.anchors(touched, as_of, rules), "vendor_symbol", "left")
+        return anchors.withColumn(DELETED, F.col("ret_fwd_12m").isNull())
+
+    current = tails.anchors(closes.tails.read(), as_of, rules)
+    if table.exists() and table.saved_label() != table.label:
+        table.revise(current)
+    return keep_current(table, current, stream, Fold(["vendor_symbol"], changes), poll_interval)
 
 
 def stream_site_exposure(

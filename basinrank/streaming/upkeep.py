@@ -4,25 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basinrank.jobs.inputs import Inputs
-from basinrank.operators.lookup import size_checked
+from basinrank.operators.keyed import with_keys
 from basinrank.session import RECOMMENDED, STATE_STORE
 from basinrank.sources import files
-from basinrank.sources.readers import CSV_READ_OPTIONS
-from basinrank.sources.scratch import pin
+from basinrank.sources.scratch import pin, scratch_scope
 from basinrank.sources.tables import Table
 from basinrank.sources.versioned import VersionedTable
 
-# From the saved table, a batch and the batch's number to the new table.
-Fold = Callable[[DataFrame, DataFrame, int], DataFrame]
+# A bare empty field is null and a quoted one is the empty string. Spark keeps them apart only when the
+# null marker is some text that never occurs.
+_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0null\0"}
 
 _starting = Lock()
 
 
+class Fold(NamedTuple):
+    """How a table with these ``keys`` takes in a batch: from the table, the batch and its number to the ``changes``."""
+
+    keys: Sequence[str]
+    changes: Callable[[VersionedTable, DataFrame, int], DataFrame]
+
+
 def landed(data: Inputs, table: Table) -> DataFrame:
     """The table's files as a stream with its declared schema, ``settings.files_per_batch`` at a time."""
     path = data.locate(table.as_required(), landed=True)
@@ -31,7 +39,7 @@ def landed(data: Inputs, table: Table) -> DataFrame:
     # By default Spark skips files that are a week older than the newest one, but no file is too late here.
     reader = reader.format(name.rsplit(".", 1)[1]).option("maxFileAge", "36500d")
     if name.endswith(".csv"):
-        reader = reader.options(**CSV_READ_OPTIONS, enforceSchema="false")
+        reader = reader.options(**_CSV_OPTIONS, enforceSchema="false")
     # A file source takes a folder or a pattern, so a single file is given as a pattern.
     return reader.load(files.join(folder, f"{{{name}}}") if files.is_file(data.spark, path) else path)
 
@@ -41,10 +49,9 @@ def keep_current(
 ) -> DataFrame:
     """Fold all that has landed into ``table`` and return it; with ``poll_interval``, go on until stopped.
 
-    Version 0 is ``initial`` and batch n makes version n + 1. A batch that is replayed after a stop finds
-    its version already there and changes nothing. The stream's checkpoint lies inside the table's
-    folder, so that the two are never moved or restored apart. A run expires the versions that it supersedes,
-    as far as it has saved them itself.
+    Version 0 is ``initial`` and batch n makes version n + 1, which holds only the keys that the batch touched. A
+    batch that is replayed after a stop finds its version already there and changes nothing. The stream's checkpoint
+    lies inside the table's folder, so that the two are never moved or restored apart.
     """
     if not table.exists():
         table.replace(initial)
@@ -52,8 +59,8 @@ def keep_current(
     def save(batch: DataFrame, number: int) -> None:
         version = table.latest_version()
         if version == number:
-            table.replace(fold(table.read(), batch, number))
-            table.expire_own()
+            with scratch_scope(table.spark):
+                save_changes(table, fold.changes(table, batch, number), fold.keys)
         elif version == number + 1:
             # Even a replayed batch must be computed, because that is what commits the stream's own state.
             batch.write.format("noop").mode("append").save()
@@ -66,26 +73,26 @@ def keep_current(
     return table.read()
 
 
-def replacing(keys: Sequence[str]) -> Fold:
-    """The fold that puts a batch's rows in the place of the saved rows with their keys."""
+def save_changes(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Merge the changes in, compact the table if that is due, and expire what this run has saved and superseded."""
+    table.merge(changes, keys)
+    table.compact()
+    table.expire_own()
 
-    def fold(saved: DataFrame, batch: DataFrame, _: int) -> DataFrame:
-        changed = pin(batch)
-        return saved.join(size_checked(changed), list(keys), "left_anti").unionByName(changed)
 
-    return fold
+def replacing(keys: Sequence[str]) -> Fold:
+    """The fold that puts a batch's rows in the place of the saved rows with their keys. It reads none of them."""
+    return Fold(keys, lambda table, batch, number: batch)
 
 
 def combining(keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> Fold:
-    """The fold that reduces saved and new rows of one key with ``combine``, and passes other saved rows through."""
+    """The fold that reduces the saved and the new rows of each of the batch's keys with ``combine``."""
 
-    def fold(saved: DataFrame, batch: DataFrame, _: int) -> DataFrame:
+    def changes(table: VersionedTable, batch: DataFrame, _: int) -> DataFrame:
         arrived = pin(combine(batch))
-        touched = size_checked(arrived)
-        rivals = saved.join(touched, list(keys), "left_semi").unionByName(arrived)
-        return saved.join(touched, list(keys), "left_anti").unionByName(combine(rivals))
+        return combine(with_keys(table.read(), arrived, keys).unionByName(arrived))
 
-    return fold
+    return Fold(keys, changes)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

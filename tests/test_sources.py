@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 
 from basinrank import MissingInputError, SummaryTooLargeError
 from basinrank.jobs.profiles import read_profile_files
-from basinrank.sources import readers, scratch
+from basinrank.sources import scratch
 from basinrank.sources.folder import Folder
 from basinrank.sources.readers import read_table
 from basinrank.sources.summaries import collect_summary, summary_frame
 from basinrank.sources.tables import COMPANY_PROFILES, LISTINGS, SITES, Table
-from tests.support import configured, csv_rows, json_record, keyed
+from basinrank.sources.versioned import DELETED
+from basinrank.streaming.upkeep import save_changes
+from tests.support import csv_rows, json_record, keyed
 
 TEXTS = [
     None, "", " ", " padded\t", "NA", "NULL", "a,b", '"', '""', 'say "hi"', ' "x" ', "back\\slash\\", '\\"', "#hash",
@@ -135,14 +138,19 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch.checkpoint_dir(cluster)
 
 
-@pytest.mark.parametrize(("sector", "is_split"), [('Pulp, "Paper"', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_a_value_has_a_line_break(spark, tmp_path, monkeypatch, sector, is_split):
-    monkeypatch.setattr(readers, "SPLIT_CSV_BYTES", 1000)
-    quoted = '"' + sector.replace('"', '""') + '"'
-    lines = "".join(f'{number},S{number},{quoted},""\n' for number in range(500))
-    (tmp_path / "profiles.csv").write_text(f"seq,symbol,sector,country\n{lines}")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = read_table(spark, tmp_path / "profiles.csv", COMPANY_PROFILES)
-        found = keyed(rows.withColumn("task", F.spark_partition_id()), "sector", "country", "task", key="seq")
-    assert {seq: row[:2] for seq, row in found.items()} == dict.fromkeys(range(500), (sector, ""))
-    assert (len({row[2] for row in found.values()}) > 1) == is_split
+def test_changes_by_key_equal_a_dictionary_and_stay_few_without_rewriting_the_table(spark, tmp_path):
+    table, chance, schema = Folder(spark, tmp_path).versioned("numbers"), random.Random(0), "key long, value long"
+    table.replace(spark.range(0, 5000, 1, 1).select("id", F.xxhash64("id")).toDF("key", "value"))
+    expected = keyed(table.read(), "value", key="key")
+    for step in range(1, 14):
+        changes = [(key, step, chance.random() < 0.4) for key in chance.sample([None, -1, 0, 1, 2, 3], 3)]
+        rows = summary_frame(spark, changes, f"{schema}, {DELETED} boolean").coalesce(1)
+        save_changes(table, rows, ["key"])
+        for key, value, is_deleted in changes:
+            expected.pop(key, None)
+            expected |= {} if is_deleted else {key: value}
+        assert keyed(Folder(spark, tmp_path).versioned("numbers").read(), "value", key="key") == expected
+        assert table.latest_version() == step and len(table.current_folders()) <= 6
+    assert [path.name for path in tmp_path.glob("*/*whole*")] == ["00000000-whole"]
+    with pytest.raises(ValueError, match="must be merged"):
+        table.append(rows)

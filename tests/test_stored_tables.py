@@ -12,7 +12,7 @@ from basinrank import EmptyInputError, Settings
 from basinrank.definitions import sql_definitions
 from basinrank.jobs import exposure, fundamentals, profiles
 from basinrank.jobs.inputs import Inputs
-from basinrank.jobs.rescoring import rescore
+from basinrank.jobs.rescoring import refresh_files, rescore
 from basinrank.sources import files
 from basinrank.sources.folder import Folder
 from basinrank.sources.tables import RATIOS
@@ -179,4 +179,22 @@ def test_edits_of_the_saved_files_reach_exposure_and_rank_even_after_a_stop(spar
         run()
     edited = {"A": ("Hand", 1, 5, 1), "B": ("Hand", 1, 1, 2), "C": ("Vendor", 1, 1, 2)}
     assert run() == edited == run()
+    remarks = {row["symbol"]: row["remark"] for row in csv_rows(output / "company_profiles.csv")}
+    assert remarks == {"A": "kept", "B": "", "C": ""}
     assert [path.read_text() for path in output.glob("company_profiles.versions/_edited/*/by-hand.csv")] == [entered]
+
+
+def test_a_refresh_keeps_every_column_under_its_own_header(spark, tmp_path):
+    folder, output = with_vendor_answers(tmp_path), tmp_path / "out"
+    output.mkdir()
+    header = ["Ref. No", "Ticker", "origin", "seq", "un`used", "Country", "a,b"]
+    lines = ['Ref. No,Ticker,origin,seq,un`used,Country,"a,b"', "1,A,lost,,,VV,", '007,A," Île,\n""x"" ",9,,HH,NULL']
+    (output / "company_profiles.csv").write_text("\n".join(lines), "utf-8")
+    (output / "sites.csv").write_text("symbol,site_id,visited\n")
+
+    rows = refresh_files(spark, folder, output)
+    own = {"ref. no": "007", "origin": ' Île,\n"x" ', "seq": "9", "a,b": "NULL"}
+    assert keyed(rows.where("file_kind = 'profiles'"), "other_columns") == {"A": own, "B": None, "C": None}
+    assert keyed(rows.where("file_kind = 'sites'"), "country") == {"A": "HH", "B": "VV", "C": "VV"}
+    assert list(csv_rows(output / "company_profiles.csv")[0])[:8] == [*header, "sector"]
+    assert [row["visited"] for row in csv_rows(output / "sites.csv")] == [""] * 3

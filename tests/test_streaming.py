@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +14,13 @@ from pyspark.errors import StreamingQueryException
 
 from basinrank import Settings
 from basinrank.definitions import sql_definitions
+from basinrank.plans import tails
 from basinrank.session import STATE_STORE
 from basinrank.settings import PriceRules
 from basinrank.sources import buckets
 from basinrank.sources.versioned import VersionedTable
 from basinrank.streaming import jobs
-from tests.support import FIRST_DAY, arrow_table, assert_same_table, keyed, price_series, sql_engine
+from tests.support import FIRST_DAY, arrow_table, assert_same_table, keyed, price_series, sql_engine, write_inputs
 
 STREAMS = [
     (jobs.stream_profiles, "vendor_records", "live_profiles"),
@@ -31,16 +33,16 @@ STREAMS = [
 
 def stop_at(patch: pytest.MonkeyPatch, name: str, version: int, after_saving: bool) -> None:
     """Fail just before or just after that version is saved, and so before the stream notes the batch as done."""
-    replace = VersionedTable.replace
+    merge = VersionedTable.merge
 
-    def replace_and_stop(table, rows):
+    def merge_and_stop(table, *changes):
         due = name in table.path and table.latest_version() + 1 == version
         if after_saving or not due:
-            replace(table, rows)
+            merge(table, *changes)
         if due:
             raise RuntimeError("stopped by the test")
 
-    patch.setattr(VersionedTable, "replace", replace_and_stop)
+    patch.setattr(VersionedTable, "merge", merge_and_stop)
 
 
 @pytest.mark.parametrize(("stream", "source", "table"), STREAMS)
@@ -142,6 +144,59 @@ def test_a_batch_reads_only_the_buckets_that_it_touches(spark, tmp_path, monkeyp
     assert opened == {rewritten.name} and rewritten.parent.name == "is_whole=true"
 
 
+def test_a_new_day_for_every_symbol_reads_no_history_even_under_a_new_as_of_date(spark, tmp_path, monkeypatch):
+    def anchors_as_of(days: int):
+        settings = Settings(as_of=FIRST_DAY + timedelta(days), prices=PriceRules(horizon_rows=5))
+        anchors = jobs.stream_return_anchors(spark, tmp_path, tmp_path, settings=settings)
+        return keyed(anchors, "ret_fwd_12m", key="vendor_symbol")
+
+    series = {"RISING": range(1, 101), "SUSPENDED": [1] * 5 + [3] + [None] * 94, "EARLY": [2] * 100 + [5, 9]}
+    land_prices(tmp_path, "history", [row for symbol, closes in series.items() for row in price_series(symbol, closes)])
+    assert anchors_as_of(99) == {"RISING": 100 / 95 - 1, "SUSPENDED": 2, "EARLY": 0}
+    monkeypatch.setattr(buckets.BucketedTable, "read", lambda *_: pytest.fail("The history was read"))
+    new_day = {"RISING": 192, "SUSPENDED": None, "EARLY": 4, "NEW": 1}
+    day = FIRST_DAY + timedelta(100)
+    land_prices(tmp_path, "day", [price_series(symbol, [close], day, 2)[0] for symbol, close in new_day.items()])
+    assert anchors_as_of(100) == {"RISING": 1, "SUSPENDED": 2, "EARLY": 1}
+    assert anchors_as_of(101)["EARLY"] == 3.5
+    saved = VersionedTable(spark, str(tmp_path / "live_tails.versions")).read().collect()
+    assert max(len(row["tail"]) for row in saved) == 5 + tails.SPARE_DAYS
+
+
+def test_short_tails_give_the_anchors_of_all_closes_after_every_random_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tails, "SPARE_DAYS", 1)
+    chance, landed = random.Random(0), []
+    for batch, (count, days) in enumerate([(3000, 15), (600, 15), (600, 17), (600, 17)]):
+        as_of = FIRST_DAY + timedelta(days)
+        rows = [
+            price_series(f"S{chance.randrange(300)}", [chance.choice([None, None, 0, 2, 3])])[0]
+            | {"trade_date": FIRST_DAY + timedelta(chance.randrange(20))}
+            | {"fetched_at": datetime.fromtimestamp(chance.uniform(1e9, 2e9), UTC)}
+            for _ in range(count)
+        ]
+        land_prices(tmp_path, str(batch), rows)
+        landed, series, expected = landed + rows, {}, {}
+        for row in sorted(landed, key=lambda row: (row["trade_date"], row["fetched_at"])):
+            if row["trade_date"] <= as_of:
+                series.setdefault(row["vendor_symbol"], {})[row["trade_date"]] = row["adj_close"]
+        for symbol, closes in series.items():
+            for (start, first), (end, last) in zip(closes.items(), list(closes.items())[2:]):
+                expected |= {symbol: (start, end, last / first - 1)} if first and last is not None else {}
+        settings = Settings(as_of=as_of, prices=PriceRules(horizon_rows=2))
+        anchors = jobs.stream_return_anchors(spark, tmp_path, tmp_path, settings=settings)
+        assert keyed(anchors, "trade_date", "end_date", "ret_fwd_12m", key="vendor_symbol") == expected
+
+
+def test_a_batch_writes_only_its_own_keys(spark, tmp_path):
+    # A made-up vendor answer.
+    answer = {"symbol": "S7", "feed": "info", "payload": '{"priceToBook": 2}'}
+    write_inputs(tmp_path, vendor_records=[answer], fundamentals=[{"symbol": f"S{n}", "pb": 1} for n in range(500)])
+    ratios = keyed(jobs.stream_fundamentals(spark, tmp_path, tmp_path), "pb")
+    assert ratios == {f"S{n}": 1 for n in range(500)} | {"S7": 2}
+    (written,) = tmp_path.glob("live_fundamentals.versions/00000001*")
+    assert pq.read_table(written)["symbol"].to_pylist() == ["S7"]
+
+
 def test_another_as_of_date_moves_the_anchors_without_new_rows(spark, tmp_path):
     def anchors_as_of(days: int):
         settings = Settings(as_of=FIRST_DAY + timedelta(days), prices=PriceRules(horizon_rows=1))
@@ -159,10 +214,11 @@ def test_a_run_keeps_its_state_on_disk_and_expires_only_its_own_versions(spark,
     landing.mkdir()
     plain_session = spark.newSession()
     plain_session.conf.unset(STATE_STORE)
-    for numbers in (range(1), range(1, 6)):
+    for numbers in (range(1), range(1, 7)):
         for number in numbers:
             (landing / f"{number}.json").write_text('{"seq": 1, "symbol": "A"}')
         owners = jobs.stream_site_exposure(plain_session, tmp_path, tmp_path, settings=Settings(files_per_batch=1))
-    assert keyed(owners, "n_sites") == {"A": 6}
-    assert sorted(int(path.name[:8]) for path in saved.glob("0*")) == [0, 1, 4, 5, 6]
+    assert keyed(owners, "n_sites") == {"A": 7}
+    left = {path.name for path in saved.glob("0*")}
+    assert left >= {"00000000-whole", "00000001-changed"} and not left & {"00000002-changed", "00000003-changed"}
     assert "RocksDB" in (saved / "_stream/offsets/0").read_text() and plain_session.conf.get(STATE_STORE, None) is None
