@@ -140,13 +140,15 @@ def _additive_fit(cells: DataFrame) -> DataFrame:
     has a ``remainder``, a sum of residuals, left. That takes a dozen steps unless levels hang together in long chains.
     """
     cells, remainder, direction, size = pin_table(cells), F.col("remainder"), F.col("direction"), F.col("size")
+    # Effects are counted in this unit, so that no square overflows.
+    unit = cells.agg(F.max(F.abs("mean"))).first()[0] or 1.0
     sizes = [F.sum("n").alias("size"), F.count("*").alias("cells")]
-    levels = _centred(cells, F.col("mean")).groupBy("first").agg(*sizes, _weighted_sum("centred").alias("remainder"))
-    levels = pinned = pin_table(levels.withColumns(dict.fromkeys(("effect", "direction"), F.lit(0.0))))
-    tolerance, previous = _SOLVED * (cells.agg(F.max(F.abs("mean"))).first()[0] or 0.0), math.inf
+    start = [_weighted_sum("centred").alias("remainder"), F.lit(0.0).alias("effect"), F.lit(0.0).alias("direction")]
+    levels = pinned = pin_table(_centred(cells, F.col("mean") / unit).groupBy("first").agg(*sizes, *start))
+    previous = math.inf
     while True:
         norm, worst = levels.agg(F.sum(remainder * remainder / size), F.max(F.abs(remainder) / size)).first()
-        if not norm or worst <= tolerance:
+        if not norm or worst <= _SOLVED:
             break
         levels = levels.withColumn("direction", remainder / size + norm / previous * direction)
         moved = join_spread(cells, levels.select("first", "cells", "direction"), ["first"], "cells")
@@ -160,7 +162,7 @@ def _additive_fit(cells: DataFrame) -> DataFrame:
         levels = pinned.withColumns(updates).drop("product")
     effects = join_spread(cells, levels.select("first", "cells", "effect"), ["first"], "cells")
     fitted = (F.col("mean") - F.col("centred")).alias("fitted")
-    return _centred(effects, F.col("mean") - F.col("effect")).select("first", "second", "n", fitted)
+    return _centred(effects, F.col("mean") - unit * F.col("effect")).select("first", "second", "n", fitted)
 
 
 def _centred(cells: DataFrame, value: Column) -> DataFrame:
