@@ -28,12 +28,12 @@ from basinrank.sources.scratch import pin_table
 _HASH_BITS = 22
 _BUCKET_MASK = 2**_HASH_BITS - 1
 # A task passes on one count per n-gram that it has seen, so it should see many texts.
-_TEXTS_PER_COUNT = 10_000
+_TEXTS_PER_COUNT = 15_000
 
 
 @dataclass(frozen=True)
 class NgramFeatures:
-    """The hashed n-grams that tell the labels apart. One that a text has counts with its log-count ratio."""
+    """The hashed n-grams that are typical of toxic texts. One that a text has counts with its log-count ratio."""
 
     orders: Sequence[int]
     buckets: np.ndarray
@@ -73,13 +73,15 @@ class ToxicityClassifier:
         examples: DataFrame,
         label: str = "toxic",
         orders: Sequence[int] = (4, 6, 8),
+        min_ratio: float = 2.0,
         min_evidence: float = 3.5,
         penalty: float = 200.0,
     ) -> ToxicityClassifier:
         """Learn from the whole ``text`` of all ``examples`` whose ``label`` is 0 or 1.
 
-        The features are all n-grams whose ratio lies ``min_evidence`` standard errors from zero. They are hashed
-        into four million buckets, which bounds the model. Without both labels, every text gets the base rate.
+        The features are all n-grams that are ``min_ratio`` times as common in toxic texts as in clean ones, by
+        ``min_evidence`` standard errors. Evidence alone would admit any slight difference once labels are many.
+        Hashing into four million buckets bounds the model. Without both labels, every text gets the base rate.
         """
         # Unless the examples are written first, the few counting tasks would scan the whole corpus for them.
         examples = pin_table(labelled_texts(examples, label))
@@ -87,8 +89,8 @@ class ToxicityClassifier:
         gathered = examples.coalesce(max(math.ceil(sum(totals) / _TEXTS_PER_COUNT), 1))
         counts = map_batches(gathered, partial(_count_ngrams, orders), "bucket long, clean long, toxic long")
         counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        evident = _log_count_ratios(counts, *totals).where(F.col("evidence") >= min_evidence)
-        features = evident.drop("evidence").toArrow().sort_by("bucket")
+        is_telling = (F.col("ratio") >= math.log(min_ratio)) & (F.col("evidence") >= min_evidence)
+        features = _log_count_ratios(counts, *totals).where(is_telling).drop("evidence").toArrow().sort_by("bucket")
         scaled = NgramFeatures(tuple(orders), features["bucket"].to_numpy(), features["ratio"].to_numpy())
 
         schema = StructType().add("label", "integer").add("features", VectorUDT())
