@@ -9,7 +9,7 @@ import heapq
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, combinations, islice
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from basinrank.llm.tokenization import Vocabulary, WordEncoder
 from basinrank.sources.scratch import pin_table
 
 SEQUENCE_TOKENS = 2048
-_BATCHES_PER_ENCODING = 48
 _ID_BYTES = 4
 
 # The lengths of the pieces in one sequence.
@@ -33,20 +32,21 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
     """Each document's ids, followed by ``end_id``, in pieces of ``capacity`` tokens; the last may be shorter.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
-    (little-endian unsigned 32-bit integers). A null or empty text is the end token alone. Rows without a
-    ``doc_id`` are left out, a repeated one counts once with its greatest text, and other columns are ignored.
+    (little-endian unsigned 32-bit integers). A null or empty text is the end token alone, and a very long one is
+    encoded a megabyte at a time. Rows without a ``doc_id`` are left out, a repeated one counts once with its
+    greatest text, and other columns are ignored. An empty table has no pieces.
     """
 
     def cut(batches: Batches) -> Iterator[tuple]:
         encoder = WordEncoder(vocabulary)
-        while read := list(islice(batches, _BATCHES_PER_ENCODING)):
-            for batch, (ids, bounds) in zip(read, encoder.ids([batch["text"].to_pylist() for batch in read])):
-                ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
-                doc, piece = ragged(-(-totals // capacity))
-                lengths = np.minimum(totals[doc] - piece * capacity, capacity)
-                buffers = [None, pa.py_buffer(bounds_of(lengths) * _ID_BYTES), pa.py_buffer(ids)]
-                packed_ids = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers)
-                yield batch["doc_id"].take(doc), piece, piece * capacity, lengths, packed_ids
+        for batch in batches:
+            ids, bounds = encoder.ids(batch["text"].to_pylist())
+            ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
+            doc, piece = ragged(-(-totals // capacity))
+            lengths = np.minimum(totals[doc] - piece * capacity, capacity)
+            buffers = [None, pa.py_buffer(bounds_of(lengths) * _ID_BYTES), pa.py_buffer(ids)]
+            packed_ids = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers)
+            yield batch["doc_id"].take(doc), piece, piece * capacity, lengths, packed_ids
 
     texts = identified(docs.select("doc_id", text_bytes()))
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -113,16 +113,14 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
     return bins
 
 
-def swap_search(bins: list[Bin], capacity: int, sweeps: int = 12) -> list[Bin]:
+def swap_search(bins: list[Bin], capacity: int) -> list[Bin]:
     """Improve a packing by moves and exchanges of up to two pieces a side between underfull bins.
 
     Every step shifts tokens from an emptier to a fuller bin. That raises the sum of squared fills, and so
-    gathers the free room in few bins until they are empty. The search ends early if no packing can be smaller.
+    gathers the free room in few bins until they are empty. It ends when no step helps or no packing is smaller.
     """
     fewest = math.ceil(sum(map(sum, bins)) / capacity)
-    for _ in range(sweeps):
-        if len(bins) == fewest or not _sweep([items for items in bins if sum(items) < capacity], capacity):
-            break
+    while len(bins) > fewest and _sweep([items for items in bins if sum(items) < capacity], capacity):
         bins = [items for items in bins if items]
     return bins
 

@@ -17,17 +17,19 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
-from basinrank.llm.arrays import balanced_slices, bounds_of, group_sums, run_bounds, spans
-from basinrank.llm.frames import Batches, annotate
-from basinrank.llm.text import Words, decode
+from basinrank.llm.arrays import as_lists, balanced_slices, bounds_of, group_sums, run_bounds
+from basinrank.llm.frames import BATCH_BYTES, Batches, annotate
+from basinrank.llm.text import Words, decode, whole_word_parts
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 PART_CHARACTERS = 2048
 ENCODE_BYTES = 2**18
+REMEMBERED_BYTES = 2**24
 
 # A single space between letters or digits: no common tokenizer has a token that reaches across it.
 _SAFE_SPACE = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 _WORDS_PER_CALL = 256
+_WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.uint32())})
 # A shortcut is used only with a tokenizer for which it reproduces the tokens of this text.
 _PROBE = "It's one of the 12,345 Rivers in New York;  \tÉté, naïve (x+y)... a\n\nb 水 の 7 8 end!? "
 
@@ -52,9 +54,11 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, without begin, end or padding tokens.
 
     Nothing is shuffled, and only the lengths leave Python. Long texts are cut where that cannot change a
-    token, and the parts are encoded in batches of equal bytes, so memory does not depend on the texts' lengths.
+    token, at single spaces between words, and the parts are encoded in batches of equal bytes. A stretch without
+    such a space is encoded whole.
 
-    A null text counts as empty. Every row is kept, repeated or not; columns of the two names are replaced.
+    A null text counts as empty. Every row is kept, repeated or not; columns of the two names are replaced, and an
+    empty table stays empty.
     """
 
     def count(batches: Batches) -> Iterator[tuple]:
@@ -85,12 +89,11 @@ class Encoder:
         encoded, bounds = self._encode_parts(texts)
         return group_sums(np.fromiter(map(len, encoded), np.int64), bounds)
 
-    def ids(self, batches: Sequence[Sequence[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each batch of texts, all their ids and the bounds of each text among them."""
-        for texts in batches:
-            encoded, bounds = self._encode_parts(texts)
-            ids, lengths = _flattened(encoded)
-            yield ids, bounds_of(lengths)[bounds]
+    def ids(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and the bounds of each text among them."""
+        encoded, bounds = self._encode_parts(texts)
+        ids, part_bounds = _flattened(encoded)
+        return ids, part_bounds[bounds]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         if self._is_sentencepiece:
@@ -117,13 +120,14 @@ class Encoder:
 class WordEncoder(Encoder):
     """Encodes each distinct word once, if the tokenizer drops white space and marks the ends of words.
 
-    Most words of a corpus are repeats, so this is several times faster. Other tokenizers encode running text.
+    Most words of a corpus are repeats, so this is several times faster. It remembers ``REMEMBERED_BYTES`` of words
+    and ids. Other tokenizers encode running text.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__(vocabulary)
         suffix = None if self._is_sentencepiece else getattr(self._model.model, "end_of_word_suffix", None)
-        self.by_word = bool(suffix)
+        self.by_word, self._known = bool(suffix), _WORD_IDS.empty_table()
         if self.by_word:
             added = [token.content for token in self._model.get_added_tokens_decoder().values()]
             ids = self._model.get_vocab()
@@ -135,44 +139,41 @@ class WordEncoder(Encoder):
             self._bare = tokenizers.Tokenizer(self._model.model)
             self._bare.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
             for probe in (" ".join([_PROBE, *added]), f"The rivers {string.ascii_letters}"):
-                self.by_word &= next(self.ids([[probe.encode()]]))[0].tolist() == self._encode([probe])[0]
+                self.by_word &= self.ids([probe.encode()])[0].tolist() == self._encode([probe])[0]
 
-    def ids(self, batches: Sequence[Sequence[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """As for any encoder. The more batches come at once, the more of their words are repeats."""
+    def ids(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As for any encoder. A long text is taken a part at a time."""
         if not self.by_word:
-            yield from super().ids(batches)
-            return
-        text_bounds, codes, distinct = self._distinct_words(batches)
-        ids, starts, lengths = self._encode_words(distinct)
-        for bounds, first in zip(text_bounds, bounds_of([bounds[-1] for bounds in text_bounds])):
-            words = codes[first : first + bounds[-1]]
-            counts = lengths[words]
-            yield ids[spans(starts[words], counts)], bounds_of(counts)[bounds]
-
-    def _distinct_words(self, batches: Sequence[Sequence[bytes]]) -> tuple[list[np.ndarray], np.ndarray, pa.Array]:
-        """Each batch's bounds of texts among its words, every word's code, and the word of each code."""
-        text_bounds, strings = [], []
-        for texts in batches:
-            words = Words.of([decode(text).encode() for text in texts], self._marks)
-            text_bounds.append(words.bounds)
-            strings.append(words.strings().view(pa.large_string()))
-        # Arrow cannot combine chunks that are all empty, hence the word that no text uses.
-        coded = pa.chunked_array([*strings, [""]], pa.large_string()).dictionary_encode().combine_chunks()
-        return text_bounds, coded.indices.to_numpy(), coded.dictionary
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A pool of ids, and the start and length of each word's ids in it."""
+            return super().ids(texts)
+        cut = [list(whole_word_parts(text, BATCH_BYTES)) for text in texts]
+        parts, ids, lengths = [*chain(*cut)], [], []
+        for batch in balanced_slices([*map(len, parts)], BATCH_BYTES):
+            words = Words.of([decode(part).encode() for part in parts[batch]], self._marks)
+            coded = words.strings().view(pa.large_string()).dictionary_encode()
+            lists = self._word_ids(coded.dictionary).take(coded.indices)
+            ids.append(lists.flatten().to_numpy())
+            lengths.append(np.diff(lists.offsets.to_numpy()[words.bounds]))
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))[bounds_of([*map(len, cut)])]
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Only those that are not remembered are encoded."""
         if self._ignores_case:
             words = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
-        coded = words.dictionary_encode()
-        kinds = sum(test(coded.dictionary).cast("int8").to_numpy() for test in (pc.utf8_is_alpha, pc.ascii_is_alpha))
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = _WORD_IDS.empty_table()
+        recalled = self._known.filter(pc.is_in(self._known["word"], words))
+        learned = self._encode_words(words.filter(pc.invert(pc.is_in(words, recalled["word"]))).unique())
+        self._known, needed = (pa.concat_tables([old, learned]).combine_chunks() for old in (self._known, recalled))
+        return needed["ids"].take(pc.index_in(words, needed["word"])).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        """Each ``word`` with its ``ids``. Words of the same kind are encoded together."""
+        kinds = sum(test(words).cast("int8").to_numpy() for test in (pc.utf8_is_alpha, pc.ascii_is_alpha))
         order = np.argsort(kinds, kind="stable")
-        ordered = coded.dictionary.take(order)
         calls = np.union1d(run_bounds(kinds[order]), np.arange(0, len(order), _WORDS_PER_CALL))
-        encoded = (self._encode_together(np.array(ordered[start:stop]).tolist()) for start, stop in pairwise(calls))
-        ids, lengths = map(np.concatenate, zip(*encoded))
-        place = np.argsort(order)[coded.indices.to_numpy()]
-        return ids, bounds_of(lengths)[place], lengths[place]
+        groups = (words.take(order[start:stop]) for start, stop in pairwise(calls))
+        encoded = ([group, as_lists(*self._encode_together(np.array(group).tolist()))] for group in groups)
+        return pa.Table.from_batches([pa.record_batch(columns, _WORD_IDS) for columns in encoded], _WORD_IDS)
 
     def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words of letters have one end mark each, so they can be encoded as one text and told apart again."""
@@ -182,10 +183,11 @@ class WordEncoder(Encoder):
             ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self._ends_word[ids])
             if len(ends) == len(words):
-                return ids, np.diff(ends, prepend=-1)
+                return ids, np.append(0, ends + 1)
         return _flattened(self._encode(words))
 
 
 def _flattened(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and the bounds of each list among them."""
     arrays = [np.array(ids, np.uint32) for ids in encoded]
-    return np.concatenate([np.empty(0, np.uint32), *arrays]), np.array([len(ids) for ids in arrays], np.int64)
+    return np.concatenate([np.empty(0, np.uint32), *arrays]), bounds_of([len(ids) for ids in arrays])

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -16,7 +18,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basinrank.llm import tokenization
+from basinrank.llm import packing, queries, tokenization
 from basinrank.llm.packing import assemble_sequences, best_fit, cut_pieces, pack_pieces, swap_search
 from basinrank.llm.tokenization import Vocabulary, WordEncoder, count_tokens
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, odd_documents, prose
@@ -35,7 +37,8 @@ def library_encoder(name: str):
 
 @pytest.mark.parametrize("name", FILES)
 def test_cutting_texts_never_changes_a_token(name, monkeypatch):
-    monkeypatch.setattr(tokenization, "PART_CHARACTERS", 1)
+    for limit, value in (("PART_CHARACTERS", 1), ("BATCH_BYTES", 20), ("REMEMBERED_BYTES", 500)):
+        monkeypatch.setattr(tokenization, limit, value)
     encoder, encode = WordEncoder(Vocabulary.load(name)), library_encoder(name)
     assert encoder._can_cut and encoder.by_word == name.startswith("word")
 
@@ -43,7 +46,7 @@ def test_cutting_texts_never_changes_a_token(name, monkeypatch):
     @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=40).map("".join) | st.text(), min_size=1, max_size=4))
     def check(texts):
         expected, encoded = [encode(text) for text in texts], [text.encode() for text in texts]
-        ((ids, bounds),) = encoder.ids([encoded])
+        ids, bounds = encoder.ids(encoded)
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
         assert encoder.lengths(encoded).tolist() == [len(ids) for ids in expected]
 
@@ -98,6 +101,29 @@ def test_the_search_keeps_every_piece_and_only_raises_the_squared_fill(shortest,
     assert math.ceil(sum(lengths) / 100) <= len(bins) <= len(before) - 5 * (shortest == 20)
 
 
+def test_the_search_ends_only_where_no_step_helps_and_mostly_at_the_optimum():
+    @cache
+    def fewest(lengths: tuple[int, ...], room: int) -> int:
+        rests = [(lengths[:n] + lengths[n + 1 :], length) for n, length in enumerate(lengths)]
+        return min((fewest(rest, room - n) if n <= room else 1 + fewest(rest, 100 - n) for rest, n in rests), default=0)
+
+    chance, excess = random.Random(1), Counter()
+    for lengths in (chance.choices(range(20, 50), k=9) for _ in range(100)):
+        excess[len(swap_search(best_fit(lengths, 100), 100)) - fewest(tuple(sorted(lengths)), 0)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 95
+    bins = swap_search([[length] for length in chance.choices(range(250, 520), k=2000)], 999)
+    is_tight = len(bins) == math.ceil(sum(chain(*bins)) / 999)
+    assert is_tight or not packing._sweep([items for items in bins if sum(items) < 999], 999)
+
+
+def test_every_piece_of_the_sample_has_the_checksum_of_its_ids(spark, sample_dir):
+    encode, expected = library_encoder(FILES[1]), set()
+    for doc_id, text in queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect():
+        ids = np.array([*encode(text), 0], "<u4")
+        expected |= {(doc_id, start, zlib.crc32(ids[start : start + 2048])) for start in range(0, len(ids), 2048)}
+    assert set(queries.packed_pieces(spark, sample_dir).select("doc_id", "start", "ids_crc32").collect()) == expected
+
+
 def test_a_piece_that_cannot_fit_is_an_error():
     with pytest.raises(ValueError, match="cannot be packed"):
         best_fit([11], 10)
