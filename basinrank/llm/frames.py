@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,7 +20,6 @@ from basinrank.llm.arrays import balanced_slices, run_bounds
 BATCH_BYTES = 2**20
 # Every row counts as this much more than its text, which also bounds the rows of a batch.
 ROW_BYTES = 1100
-TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES
 
 Batches = Iterator[pa.RecordBatch]
 # Reads all batches of a task, and yields batches of output columns.
@@ -52,13 +53,13 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 def map_batches(rows: DataFrame, kernel: Kernel, schema: str | StructType) -> DataFrame:
     """What ``kernel`` makes of each partition. If there is a binary ``text`` column, batches are cut by its bytes."""
-    _limit_transfers(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
         for columns in kernel(_by_bytes(batches)):
             yield pa.record_batch(list(columns), arrow_schema)
+        _return_free_memory()
 
     return rows.mapInArrow(run, struct)
 
@@ -73,7 +74,6 @@ def with_batch_columns(rows: DataFrame, kernel: Kernel, schema: str, **inputs: C
 
     ``kernel`` reads the ``inputs``, and must yield one row for each that it reads, in order.
     """
-    _limit_transfers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -81,6 +81,7 @@ def with_batch_columns(rows: DataFrame, kernel: Kernel, schema: str, **inputs: C
     def annotation(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in kernel(_by_bytes(map(pa.RecordBatch.from_struct_array, structs))):
             yield pa.record_batch(list(columns), arrow_schema).to_struct_array()
+        _return_free_memory()
 
     name = free_name(rows, "annotation")
     arguments = F.struct(*(column.alias(alias) for alias, column in inputs.items()))
@@ -115,13 +116,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _limit_transfers(spark: SparkSession) -> None:
-    """Hand rows to Python in small parts, unless the session has its own setting.
-
-    Both sides keep several buffers of that size outside the heap. At Spark's 64 MB, that is hundreds per task.
-    """
-    if spark.conf.get(TRANSFER_SETTING, None) is None:
-        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and several kinds wait side by side. None should wait at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _by_bytes(batches: Batches) -> Batches:
