@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from basinrank.llm.arrays import as_lists, balanced_slices, bounds_of, group_sums, run_bounds
 from basinrank.llm.frames import BATCH_BYTES, Batches, annotate
-from basinrank.llm.text import Words, decode, whole_word_parts
+from basinrank.llm.text import Words, decode, hash_spans, whole_word_parts
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 PART_CHARACTERS = 2048
@@ -92,8 +92,8 @@ class Encoder:
     def ids(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the bounds of each text among them."""
         encoded, bounds = self._encode_parts(texts)
-        ids, part_bounds = _flattened(encoded)
-        return ids, part_bounds[bounds]
+        ids, lengths = _flattened(encoded)
+        return ids, bounds_of(lengths)[bounds]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         if self._is_sentencepiece:
@@ -127,7 +127,7 @@ class WordEncoder(Encoder):
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__(vocabulary)
         suffix = None if self._is_sentencepiece else getattr(self._model.model, "end_of_word_suffix", None)
-        self.by_word, self._known = bool(suffix), _WORD_IDS.empty_table()
+        self.by_word, self._known = bool(suffix), _WordTable()
         if self.by_word:
             added = [token.content for token in self._model.get_added_tokens_decoder().values()]
             ids = self._model.get_vocab()
@@ -159,21 +159,24 @@ class WordEncoder(Encoder):
         """The ids of each word. Only those that are not remembered are encoded."""
         if self._ignores_case:
             words = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
-        if self._known.nbytes > REMEMBERED_BYTES:
-            self._known = _WORD_IDS.empty_table()
-        recalled = self._known.filter(pc.is_in(self._known["word"], words))
-        learned = self._encode_words(words.filter(pc.invert(pc.is_in(words, recalled["word"]))).unique())
-        self._known, needed = (pa.concat_tables([old, learned]).combine_chunks() for old in (self._known, recalled))
-        return needed["ids"].take(pc.index_in(words, needed["word"])).combine_chunks()
-
-    def _encode_words(self, words: pa.Array) -> pa.Table:
+        if self._known.table.nbytes > REMEMBERED_BYTES:
+            self._known = _WordTable()
+        rows = self._known.find(words)
+        missing = words.filter(rows < 0)
+        if len(missing):
+            learned = self._encode_words(missing.unique())
+            rows[rows < 0] = self._known.add(learned)[pc.index_in(missing, learned["word"]).to_numpy()]
+        return self._known.table["ids"].take(rows)
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
         """Each ``word`` with its ``ids``. Words of the same kind are encoded together."""
         kinds = sum(test(words).cast("int8").to_numpy() for test in (pc.utf8_is_alpha, pc.ascii_is_alpha))
         order = np.argsort(kinds, kind="stable")
+        ordered = words.take(order)
         calls = np.union1d(run_bounds(kinds[order]), np.arange(0, len(order), _WORDS_PER_CALL))
-        groups = (words.take(order[start:stop]) for start, stop in pairwise(calls))
-        encoded = ([group, as_lists(*self._encode_together(np.array(group).tolist()))] for group in groups)
-        return pa.Table.from_batches([pa.record_batch(columns, _WORD_IDS) for columns in encoded], _WORD_IDS)
+        encoded = (self._encode_together(np.array(ordered[start:stop]).tolist()) for start, stop in pairwise(calls))
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        return pa.record_batch([ordered, as_lists(ids, bounds_of(lengths))], _WORD_IDS)
 
     def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words of letters have one end mark each, so they can be encoded as one text and told apart again."""
@@ -183,11 +186,41 @@ class WordEncoder(Encoder):
             ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self._ends_word[ids])
             if len(ends) == len(words):
-                return ids, np.append(0, ends + 1)
+                return ids, np.diff(ends, prepend=-1)
         return _flattened(self._encode(words))
 
 
+class _WordTable:
+    """A ``table`` of words and their ids, with an index of sorted hashes. It is several times smaller than a dict."""
+
+    def __init__(self) -> None:
+        self.table = pa.RecordBatch.from_pylist([], _WORD_IDS)
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Each word's row, or -1. Words are compared, so equal hashes can only cause a miss."""
+        if not len(self._rows):
+            return np.full(len(words), -1)
+        rows = self._rows.take(self._hashes.searchsorted(_hashes(words)), mode="clip")
+        return np.where(pc.equal(self.table["word"].take(rows), words), rows, -1)
+
+    def add(self, entries: pa.RecordBatch) -> np.ndarray:
+        """Append the entries, and return their rows."""
+        hashes, rows = _hashes(entries["word"]), len(self.table) + np.arange(len(entries))
+        order = hashes.argsort()
+        places = self._hashes.searchsorted(hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, rows[order])
+        self.table = pa.concat_batches([self.table, entries])
+        return rows
+
+
+def _hashes(words: pa.LargeStringArray) -> np.ndarray:
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+    return hash_spans(data, bounds[:-1], bounds[1:])
+
+
 def _flattened(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids, and the bounds of each list among them."""
     arrays = [np.array(ids, np.uint32) for ids in encoded]
-    return np.concatenate([np.empty(0, np.uint32), *arrays]), bounds_of([len(ids) for ids in arrays])
+    return np.concatenate([np.empty(0, np.uint32), *arrays]), np.array([len(ids) for ids in arrays], np.int64)
