@@ -37,5 +37,5 @@ def fit_logistic(
     if balance:
         alike = F.when(F.col("label") == 1, ones).otherwise(rows - ones)
         examples, regression = examples.withColumn("weight", rows / 2 / alike), regression.setWeightCol("weight")
-    model = regression.fit(examples.repartition(math.ceil(rows / _ROWS_PER_TASK)))
+    model = regression.fit(examples.coalesce(math.ceil(rows / _ROWS_PER_TASK)))
     return model.coefficients.toArray(), model.intercept
