@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basinrank import MissingInputError, Settings, SummaryTooLargeError
+from basinrank import MissingInputError, Settings
 from basinrank.jobs import forest as jobs
 from basinrank.jobs.scoring import top_companies
 from basinrank.jobs.validation import forest_sector_cv
@@ -66,12 +66,6 @@ def test_the_standard_forest():
     assert Settings().forest == ForestParams(trees=400, min_leaf_rows=3, seed=42)
 
 
-def test_a_tree_that_cannot_be_sent_to_the_tasks_is_not_explained(spark, sample_dir, model_path, monkeypatch):
-    monkeypatch.setattr(explain, "MAX_TREE_SET_BYTES", 100)
-    with pytest.raises(SummaryTooLargeError, match="too large to explain"):
-        jobs.shap_global(spark, sample_dir, model_path=model_path)
-
-
 def test_every_score_can_be_audited_from_the_tree_table(spark, sample_dir, model_path, companies):
     table = jobs.forest_tree_table(spark, sample_dir, model_path=model_path).collect()
     nodes, encoder = {(node.tree, node.node): node for node in table}, Encoder.load(spark, model_path)
@@ -224,6 +218,33 @@ def test_contributions_add_up_to_every_score_and_average_to_the_importances(spar
     assert set(importances.nlargest(3, "abs_mean_shap")["feature"]) == {"env_score", "social_score", "gov_score"}
 
 
+def test_a_tree_that_fits_no_set_is_explained_in_sections(spark, tmp_path, monkeypatch):
+    rng, columns = np.random.default_rng(3), ", ".join(f"{name} double" for name in NUMERIC_INPUTS)
+    unvaried = [1.0] * (len(NUMERIC_INPUTS) - 3)
+    made = [
+        (f"S{n}", "AB"[n % 2], a * b + c + n % 2, *unvaried, a, b, c)
+        for n, (a, b, c) in enumerate(rng.random((160, 3)).tolist())
+    ]
+    rows = spark.createDataFrame(made, f"symbol string, sector string, y_target double, {columns}")
+    ForestScorer.fit(rows, ForestParams(trees=1)).save(str(tmp_path))
+    explainer = Explainer.load(spark, str(tmp_path))
+    encoder, ((whole,),) = explainer.scorer.encoder, explainer.tree_sets()
+    assert explainer.used_inputs == [len(unvaried) + n for n in range(4)]
+
+    monkeypatch.setattr(explain, "MAX_TREE_SET_BYTES", whole.nbytes * 2 // 3)
+    sections = [section for (section,) in explainer.tree_sets()]
+    all_leaves, *shared_out = (nodes["value"][nodes["left"] < 0][:-1] for nodes in (whole, *sections))
+    assert len(sections) > 3 and max(map(len, sections)) < len(whole) / 2
+    assert np.concatenate(shared_out).tolist() == all_leaves.tolist()
+
+    values = explainer.shapley_values(rows, encoder.input_table()).toPandas()
+    values = values.pivot(index="symbol", columns="feature_index", values="shap_value")
+    assert not values.drop(columns=explainer.used_inputs).to_numpy().any()
+    for symbol, sector, *_, a, b, c in made[:20]:
+        expected = shapley_by_definition(whole, (a, b, c, float(sector == "A")))
+        np.testing.assert_allclose(values.loc[symbol, explainer.used_inputs], expected, atol=1e-9)
+
+
 def test_the_default_watchlist_is_the_top_list(spark, sample_dir, model_path, tmp_path):
     values = jobs.shap_watchlist(spark, sample_dir, tmp_path, model_path=model_path).toPandas()
     assert set(values["symbol"]) == set(keyed(top_companies(spark, sample_dir), "position"))
