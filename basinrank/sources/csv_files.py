@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basinrank.errors import MalformedInputError
 from basinrank.operators.lookup import join_sparse, size_checked
+from basinrank.sources.files import escape_glob
 from basinrank.sources.scratch import pin_table
 from basinrank.sources.summaries import collect_summary, summary_frame
 
@@ -70,7 +71,7 @@ def field_value(field: Column) -> Column:
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every line with its ending, and whether it ends inside quotes if it begins outside them, or inside."""
-    raw = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    raw = spark.read.text([*map(escape_glob, paths)], lineSep="\n", recursiveFileLookup=True)
     ended, text = F.concat("value", F.lit("\n")), F.col("text")
     parts = F.when(F.col("value").rlike(r"\r(?!\z)"), F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
     lines = raw.select("_metadata.file_path", "_metadata.file_block_start", F.explode(parts)).toDF(*_RANGE, "text")

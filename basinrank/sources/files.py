@@ -81,6 +81,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they are there."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to a ``target`` that does not exist yet."""
     (system, location), (_, destination) = _resolve(spark, source), _resolve(spark, target)

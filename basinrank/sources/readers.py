@@ -72,12 +72,13 @@ def read_table(spark: SparkSession, path: str | None, table: Table) -> DataFrame
     return conform(stored, table)
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
+def read_csv(spark: SparkSession, paths: Sequence[str], table: Table, first_line: int = 0) -> DataFrame:
     """Read CSV files and folders as one table, matching the columns of each file by its own header.
 
     Columns are conformed as by ``conform``. Rows that are too short end in nulls, and surplus fields are dropped.
+    A missing ``seq`` is the number of the row's line, counting from ``first_line``.
     """
-    return _read_csv(spark, paths, table).rows.drop(OTHER_COLUMNS)
+    return _read_csv(spark, paths, table, first_line).rows.drop(OTHER_COLUMNS)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -97,14 +98,14 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*_declared(found, _places(rows.columns, table), table, F.monotonically_increasing_id()))
 
 
-def _read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> HandKept:
+def _read_csv(spark: SparkSession, paths: Sequence[str], table: Table, first_line: int = 0) -> HandKept:
     paths, parts, headers = _present(spark, paths, table), [], []
     for header, rows in (rows_by_header(spark, paths) if paths else {}).items():
         places, texts = _places(header, table), [field_value(F.get("fields", place)) for place in range(len(header))]
         roles = {place: name for name, place in places.items() if name != "seq"}
         named = [(name, roles.get(place)) for place, name in enumerate(_told_apart(header))]
         others = {name.lower(): text for (name, role), text in zip(named, texts) if role is None}
-        declared = _declared([(text, "string") for text in texts], places, table, F.col("line"))
+        declared = _declared([(text, "string") for text in texts], places, table, F.col("line") + first_line)
         parts.append(rows.select(*declared, *([_filled_entries(others).alias(OTHER_COLUMNS)] if others else [])))
         headers += named
     union = partial(DataFrame.unionByName, allowMissingColumns=True)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinrank.errors import MissingInputError
-from basinrank.operators.keyed import last_per_key, without_keys
+from basinrank.operators.keyed import last_per_key, with_keys, without_keys
 from basinrank.sources import files
+from basinrank.sources.merging import MergeRule
 
 VERSIONED = ".versions"
 # The column of a change that says that its key is gone.
@@ -18,7 +19,7 @@ DELETED = "_deleted"
 # Compaction waits until it can merge so many versions of about equal size.
 VERSIONS_PER_MERGE = 4
 
-_COMMITTED, _LABEL, _KEYS = "_COMMITTED", "_LABEL-", "_KEYS-"
+_COMMITTED, _LABEL, _KEYS, _RULE = "_COMMITTED", "_LABEL-", "_KEYS-", "_RULE-"
 _WHOLE, _ADDED, _CHANGED = "whole", "added", "changed"
 
 
@@ -48,7 +49,7 @@ class _Version(NamedTuple):
 
 
 class VersionedTable:
-    """Numbered Parquet folders, each holding the whole table, rows added to it, or the new state of some keys.
+    """Numbered Parquet folders, each holding the whole table, rows added to it, or changes to some keys.
 
     Spark cannot overwrite what it is reading, and an overwrite that fails loses the table. So every
     save goes to a new folder, which counts only once it is marked as committed. A table has one
@@ -87,8 +88,12 @@ class VersionedTable:
         rows = self.spark.read.parquet(*(self._folder(version) for version in current if version.kind != _CHANGED))
         if current[-1].kind != _CHANGED:
             return rows
-        changes, keys = self._net_changes([version for version in current if version.kind == _CHANGED])
-        return without_keys(rows, changes, keys).unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+        changes, keys, rule = self._net_changes([version for version in current if version.kind == _CHANGED])
+        if rule:
+            changed = rule.apply(with_keys(rows, changes, keys).unionByName(changes), keys)
+        else:
+            changed = changes.where(~F.col(DELETED)).drop(DELETED)
+        return without_keys(rows, changes, keys).unionByName(changed)
 
     def replace(self, rows: DataFrame) -> None:
         """Save ``rows`` as the whole table. They may be computed from the current version."""
@@ -105,12 +110,23 @@ class VersionedTable:
             raise ValueError(f"{self.path} is changed by key, so rows must be merged into it")
         self._commit(rows, _Version(self.latest_version() + 1, 0, _ADDED), partition_columns)
 
-    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Give each key of ``changes`` that one row, or none if it is ``_deleted``. Only these rows are written."""
-        if not self.exists():
+    def merge(self, changes: DataFrame, keys: Sequence[str], rule: MergeRule | None = None) -> None:
+        """Give each key of ``changes`` that one row, or none if it is ``_deleted``. Only these rows are written.
+
+        With a ``rule``, a key may have any number of rows, and gets what the rule makes of them and its saved one.
+        The rule is saved with them for all readers. No saved row is read, unless the last changes had another rule.
+        """
+        if not (current := self._current()):
             raise MissingInputError(f"Cannot find a saved version at {self.path}")
-        changes = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
-        self._commit(changes, _Version(self.latest_version() + 1, 0, _CHANGED), keys=keys)
+        if rule and DELETED in changes.columns:
+            raise ValueError("Changes that are merged by a rule cannot delete keys")
+        if current[-1].kind == _CHANGED and self._rule(current[-1]) != rule:
+            self.revise(self.read())
+        if rule:
+            changes = rule.apply(changes, keys)
+        elif DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        self._commit(changes, _Version(current[-1].number + 1, 0, _CHANGED), keys=keys, rule=rule)
 
     def compact(self) -> None:
         """Merge the latest changes into the oldest version that they have outgrown, keeping the latest number.
@@ -125,8 +141,9 @@ class VersionedTable:
             self.revise(self.read())
         elif outgrown:
             merged, latest = current[outgrown[0] :], current[-1]
-            changes, keys = self._net_changes(merged)
-            self._commit(changes, latest._replace(revision=latest.revision + 1, since=merged[0].first), keys=keys)
+            changes, keys, rule = self._net_changes(merged)
+            revision = latest._replace(revision=latest.revision + 1, since=merged[0].first)
+            self._commit(changes, revision, keys=keys, rule=rule)
 
     def expire_own(self, spare: int = 2) -> None:
         """Delete the superseded versions that this writer saved, sparing readers of its last few states."""
@@ -140,17 +157,30 @@ class VersionedTable:
                 files.delete(self.spark, path)
                 self._written = [folder for folder in self._written if folder != path]
 
-    def _net_changes(self, versions: list[_Version]) -> tuple[DataFrame, list[str]]:
-        """Each key's last change, and the key columns. Paths sort like the versions that they belong to."""
-        changes, keys = self.spark.read.parquet(*map(self._folder, versions)), self._marker(versions[-1], _KEYS)
-        return last_per_key(changes, keys.split(","), F.col("_metadata.file_path")), keys.split(",")
-
-    def _commit(self, rows: DataFrame, version: _Version, by: Sequence[str] = (), keys: Sequence[str] = ()) -> None:
+    def _net_changes(self, versions: list[_Version]) -> tuple[DataFrame, list[str], MergeRule | None]:
+        """What each key's changes come to, the key columns and the rule. Paths sort like their versions."""
+        changes = self.spark.read.parquet(*map(self._folder, versions))
+        keys, rule = self._marker(versions[-1], _KEYS).split(","), self._rule(versions[-1])
+        net = rule.apply(changes, keys) if rule else last_per_key(changes, keys, F.col("_metadata.file_path"))
+        return net, keys, rule
+
+    def _rule(self, version: _Version) -> MergeRule | None:
+        text = self._marker(version, _RULE)
+        return MergeRule.parse(text) if text else None
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        version: _Version,
+        by: Sequence[str] = (),
+        keys: Sequence[str] = (),
+        rule: MergeRule | None = None,
+    ) -> None:
         folder = self._folder(version)
         rows.write.mode("overwrite").parquet(folder, partitionBy=list(by) or None)
-        for prefix, text in ((_LABEL, self.label), (_KEYS, ",".join(keys))):
+        for prefix, text in ((_LABEL, self.label), (_KEYS, ",".join(keys)), (_RULE, rule)):
             if text:
-                files.touch(self.spark, files.join(folder, prefix + text))
+                files.touch(self.spark, files.join(folder, f"{prefix}{text}"))
         files.touch(self.spark, files.join(folder, _COMMITTED))
         self._written.append(folder)
 

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinrank.jobs.inputs import InputDir, Inputs
-from basinrank.operators.keyed import first_per_key, last_per_key
 from basinrank.plans import exposure, tails, vendor
 from basinrank.settings import DEFAULTS, Settings
 from basinrank.sources.folder import Folder
+from basinrank.sources.merging import MergeRule
 from basinrank.sources.summaries import summary_frame
 from basinrank.sources.tables import DAILY_PRICES, SITES, VENDOR_RECORDS
-from basinrank.sources.versioned import DELETED, VersionedTable
+from basinrank.sources.versioned import DELETED
 from basinrank.streaming.closes import LiveCloses
-from basinrank.streaming.upkeep import Fold, combining, keep_current, landed, replacing
+from basinrank.streaming.feeds import landed
+from basinrank.streaming.upkeep import Fold, keep_current
 
 
 def stream_profiles(
@@ -33,14 +34,14 @@ def stream_profiles(
 ) -> DataFrame:
     """Keep ``live_profiles``: the stored profiles, and every other symbol's first useful vendor answer."""
     data = Inputs(spark, input_dir, settings)
-    answers = vendor.profile_records(landed(data, VENDOR_RECORDS)).withColumnRenamed("seq", "record_seq")
+    table = Folder.for_output(spark, output_dir).versioned("live_profiles")
+    answers = landed(data, VENDOR_RECORDS, table).through(vendor.profile_records)
+    answers = answers.through(lambda rows: rows.withColumnRenamed("seq", "record_seq"))
     stored = data.profiles.select("symbol", "sector", "country").withColumns(
         {"feed": F.lit(None).cast("string"), "record_seq": F.lit(None).cast("long")}
     )
     # A stored profile has no record number, which sorts first, so it always stays.
-    fold = combining(["symbol"], lambda rows: first_per_key(rows, ["symbol"], F.struct("record_seq")))
-    table = Folder.for_output(spark, output_dir).versioned("live_profiles")
-    return keep_current(table, stored, answers, fold, poll_interval)
+    return keep_current(table, stored, answers, Fold(["symbol"], MergeRule("lowest", "record_seq")), poll_interval)
 
 
 def stream_fundamentals(
@@ -53,12 +54,11 @@ def stream_fundamentals(
 ) -> DataFrame:
     """Keep ``live_fundamentals``: each symbol's newest valid vendor record, or else its stored ratios."""
     data = Inputs(spark, input_dir, settings)
-    records = vendor.ratio_records(landed(data, VENDOR_RECORDS))
+    table = Folder.for_output(spark, output_dir).versioned("live_fundamentals")
+    records = landed(data, VENDOR_RECORDS, table).through(vendor.ratio_records)
     stored = data.fundamentals.withColumn("seq", F.lit(None).cast("long"))
     # A stored row has no record number, which sorts first, so any record replaces it.
-    fold = combining(["symbol"], lambda rows: last_per_key(rows, ["symbol"], F.struct("seq")))
-    table = Folder.for_output(spark, output_dir).versioned("live_fundamentals")
-    return keep_current(table, stored, records, fold, poll_interval)
+    return keep_current(table, stored, records, Fold(["symbol"], MergeRule("highest", "seq")), poll_interval)
 
 
 def stream_return_anchors(
@@ -76,11 +76,11 @@ def stream_return_anchors(
     when a restatement leaves its tail without a return.
     """
     data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
-    stream, as_of, rules = landed(data, DAILY_PRICES), settings.as_of, settings.prices
-    closes = LiveCloses(output, as_of, rules.horizon_rows)
-    table = output.versioned("live_return_anchors", label=f"{closes.tails.label}_{rules.history_years}")
+    as_of, rules = settings.as_of, settings.prices
+    table = output.versioned("live_return_anchors", label=f"{rules.horizon_rows}_{as_of}_{rules.history_years}")
+    feed, closes = landed(data, DAILY_PRICES, table), LiveCloses(output, as_of, rules.horizon_rows)
 
-    def changes(_: VersionedTable, batch: DataFrame, number: int) -> DataFrame:
+    def changes(batch: DataFrame, number: int) -> DataFrame:
         touched = closes.add(batch, number)
         anchors = touched.select("vendor_symbol").join(tails.anchors(touched, as_of, rules), "vendor_symbol", "left")
         return anchors.withColumn(DELETED, F.col("ret_fwd_12m").isNull())
@@ -88,7 +88,7 @@ def stream_return_anchors(
     current = tails.anchors(closes.tails.read(), as_of, rules)
     if table.exists() and table.saved_label() != table.label:
         table.revise(current)
-    return keep_current(table, current, stream, Fold(["vendor_symbol"], changes), poll_interval)
+    return keep_current(table, current, feed, Fold(["vendor_symbol"], changes=changes), poll_interval)
 
 
 def stream_site_exposure(
@@ -101,9 +101,9 @@ def stream_site_exposure(
 ) -> DataFrame:
     """Keep ``live_site_exposure``: each owner's weighted water stress. The stream's state is four sums per owner."""
     data = Inputs(spark, input_dir, settings)
-    owners = exposure.owner_exposure(data.stress_of(landed(data, SITES)))
     table = Folder.for_output(spark, output_dir).versioned("live_site_exposure")
-    return keep_current(table, summary_frame(spark, [], owners.schema), owners, replacing(["symbol"]), poll_interval)
+    owners = landed(data, SITES, table).through(data.stress_of).through(exposure.owner_exposure)
+    return keep_current(table, summary_frame(spark, [], owners.rows.schema), owners, Fold(["symbol"]), poll_interval)
 
 
 def stream_feed_health(
@@ -119,13 +119,17 @@ def stream_feed_health(
     A redelivered record counts once however late it comes, so the stream's state has an entry for every
     record. It is kept on disk, in RocksDB, unless the session names another state store.
     """
-    outcomes = _first_deliveries(vendor.record_outcomes(landed(Inputs(spark, input_dir, settings), VENDOR_RECORDS)))
-    keys = ["feed", "fetch_date"]
-    counted = {"n_records": F.lit(True), "n_failed": F.col("failed"), "n_with_profile": F.col("has_profile")}
-    tallies = outcomes.select(*keys, *(flag.cast("long").alias(name) for name, flag in counted.items()))
-    fold = combining(keys, lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counted)))
     table = Folder.for_output(spark, output_dir).versioned("live_feed_health")
-    return keep_current(table, summary_frame(spark, [], tallies.schema), tallies, fold, poll_interval)
+    tallies = landed(Inputs(spark, input_dir, settings), VENDOR_RECORDS, table).through(_tallies)
+    fold = Fold(["feed", "fetch_date"], MergeRule("sum"))
+    return keep_current(table, summary_frame(spark, [], tallies.rows.schema), tallies, fold, poll_interval)
+
+
+def _tallies(records: DataFrame) -> DataFrame:
+    """What each new record adds to the counts of its feed and day."""
+    outcomes = _first_deliveries(vendor.record_outcomes(records))
+    counted = {"n_records": F.lit(True), "n_failed": F.col("failed"), "n_with_profile": F.col("has_profile")}
+    return outcomes.select("feed", "fetch_date", *(flag.cast("long").alias(name) for name, flag in counted.items()))
 
 
 def _first_deliveries(records: DataFrame) -> DataFrame:

@@ -1,51 +1,41 @@
-"""Read landed files as a stream, and fold each batch into a saved table exactly once."""
+"""Fold each batch of a stream into a saved table exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from basinrank.jobs.inputs import Inputs
-from basinrank.operators.keyed import with_keys
 from basinrank.session import RECOMMENDED, STATE_STORE
 from basinrank.sources import files
-from basinrank.sources.scratch import pin, scratch_scope
-from basinrank.sources.tables import Table
+from basinrank.sources.merging import MergeRule
+from basinrank.sources.scratch import scratch_scope
 from basinrank.sources.versioned import VersionedTable
+from basinrank.streaming.feeds import Feed
 
-# A bare empty field is null and a quoted one is the empty string. Spark keeps them apart only when the
-# null marker is some text that never occurs.
-_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0null\0"}
+_WATCH_SECONDS = 1
 
 _starting = Lock()
 
 
 class Fold(NamedTuple):
-    """How a table with these ``keys`` takes in a batch: from the table, the batch and its number to the ``changes``."""
-
-    keys: Sequence[str]
-    changes: Callable[[VersionedTable, DataFrame, int], DataFrame]
+    """How a table with these ``keys`` takes in a batch, without reading the saved rows.
 
+    ``changes`` leads from the batch and its number to the rows to save. They are merged with the saved rows of their
+    keys by the ``rule``, or take their place if there is none.
+    """
 
-def landed(data: Inputs, table: Table) -> DataFrame:
-    """The table's files as a stream with its declared schema, ``settings.files_per_batch`` at a time."""
-    path = data.locate(table.as_required(), landed=True)
-    folder, name = path.rsplit("/", 1)
-    reader = data.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", data.settings.files_per_batch)
-    # By default Spark skips files that are a week older than the newest one, but no file is too late here.
-    reader = reader.format(name.rsplit(".", 1)[1]).option("maxFileAge", "36500d")
-    if name.endswith(".csv"):
-        reader = reader.options(**_CSV_OPTIONS, enforceSchema="false")
-    # A file source takes a folder or a pattern, so a single file is given as a pattern.
-    return reader.load(files.join(folder, f"{{{name}}}") if files.is_file(data.spark, path) else path)
+    keys: Sequence[str]
+    rule: MergeRule | None = None
+    changes: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch
 
 
 def keep_current(
-    table: VersionedTable, initial: DataFrame, stream: DataFrame, fold: Fold, poll_interval: str | None = None
+    table: VersionedTable, initial: DataFrame, feed: Feed, fold: Fold, poll_interval: str | None = None
 ) -> DataFrame:
     """Fold all that has landed into ``table`` and return it; with ``poll_interval``, go on until stopped.
 
@@ -60,39 +50,40 @@ def keep_current(
         version = table.latest_version()
         if version == number:
             with scratch_scope(table.spark):
-                save_changes(table, fold.changes(table, batch, number), fold.keys)
+                save_changes(table, fold.changes(batch, number), fold.keys, fold.rule)
         elif version == number + 1:
             # Even a replayed batch must be computed, because that is what commits the stream's own state.
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"{table.path} is at version {version}, which does not fit the stream's batch {number}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(save)
-    writer = writer.trigger(processingTime=poll_interval) if poll_interval else writer.trigger(availableNow=True)
-    _start(table.spark, writer.option("checkpointLocation", files.join(table.path, "_stream"))).awaitTermination()
+    writer = feed.rows.writeStream.outputMode("update").foreachBatch(save)
+    writer = writer.option("checkpointLocation", files.join(table.path, "_stream"))
+    _run(table.spark, [feed.intake, writer] if feed.intake else [writer], poll_interval)
     return table.read()
 
 
-def save_changes(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
+def save_changes(table: VersionedTable, changes: DataFrame, keys: Sequence[str], rule: MergeRule | None = None) -> None:
     """Merge the changes in, compact the table if that is due, and expire what this run has saved and superseded."""
-    table.merge(changes, keys)
+    table.merge(changes, keys, rule)
     table.compact()
     table.expire_own()
 
 
-def replacing(keys: Sequence[str]) -> Fold:
-    """The fold that puts a batch's rows in the place of the saved rows with their keys. It reads none of them."""
-    return Fold(keys, lambda table, batch, number: batch)
-
-
-def combining(keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> Fold:
-    """The fold that reduces the saved and the new rows of each of the batch's keys with ``combine``."""
-
-    def changes(table: VersionedTable, batch: DataFrame, _: int) -> DataFrame:
-        arrived = pin(combine(batch))
-        return combine(with_keys(table.read(), arrived, keys).unionByName(arrived))
-
-    return Fold(keys, changes)
+def _run(spark: SparkSession, chain: Sequence[DataStreamWriter], poll_interval: str | None) -> None:
+    """Let each stream catch up in turn, or let all poll side by side until one of them stops or fails."""
+    with ExitStack() as running:
+        polling = []
+        for writer in chain:
+            trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
+            stream = _start(spark, writer.trigger(**trigger))
+            running.callback(stream.stop)
+            if poll_interval:
+                polling.append(stream)
+            else:
+                stream.awaitTermination()
+        while polling and not any(stream.awaitTermination(_WATCH_SECONDS) for stream in polling):
+            pass
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
