@@ -7,8 +7,10 @@ import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,15 @@ REMEMBERED_BYTES = 2**24
 
 # A single space between letters or digits: no common tokenizer has a token that reaches across it.
 _SAFE_SPACE = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# Sentencepiece puts a space before every text. A NUL keeps a part away from it, and the two make two ids.
+_SHIELD, _SHIELD_IDS = "\0", 2
 _WORDS_PER_CALL = 256
 _WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.uint32())})
 # A shortcut is used only with a tokenizer for which it reproduces the tokens of this text.
 _PROBE = "It's one of the 12,345 Rivers in New York;  \tÉté, naïve (x+y)... a\n\nb 水 の 7 8 end!? "
+# What a normaliser would rewrite, and what a vocabulary without byte pieces would make one unknown token of.
+_RARE_CHARACTERS = "ﬁ①e\N{COMBINING ACUTE ACCENT}\U0010fffd\U0010fffd"
 
 
 @dataclass(frozen=True)
@@ -54,8 +61,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, without begin, end or padding tokens.
 
     Nothing is shuffled, and only the lengths leave Python. Long texts are cut where that cannot change a
-    token, at single spaces between words, and the parts are encoded in batches of equal bytes. A stretch without
-    such a space is encoded whole.
+    token, and the parts are encoded in batches of equal bytes. Cuts fall on single spaces between words or, in a
+    long stretch without one, between two characters that no piece of a sentencepiece vocabulary joins. What has
+    neither is encoded whole.
 
     A null text counts as empty. Every row is kept, repeated or not; columns of the two names are replaced, and an
     empty table stays empty.
@@ -70,6 +78,13 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return annotate(docs, count, "n_bytes long, n_tokens long")
 
 
+class _Part(NamedTuple):
+    """What is encoded for a part of a text, and how many of its first ids do not belong to the text."""
+
+    text: str
+    surplus: int = 0
+
+
 class Encoder:
     """One task's tokenizer. It uses a single thread, because Spark gives a task one core."""
 
@@ -102,10 +117,32 @@ class Encoder:
 
     def _encode_parts(self, texts: Sequence[bytes]) -> tuple[Iterator[list[int]], np.ndarray]:
         """The ids of each part, one batch at a time, and the bounds of each text among the parts."""
-        cut = [list(self._cut(text, PART_CHARACTERS)) if self._can_cut else [text] for text in map(decode, texts)]
+        cut = [list(self._parts(text)) for text in map(decode, texts)]
         parts = [*chain(*cut)]
-        batches = balanced_slices([len(part.encode()) + 1 for part in parts], ENCODE_BYTES)
-        return chain.from_iterable(self._encode(parts[batch]) for batch in batches), bounds_of([*map(len, cut)])
+        batches = balanced_slices([len(part.text.encode()) + 1 for part in parts], ENCODE_BYTES)
+        return chain.from_iterable(self._own_ids(parts[batch]) for batch in batches), bounds_of([*map(len, cut)])
+
+    def _own_ids(self, parts: list[_Part]) -> list[list[int]]:
+        encoded = self._encode([part.text for part in parts])
+        return [ids[part.surplus :] if part.surplus else ids for part, ids in zip(parts, encoded)]
+
+    def _parts(self, text: str) -> Iterator[_Part]:
+        for stretch in self._cut(text, PART_CHARACTERS) if self._can_cut else [text]:
+            if len(stretch) > 2 * PART_CHARACTERS and self._joined_pairs:
+                yield from _cut_between_pieces(stretch, PART_CHARACTERS, self._joined_pairs)
+            else:
+                yield _Part(stretch)
+
+    @cached_property
+    def _joined_pairs(self) -> set[str] | None:
+        """Any two neighbouring characters of a piece, if a text can safely be cut between all others."""
+        probe = _PROBE + _RARE_CHARACTERS
+        if not self._is_sentencepiece or self._model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
+            return None
+        pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
+        pairs = {first + second for piece in pieces for first, second in pairwise(piece)}
+        is_exact = [*chain(*self._own_ids([*_cut_between_pieces(probe, 1, pairs)]))] == self._encode([probe])[0]
+        return pairs if is_exact and not any(_SHIELD in pair for pair in pairs) else None
 
     def _cut(self, text: str, characters: int) -> Iterator[str]:
         """Parts that end at the first safe space after so many characters. A stretch without one stays whole."""
@@ -215,6 +252,19 @@ class _WordTable:
         return rows
 
 
+def _cut_between_pieces(stretch: str, characters: int, joined_pairs: set[str]) -> Iterator[_Part]:
+    """Parts that end at the first place after so many characters that no piece can reach across."""
+    cuts, place = [0], characters
+    while place < len(stretch):
+        if stretch[place - 1 : place + 1].replace(" ", _SPACE_MARK) in joined_pairs:
+            place += 1
+        else:
+            cuts.append(place)
+            place += characters
+    for start, stop in pairwise([*cuts, len(stretch)]):
+        yield _Part(_SHIELD + stretch[start:stop], _SHIELD_IDS) if start else _Part(stretch[:stop])
+
+
 def _hashes(words: pa.LargeStringArray) -> np.ndarray:
     _, offsets, data = words.buffers()
     bounds = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]

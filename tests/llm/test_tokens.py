@@ -53,6 +53,22 @@ def test_cutting_texts_never_changes_a_token(name, monkeypatch):
     check()
 
 
+@pytest.mark.parametrize("unit", ["河水从高山流向大海，需要多少天。\n", "aGVsbG8rd29ybGQ=", "{1:[2,-3]},  \t"])
+def test_a_long_text_without_spaces_between_words_is_counted_in_short_parts(unit):
+    encoder, text = tokenization.Encoder(Vocabulary.load(FILES[0])), unit * 5000
+    assert encoder.lengths([text.encode()]).tolist() == [len(library_encoder(FILES[0])(text))]
+    assert max(len(part.text) for part in encoder._parts(text)) < tokenization.PART_CHARACTERS + len(unit)
+
+
+def test_a_vocabulary_that_rewrites_the_text_is_cut_only_at_spaces():
+    # A made-up variant: a field at the end of the file makes the model drop extra spaces.
+    content, text = Vocabulary.load(FILES[0]).content + b"\x1a\x02\x20\x01", "水,  " * 5000
+    encoder = tokenization.Encoder(Vocabulary(content, True))
+    assert len(list(encoder._parts(text))) == 1
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    assert encoder.lengths([text.encode()]).tolist() == [len(library.encode(text))]
+
+
 def test_every_odd_row_is_counted(spark):
     encode = library_encoder(FILES[0])
     counted = count_tokens(odd_documents(spark), Vocabulary.load(FILES[0]))
