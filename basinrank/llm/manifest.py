@@ -139,6 +139,22 @@ class Manifest:
         folded = self.proofs(entries).withColumns(roots)
         return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
+    def differences(self, docs: DataFrame, fields: Sequence[str] = LEAF_COLUMNS) -> DataFrame:
+        """Each ``doc_id`` at which a copy of the dataset departs from the entries. A proof cannot show what is absent.
+
+        ``n_missing`` counts the id's entries without a row, and ``n_added`` its rows without an entry. The ``change``
+        is ``missing``, ``added``, or ``altered`` if it has both. Only digests are shuffled, and copies of a row are
+        counted first. Null is an id like any other, other columns are ignored, and an exact copy gives no rows.
+        """
+        surplus = F.col("surplus")
+        listed = self.entries.select("doc_id", "leaf", F.lit(-1).alias("surplus"))
+        found = docs.select("doc_id", leaf_digest(*fields), F.lit(1))
+        unequal = listed.union(found).groupBy("doc_id", "leaf").agg(F.sum(surplus).alias("surplus")).where(surplus != 0)
+        sides = {"n_missing": F.greatest(-surplus, F.lit(0)), "n_added": F.greatest(surplus, F.lit(0))}
+        counts = unequal.groupBy("doc_id").agg(*(F.sum(side).alias(name) for name, side in sides.items()))
+        change = F.when(F.col("n_added") == 0, "missing").when(F.col("n_missing") == 0, "added").otherwise("altered")
+        return counts.select("doc_id", change.alias("change"), *sides)
+
 
 def _source_tree() -> Column:
     """The name of a source's tree. Unlike the source it is never null, and so can be joined on."""

@@ -125,3 +125,23 @@ def test_a_saved_manifest_tells_altered_documents_from_true_ones(spark, tmp_path
     claims = presented.select("doc_id", "n_chars", leaf_digest(*LEAF_COLUMNS).alias("row"))
     claims = claims.join(manifest.entries, "doc_id")
     assert keyed(manifest.verify(claims, "row"), "verified", key="n_chars") == {3: True, 20: False, 41: True}
+
+
+def test_a_copy_is_reconciled_with_the_entries_row_for_row(spark):
+    def table(*texts: tuple):
+        rows = [(doc_id, "web", None, None, text) for doc_id, text in texts]
+        return summary_frame(spark, rows, SCHEMA).withColumns(dict.fromkeys(("leaf", "surplus"), F.lit("extra")))
+
+    docs = table((1, "same"), (2, "lost"), (3, None), (4, "twice"), (4, "twice"), (5, "once"), (None, "no id"))
+    copy = table((1, "same"), (3, ""), (4, "twice"), *[(5, "once")] * 3, (6, "new"), (None, "other"))
+    manifest = Manifest.build(docs)
+    assert keyed(manifest.differences(copy), "change", "n_missing", "n_added", key="doc_id") == {
+        2: ("missing", 1, 0),
+        3: ("altered", 1, 1),
+        4: ("missing", 1, 0),
+        5: ("added", 0, 2),
+        6: ("added", 0, 1),
+        None: ("altered", 1, 1),
+    }
+    assert manifest.differences(docs).isEmpty()
+    assert manifest.differences(table()).agg(F.sum("n_missing"), F.sum("n_added")).first() == (7, 0)
