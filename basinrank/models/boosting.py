@@ -1,8 +1,8 @@
 """Gradient-boosted regression trees for many models at once, such as all folds or all months.
 
-Rows are binned once, each model by its own rows alone. One pass over the binned table then grows a level of the
-current tree of *every* model: tasks add up a histogram keyed by model, node, input and bin, Spark sums those, and
-the splits follow from the totals. So the number of passes does not depend on the number of models.
+Rows are binned once, each model by its own rows alone, and packed into blocks. One pass over the blocks then grows a
+level of the current tree of *every* model: tasks add up a histogram keyed by model, node, input and bin, Spark sums
+those, and the splits follow from the totals. So the number of passes does not depend on the number of models.
 
 A model whose rows fit one task has no histograms to exchange, and makes all its passes there. Both ways take the
 same steps on the same integers, so they give identical trees.
@@ -11,9 +11,11 @@ same steps on the same integers, so they give identical trees.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,15 @@ from pyspark.sql import functions as F
 
 from basinrank.errors import SummaryTooLargeError
 from basinrank.models.fitting import as_matrix, thresholds_between
-from basinrank.models.histograms import BinnedRows, Trees
+from basinrank.models.histograms import BinnedRows, Draw, Growth, Trees
 from basinrank.operators.ranking import Standing, with_ranks
 from basinrank.settings import BoostingParams
-from basinrank.sources.scratch import pin_table, release, scratch_scope
+from basinrank.sources.scratch import pin, pin_table, release, scratch_scope
 from basinrank.sources.summaries import collect_summary
 
-TASK_ROWS = 2**19
+# A binned row of nine inputs takes 50 bytes, and the work on it is done a block at a time.
+TASK_ROWS = 2**23
+BLOCK_ROWS = 2**16
 # All models of one fit, with their histograms, are held by the application and sent to the tasks.
 MAX_MODELS_BYTES = 256 * 2**20
 # A pass replays the trees since the predictions were last written.
@@ -36,10 +40,11 @@ TREES_PER_CHECKPOINT = 4
 
 TREES = "model long, tree long, mean double, features array<long>, thresholds array<double>, steps array<double>"
 
-_BINNED = "model long, bins binary, label double, lot long, prediction double"
-# With so many bits, the sum of a task's residuals is exact even in a double.
+_BINNED = "model long, bins binary, labels binary, lots binary, predictions binary"
+# With so many bits, the sum of a block's residuals is exact even in a double.
 _RESIDUAL_BITS = 32
 _CELL_BYTES = 32
+_GATHERED_ROWS = 2**18
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -121,7 +126,7 @@ class _Outset:
 
     def binned(self, rows: pa.Table | pa.RecordBatch) -> BinnedRows:
         columns = map(np.searchsorted, self.edges, as_matrix(rows["inputs"]).T)
-        bins = np.column_stack([column.astype(np.uint8) for column in columns])
+        bins = np.stack([column.astype(np.uint8) for column in columns])
         return BinnedRows(bins, rows["label"].to_numpy(), rows["lot"].to_numpy(), np.full(len(rows), self.mean))
 
     def finished(self, trees: Trees) -> Booster:
@@ -164,58 +169,80 @@ def _bin_ranges(examples: DataFrame, bins: int) -> pa.Table:
     return ranges.toArrow().sort_by([("input", "ascending"), ("bin", "ascending")])
 
 
+def _blocks(rows: DataFrame, outsets: dict[int, _Outset]) -> DataFrame:
+    """The binned rows, up to ``BLOCK_ROWS`` of one model in each row of the result."""
+
+    def pack(batches: Batches) -> Batches:
+        for model, table in _by_model(_gathered(batches)):
+            for first in range(0, len(table), BLOCK_ROWS):
+                yield _stored(model, outsets[model].binned(table.slice(first, BLOCK_ROWS)))
+
+    return rows.mapInArrow(pack, _BINNED)
+
+
 def _grow_in_tasks(rows: DataFrame, outsets: dict[int, _Outset], params: BoostingParams) -> dict[int, Booster]:
-    def grow(table: pa.Table) -> pa.Table:
-        model, trees = table["model"][0].as_py(), Trees.blank(params)
-        outset = outsets[model]
-        binned = outset.binned(table)
-        for number in range(params.trees):
-            tree = trees[number : number + 1]
-            for level in range(params.depth):
-                histogram = binned.histogram(tree, number, level, outset.unit, params)
-                trees.split(number, histogram, params.learning_rate * outset.unit)
-            binned.advance(tree)
-        return outset.finished(trees).to_table(model)
-
-    # Growing costs far more than reading, so the tasks are counted by models and not by bytes.
-    dealt = rows.withColumn("task", F.array_position(F.lit(list(outsets)), F.col("model")).cast("int"))
-    grown = dealt.repartitionById(len(outsets), "task").groupBy("task").applyInArrow(grow, TREES)
+    def grow(batches: Batches) -> Batches:
+        for model, own in groupby(_restored(batches), itemgetter(0)):
+            blocks, outset, trees = list(_filled(block for _, block in own)), outsets[model], Trees.blank(params)
+            for number in range(params.trees):
+                tree, draw = trees[number : number + 1], Draw.of(number, params)
+                growth = Growth(trees, number, params.learning_rate * outset.unit)
+                samples = [block.sample(draw, outset.unit) for block in blocks]
+                for level in range(params.depth):
+                    wanted = (tree, level, growth.to_count, params.bins)
+                    growth.split(sum(block.histogram(sample, *wanted) for block, sample in zip(blocks, samples)))
+                samples.clear()
+                for block in blocks:
+                    block.advance(tree)
+            yield from outset.finished(trees).to_table(model).to_batches()
+
+    # Growing costs far more than reading, so the tasks are counted by models and not by bytes. The largest go first.
+    models = sorted(outsets, key=lambda model: -outsets[model].rows)
+    task = (F.array_position(F.lit(models), F.col("model")) - 1).cast("int")
+    grown = _blocks(rows, outsets).repartitionById(len(models), task).mapInArrow(grow, TREES)
     return {model: Booster.from_table(table) for model, table in _by_model([grown.toArrow()])}
 
 
 def _grow_in_shared_passes(rows: DataFrame, outsets: dict[int, _Outset], params: BoostingParams) -> dict[int, Booster]:
-    def start(batches: Batches) -> Batches:
-        return (_stored(model, outsets[model].binned(batch)) for model, batch in _by_model(batches))
-
     trees = {model: Trees.blank(params) for model in outsets}
     units = {model: outset.unit for model, outset in outsets.items()}
-    table, written = pin_table(rows.sortWithinPartitions("model").mapInArrow(start, _BINNED)), 0
+    # A pass is short, so each core gets one task, which streams its blocks.
+    table, written = pin(_blocks(rows, outsets).repartition(rows.sparkSession.sparkContext.defaultParallelism)), 0
     for number in range(params.trees):
         if number - written == TREES_PER_CHECKPOINT:
             finished = {model: trees[model][written:number] for model in outsets}
-            outdated, table, written = table, pin_table(table.mapInArrow(partial(_advance, finished), _BINNED)), number
+            outdated, table, written = table, pin(table.mapInArrow(partial(_advance, finished), _BINNED)), number
             release(outdated)
+        growths = {model: Growth(trees[model], number, params.learning_rate * unit) for model, unit in units.items()}
         for level in range(params.depth):
-            recent = {model: trees[model][written : number + 1] for model in outsets}
-            count = partial(_count_cells, recent, number, level, units, params)
+            recent = {model: (trees[model][written : number + 1], growths[model].to_count) for model in outsets}
+            count = partial(_count_cells, recent, Draw.of(number, params), level, units, params)
             cells = table.mapInArrow(count, "model long, cell long, rows long, total long").groupBy("model", "cell")
             cells = cells.agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
-            for model, sums in _by_model([cells.toArrow()]):
-                outset = outsets[model]
-                histogram = np.zeros((2, 2**level, *outset.edges.shape), np.int64)
-                histogram.reshape(2, -1)[:, sums["cell"].to_numpy()] = sums["rows"].to_numpy(), sums["total"].to_numpy()
-                trees[model].split(number, histogram, params.learning_rate * outset.unit)
+            found = dict(_by_model([cells.toArrow()]))
+            for model, growth in growths.items():
+                counted = np.zeros((2, len(growth.to_count), *outsets[model].edges.shape), np.int64)
+                if model in found:
+                    cell, *sums = (found[model][name].to_numpy() for name in ("cell", "rows", "total"))
+                    counted.reshape(2, -1)[:, cell] = sums
+                growth.split(counted)
     return {model: outsets[model].finished(trees[model]) for model in outsets}
 
 
 def _count_cells(
-    recent: dict[int, Trees], number: int, level: int, units: dict[int, float], params: BoostingParams, batches: Batches
+    recent: dict[int, tuple[Trees, np.ndarray]],
+    draw: Draw,
+    level: int,
+    units: dict[int, float],
+    params: BoostingParams,
+    batches: Batches,
 ) -> Batches:
-    """One histogram for each model of the task. The last of a model's ``recent`` trees is the growing one."""
+    """One histogram for each model of the task, of the given nodes in the last of its ``recent`` trees."""
     totals: dict[int, np.ndarray] = {}
-    for model, batch in _by_model(batches):
-        binned = _restored(batch, recent[model][:-1])
-        histogram = binned.histogram(recent[model][-1:], number, level, units[model], params)
+    for model, block in _restored(batches):
+        trees, nodes = recent[model]
+        block.advance(trees[:-1])
+        histogram = block.histogram(block.sample(draw, units[model]), trees[-1:], level, nodes, params.bins)
         totals[model] = totals.get(model, 0) + histogram.reshape(2, -1)
     for model, (rows, total) in totals.items():
         columns = {"model": np.full_like(rows, model), "cell": np.arange(len(rows)), "rows": rows, "total": total}
@@ -223,23 +250,45 @@ def _count_cells(
 
 
 def _advance(finished: Mapping[int, Trees], batches: Batches) -> Batches:
-    return (_stored(model, _restored(batch, finished[model])) for model, batch in _by_model(batches))
+    for model, block in _restored(batches):
+        block.advance(finished[model])
+        yield _stored(model, block)
+
+
+def _stored(model: int, block: BinnedRows) -> pa.RecordBatch:
+    return pa.record_batch({"model": [model], **{name: [array.tobytes()] for name, array in vars(block).items()}})
+
+
+def _restored(batches: Batches) -> Iterator[tuple[int, BinnedRows]]:
+    kinds = {"bins": np.uint8, "labels": np.float64, "lots": np.int64, "predictions": np.float64}
+    for batch in batches:
+        for place, model in enumerate(batch["model"].to_pylist()):
+            bins, labels, *others = (np.frombuffer(batch[name][place].as_py(), kind) for name, kind in kinds.items())
+            yield model, BinnedRows(bins.reshape(-1, len(labels)), labels, *others)
+
+
+def _filled(blocks: Iterable[BinnedRows]) -> Iterator[BinnedRows]:
+    """The same rows, with small blocks joined."""
+    for run in _runs(blocks, lambda block: len(block.labels), BLOCK_ROWS):
+        yield BinnedRows(*(np.concatenate(parts, axis=-1) for parts in zip(*(vars(block).values() for block in run))))
 
 
-def _stored(model: int, rows: BinnedRows) -> pa.RecordBatch:
-    (count, inputs), buffers = rows.bins.shape, [None, pa.py_buffer(rows.bins)]
-    bins = pa.Array.from_buffers(pa.binary(inputs), count, buffers).cast(pa.binary())
-    columns = [np.full(count, model), bins, rows.labels, rows.lots, rows.predictions]
-    return pa.record_batch(columns, ["model", "bins", "label", "lot", "prediction"])
+def _gathered(batches: Batches) -> Iterator[pa.Table]:
+    """Several batches at a time, so that each of many models has a fair number of rows in them."""
+    return map(pa.Table.from_batches, _runs(batches, len, _GATHERED_ROWS))
 
 
-def _restored(batch: pa.RecordBatch, since: Trees) -> BinnedRows:
-    """Stored rows, brought up to date with the trees that were finished ``since``."""
-    packed = batch["bins"].cast(pa.binary(inputs := len(batch["bins"][0].as_py())))
-    bins = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * inputs).reshape(-1, inputs)
-    rows = BinnedRows(bins, *(batch[name].to_numpy() for name in ("label", "lot", "prediction")))
-    rows.advance(since)
-    return rows
+def _runs(items: Iterable, size: Callable[..., int], most: int) -> Iterator[list]:
+    """Consecutive items whose sizes add up to ``most`` at most, or else a single one."""
+    run, taken = [], 0
+    for item in items:
+        if run and taken + size(item) > most:
+            yield run
+            run, taken = [], 0
+        run.append(item)
+        taken += size(item)
+    if run:
+        yield run
 
 
 def _by_model(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:

@@ -15,6 +15,8 @@ from basinrank.settings import BoostingParams
 
 _STEPS_AT_ONCE = 2**16
 
+Sample = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -60,8 +62,11 @@ class Trees:
             predictions[rows] = stages[:, -1]
         return predictions
 
-    def split(self, number: int, histogram: np.ndarray, step_per_unit: float) -> None:
-        """Give each node of a tree's next level the split that lowers the squared error most, the first on a tie."""
+    def split(self, number: int, histogram: np.ndarray, step_per_unit: float) -> np.ndarray:
+        """Give each node of a tree's next level the split that lowers the squared error most, the first on a tie.
+
+        Returns how many rows each node sends left, and how many right.
+        """
         _, nodes, _, bins = histogram.shape
         left = histogram.cumsum(axis=3).reshape(2, nodes, -1)
         sides = np.stack((left, left[:, :, -1:] - left), axis=1)
@@ -72,11 +77,12 @@ class Trees:
         self.features[number, level], self.thresholds[number, level] = np.divmod(best, bins)
         if 2 * nodes == self.steps.shape[1]:
             self.steps[number] = means[:, np.arange(nodes), best].T.ravel() * step_per_unit
+        return sides[0][:, np.arange(nodes), best]
 
 
 @dataclass
 class BinnedRows:
-    """Training rows of one model: each input's bin, the label, a random 64-bit lot, and the prediction so far."""
+    """Training rows of one model: a line of bins per input, the label, a random 64-bit lot, and the prediction."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -85,19 +91,76 @@ class BinnedRows:
 
     def advance(self, trees: Trees) -> None:
         """Add finished trees to the predictions."""
-        self.predictions = trees.predict(self.bins, self.predictions)
+        for number, steps in enumerate(trees.steps):
+            leaves = np.zeros(len(self.labels), np.min_scalar_type(len(steps)))
+            for leaf, members in enumerate(self._members(trees[number : number + 1], len(steps).bit_length() - 1)):
+                leaves += members.view(np.uint8) * leaves.dtype.type(leaf)
+            self.predictions = self.predictions + steps.take(leaves)
+
+    def sample(self, draw: Draw, unit: float) -> Sample:
+        """Which rows are drawn, and what each adds to a histogram."""
+        drawn = draw.includes(self.lots)
+        # As the two parts of a complex number, a row and its residual are counted in one step.
+        amounts = np.empty(len(drawn), complex)
+        amounts.real, amounts.imag = drawn, np.rint((self.labels - self.predictions) / unit) * drawn
+        return drawn, amounts
+
+    def histogram(self, sample: Sample, tree: Trees, level: int, nodes: np.ndarray, bins: int) -> np.ndarray:
+        """The sampled rows, and the sum of their residuals, by these ``nodes`` of the tree's level, input and bin."""
+        (drawn, amounts), members = sample, self._members(tree, level)
+        sums = np.zeros((len(nodes), len(self.bins), bins), complex)
+        for node, cells in zip(nodes, sums):
+            rows = np.flatnonzero(members[node] & drawn) if level else None
+            lines, added = (self.bins.take(rows, axis=1), amounts.take(rows)) if level else (self.bins, amounts)
+            for totals, line in zip(cells, lines):
+                np.add.at(totals, line.astype(np.intp), added)
+        return np.array((sums.real, sums.imag), np.int64)
+
+    def _members(self, tree: Trees, level: int) -> list[np.ndarray]:
+        """For each node of the level, which rows reach it."""
+        reached = [np.ones(len(self.labels), bool)]
+        for node in range(2**level - 1):
+            right = reached[node] & (self.bins[tree.features[0, node]] > tree.thresholds[0, node])
+            reached += [reached[node] ^ right, right]
+        return reached[2**level - 1 :]
+
+
+class Growth:
+    """A growing tree. Of two siblings only the smaller is counted, since the other has the rest of their parent."""
+
+    def __init__(self, trees: Trees, number: int, step_per_unit: float) -> None:
+        self._trees, self._number, self._step_per_unit = trees, number, step_per_unit
+        self._parents: np.ndarray | None = None
+        self.to_count = np.array([0])
+
+    def split(self, counted: np.ndarray) -> None:
+        """Grow a level from the histogram of the nodes ``to_count``."""
+        histogram = counted
+        if self._parents is not None:
+            histogram = (self._parents - counted).repeat(2, axis=1)
+            histogram[:, self.to_count] = counted
+        rows = self._trees.split(self._number, histogram, self._step_per_unit)
+        self._parents, self.to_count = histogram, 2 * np.arange(histogram.shape[1]) + rows.argmin(axis=0)
+
+
+@dataclass(frozen=True)
+class Draw:
+    """The sample of one tree. Each row decides by its own lot."""
+
+    factor: np.uint64
+    bound: int
+
+    @classmethod
+    def of(cls, number: int, params: BoostingParams) -> Draw:
+        """The draw of the tree with that number."""
+        factor = np.random.default_rng([params.seed, number]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+        return cls(factor, round(params.subsample * 2**32) << 32)
 
-    def histogram(self, tree: Trees, number: int, level: int, unit: float, params: BoostingParams) -> np.ndarray:
-        """The sampled rows, and the sum of their residuals, by node of the growing tree's level, input and bin."""
-        drawn = np.flatnonzero(is_drawn(self.lots, number, params))
-        bins, inputs = self.bins.take(drawn, axis=0), self.bins.shape[1]
-        cells = ((tree.descend(bins, level) * inputs + np.arange(inputs)) * params.bins + bins).ravel()
-        residuals = np.rint((self.labels - self.predictions)[drawn] / unit).repeat(inputs)
-        sums = [np.bincount(cells, weights, 2**level * inputs * params.bins) for weights in (None, residuals)]
-        return np.array(sums, np.int64).reshape(2, -1, inputs, params.bins)
+    def includes(self, lots: np.ndarray) -> np.ndarray:
+        """Which of these lots are drawn."""
+        return lots.view(np.uint64) * self.factor < self.bound
 
 
 def is_drawn(lots: np.ndarray, number: int, params: BoostingParams) -> np.ndarray:
-    """Which rows the tree with that number learns from. Each row decides by its own lot."""
-    factor = np.random.default_rng([params.seed, number]).integers(2**64, dtype=np.uint64) | np.uint64(1)
-    return lots.view(np.uint64) * factor >> 32 < round(params.subsample * 2**32)
+    """Which rows the tree with that number learns from."""
+    return Draw.of(number, params).includes(lots)
