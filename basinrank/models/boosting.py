@@ -19,13 +19,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrank.errors import SummaryTooLargeError
 from basinrank.models.fitting import as_matrix, thresholds_between
 from basinrank.models.histograms import BinnedRows, Draw, Growth, Trees
-from basinrank.operators.ranking import Standing, with_ranks
+from basinrank.operators.lookup import size_checked
 from basinrank.settings import BoostingParams
 from basinrank.sources.scratch import pin, pin_table, release, scratch_scope
 from basinrank.sources.summaries import collect_summary
@@ -33,6 +33,8 @@ from basinrank.sources.summaries import collect_summary
 # A binned row of nine inputs takes 50 bytes, and the work on it is done a block at a time.
 TASK_ROWS = 2**23
 BLOCK_ROWS = 2**16
+# An input's distinct values are sorted in bands of about so many rows.
+BAND_ROWS = 2**20
 # All models of one fit, with their histograms, are held by the application and sent to the tasks.
 MAX_MODELS_BYTES = 256 * 2**20
 # A pass replays the trees since the predictions were last written.
@@ -45,6 +47,8 @@ _BINNED = "model long, bins binary, labels binary, lots binary, predictions bina
 _RESIDUAL_BITS = 32
 _CELL_BYTES = 32
 _GATHERED_ROWS = 2**18
+_BAND, _BAND_VALUES = ["model", "input", "band"], "model long, input long, band long, values binary"
+_PROBES_PER_BAND = 200
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -145,7 +149,7 @@ def _outsets(examples: DataFrame, params: BoostingParams) -> dict[int, _Outset]:
         raise SummaryTooLargeError(f"{len(summaries):,} models of this size are too many to fit together")
 
     edges = {model: np.full((inputs, params.bins), np.inf) for model, *_ in summaries}
-    for model, bins in _by_model([_bin_ranges(examples, params.bins)]):
+    for model, bins in _by_model([_bin_ranges(examples, params.bins, [rows for _, rows, *_ in summaries])]):
         feature, number, low, high = (bins[name].to_numpy() for name in ("input", "bin", "low", "high"))
         inner = np.flatnonzero(feature[1:] == feature[:-1])
         edges[model][feature[inner], number[inner]] = thresholds_between(high[inner], low[inner + 1])
@@ -157,18 +161,56 @@ def _outsets(examples: DataFrame, params: BoostingParams) -> dict[int, _Outset]:
     return outsets
 
 
-def _bin_ranges(examples: DataFrame, bins: int) -> pa.Table:
-    """The lowest and highest value of each bin. Bins have equally many distinct values, one each if there are few."""
+def _bin_ranges(examples: DataFrame, bins: int, sizes: list[int]) -> pa.Table:
+    """The lowest and highest value of each bin. Bins have equally many distinct values, one each if there are few.
 
-    def bin_of(standing: Standing) -> Column:
-        return F.call_function("div", (standing.dense - 1) * bins, F.greatest(standing.distinct, F.lit(bins)))
+    The values travel as sorted arrays, a band at a time. Their exact ranks follow from the sizes of the bands below.
+    """
+    cuts = _band_cuts(examples, max(sizes))
 
-    values = examples.select("model", F.posexplode("inputs").alias("input", "value")).distinct()
-    ranges = with_ranks(values, {"value": {"bin": bin_of}}, ["model", "input"]).groupBy("model", "input", "bin")
+    def deal(batches: Batches) -> Batches:
+        for model, table in _by_model(_gathered(batches)):
+            for feature, column in enumerate(as_matrix(table["inputs"]).T):
+                values = np.unique(column + 0.0)
+                parts = np.split(values, values.searchsorted(cuts.get((model, feature), [])))
+                bands = {band: part.tobytes() for band, part in enumerate(parts) if len(part)}
+                keys = {"model": [model] * len(bands), "input": [feature] * len(bands), "band": list(bands)}
+                yield pa.record_batch({**keys, "values": list(bands.values())})
+
+    def merge(table: pa.Table) -> pa.Table:
+        values = np.unique(np.frombuffer(b"".join(table["values"].to_pylist())))
+        return pa.table({**{key: table[key][:1] for key in _BAND}, "values": [values.tobytes()], "n": [len(values)]})
+
+    def outline(batches: Batches) -> Batches:
+        for band in (band for batch in batches for band in batch.to_pylist()):
+            values = np.frombuffer(band["values"])
+            numbers = (band["below"] + np.arange(len(values))) * bins // max(band["distinct"], bins)
+            ends = np.flatnonzero(np.diff(numbers, prepend=-1) | np.diff(numbers, append=bins))
+            keys = {key: np.full(len(ends), band[key]) for key in ("model", "input")}
+            yield pa.record_batch({**keys, "bin": numbers[ends], "value": values[ends]})
+
+    dealt = examples.select("model", "inputs").mapInArrow(deal, _BAND_VALUES)
+    dealt = dealt.repartition(math.ceil(sum(sizes) / _GATHERED_ROWS), *_BAND)
+    bands = pin(dealt.groupBy(*_BAND).applyInArrow(merge, f"{_BAND_VALUES}, n long"))
+    whole = Window.partitionBy("model", "input")
+    below = (F.sum("n").over(whole.orderBy("band")) - F.col("n")).alias("below")
+    offsets = size_checked(bands.select(*_BAND, below, F.sum("n").over(whole).alias("distinct")))
+    ranges = bands.join(offsets, _BAND).mapInArrow(outline, "model long, input long, bin long, value double")
+    ranges = ranges.groupBy("model", "input", "bin")
     ranges = ranges.agg(F.min("value").alias("low"), F.max("value").alias("high"))
     return ranges.toArrow().sort_by([("input", "ascending"), ("bin", "ascending")])
 
 
+def _band_cuts(examples: DataFrame, most_rows: int) -> dict[tuple[int, int], list[float]]:
+    """Where each model's inputs are cut into bands. That decides only how evenly the work is spread, never a bin."""
+    if (bands := math.ceil(most_rows / BAND_ROWS)) == 1:
+        return {}
+    probes = examples.sample(min(_PROBES_PER_BAND / BAND_ROWS, 1.0), seed=0)
+    probes = probes.select("model", F.posexplode("inputs").alias("input", "value"))
+    cuts = probes.groupBy("model", "input").agg(F.percentile_approx("value", [n / bands for n in range(1, bands)]))
+    return {(model, feature): found for model, feature, found in collect_summary(cuts, "inputs of all models")}
+
+
 def _blocks(rows: DataFrame, outsets: dict[int, _Outset]) -> DataFrame:
     """The binned rows, up to ``BLOCK_ROWS`` of one model in each row of the result."""
 

@@ -18,6 +18,16 @@ def examples(spark, count: int, models: int = 1):
     return spark.range(count, numPartitions=3).withColumns({"model": F.col("id") % models, **columns})
 
 
+def test_bins_from_bands_have_equally_many_distinct_values(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BAND_ROWS", 50)
+    rows, expected = examples(spark, 600, models=2), []
+    for model, own in rows.toPandas().groupby("model"):
+        for feature, values in enumerate(map(np.unique, np.stack(own["inputs"]).T)):
+            bins = np.arange(len(values)) * 16 // max(len(values), 16)
+            expected += [(model, feature, n, min(values[bins == n]), max(values[bins == n])) for n in np.unique(bins)]
+    assert sorted(tuple(row.values()) for row in boosting._bin_ranges(rows, 16, [300, 300]).to_pylist()) == expected
+
+
 def test_the_rows_of_many_models_are_shuffled_as_a_few_blocks(spark):
     rows = examples(spark, 6000, models=12)
     blocks = boosting._blocks(rows, boosting._outsets(rows, BoostingParams())).collect()
