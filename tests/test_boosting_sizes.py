@@ -18,6 +18,15 @@ def examples(spark, count: int, models: int = 1):
     return spark.range(count, numPartitions=3).withColumns({"model": F.col("id") % models, **columns})
 
 
+def test_only_the_smaller_sibling_is_counted():
+    trees = Trees.blank(BoostingParams(trees=1, depth=2, bins=4))
+    growth, rows, totals = Growth(trees, 0, 1.0), np.array([5, 5, 1, 1]), np.array([0, 5, 50, 60])
+    growth.split(np.array([[[rows]], [[totals]]]))
+    assert growth.to_count.tolist() == [1]
+    growth.split(np.array([[[rows]], [[totals]]]) * [0, 0, 1, 1])
+    assert trees.steps.tolist() == [[0, 1, 50, 60]]
+
+
 def test_bins_from_bands_have_equally_many_distinct_values(spark, monkeypatch):
     monkeypatch.setattr(boosting, "BAND_ROWS", 50)
     rows, expected = examples(spark, 600, models=2), []
