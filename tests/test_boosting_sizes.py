@@ -41,3 +41,10 @@ def test_the_rows_of_many_models_are_shuffled_as_a_few_blocks(spark):
     rows = examples(spark, 6000, models=12)
     blocks = boosting._blocks(rows, boosting._outsets(rows, BoostingParams())).collect()
     assert len(blocks) == 12 * 3 and sum(len(block.bins) for block in blocks) == 6000 * 2
+
+
+def test_the_size_of_the_blocks_changes_no_tree(spark, monkeypatch):
+    rows, params = examples(spark, 900).withColumn("label", F.sin("id")), BoostingParams(trees=5)
+    expected = boosting.fit_boosters(rows, params)[0].to_table()
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 70)
+    assert boosting.fit_boosters(rows, params)[0].to_table() == expected
