@@ -18,6 +18,12 @@ def examples(spark, count: int, models: int = 1):
     return spark.range(count, numPartitions=3).withColumns({"model": F.col("id") % models, **columns})
 
 
+def test_a_model_of_600_000_rows_takes_no_job_per_level(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_grow_in_shared_passes", lambda *_: pytest.fail("A job per level was started"))
+    (booster,) = boosting.fit_boosters(examples(spark, 600_000), BoostingParams(trees=1, learning_rate=1)).values()
+    assert booster.trees.predict(np.array([[49.0, 0], [50.0, 0]]), booster.mean) == pytest.approx([0, 1], abs=1e-8)
+
+
 def test_only_the_smaller_sibling_is_counted():
     trees = Trees.blank(BoostingParams(trees=1, depth=2, bins=4))
     growth, rows, totals = Growth(trees, 0, 1.0), np.array([5, 5, 1, 1]), np.array([0, 5, 50, 60])
