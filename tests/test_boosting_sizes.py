@@ -54,3 +54,19 @@ def test_the_size_of_the_blocks_changes_no_tree(spark, monkeypatch):
     expected = boosting.fit_boosters(rows, params)[0].to_table()
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 70)
     assert boosting.fit_boosters(rows, params)[0].to_table() == expected
+
+
+def test_small_blocks_are_joined_only_up_to_their_bound(monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 25)
+    blocks = [boosting.BinnedRows(np.full((2, 10), n, np.uint8), *np.full((3, 10), n)) for n in range(5)]
+    joined = list(boosting._filled(blocks))
+    assert [block.bins.shape for block in joined] == [(2, 20), (2, 20), (2, 10)]
+    assert all((block.bins == block.labels).all() for block in joined)
+
+
+def test_a_shared_pass_streams_blocks_into_one_histogram():
+    params, labels = BoostingParams(trees=1, subsample=1), np.array([1.0, 2.0, 4.0])
+    block = boosting.BinnedRows(np.array([[3, 3, 7]], np.uint8), labels, np.arange(3), np.zeros(3))
+    recent, batches = {0: (Trees.blank(params), np.array([0]))}, iter([boosting._stored(0, block)] * 10)
+    (cells,) = boosting._count_cells(recent, boosting.Draw.of(0, params), 0, {0: 1.0}, params, batches)
+    assert cells.to_pydict() == {"model": [0, 0], "cell": [3, 7], "rows": [20, 10], "total": [30, 40]}
