@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from basinrank.jobs import backtests, exposure, fundamentals, prices, profiles
 from basinrank.operators import inference, lookup
 from basinrank.plans import prices as price_plans
+from basinrank.plans import tails
 from tests.support import configured, sql_engine
 
 
@@ -99,3 +101,14 @@ def test_a_hot_key_is_split_when_its_aggregates_are_too_many_to_broadcast(spark,
         found = counted.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert found["n"].value_counts().to_dict() == {1: 40_000, 20_000: 20_000}
     assert found["task"].value_counts().max() < 10_000
+
+
+def test_feed_quality_shuffles_only_hot_symbols_by_day(spark, monkeypatch):
+    day = "date_add('2024-01-01', int(id % 5)) AS trade_date"
+    columns = ("string(least(id, 50)) AS vendor_symbol", day, "double(id) AS adj_close", "timestamp(id) AS fetched_at")
+    landed = spark.range(4000).selectExpr(*columns)
+    quality = price_plans.feed_quality(landed)
+    assert plan(quality).count("Exchange") == 1
+    monkeypatch.setattr(price_plans, "MIN_HOT_ROWS", 10)
+    with_hot = price_plans.feed_quality(landed)
+    assert plan(with_hot).count("Exchange") == 3 and sorted(with_hot.collect()) == sorted(quality.collect())
