@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinrank.functions.numeric import finite
-from basinrank.plans.prices import last_fetched, within_years
+from basinrank.plans.prices import last_fetched, symbol_spread, within_years
 from basinrank.settings import PriceRules
 from basinrank.sources.summaries import summary_frame
 
@@ -30,19 +30,32 @@ TAILS = (
 
 def from_history(prices: DataFrame, as_of: date, horizon_rows: int) -> DataFrame:
     """The ``TAILS`` of the symbols whose landed rows are all in ``prices``."""
-    return extended(summary_frame(prices.sparkSession, [], TAILS), prices, as_of, horizon_rows).drop("needs_history")
+    no_tails = summary_frame(prices.sparkSession, [], TAILS)
+    return extended(no_tails, prices, as_of, horizon_rows).drop("needs_history", "arrived")
 
 
 def extended(tails: DataFrame, prices: DataFrame, as_of: date, horizon_rows: int) -> DataFrame:
-    """The new tail of each symbol of the newly landed ``prices``. Where it ``needs_history``, it is not valid."""
-    closes = F.collect_list(F.struct("trade_date", "fetched_at", "adj_close")).alias("arrived")
-    arrived = last_fetched(prices).groupBy("vendor_symbol").agg(closes).join(tails, "vendor_symbol", "left")
+    """The new tail of each symbol of the newly landed ``prices``. Where it ``needs_history``, it is not valid.
+
+    The closes that ``arrived`` come with it, so that they are shuffled only this once. Symbols are dealt to a power
+    of two of tasks by their hash, so the closes are also arranged for a table in hash buckets.
+    """
+    tasks, is_hot = symbol_spread(prices, horizon_rows + SPARE_DAYS)
+    lanes = 1 << (tasks - 1).bit_length()
+    close = F.struct("trade_date", "fetched_at", finite("adj_close").alias("adj_close")).alias("close")
+    closes = prices.where(~is_hot).unionByName(last_fetched(prices.where(is_hot))).select("vendor_symbol", close)
+    saved = tails.select("vendor_symbol", F.struct("tail", "ahead", "is_cut", "anchor").alias("saved"))
+    rows = closes.unionByName(saved, allowMissingColumns=True)
+    rows = rows.withColumn("lane", F.pmod(F.xxhash64("vendor_symbol"), lanes).cast("int"))
+    symbols = rows.repartitionById(lanes, "lane").groupBy("vendor_symbol", "lane")
+    arrived = symbols.agg(F.collect_list("close").alias("arrived"), F.first("saved", ignorenulls=True).alias("saved"))
+    arrived = arrived.where(F.size("arrived") > 0).withColumn("arrived", F.sort_array("arrived"))
     known = {name: F.coalesce(name, F.array()) for name in ("tail", "ahead")}
-    arrived = arrived.withColumns(known).fillna(False, ["is_cut"])
-    return moved_on(arrived.withColumn("ahead", F.concat("ahead", "arrived")), as_of, horizon_rows)
+    arrived = arrived.select("vendor_symbol", "arrived", "saved.*").withColumns(known).fillna(False, ["is_cut"])
+    return moved_on(arrived.withColumn("ahead", F.concat("ahead", "arrived")), as_of, horizon_rows, "arrived")
 
 
-def moved_on(tails: DataFrame, as_of: date, horizon_rows: int) -> DataFrame:
+def moved_on(tails: DataFrame, as_of: date, horizon_rows: int, *carry: str) -> DataFrame:
     """Take the closes of ``ahead`` up to ``as_of`` into each tail. A later date alone never ``needs_history``."""
     tail, days, anchor = F.col("tail"), F.col("days"), F.col("anchor")
 
@@ -69,6 +82,7 @@ def moved_on(tails: DataFrame, as_of: date, horizon_rows: int) -> DataFrame:
         (F.col("is_cut") | (F.size(days) > length)).alias("is_cut"),
         F.coalesce("latest", F.when(~is_in_doubt, anchor)).alias("anchor"),
         (F.col("is_cut") & F.col("latest").isNull() & is_in_doubt).alias("needs_history"),
+        *carry,
     )
 
 

@@ -41,14 +41,19 @@ class BucketedTable:
         return spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]) -> None:
-        """Add ``rows`` as one version. Those of their buckets that have many parts are rewritten by ``compact``."""
+        """Add ``rows`` as one version. Those of their buckets that have many parts are rewritten by ``compact``.
+
+        The new rows are not shuffled. Each of their partitions should hold few buckets, since it writes a file to each.
+        """
         parts = self._parts()
         due = [bucket for bucket in self.buckets_of(rows) if len(parts[bucket]) + 1 >= MAX_PARTS]
         is_due = self._bucket().isin(due)
+        place = {"is_whole": is_due, "bucket": self._bucket()}
+        placed = rows.where(~is_due).withColumns(place)
         if due:
-            rows = rows.where(~is_due).unionByName(compact(self.read(due).unionByName(rows.where(is_due))))
-        placed = rows.withColumns({"is_whole": is_due, "bucket": self._bucket()})
-        self.versions.append(placed.hint("rebalance", "bucket"), "is_whole", "bucket")
+            whole = compact(self.read(due).unionByName(rows.where(is_due)))
+            placed = placed.unionByName(whole.withColumns(place).hint("rebalance", "bucket"))
+        self.versions.append(placed, "is_whole", "bucket")
         self.versions.discard_own(path for bucket in due for path in parts[bucket])
 
     def _bucket(self) -> Column:

@@ -103,6 +103,13 @@ def test_a_hot_key_is_split_when_its_aggregates_are_too_many_to_broadcast(spark,
     assert found["task"].value_counts().max() < 10_000
 
 
+def test_landed_closes_are_shuffled_once_for_their_tails_and_their_history(spark, sample_dir):
+    landed = spark.read.parquet(f"{sample_dir}/daily_prices.parquet").where("trade_date = '2024-06-18'").limit(500)
+    extended = tails.extended(spark.createDataFrame([], tails.TAILS), landed.checkpoint(), date(2025, 6, 30), 252)
+    assert plan(extended).count("Exchange") == 1
+    assert extended.select(F.inline("arrived")).count() == landed.count() > 0
+
+
 def test_feed_quality_shuffles_only_hot_symbols_by_day(spark, monkeypatch):
     day = "date_add('2024-01-01', int(id % 5)) AS trade_date"
     columns = ("string(least(id, 50)) AS vendor_symbol", day, "double(id) AS adj_close", "timestamp(id) AS fetched_at")
