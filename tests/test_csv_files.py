@@ -75,3 +75,10 @@ def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
     (tmp_path / "profiles.csv").write_text('symbol,sector\nA,Mining\nB,"Pulp\nC,Banks\n')
     with pytest.raises(MalformedInputError, match="last 2 lines of .*profiles.csv"):
         read_table(spark, tmp_path / "profiles.csv", COMPANY_PROFILES)
+
+
+def test_rows_of_several_lines_are_read_again_without_a_join_on_their_lines(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("a,b\n" + "".join(f'{n},"x\ny"\n' for n in range(30)))
+    (rows,) = csv_files.rows_by_header(spark, [str(tmp_path / "notes.csv")]).values()
+    assert "Join [line#" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(rows.collect()) == [(1 + 2 * n, [str(n), '"x\ny"']) for n in range(30)]
