@@ -85,8 +85,9 @@ def walk_forward_returns(
 def _dated_inputs(data: Inputs) -> DataFrame:
     months = history.Months(*data.settings.history_months)
     sectors, ratios = data.read(SECTOR_HISTORY), data.read(FUNDAMENTALS_HISTORY)
-    companies = history.monthly_profiles(data.investable_symbols, sectors, ratios, months)
-    owners = history.monthly_exposure(data.read(SITE_HISTORY), data.stress_of, months)
-    rows = data.with_defaults(companies.join(owners, ["symbol", "month"], "left")).fillna(0, ["n_sites"])
+    owners = history.site_stretches(data.read(SITE_HISTORY), data.stress_of, months)
+    symbols = data.investable_symbols.join(owners, "symbol", "left")
+    companies = history.with_monthly_exposure(history.monthly_profiles(symbols, sectors, ratios, months))
+    rows = data.with_defaults(companies).fillna(0, ["n_sites"])
     rows = rows.withColumns({name: zero_if_noise(name) for name in (*RATIOS, *FEATURES)})
     return rows.select(months.start_of("month").alias("month_start"), "symbol", "sector", *RATIOS, "n_sites", *FEATURES)

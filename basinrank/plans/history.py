@@ -1,7 +1,7 @@
 """What was known about each company at the start of each month, from dated and restated records.
 
-Every history is first reduced to one row per key and month by an aggregation. So no window or list is longer
-than the span of months, however often one company or site was restated.
+Every history is first reduced to one row per key and month by an aggregation. So the span of months bounds every
+window and list, however often one company or site was restated.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from basinrank.plans import exposure
 from basinrank.sources.tables import RATIOS
 
 _NEWEST = ("known_on", "seq")
+_TOTALS = {"n_sites": "long", "total_weight": "double", "stress_sum": "double", "high_stress_weight": "double"}
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ class Months:
 
 
 def monthly_profiles(symbols: DataFrame, sectors: DataFrame, ratios: DataFrame, months: Months) -> DataFrame:
-    """For each symbol and ``month``, its newest sector and the newest ratios of its latest reported period."""
+    """For each row of ``symbols`` and ``month``, its newest sector and the newest ratios of its latest period."""
+    own = symbols.columns
     sector_changes = _changes(sectors, ["symbol"], [*_NEWEST, "sector"], months)
     ratio_changes = _changes(ratios, ["symbol"], ["period_end", *_NEWEST, *RATIOS], months)
     for name, changes in (("sectors", sector_changes), ("ratios", ratio_changes)):
@@ -59,25 +61,39 @@ def monthly_profiles(symbols: DataFrame, sectors: DataFrame, ratios: DataFrame,
 
     # The months are spelled out last, so that nothing of that size is shuffled here.
     grid = symbols.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months.count - 1))))
-    states = grid.select("month", "symbol", known("sectors"), known("ratios"))
+    states = grid.select("month", *own, known("sectors"), known("ratios"))
     finite_ratios = (finite(f"ratios.{name}").alias(name) for name in RATIOS)
-    return states.select("month", "symbol", "sectors.sector", *finite_ratios)
+    return states.select("month", *own, "sectors.sector", *finite_ratios)
 
 
-def monthly_exposure(sites: DataFrame, stress_of: Callable[..., DataFrame], months: Months) -> DataFrame:
-    """For each owner and ``month``, the exposure of the sites that were known to be open.
+def site_stretches(sites: DataFrame, stress_of: Callable[..., DataFrame], months: Months) -> DataFrame:
+    """Each owner's ``stretches``: the totals of its sites that were known to be open over the same months.
 
-    Sites that were open over the same stretch of months are added up before the stretch is spelled out. Unlike
-    a running total of openings and closures, that leaves no rounding error behind when a large site closes.
+    There is at most one for each pair of months, however many sites the owner has.
     """
     keys, stretch = ["symbol", "site_id"], ["since", "until"]
     changes = _changes(sites, keys, [*_NEWEST, "closed", "country", "region", "weight"], months)
     until = F.lead("since", default=months.count).over(Window.partitionBy(*keys).orderBy("since"))
     open_sites = changes.select(*keys, "since", until.alias("until"), "state.*").where(~F.col("closed"))
     totals = exposure.owner_totals(stress_of(open_sites, carry=stretch), stretch)
-    monthly = totals.withColumn("month", F.explode(F.sequence("since", F.col("until") - 1)))
-    sums = (F.sum(name).alias(name) for name in totals.drop("symbol", *stretch).columns)
-    return exposure.per_weight(monthly.groupBy("symbol", "month").agg(*sums))
+    stretches = F.sort_array(F.collect_list(F.struct(*stretch, *_TOTALS)))
+    return totals.groupBy("symbol").agg(stretches.alias("stretches"))
+
+
+def with_monthly_exposure(rows: DataFrame) -> DataFrame:
+    """Turn each row's ``stretches`` into the exposure of its ``month``, which is null without an open site.
+
+    Nothing is shuffled. Unlike a running total of openings and closures, adding up the stretches of each month
+    leaves no rounding error behind when a large site closes.
+    """
+
+    def add(so_far: Column, stretch: Column) -> Column:
+        return F.struct(*(F.coalesce(so_far[name] + stretch[name], stretch[name]).alias(name) for name in _TOTALS))
+
+    month, nothing = F.col("month"), F.struct(*(F.lit(None).cast(kind).alias(name) for name, kind in _TOTALS.items()))
+    current = F.filter("stretches", lambda stretch: (stretch["since"] <= month) & (month < stretch["until"]))
+    totals = rows.withColumn("totals", F.aggregate(current, nothing, add))
+    return exposure.per_weight(totals.select(*rows.drop("stretches").columns, "totals.*"))
 
 
 def _changes(history: DataFrame, keys: Sequence[str], fields: Sequence[str], months: Months) -> DataFrame:

@@ -119,3 +119,9 @@ def test_feed_quality_shuffles_only_hot_symbols_by_day(spark, monkeypatch):
     monkeypatch.setattr(price_plans, "MIN_HOT_ROWS", 10)
     with_hot = price_plans.feed_quality(landed)
     assert plan(with_hot).count("Exchange") == 3 and sorted(with_hot.collect()) == sorted(quality.collect())
+
+
+def test_dated_inputs_are_spelled_out_by_month_after_the_last_shuffle(spark, sample_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = re.findall(r"Exchange hashpartitioning.*", plan(backtests.point_in_time_inputs(spark, sample_dir)))
+    assert shuffles and not any("month#" in shuffle for shuffle in shuffles)
