@@ -82,3 +82,12 @@ def test_rows_of_several_lines_are_read_again_without_a_join_on_their_lines(spar
     (rows,) = csv_files.rows_by_header(spark, [str(tmp_path / "notes.csv")]).values()
     assert "Join [line#" not in rows._jdf.queryExecution().executedPlan().toString()
     assert sorted(rows.collect()) == [(1 + 2 * n, [str(n), '"x\ny"']) for n in range(30)]
+
+
+def test_a_tasks_lines_are_cut_into_ranges_that_rows_may_cross(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RANGE_LINES", 3)
+    texts = ["x" + "\n" * (n % 9) + '"' * (n % 2) for n in range(40)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([NAMES[:2], *enumerate(texts)])
+    rows = read_table(spark, str(tmp_path / "notes.csv"), TABLE).orderBy("seq").select(*NAMES[:2])
+    assert rows.collect() == [(str(n), text) for n, text in enumerate(texts)]
