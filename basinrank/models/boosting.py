@@ -11,7 +11,7 @@ same steps on the same integers, so they give identical trees.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinrank.errors import SummaryTooLargeError
-from basinrank.models.fitting import as_matrix, thresholds_between
+from basinrank.models.fitting import as_matrix, bounded_runs, thresholds_between
 from basinrank.models.histograms import BinnedRows, Draw, Growth, Trees
 from basinrank.operators.lookup import size_checked
 from basinrank.settings import BoostingParams
@@ -311,26 +311,13 @@ def _restored(batches: Batches) -> Iterator[tuple[int, BinnedRows]]:
 
 def _filled(blocks: Iterable[BinnedRows]) -> Iterator[BinnedRows]:
     """The same rows, with small blocks joined."""
-    for run in _runs(blocks, lambda block: len(block.labels), BLOCK_ROWS):
+    for run in bounded_runs(blocks, lambda block: len(block.labels), BLOCK_ROWS):
         yield BinnedRows(*(np.concatenate(parts, axis=-1) for parts in zip(*(vars(block).values() for block in run))))
 
 
 def _gathered(batches: Batches) -> Iterator[pa.Table]:
     """Several batches at a time, so that each of many models has a fair number of rows in them."""
-    return map(pa.Table.from_batches, _runs(batches, len, _GATHERED_ROWS))
-
-
-def _runs(items: Iterable, size: Callable[..., int], most: int) -> Iterator[list]:
-    """Consecutive items whose sizes add up to ``most`` at most, or else a single one."""
-    run, taken = [], 0
-    for item in items:
-        if run and taken + size(item) > most:
-            yield run
-            run, taken = [], 0
-        run.append(item)
-        taken += size(item)
-    if run:
-        yield run
+    return map(pa.Table.from_batches, bounded_runs(batches, len, _GATHERED_ROWS))
 
 
 def _by_model(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
