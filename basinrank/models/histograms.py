@@ -14,6 +14,8 @@ import numpy as np
 from basinrank.settings import BoostingParams
 
 _STEPS_AT_ONCE = 2**16
+# So many rows pass faster through one tree after the other than through all trees at once.
+_MANY_ROWS = 2**11
 
 Sample = tuple[np.ndarray, np.ndarray]
 
@@ -57,11 +59,31 @@ class Trees:
 
     def predict(self, inputs: np.ndarray, start: np.ndarray | float) -> np.ndarray:
         """``start`` plus the steps of all trees, added in their order."""
+        if len(inputs) >= _MANY_ROWS:
+            return self.added_to(start, np.ascontiguousarray(inputs.T))
         predictions = np.empty(len(inputs))
         for rows, stages in self.staged(inputs, start):
             predictions[rows] = stages[:, -1]
         return predictions
 
+    def added_to(self, start: np.ndarray | float, lines: np.ndarray) -> np.ndarray:
+        """Like ``predict``, from a line of values per input. Each split is one comparison of a whole line."""
+        predictions = np.full(lines.shape[1], start, float)
+        for number, steps in enumerate(self.steps):
+            leaves = np.zeros(len(predictions), np.min_scalar_type(len(steps)))
+            for leaf, members in enumerate(self.members(number, lines, len(steps).bit_length() - 1)):
+                leaves += members.view(np.uint8) * leaves.dtype.type(leaf)
+            predictions += steps.take(leaves)
+        return predictions
+
+    def members(self, number: int, lines: np.ndarray, level: int) -> list[np.ndarray]:
+        """For each node of a tree's level, which rows reach it."""
+        reached = [np.ones(lines.shape[1], bool)]
+        for node in range(2**level - 1):
+            right = reached[node] & (lines[self.features[number, node]] > self.thresholds[number, node])
+            reached += [reached[node] ^ right, right]
+        return reached[2**level - 1 :]
+
     def split(self, number: int, histogram: np.ndarray, step_per_unit: float) -> np.ndarray:
         """Give each node of a tree's next level the split that lowers the squared error most, the first on a tie.
 
@@ -91,11 +113,7 @@ class BinnedRows:
 
     def advance(self, trees: Trees) -> None:
         """Add finished trees to the predictions."""
-        for number, steps in enumerate(trees.steps):
-            leaves = np.zeros(len(self.labels), np.min_scalar_type(len(steps)))
-            for leaf, members in enumerate(self._members(trees[number : number + 1], len(steps).bit_length() - 1)):
-                leaves += members.view(np.uint8) * leaves.dtype.type(leaf)
-            self.predictions = self.predictions + steps.take(leaves)
+        self.predictions = trees.added_to(self.predictions, self.bins)
 
     def sample(self, draw: Draw, unit: float) -> Sample:
         """Which rows are drawn, and what each adds to a histogram."""
@@ -107,7 +125,7 @@ class BinnedRows:
 
     def histogram(self, sample: Sample, tree: Trees, level: int, nodes: np.ndarray, bins: int) -> np.ndarray:
         """The sampled rows, and the sum of their residuals, by these ``nodes`` of the tree's level, input and bin."""
-        (drawn, amounts), members = sample, self._members(tree, level)
+        (drawn, amounts), members = sample, tree.members(0, self.bins, level)
         sums = np.zeros((len(nodes), len(self.bins), bins), complex)
         for node, cells in zip(nodes, sums):
             rows = np.flatnonzero(members[node] & drawn) if level else None
@@ -116,14 +134,6 @@ class BinnedRows:
                 np.add.at(totals, line.astype(np.intp), added)
         return np.array((sums.real, sums.imag), np.int64)
 
-    def _members(self, tree: Trees, level: int) -> list[np.ndarray]:
-        """For each node of the level, which rows reach it."""
-        reached = [np.ones(len(self.labels), bool)]
-        for node in range(2**level - 1):
-            right = reached[node] & (self.bins[tree.features[0, node]] > tree.thresholds[0, node])
-            reached += [reached[node] ^ right, right]
-        return reached[2**level - 1 :]
-
 
 class Growth:
     """A growing tree. Of two siblings only the smaller is counted, since the other has the rest of their parent."""

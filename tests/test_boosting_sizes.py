@@ -70,3 +70,12 @@ def test_a_shared_pass_streams_blocks_into_one_histogram():
     recent, batches = {0: (Trees.blank(params), np.array([0]))}, iter([boosting._stored(0, block)] * 10)
     (cells,) = boosting._count_cells(recent, boosting.Draw.of(0, params), 0, {0: 1.0}, params, batches)
     assert cells.to_pydict() == {"model": [0, 0], "cell": [3, 7], "rows": [20, 10], "total": [30, 40]}
+
+
+def test_many_rows_get_their_scores_without_a_table_of_rows_by_trees(monkeypatch):
+    rng = np.random.default_rng(4)
+    trees = Trees(rng.integers(3, size=(40, 7)), rng.choice([0, 1, 2, np.inf], (40, 7)), rng.normal(size=(40, 8)))
+    inputs = rng.integers(4, size=(5_000, 3)).astype(float)
+    expected = np.concatenate([trees.predict(some, 0.3) for some in np.split(inputs, 50)])
+    monkeypatch.setattr(Trees, "descend", lambda *_: pytest.fail("Every row looked up every node"))
+    assert trees.predict(inputs, 0.3).tolist() == expected.tolist()
