@@ -126,10 +126,9 @@ def score_unlabelled(
 ) -> DataFrame:
     """Score the listed companies that have no label yet, comparing each with the labelled ones of its sector."""
     data, output = Inputs(spark, input_dir, settings), Folder.for_output(spark, output_dir)
-    inputs = pin(data.ranker_inputs)
-    labelled = features.labelled_inputs(inputs, data.read(RETURN_LABELS))
+    labelled, others = features.split_by_label(data.ranker_inputs, data.read(RETURN_LABELS))
     model_path = model_path or _fit_and_save(output, features.ranker_table(labelled), settings.ranker)
-    return Ranker.load(spark, model_path).score(features.unlabelled_features(inputs, labelled))
+    return Ranker.load(spark, model_path).score(features.unlabelled_features(others, labelled))
 
 
 def validate_and_save(output: Folder, table: DataFrame, settings: Settings) -> DataFrame:
