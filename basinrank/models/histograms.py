@@ -6,6 +6,7 @@ however the rows are divided between batches and tasks, and so give the same tre
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from basinrank.settings import BoostingParams
 _STEPS_AT_ONCE = 2**16
 # So many rows pass faster through one tree after the other than through all trees at once.
 _MANY_ROWS = 2**11
+# Inputs are counted together as long as their bins have at most so many combinations.
+_BUNDLE_CELLS = 2**10
 
 Sample = tuple[np.ndarray, np.ndarray]
 
@@ -126,15 +129,41 @@ class BinnedRows:
     def histogram(self, sample: Sample, tree: Trees, level: int, nodes: np.ndarray, bins: int) -> np.ndarray:
         """The sampled rows, and the sum of their residuals, by these ``nodes`` of the tree's level, input and bin."""
         (drawn, amounts), members = sample, tree.members(0, self.bins, level)
-        sums = np.zeros((len(nodes), len(self.bins), bins), complex)
+        sums, bundles = np.zeros((len(nodes), len(self.bins), bins), complex), _bundles(self.bins)
         for node, cells in zip(nodes, sums):
             rows = np.flatnonzero(members[node] & drawn) if level else None
             lines, added = (self.bins.take(rows, axis=1), amounts.take(rows)) if level else (self.bins, amounts)
-            for totals, line in zip(cells, lines):
-                np.add.at(totals, line.astype(np.intp), added)
+            for bundle in bundles:
+                _count_together(bundle, lines, added, cells)
         return np.array((sums.real, sums.imag), np.int64)
 
 
+def _bundles(lines: np.ndarray) -> list[dict[int, int]]:
+    """Inputs that one pass over the rows can count, such as a flag beside a measure, with their numbers of bins."""
+    widths, bundles = [int(last) + 1 for last in lines.max(axis=1, initial=0)], []
+    for line in sorted(range(len(lines)), key=widths.__getitem__):
+        if not bundles or math.prod(bundles[-1].values()) * widths[line] > _BUNDLE_CELLS:
+            bundles.append({})
+        bundles[-1][line] = widths[line]
+    return bundles
+
+
+def _count_together(bundle: dict[int, int], lines: np.ndarray, amounts: np.ndarray, cells: np.ndarray) -> None:
+    """Fill the ``cells`` of the bundle's inputs from the sums for each combination of their bins."""
+    first, *others = bundle
+    if not others:
+        np.add.at(cells[first], lines[first].astype(np.intp), amounts)
+        return
+    combinations, joint = lines[first].astype(np.uint16), np.zeros(math.prod(bundle.values()), complex)
+    for line in others:
+        combinations *= bundle[line]
+        combinations += lines[line]
+    np.add.at(joint, combinations.astype(np.intp), amounts)
+    for line, width in bundle.items():
+        by_bin = joint.reshape(width, -1)
+        cells[line, :width], joint = by_bin.sum(axis=1), by_bin.sum(axis=0)
+
+
 class Growth:
     """A growing tree. Of two siblings only the smaller is counted, since the other has the rest of their parent."""
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basinrank.models import boosting
+from basinrank.models import boosting, histograms
 from basinrank.models.histograms import Growth, Trees
 from basinrank.settings import BoostingParams
 
@@ -79,3 +79,16 @@ def test_many_rows_get_their_scores_without_a_table_of_rows_by_trees(monkeypatch
     expected = np.concatenate([trees.predict(some, 0.3) for some in np.split(inputs, 50)])
     monkeypatch.setattr(Trees, "descend", lambda *_: pytest.fail("Every row looked up every node"))
     assert trees.predict(inputs, 0.3).tolist() == expected.tolist()
+
+
+def test_flags_and_constants_are_counted_in_the_pass_of_another_input(monkeypatch):
+    rng, passes, count = np.random.default_rng(2), [], histograms._count_together
+    monkeypatch.setattr(histograms, "_count_together", lambda *given: passes.append(set(given[0])) or count(*given))
+    bins = np.stack([rng.integers(width, size=3_000) for width in (256, 1, 2, 256, 2)]).astype(np.uint8)
+    labels, params = rng.integers(-(2**32), 2**32, 3_000), BoostingParams(trees=1)
+    block = boosting.BinnedRows(bins, labels.astype(float), rng.integers(2**63, size=3_000), np.zeros(3_000))
+    drawn, _ = sample = block.sample(boosting.Draw.of(0, params), 1.0)
+    (rows,), (totals,) = block.histogram(sample, Trees.blank(params), 0, np.array([0]), 256)
+    assert rows.tolist() == [np.bincount(line[drawn], minlength=256).tolist() for line in bins]
+    assert totals.tolist() == [np.bincount(line[drawn], labels[drawn], 256).tolist() for line in bins]
+    assert passes == [{0, 1, 2, 4}, {3}]
