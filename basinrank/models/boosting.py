@@ -226,14 +226,14 @@ def _grow_in_tasks(rows: DataFrame, outsets: dict[int, _Outset], params: Boostin
     def grow(batches: Batches) -> Batches:
         for model, own in groupby(_restored(batches), itemgetter(0)):
             blocks, outset, trees = list(_filled(block for _, block in own)), outsets[model], Trees.blank(params)
+            samples = [None] * len(blocks)
             for number in range(params.trees):
                 tree, draw = trees[number : number + 1], Draw.of(number, params)
                 growth = Growth(trees, number, params.learning_rate * outset.unit)
-                samples = [block.sample(draw, outset.unit) for block in blocks]
+                samples = [block.sample(draw, outset.unit, spent) for block, spent in zip(blocks, samples)]
                 for level in range(params.depth):
                     wanted = (tree, level, growth.to_count, params.bins)
                     growth.split(sum(block.histogram(sample, *wanted) for block, sample in zip(blocks, samples)))
-                samples.clear()
                 for block in blocks:
                     block.advance(tree)
             yield from outset.finished(trees).to_table(model).to_batches()

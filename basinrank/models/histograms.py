@@ -118,12 +118,14 @@ class BinnedRows:
         """Add finished trees to the predictions."""
         self.predictions = trees.added_to(self.predictions, self.bins)
 
-    def sample(self, draw: Draw, unit: float) -> Sample:
-        """Which rows are drawn, and what each adds to a histogram."""
-        drawn = draw.includes(self.lots)
+    def sample(self, draw: Draw, unit: float, spent: Sample | None = None) -> Sample:
+        """Which rows are drawn, and what each adds to a histogram. It takes over the memory of a ``spent`` sample."""
+        drawn, residuals = draw.includes(self.lots), self.labels - self.predictions
+        residuals /= unit
         # As the two parts of a complex number, a row and its residual are counted in one step.
-        amounts = np.empty(len(drawn), complex)
-        amounts.real, amounts.imag = drawn, np.rint((self.labels - self.predictions) / unit) * drawn
+        amounts = spent[1] if spent else np.empty(len(drawn), complex)
+        amounts.real = drawn
+        np.multiply(np.rint(residuals, out=residuals), amounts.real, out=amounts.imag)
         return drawn, amounts
 
     def histogram(self, sample: Sample, tree: Trees, level: int, nodes: np.ndarray, bins: int) -> np.ndarray:

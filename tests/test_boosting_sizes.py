@@ -92,3 +92,12 @@ def test_flags_and_constants_are_counted_in_the_pass_of_another_input(monkeypatc
     assert rows.tolist() == [np.bincount(line[drawn], minlength=256).tolist() for line in bins]
     assert totals.tolist() == [np.bincount(line[drawn], labels[drawn], 256).tolist() for line in bins]
     assert passes == [{0, 1, 2, 4}, {3}]
+
+
+def test_each_tree_samples_into_the_memory_of_the_tree_before():
+    rng, params = np.random.default_rng(3), BoostingParams()
+    block = boosting.BinnedRows(np.zeros((1, 99), np.uint8), rng.random(99), rng.integers(2**63, size=99), np.ones(99))
+    spent, draw = block.sample(boosting.Draw.of(0, params), 1 / 64), boosting.Draw.of(1, params)
+    drawn, amounts = block.sample(draw, 1 / 64, spent)
+    assert amounts is spent[1] and drawn.tolist() == draw.includes(block.lots).tolist() != spent[0].tolist()
+    assert amounts.tolist() == (drawn * (1 + 1j * np.rint((block.labels - 1) * 64))).tolist()
