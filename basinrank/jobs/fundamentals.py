@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basinrank.jobs.inputs import InputDir, Inputs
 from basinrank.jobs.stored import StoredTable
 from basinrank.operators.keyed import absent_from
+from basinrank.operators.lookup import narrowed
 from basinrank.plans import fundamentals, vendor
 from basinrank.plans.profiles import STORED, as_added
 from basinrank.settings import DEFAULTS, Settings
@@ -61,10 +62,13 @@ def fundamentals_resume(
     same ``output_dir``. Returns the whole table.
     """
     data = Inputs(spark, input_dir, settings)
-    wanted, newest = data.investable_symbols, fundamentals.newest_ratios(_records(data, fetched_before)).drop("seq")
+    wanted, records = data.investable_symbols, _records(data, fetched_before)
     table = _stored_table(data, Folder.for_output(spark, output_dir))
     saved = table.resume()
-    additions = as_added(newest.join(absent_from(wanted, saved), "symbol", "left_semi"), saved)
+    # Parsing is the main cost, so the answers about all other symbols are set aside first.
+    missing = pin(absent_from(wanted, saved))
+    newest = fundamentals.newest_ratios(narrowed(records, missing, "symbol")).drop("seq")
+    additions = as_added(newest.join(missing, "symbol", "left_semi"), saved)
     return table.append_in_batches(additions, settings.symbols_per_batch)
 
 

@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
+import json
+
 from basinrank import Settings
+from basinrank.jobs.fundamentals import fundamentals_resume
 from basinrank.jobs.ranker import score_unlabelled
+from basinrank.plans import vendor
 from basinrank.settings import BoostingParams
-from tests.support import listing, write_inputs
+from tests.support import keyed, listing, write_inputs
+
+
+def answer(symbol: str, **values: object) -> dict:
+    """A vendor's answer, made up for the test."""
+    return {"symbol": symbol, "feed": "info", "payload": json.dumps(values)}
+
+
+def parsed_symbols(monkeypatch, parser: str) -> list[str]:
+    """From now on, the symbols of all records that reach that parser."""
+    symbols, parse = [], getattr(vendor, parser)
+
+    def note(records, *others):
+        symbols.extend(record.symbol for record in records.collect())
+        return parse(records, *others)
+
+    monkeypatch.setattr(vendor, parser, note)
+    return symbols
 
 
 def test_one_join_tells_labelled_companies_from_the_others(spark, tmp_path):
@@ -15,3 +36,11 @@ def test_one_join_tells_labelled_companies_from_the_others(spark, tmp_path):
     scored = score_unlabelled(spark, folder, settings=Settings(ranker=BoostingParams(trees=2)))
     assert sorted(row.symbol for row in scored.collect()) == ["C", "D", "E"]
     assert "LeftAnti" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_resumed_load_parses_only_the_answers_about_missing_symbols(spark, tmp_path, monkeypatch):
+    records = [answer(symbol, priceToBook=number) for number, symbol in enumerate("ABBC")]
+    stored, parsed = [{"symbol": "A", "pb": 9.0}], parsed_symbols(monkeypatch, "ratio_records")
+    folder = write_inputs(tmp_path, listings=list(map(listing, "AB")), fundamentals=stored, vendor_records=records)
+    assert keyed(fundamentals_resume(spark, folder), "pb", "origin") == {"A": (9, "stored"), "B": (2, "added")}
+    assert parsed == ["B", "B"]
