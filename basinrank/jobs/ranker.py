@@ -135,7 +135,7 @@ def validate_and_save(output: Folder, table: DataFrame, settings: Settings) -> D
     """Fit the fold models and the final one in the same passes, and save the final one only if all succeed."""
     folds = validation.sector_folds(table, settings.max_folds)
     final = len(folds.sizes)
-    rankers = Rankers.fit(folds.training_sets().unionByName(table.withColumn("model", F.lit(final))), settings.ranker)
+    rankers = Rankers.fit(folds.training_rows(final), settings.ranker)
     ranker, predictions = rankers[final], rankers.score(folds.rows, F.col("fold"))
     summary = pin(validation.summarise_folds(validation.fold_metrics(predictions)))
     metrics = summary.select(

@@ -19,8 +19,10 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from basinrank.errors import SummaryTooLargeError
 from basinrank.models.fitting import as_matrix, bounded_runs, thresholds_between
@@ -30,9 +32,11 @@ from basinrank.settings import BoostingParams
 from basinrank.sources.scratch import pin, pin_table, release, scratch_scope
 from basinrank.sources.summaries import collect_summary
 
-# A binned row of nine inputs takes 50 bytes, and the work on it is done a block at a time.
+# A binned row of nine inputs takes up to 54 bytes, and the work on it is done a block at a time.
 TASK_ROWS = 2**23
 BLOCK_ROWS = 2**16
+# A task that keeps a model's rows sorts so many of its blocks at a time.
+SORTED_BLOCKS = 16
 # An input's distinct values are sorted in bands of about so many rows.
 BAND_ROWS = 2**20
 # All models of one fit, with their histograms, are held by the application and sent to the tasks.
@@ -78,14 +82,17 @@ def fit_boosters(examples: DataFrame, params: BoostingParams) -> dict[int, Boost
 
     A row has finite ``inputs``, a ``label`` of moderate size, and a random ``lot`` that decides which trees sample
     it. A model depends only on its own rows: not on the other models, the partitioning or the cluster.
+
+    Where models learn from the same rows, ``model`` can be an array of numbers. Each row is then stored and read once.
     """
     with scratch_scope(examples.sparkSession):
-        examples = pin_table(examples.select(F.col("model").cast("long"), "inputs", "label", "lot"))
+        numbers = F.col("model").cast("array<long>" if _shares_rows(examples) else "long")
+        examples = pin_table(examples.select(numbers, "inputs", "label", "lot"))
         outsets, boosters = _outsets(examples, params), {}
         small = [model for model, outset in outsets.items() if outset.rows <= TASK_ROWS]
         for grow, models in ((_grow_in_tasks, small), (_grow_in_shared_passes, sorted(outsets.keys() - small))):
             if models:
-                boosters |= grow(examples.where(F.col("model").isin(models)), {n: outsets[n] for n in models}, params)
+                boosters |= grow(_rows_of(models, examples), {n: outsets[n] for n in models}, params)
     return boosters
 
 
@@ -137,10 +144,26 @@ class _Outset:
         return Booster(self.mean, Trees(trees.features, self.edges[trees.features, trees.thresholds], trees.steps))
 
 
+def _shares_rows(examples: DataFrame) -> bool:
+    return isinstance(examples.schema["model"].dataType, ArrayType)
+
+
+def _once_per_model(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("model", F.explode("model")) if _shares_rows(rows) else rows
+
+
+def _rows_of(models: list[int], examples: DataFrame) -> DataFrame:
+    if _shares_rows(examples):
+        return examples.withColumn("model", F.filter("model", lambda model: model.isin(models)))
+    return examples.where(F.col("model").isin(models))
+
+
 def _outsets(examples: DataFrame, params: BoostingParams) -> dict[int, _Outset]:
     # Unlike a sum of doubles, a sum of decimals does not depend on the order of the rows.
-    total, spread = F.sum(F.col("label").cast("decimal(38, 18)")), F.max("label") - F.min("label")
-    summaries = examples.groupBy("model").agg(F.count("*"), total, spread, F.max(F.size("inputs")))
+    total, width = F.sum(F.col("label").cast("decimal(38, 18)")), F.max(F.size("inputs"))
+    parts = examples.groupBy("model").agg(F.count("*"), total, F.min("label"), F.max("label"), width)
+    parts = _once_per_model(parts.toDF("model", "rows", "total", "low", "high", "width"))
+    summaries = parts.groupBy("model").agg(F.sum("rows"), F.sum("total"), F.max("high") - F.min("low"), F.max("width"))
     summaries = collect_summary(summaries, "models to fit together")
     if not summaries:
         return {}
@@ -206,7 +229,7 @@ def _band_cuts(examples: DataFrame, most_rows: int) -> dict[tuple[int, int], lis
     if (bands := math.ceil(most_rows / BAND_ROWS)) == 1:
         return {}
     probes = examples.sample(min(_PROBES_PER_BAND / BAND_ROWS, 1.0), seed=0)
-    probes = probes.select("model", F.posexplode("inputs").alias("input", "value"))
+    probes = _once_per_model(probes).select("model", F.posexplode("inputs").alias("input", "value"))
     cuts = probes.groupBy("model", "input").agg(F.percentile_approx("value", [n / bands for n in range(1, bands)]))
     return {(model, feature): found for model, feature, found in collect_summary(cuts, "inputs of all models")}
 
@@ -225,8 +248,9 @@ def _blocks(rows: DataFrame, outsets: dict[int, _Outset]) -> DataFrame:
 def _grow_in_tasks(rows: DataFrame, outsets: dict[int, _Outset], params: BoostingParams) -> dict[int, Booster]:
     def grow(batches: Batches) -> Batches:
         for model, own in groupby(_restored(batches), itemgetter(0)):
-            blocks, outset, trees = list(_filled(block for _, block in own)), outsets[model], Trees.blank(params)
-            samples = [None] * len(blocks)
+            joined = _filled((block for _, block in own), SORTED_BLOCKS)
+            blocks = [block for several in joined for block in several.in_runs(BLOCK_ROWS)]
+            outset, trees, samples = outsets[model], Trees.blank(params), [None] * len(blocks)
             for number in range(params.trees):
                 tree, draw = trees[number : number + 1], Draw.of(number, params)
                 growth = Growth(trees, number, params.learning_rate * outset.unit)
@@ -309,9 +333,9 @@ def _restored(batches: Batches) -> Iterator[tuple[int, BinnedRows]]:
             yield model, BinnedRows(bins.reshape(-1, len(labels)), labels, *others)
 
 
-def _filled(blocks: Iterable[BinnedRows]) -> Iterator[BinnedRows]:
-    """The same rows, with small blocks joined."""
-    for run in bounded_runs(blocks, lambda block: len(block.labels), BLOCK_ROWS):
+def _filled(blocks: Iterable[BinnedRows], full_blocks: int = 1) -> Iterator[BinnedRows]:
+    """The same rows, with blocks joined up to the size of so many full ones."""
+    for run in bounded_runs(blocks, lambda block: len(block.labels), full_blocks * BLOCK_ROWS):
         yield BinnedRows(*(np.concatenate(parts, axis=-1) for parts in zip(*(vars(block).values() for block in run))))
 
 
@@ -322,5 +346,8 @@ def _gathered(batches: Batches) -> Iterator[pa.Table]:
 
 def _by_model(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
     for batch in batches:
-        models = batch["model"].to_numpy()
-        yield from ((model, batch.filter(models == model)) for model in np.unique(models).tolist())
+        if pa.types.is_list(batch["model"].type):
+            models, rows = pc.list_flatten(batch["model"]).to_numpy(), pc.list_parent_indices(batch["model"]).to_numpy()
+        else:
+            models, rows = batch["model"].to_numpy(), np.arange(len(batch))
+        yield from ((model, batch.take(rows[models == model])) for model in np.unique(models).tolist())

@@ -7,7 +7,7 @@ however the rows are divided between batches and tasks, and so give the same tre
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,11 @@ _STEPS_AT_ONCE = 2**16
 _MANY_ROWS = 2**11
 # Inputs are counted together as long as their bins have at most so many combinations.
 _BUNDLE_CELLS = 2**10
+# Adding up a run of rows before counting it pays if runs have so many rows on average.
+_RUN_ROWS = 8
 
 Sample = tuple[np.ndarray, np.ndarray]
+Bundle = dict[int, int]
 
 
 @dataclass(frozen=True)
@@ -131,26 +134,82 @@ class BinnedRows:
     def histogram(self, sample: Sample, tree: Trees, level: int, nodes: np.ndarray, bins: int) -> np.ndarray:
         """The sampled rows, and the sum of their residuals, by these ``nodes`` of the tree's level, input and bin."""
         (drawn, amounts), members = sample, tree.members(0, self.bins, level)
-        sums, bundles = np.zeros((len(nodes), len(self.bins), bins), complex), _bundles(self.bins)
+        sums = np.zeros((len(nodes), len(self.bins), bins), complex)
         for node, cells in zip(nodes, sums):
             rows = np.flatnonzero(members[node] & drawn) if level else None
-            lines, added = (self.bins.take(rows, axis=1), amounts.take(rows)) if level else (self.bins, amounts)
-            for bundle in bundles:
-                _count_together(bundle, lines, added, cells)
+            if rows is None or len(rows):
+                self._count(rows, _taken(amounts, rows), cells)
         return np.array((sums.real, sums.imag), np.int64)
 
+    def in_runs(self, block_rows: int) -> Iterator[RowsInRuns]:
+        """The same rows in blocks, sorted so that many trees can be grown from them at less cost."""
+        inputs, runs = _inputs_with_runs(self.bins)
+        order = runs.argsort(kind="stable")
+        for rows in np.split(order, range(block_rows, len(order), block_rows)):
+            bins, *others = (_taken(array, rows) for array in (self.bins, self.labels, self.lots, self.predictions))
+            by_run, by_row = _bundles(bins, inputs), _bundles(bins, set(range(len(bins))) - set(inputs))
+            yield RowsInRuns(bins, *others, runs.take(rows), by_run, by_row)
 
-def _bundles(lines: np.ndarray) -> list[dict[int, int]]:
+    def _count(self, rows: np.ndarray | None, amounts: np.ndarray, cells: np.ndarray) -> None:
+        lines = _taken(self.bins, rows)
+        for bundle in _bundles(lines, range(len(lines))):
+            _count_together(bundle, lines, amounts, cells)
+
+
+@dataclass
+class RowsInRuns(BinnedRows):
+    """Rows in numbered ``runs`` that agree in the inputs counted ``by_run``. For those, a run counts as one row."""
+
+    runs: np.ndarray
+    by_run: list[Bundle]
+    by_row: list[Bundle]
+
+    def _count(self, rows: np.ndarray | None, amounts: np.ndarray, cells: np.ndarray) -> None:
+        for bundle in self.by_row:
+            _count_together(bundle, {line: _taken(self.bins[line], rows) for line in bundle}, amounts, cells)
+        if self.by_run:
+            starts = _run_starts(_taken(self.runs, rows))
+            lines = _taken(self.bins, starts if rows is None else rows.take(starts))
+            totals = np.add.reduceat(amounts, starts)
+            for bundle in self.by_run:
+                _count_together(bundle, lines, totals, cells)
+
+
+def _inputs_with_runs(lines: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """Inputs whose bins occur in few combinations, such as a measure and its square, and each row's combination.
+
+    The choice decides only how fast the rows are counted, never a sum.
+    """
+    chosen, runs = [], np.zeros(lines.shape[1], np.int64)
+    while others := [line for line in range(len(lines)) if line not in chosen]:
+        count, line = min((len(_run_starts(np.sort(runs << 8 | lines[line]))), line) for line in others)
+        if count * _RUN_ROWS > len(runs):
+            break
+        chosen, runs = [*chosen, line], np.unique(runs << 8 | lines[line], return_inverse=True)[1]
+    if len(_bundles(lines, chosen)) < 2:
+        return [], np.zeros(len(runs), np.uint8)
+    return chosen, runs.astype(np.min_scalar_type(runs.max()))
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+
+
+def _taken(values: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+    return values if rows is None else values.take(rows, axis=-1)
+
+
+def _bundles(lines: np.ndarray, inputs: Iterable[int]) -> list[Bundle]:
     """Inputs that one pass over the rows can count, such as a flag beside a measure, with their numbers of bins."""
     widths, bundles = [int(last) + 1 for last in lines.max(axis=1, initial=0)], []
-    for line in sorted(range(len(lines)), key=widths.__getitem__):
+    for line in sorted(inputs, key=widths.__getitem__):
         if not bundles or math.prod(bundles[-1].values()) * widths[line] > _BUNDLE_CELLS:
             bundles.append({})
         bundles[-1][line] = widths[line]
     return bundles
 
 
-def _count_together(bundle: dict[int, int], lines: np.ndarray, amounts: np.ndarray, cells: np.ndarray) -> None:
+def _count_together(bundle: Bundle, lines: np.ndarray | Mapping, amounts: np.ndarray, cells: np.ndarray) -> None:
     """Fill the ``cells`` of the bundle's inputs from the sums for each combination of their bins."""
     first, *others = bundle
     if not others:
